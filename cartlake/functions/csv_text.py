@@ -1,0 +1,91 @@
+"""The CSV dialect of the exports, as expressions over text.
+
+Commas divide fields, and LF or CRLF ends a record. A field that starts with a double quote may hold
+commas, line breaks and doubled quotes. Backslash is an ordinary character. ``from_csv`` can't stand in
+for these expressions: it needs one schema for all rows and doesn't tell malformed text from sound text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Field texts that mean "no value", as spreadsheets and dataframe libraries write them.
+MISSING_MARKERS = (
+    "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None",
+    "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
+# Every quantifier is possessive, so matching takes linear time and constant stack on text of any length.
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_PLAIN_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
+_RECORD_START = r"(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)"
+_RECORD_END = r"(?=\r?\n|\z)"
+_NEXT_RECORD = rf"\G{_RECORD_START}({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
+
+_INTEGER = r"\A *+([+-]?+\d++) *+\z"
+_DECIMAL = r"\A *+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+) *+\z"
+_BOOLEAN = r"(?i)\A(?:true|false)\z"
+
+# One bit for each type that a value fits, narrowest type first.
+_TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
+
+
+def records(content: Column | str) -> Column:
+    """The text of each record of a file, header first, without byte-order mark and empty lines."""
+    return F.regexp_extract_all(content, F.lit(_NEXT_RECORD), 1)
+
+
+def fields(record: Column) -> Column:
+    """The unquoted fields of one record."""
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def header(content: Column | str) -> Column:
+    """The unquoted fields of a file's first record."""
+    return fields(F.regexp_extract(content, _NEXT_RECORD, 1))
+
+
+def is_well_formed(content: Column | str, width: Column) -> Column:
+    """Whether a file has a header, closes its quotes cleanly and has no record of over ``width`` fields."""
+    record = f"{_RECORD_START}{_FIELD}(?:,{_FIELD}){{0,%d}}+{_RECORD_END}"
+    return F.regexp_like(content, F.format_string(rf"\A(?:{record})++(?:\r?\n)*+\z", width - 1))
+
+
+def is_whole_record(line: Column) -> Column:
+    """Whether a line, without its LF, is exactly one record with all its quotes closed."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z")
+
+
+def present(field: Column) -> Column:
+    """The field, or null if it is a missing marker."""
+    return F.when(~field.isin(*MISSING_MARKERS), field)
+
+
+def as_integer(field: Column) -> Column:
+    """The field as a 64-bit integer, with spaces around it allowed; null for any other text."""
+    return F.regexp_extract(field, _INTEGER, 1).try_cast("bigint")
+
+
+def as_number(field: Column) -> Column:
+    """The field as a decimal number with optional sign, point and exponent; null for any other text."""
+    return F.when(field.rlike(_DECIMAL), field.try_cast("double"))
+
+
+def inferred_type(value: Column) -> Column:
+    """Aggregate: the narrowest type that fits all non-null values of a column, or ``double`` without any."""
+    fits = (
+        F.when(as_integer(value).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(value.rlike(_DECIMAL), _TYPE_BITS["double"])
+        .when(value.rlike(_BOOLEAN), _TYPE_BITS["boolean"])
+        .when(value.isNotNull(), 0)
+    )
+    all_fit = F.coalesce(F.bit_and(fits), F.lit(_TYPE_BITS["double"]))
+    return F.coalesce(*[F.when(all_fit.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()], F.lit("string"))

@@ -1,0 +1,12 @@
+-- Every time text of the export that is a real moment, with that moment.
+SELECT text, moment
+FROM (
+    SELECT text, trim(text, padding) AS bare, time_form, try_cast(bare AS TIMESTAMP) AS moment
+    FROM (
+        SELECT unnest([*COLUMNS('^order_.*(timestamp|_at|date)$')]) AS text FROM raw_orders
+        UNION SELECT unnest([*COLUMNS('^order_.*(timestamp|_at|date)$')]) FROM raw_order_updates
+        UNION SELECT unnest([review_creation_date, review_answer_timestamp]) FROM raw_reviews
+        UNION SELECT "date" FROM feed_elements
+    ) JOIN text_rules ON true
+)
+WHERE regexp_full_match(bare, time_form) AND moment IS NOT NULL

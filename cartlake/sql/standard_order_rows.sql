@@ -1,0 +1,17 @@
+-- Every row of the export's orders and of their updates, trimmed and with its times read.
+SELECT is_update, line_no, exported_at, is_first_copy,
+       trim(order_id, padding) AS order_id,
+       trim(customer_id, padding) AS customer_id,
+       trim(order_status, padding) AS order_status,
+       (SELECT moment FROM read_times WHERE text = sent.order_purchase_timestamp) AS order_purchase_timestamp,
+       (SELECT moment FROM read_times WHERE text = sent.order_approved_at) AS order_approved_at,
+       (SELECT moment FROM read_times WHERE text = sent.order_delivered_carrier_date) AS order_delivered_carrier_date,
+       (SELECT moment FROM read_times WHERE text = sent.order_delivered_customer_date) AS order_delivered_customer_date,
+       (SELECT moment FROM read_times WHERE text = sent.order_estimated_delivery_date) AS order_estimated_delivery_date
+FROM (
+    SELECT *, line_no = min(line_no) OVER (
+        PARTITION BY exported_at, order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+                     order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
+    ) AS is_first_copy
+    FROM (SELECT *, false AS is_update FROM raw_orders UNION ALL BY NAME SELECT *, true AS is_update FROM raw_order_updates)
+) AS sent JOIN text_rules ON true

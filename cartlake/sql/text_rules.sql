@@ -1,0 +1,5 @@
+-- The white space that is trimmed, and the forms that a time may have.
+SELECT array_to_string(
+           [chr(code::INTEGER) FOR code IN range(9, 14) || range(28, 33) || [133, 160, 5760] || range(8192, 8203)
+                                           || [8232, 8233, 8239, 8287, 12288]], '') AS padding,
+       '([1-9]\d{3}|0[1-9]\d\d|00[1-9]\d|000[1-9])-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?' AS time_form
