@@ -1,0 +1,45 @@
+"""What the holiday feed answered, and what of it the lake keeps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlake.functions.times import stamp
+from cartlake.plans import bronze
+from cartlake.sources import holiday_feed
+from cartlake.sources.lake import Lake
+from cartlake.sources.tables import Export
+
+
+def response_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stamp under which each response would appear in the lake."""
+    responses = Export(spark, data_dir).holiday_responses()
+    return responses.select("response_id", stamp(F.col("fetched_at")).alias("ingestion_ts"))
+
+
+def response_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every usable response, superseded ones included."""
+    usable = holiday_feed.usable_responses(Export(spark, data_dir).holiday_responses())
+    return usable.select("response_id", F.inline("records"))
+
+
+def traced_response_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every usable response with the address and time at which they were fetched."""
+    return holiday_feed.feed_records(holiday_feed.usable_responses(Export(spark, data_dir).holiday_responses()))
+
+
+def stored_feed_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the responses twice, and count the stored records per year: a rerun replaces and doesn't add."""
+    lake = Lake(spark)
+    bronze.land_holidays(lake, Export(spark, data_dir).holiday_responses())
+    stored = bronze.bronze_holiday_ingest(spark, data_dir, lake.root)
+    return stored.groupBy("feed_year").agg(F.count("*").alias("record_count"))
+
+
+def latest_feed_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the responses and return the untouched records of the year that Silver would take."""
+    lake, export = Lake(spark), Export(spark, data_dir)
+    if not bronze.land_holidays(lake, export.holiday_responses()):
+        return export.holidays().drop("feed_year")
+    return bronze.latest_holidays(lake)

@@ -1,0 +1 @@
+SELECT response_id, strftime(fetched_at, '%Y%m%d_%H%M%S') AS ingestion_ts FROM holiday_responses

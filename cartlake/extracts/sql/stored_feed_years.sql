@@ -1,0 +1 @@
+SELECT feed_year, count(*) AS record_count FROM bronze_holiday_ingest GROUP BY feed_year
