@@ -20,9 +20,7 @@ MISSING_MARKERS = (
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _PLAIN_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
-_RECORD_START = r"(?:\A\uFEFF)?+(?:\r?\n)*+(?!\z)"
-_RECORD_END = r"(?=\r?\n|\z)"
-_NEXT_RECORD = rf"\G{_RECORD_START}({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
+_LINE_END = r"\r?\n"
 
 _INTEGER = r"\A *+([+-]?+\d++) *+\z"
 _DECIMAL = r"\A *+([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+) *+\z"
@@ -32,9 +30,13 @@ _BOOLEAN = r"(?i)\A(?:true|false)\z"
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
+def _next_record(line_end: str = _LINE_END, further_fields: str = "*") -> str:
+    return rf"(?:\A\uFEFF)?+(?:{line_end})*+(?!\z)({_FIELD}(?:,{_FIELD}){further_fields}+)(?={line_end}|\z)"
+
+
 def records(content: Column | str) -> Column:
     """The text of each record of a file, header first, without byte-order mark and empty lines."""
-    return F.regexp_extract_all(content, F.lit(_NEXT_RECORD), 1)
+    return F.regexp_extract_all(content, F.lit(rf"\G{_next_record()}"), 1)
 
 
 def fields(record: Column) -> Column:
@@ -50,18 +52,18 @@ def _unquoted(field: Column) -> Column:
 
 def header(content: Column | str) -> Column:
     """The unquoted fields of a file's first record."""
-    return fields(F.regexp_extract(content, _NEXT_RECORD, 1))
+    return fields(F.regexp_extract(content, rf"\A{_next_record()}", 1))
 
 
-def is_well_formed(content: Column | str, width: Column) -> Column:
+def is_well_formed(content: Column | str, width: Column, line_end: str = _LINE_END) -> Column:
     """Whether a file has a header, closes its quotes cleanly and has no record of over ``width`` fields."""
-    record = f"{_RECORD_START}{_FIELD}(?:,{_FIELD}){{0,%d}}+{_RECORD_END}"
-    return F.regexp_like(content, F.format_string(rf"\A(?:{record})++(?:\r?\n)*+\z", width - 1))
+    record = _next_record(line_end, "{0,%d}")
+    return F.regexp_like(content, F.format_string(rf"\A(?:{record})++(?:{line_end})*+\z", width - 1))
 
 
-def is_whole_record(line: Column) -> Column:
-    """Whether a line, without its LF, is exactly one record with all its quotes closed."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z")
+def is_whole_record(text: Column) -> Column:
+    """Whether a text, without its final LF, is exactly one record with all its quotes closed."""
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z")
 
 
 def present(field: Column) -> Column:

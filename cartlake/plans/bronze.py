@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 HOLIDAYS = "holidays"
 
 
+class UnusableFeedError(ValueError):
+    """The holiday feed gave no usable response."""
+
+
 def with_lineage(rows: DataFrame, source_file: str, run_time: datetime) -> DataFrame:
     """Say on every row which file and which run it came from."""
     return rows.withColumns({SOURCE_FILE: F.lit(source_file), INGESTION_TS: F.lit(format_stamp(run_time))})
@@ -81,6 +85,14 @@ def land_holidays(
     return [Written(BRONZE, HOLIDAYS, partition_path(path, "feed_year", year), size) for year, size in sizes]
 
 
+def land_required_holidays(lake: Lake, responses: DataFrame) -> list[Written]:
+    """``land_holidays`` for a load that must not go on without a fresh answer."""
+    years = land_holidays(lake, responses)
+    if not years:
+        raise UnusableFeedError("The holiday feed gave no usable response")
+    return years
+
+
 def latest_holidays(lake: Lake) -> DataFrame:
     """The stored records of the highest year alone."""
     path = lake.feed_path(HOLIDAYS)

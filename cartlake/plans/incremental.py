@@ -17,9 +17,10 @@ from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
 from cartlake.plans import gold, star
 from cartlake.schemas import LINE_NO, ORDER_COLUMNS, PURCHASED_AT
+from cartlake.scratch import materialize, temporary_folder
 from cartlake.sources.lake import GOLD, SILVER, Lake
 from cartlake.sources.merge_table import MergeTable
-from cartlake.sources.tables import Tables, open_tables
+from cartlake.sources.tables import SilverTables, Tables, open_tables
 
 MONTH = "purchase_month"
 
@@ -44,6 +45,9 @@ def arrival_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
 
 
 def _as_exported(orders: DataFrame) -> DataFrame:
+    """Give orders that no update has touched the version of the export."""
+    if "exported_at" in orders.columns:
+        return orders
     return orders.withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
 
 
@@ -58,9 +62,9 @@ class CurrentOrders:
     def __init__(self, lake: Lake):
         self.table = MergeTable(lake.spark, lake.path(SILVER, "orders"), "order_id", MONTH, update_version())
 
-    def create(self, tables: Tables) -> None:
-        """Start from a full export."""
-        self.table.create(_as_exported(tables.entities("orders")).select(*ORDER_COLUMNS, *_bookkeeping()))
+    def create(self, orders: DataFrame) -> None:
+        """Start from the orders of a full export, one row per id."""
+        self.table.create(_as_exported(orders).select(*ORDER_COLUMNS, *_bookkeeping()))
 
     def apply(self, updates: DataFrame) -> list[str | None]:
         """Merge one batch of standardized updates, and return the months that it rewrote."""
@@ -105,11 +109,28 @@ class CurrentFact:
         return star.join_rollups(star.with_order_measures(orders), *rollups).select(*star.FACT_COLUMNS, *_bookkeeping())
 
 
+def apply_updates(lake: Lake, updates: DataFrame) -> list[str | None]:
+    """Merge standardized updates into a refreshed lake's orders, dates and fact. Returns the rewritten months.
+
+    The first batch after a full refresh also lays orders and fact out by month, which rewrites them once.
+    """
+    tables = SilverTables(lake)
+    orders, fact = CurrentOrders(lake), CurrentFact(lake, tables)
+    if not orders.table.exists():
+        with temporary_folder(lake.spark) as folder:
+            orders.create(materialize(first_per_key(tables.cleaned("orders"), ["order_id"]), folder))
+    if not fact.table.exists():
+        fact.create()
+    orders.apply(updates)
+    lake.replace(GOLD, star.DATES, star.build_dates(orders.read()))
+    return fact.apply(updates)
+
+
 def order_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2) -> DataFrame:
     """Store the exported orders in Silver, merge the backlog of updates in batches and return the table."""
     tables = open_tables(spark, data_dir)
     orders = CurrentOrders(Lake(spark, lake_root))
-    orders.create(tables)
+    orders.create(tables.entities("orders"))
     for batch in arrival_batches(tables.standardized("order_updates"), batches):
         orders.apply(batch)
     return orders.read()

@@ -1,7 +1,7 @@
 """Reading CSV tables faithfully and in parallel.
 
 A table is a file ``<name>.csv``, or a folder of that name whose files all start with the same header and
-follow each other in name order. The header's line ending, LF or CRLF, holds for the whole table.
+follow each other in name order.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import csv_text
 from cartlake.functions.text import column, normalize_name, quoted
-from cartlake.operators.running import running_totals
 from cartlake.schemas import LINE_NO
-from cartlake.scratch import materialize
 from cartlake.session import size_setting
 from cartlake.sources import files
+from cartlake.sources.csv_lines import assemble_records
 
 SUFFIX = ".csv"
 
 _HEADER_LINES = 64
 _ROWS_PER_SPLIT = 2**33
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+# Reading line by line, Spark ends a record at a lone carriage return and skips a line of blanks.
+_MISREAD_LINE = r"\r(?!\z)|\A[\x00- ]++\z"
 
 
 def find_csv_tables(spark: SparkSession, folder: str) -> list[files.Entry]:
@@ -40,8 +42,8 @@ def read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str] | No
     """Read one table with missing markers as null, and with a ``line_no`` that keeps the record order.
 
     ``types`` maps normalized column names to Spark types. Other columns are inferred, which costs a pass
-    over the table and drops leading zeros. Reading fails on a record longer than the header, on text
-    after a closing quote and on a value that doesn't fit its declared type.
+    over the table and drops leading zeros. Reading fails on faulty quotes, on a record longer than the
+    header and on a value that doesn't fit its declared type, rather than lose a field.
     """
     table = _CsvTable(spark, path)
     text = table.read_text()
@@ -95,52 +97,51 @@ class _CsvTable:
     def read_text(self) -> DataFrame:
         """Every record's fields as text, and its ``_position``.
 
-        Spark reads a file that may hold quoted line breaks in a single task. A file larger than one split
-        is therefore checked for them first, and then read line by line or put together from its lines.
+        Spark's CSV reader needs no shuffle, but it can't split a file that has quoted line breaks, knows
+        only one line ending, and lets an unclosed quote swallow the rest of a file. It gets the tables that
+        a first pass finds free of those troubles. Others are put together from their lines.
         """
-        if max(part.size for part in self.parts) <= size_setting(self.spark, "spark.sql.files.maxPartitionBytes"):
-            return self._scan(multi_line=True)
-        lines = self._lines(self.path)
-        if lines.where(~csv_text.is_whole_record(F.col("value"))).isEmpty():
-            return self._scan(multi_line=False)
-        records = _join_quoted_lines(self._with_position(lines))
-        return self._scan(multi_line=True) if records is None else self._split_fields(records)
+        text, width = F.col("value"), F.lit(len(self.names))
+        in_splits = max(part.size for part in self.parts) > size_setting(self.spark, _SPLIT_SIZE)
+        if in_splits:
+            suspect = ~csv_text.is_well_formed(F.concat(text, F.lit("\n")), width) | text.rlike(_MISREAD_LINE)
+            troubles = self._lines(self.path).where(~text.isin("", "\r") & suspect)
+        else:
+            whole_files = self.spark.read.text(files.literal(self.path), wholetext=True)
+            troubles = whole_files.where(~csv_text.is_well_formed(text, width, self.line_end))
+        return self._scan(multi_line=not in_splits) if troubles.count() == 0 else self._assemble()
 
     def _scan(self, multi_line: bool) -> DataFrame:
         rows = self.spark.read.csv(
             files.literal(self.path),
-            schema=", ".join(f"{quoted(name)} string" for name in [*self.names, "_uneven"]),
-            columnNameOfCorruptRecord="_uneven",
+            schema=", ".join(f"{quoted(name)} string" for name in self.names),
             header=True,
             enforceSchema=self.names != self.header,
             multiLine=multi_line,
-            lineSep=self.line_end,
+            lineSep=self.line_end if multi_line else None,
             escape='"',
-            unescapedQuoteHandling="RAISE_ERROR",
         )
-        first = self._unless_too_long(csv_text.fields(F.col("_uneven")), column(self.names[0]))
-        return self._with_position(rows).withColumn(self.names[0], first).drop("_uneven")
-
-    def _split_fields(self, records: DataFrame) -> DataFrame:
-        split = records.select("_position", "is_header", csv_text.fields(F.col("value")).alias("fields"))
-        same_header = F.col("fields") == F.lit(self.header)
-        other_header = F.raise_error(f"The files of {self.path} have different headers")
-        values = [F.get("fields", index) for index in range(len(self.names))]
-        values[0] = self._unless_too_long(F.col("fields"), values[0])
-        body = split.where(F.when(~F.col("is_header"), True).when(same_header, False).otherwise(other_header))
-        return body.select(*[value.alias(name) for name, value in zip(self.names, values)], "_position")
-
-    def _unless_too_long(self, fields: Column, value: Column) -> Column:
-        message = F.concat(F.lit(f"A record of {self.path} is longer than the header: "), fields.cast("string"))
-        return F.when(F.size(fields) > len(self.names), F.raise_error(message)).otherwise(value)
+        return self._with_position(rows)
+
+    def _assemble(self) -> DataFrame:
+        record, fields, is_header = F.col("value"), F.col("fields"), F.col("is_header")
+        split = assemble_records(self._with_position(self._lines(self.path))).withColumn("fields", csv_text.fields(record))
+        fault = (
+            F.when(~csv_text.is_whole_record(record), "an unclosed quote or text after a closing quote")
+            .when(is_header & (fields != F.lit(self.header)), "files with different headers")
+            .when(F.size(fields) > len(self.names), "a record longer than the header")
+        )
+        message = F.format_string("%s has %s: %.200s", F.lit(self.path), fault, record)
+        body = split.where(F.when(fault.isNull(), ~is_header).otherwise(F.raise_error(message)))
+        return body.select(*[F.get(fields, index).alias(name) for index, name in enumerate(self.names)], "_position")
 
     def _with_position(self, scanned: DataFrame) -> DataFrame:
-        """Add ``_file`` and a ``_position`` that rises through the table, without a shuffle.
+        """Add ``_file``, ``_split`` and a ``_position`` that rises through the table, without a shuffle.
 
         Spark deals file splits to tasks by size, so a task's row counter only orders the rows of one
         split. The split's place in the table goes in front of it.
         """
-        settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+        settings = (_SPLIT_SIZE, "spark.sql.files.openCostInBytes")
         smallest_split = max(1, min(size_setting(self.spark, key) for key in settings))
         located = scanned.select(
             "*",
@@ -155,7 +156,7 @@ class _CsvTable:
             listing = self.spark.createDataFrame(pa.table({"_file": names, "_start": list(starts)}))
             located = located.join(F.broadcast(listing), "_file", "left").withColumn("_split", F.expr("_start + _split"))
         position = F.col("_split") * _ROWS_PER_SPLIT + F.col("_row")
-        return located.withColumn("_position", position).drop("_start", "_split", "_row")
+        return located.withColumn("_position", position).drop("_start", "_row")
 
 
 def _storable_names(header: Sequence[str]) -> list[str]:
@@ -167,34 +168,3 @@ def _storable_names(header: Sequence[str]) -> list[str]:
             name = f"{name}_{position}"
         names.append(name)
     return names
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame | None:
-    """Put records together from their lines, as ``value``, ``_position`` and ``is_header``.
-
-    Lines with an odd number of quotes alternately open and close a record that spans lines, so a running
-    count of them numbers those records. A quote inside an unquoted field can break that rule. Each line is
-    checked against the state that the count gives it, and the result is ``None`` if one disagrees.
-    """
-    line = F.col("value")
-    counted = running_totals(
-        lines.withColumn("is_odd", F.regexp_count(line, F.lit('"')) % 2),
-        ["_position"],
-        {"odd_lines": F.col("is_odd"), "filled_lines": (~line.isin("", "\r")).cast("int")},
-        within=["_file"],
-        slice_by=F.expr(f"_position DIV {_ROWS_PER_SPLIT}"),
-    )
-    counted = materialize(counted.withColumn("is_header", F.col("filled_lines") == 1))
-    starts_open, ends_open = F.expr("(odd_lines - is_odd) % 2 = 1"), F.expr("odd_lines % 2 = 1")
-    closed = F.concat_ws("", F.when(starts_open, '"'), line, F.when(ends_open, '"'))
-    if not counted.where(~csv_text.is_whole_record(closed) | F.expr("odd_lines_total % 2 = 1")).isEmpty():
-        return None
-
-    spans_lines = starts_open | ends_open
-    joined = counted.where(spans_lines).groupBy("_file", F.expr("(odd_lines + 1) DIV 2")).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("_position", "value")))["value"], "\n").alias("value"),
-        F.min("_position").alias("_position"),
-        F.max("is_header").alias("is_header"),
-    )
-    wanted = (F.regexp_replace(line, r"\r\z", "").alias("value"), "_position", "is_header")
-    return counted.where(~spans_lines).select(*wanted).unionByName(joined.select(*wanted)).where(line != "")

@@ -28,6 +28,11 @@ class MergeTable:
     partition: str
     version: Column
 
+    def exists(self) -> bool:
+        """Whether a complete table in this partitioned layout is stored."""
+        partitions = files.partition_values(self.spark, self.path, self.partition)
+        return bool(partitions) and files.is_complete(self.spark, self.path)
+
     def create(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         write_partitioned(rows, self.path, self.partition)

@@ -3,7 +3,7 @@ SELECT line_no, trim(order_id, padding) AS order_id, order_item_id, trim(product
        price, freight_value
 FROM (
     SELECT min(line_no) AS line_no, order_id, order_item_id, product_id, seller_id, shipping_limit_date,
-           nullif(price, 'NaN') AS price, nullif(freight_value, 'NaN') AS freight_value
+           if(isnan(price), NULL, price) AS price, if(isnan(freight_value), NULL, freight_value) AS freight_value
     FROM raw_order_items
     GROUP BY ALL
 ) JOIN text_rules ON true
