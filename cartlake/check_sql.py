@@ -2,7 +2,8 @@
 
 A job's statement is ``sql/<function name>.sql`` in its own package, and reads the export's tables as views.
 It may also select by name from the statements beside it and from any other in the library; those are put
-in front of it as common table expressions. The ones in ``cartlake/sql`` restate the cleaning rules.
+in front of it as common table expressions. The ones in ``cartlake/sql`` restate the cleaning rules, with
+the ``$`` constants below.
 """
 
 from __future__ import annotations
@@ -11,7 +12,19 @@ import inspect
 import re
 from collections.abc import Callable
 from pathlib import Path
+from string import Template
 
+from cartlake.functions.csv_sql import MISSING_MARKERS
+
+# Code points of the white space that is trimmed.
+_PADDING = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
+_PADDING += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+
+_CONSTANTS = {
+    "padding": "(" + " || ".join(f"chr({code})" for code in _PADDING) + ")",
+    "time_form": r"'^([1-9]\d{3}|0[1-9]\d\d|00[1-9]\d|000[1-9])-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$'",
+    "missing_markers": str(MISSING_MARKERS),
+}
 _SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -28,7 +41,7 @@ def check_sql(job: Callable) -> str | None:
         for name in _SELECTED_FROM.findall(text):
             if name in known and name not in needed:
                 needed[name] = load(known[name])
-        return text
+        return Template(text).safe_substitute(_CONSTANTS)
 
     statement = load(own)
     shared = ",\n".join(f"{name} AS (\n{body})" for name, body in needed.items())

@@ -41,16 +41,13 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Land the CSV tables and the holiday feed."""
-    lake = Lake(spark, args.lake)
-    bronze.land_csv_folder(lake, args.input, args.run_time, table_names=dict(args.table))
-    bronze.land_required_holidays(lake, _holiday_responses(spark, args))
+    lake, responses = Lake(spark, args.lake), _holiday_responses(spark, args)
+    bronze.require_feed(bronze.land_inputs(lake, args.input, responses, args.run_time, dict(args.table)))
 
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Replace Silver with the cleaned newest snapshots."""
-    lake = Lake(spark, args.lake)
-    silver.promote_tables(lake)
-    silver.promote_holidays(lake)
+    silver.promote(Lake(spark, args.lake))
 
 
 def _gate(spark: SparkSession, args: Arguments) -> None:

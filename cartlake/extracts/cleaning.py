@@ -4,27 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.functions.times import stamp
 from cartlake.operators.cleaning import parse_times, trim_text
 from cartlake.operators.dedup import drop_repeats, first_per_key
 from cartlake.operators.frames import select_existing, select_required, with_keys
 from cartlake.plans import star
-from cartlake.schemas import DELIVERED_AT, ORDER_TIMES
+from cartlake.schemas import DELIVERED_AT, LINE_NO, ORDER_TIMES
 from cartlake.sources.tables import Export
 
 
 def orders_with_times_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order with its five times as timestamps, bad ones as null."""
-    return parse_times(Export(spark, data_dir).raw("orders"), ORDER_TIMES)
+    return parse_times(Export(spark, data_dir).stored("orders"), ORDER_TIMES)
 
 
 def trimmed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw review with its text trimmed."""
-    return trim_text(Export(spark, data_dir).raw("reviews"))
+    return trim_text(Export(spark, data_dir).stored("reviews"))
 
 
 def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order items without exact repeats, each at its first line."""
-    return drop_repeats(Export(spark, data_dir).raw("order_items"))
+    return drop_repeats(Export(spark, data_dir).stored("order_items"))
 
 
 def cleaned_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,19 +35,24 @@ def cleaned_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first whole item line of each order id, null included."""
-    return first_per_key(Export(spark, data_dir).standardized("order_items"), ["order_id"])
+    return first_per_key(Export(spark, data_dir).standardized("order_items"), "order_id")
 
 
 def required_customer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw customer columns that Gold needs; it fails if the export lacks one."""
-    return select_required(Export(spark, data_dir).raw("customers"), star.CUSTOMER_COLUMNS)
+    return select_required(Export(spark, data_dir).stored("customers"), star.CUSTOMER_COLUMNS)
 
 
 def optional_product_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those raw product columns that Gold would keep and that this export has."""
-    return select_existing(Export(spark, data_dir).raw("products"), star.PRODUCT_COLUMNS)
+    return select_existing(Export(spark, data_dir).stored("products"), star.PRODUCT_COLUMNS)
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order rows that have a delivery time."""
     return with_keys(Export(spark, data_dir).cleaned("orders"), DELIVERED_AT)
+
+
+def update_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stamp under which the batch of each order update would appear in the lake."""
+    return Export(spark, data_dir).stored("order_updates").select(LINE_NO, stamp("exported_at").alias("batch_stamp"))

@@ -17,28 +17,29 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items per order id, known order or not."""
-    return star.items_per_order(open_tables(spark, data_dir).cleaned("order_items"))
+    return gold.order_rollup(open_tables(spark, data_dir), "order_items")
 
 
 def payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per order id, known order or not."""
-    return star.payments_per_order(open_tables(spark, data_dir).cleaned("payments"))
+    return gold.order_rollup(open_tables(spark, data_dir), "payments")
 
 
 def review_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean review score per order id, known order or not."""
-    return star.reviews_per_order(open_tables(spark, data_dir).cleaned("reviews"))
+    return gold.order_rollup(open_tables(spark, data_dir), "reviews")
 
 
 def orders_with_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its three rollups, where nulls show which child rows it lacks."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, *gold.FACT_INPUTS)
     return star.join_rollups(tables.entities("orders").select("order_id", LINE_NO), *gold.order_rollups(tables))
 
 
 def order_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order row's late flag next to the two times that decide it."""
-    return _orders(spark, data_dir).select(LINE_NO, "order_id", DELIVERED_AT, ESTIMATED_AT, star.is_late().alias("is_late"))
+    is_late = star.is_late().alias("is_late")
+    return _orders(spark, data_dir).select(LINE_NO, "order_id", DELIVERED_AT, ESTIMATED_AT, is_late)
 
 
 def late_order_weights(spark: SparkSession, data_dir: str) -> DataFrame:

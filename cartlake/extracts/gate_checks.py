@@ -1,39 +1,39 @@
-"""One kind of gate check at a time, on an export that hasn't been loaded yet."""
+"""One kind of gate check at a time, on the Silver tables that an export would give."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.quality import gate
+from cartlake.sources.lake import Lake
 from cartlake.sources.tables import Export
 
 
-def _preview(export: Export, check_name: str) -> DataFrame:
+def _preview(spark: SparkSession, data_dir: str, check_name: str) -> DataFrame:
     checks = [check for check in gate.MARKETPLACE_RULES.checks() if check.check_name == check_name]
-    tables = {check.table_name: export.cleaned(check.table_name) for check in checks if export.has(check.table_name)}
-    return gate.run_checks(export.spark, tables, checks).drop("check_no")
+    return gate.check_export(Lake(spark), Export(spark, data_dir), checks).drop("check_no")
 
 
 def table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each required table is there."""
-    return _preview(Export(spark, data_dir), gate.TABLE_EXISTS)
+    return _preview(spark, data_dir, gate.TABLE_EXISTS)
 
 
 def row_count_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each required table has rows."""
-    return _preview(Export(spark, data_dir), gate.MIN_ROWS)
+    return _preview(spark, data_dir, gate.MIN_ROWS)
 
 
 def column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each checked column is there."""
-    return _preview(Export(spark, data_dir), gate.COLUMN_EXISTS)
+    return _preview(spark, data_dir, gate.COLUMN_EXISTS)
 
 
 def unique_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many surplus rows orders, customers and products have."""
-    return _preview(Export(spark, data_dir), gate.UNIQUE_KEY)
+    return _preview(spark, data_dir, gate.UNIQUE_KEY)
 
 
 def payment_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payments are negative."""
-    return _preview(Export(spark, data_dir), gate.NON_NEGATIVE)
+    return _preview(spark, data_dir, gate.NON_NEGATIVE)

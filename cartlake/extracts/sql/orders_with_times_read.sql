@@ -1,4 +1,3 @@
-SELECT line_no, sent.order_id, sent.customer_id, sent.order_status,
-       parsed.* EXCLUDE (is_update, line_no, exported_at, is_first_copy, order_id, customer_id, order_status)
-FROM raw_orders AS sent JOIN standard_order_rows AS parsed USING (line_no)
-WHERE NOT is_update
+SELECT line_no, order_id, customer_id, order_status,
+       try_cast(regexp_extract(trim(COLUMNS('^order_.*_(timestamp|at|date)$'), $padding), $time_form) AS TIMESTAMP)
+FROM raw_orders

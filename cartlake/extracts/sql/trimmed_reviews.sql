@@ -1,2 +1,2 @@
-SELECT trim(COLUMNS('_id$'), padding), review_score, trim(COLUMNS('^review_(comment|creation|answer)'), padding)
-FROM raw_reviews JOIN text_rules ON true
+SELECT trim(COLUMNS('_id$'), $padding), review_score, trim(COLUMNS('^review_(comment|creation|answer)'), $padding)
+FROM raw_reviews

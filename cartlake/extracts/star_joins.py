@@ -5,34 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.joins import lookup
-from cartlake.plans import star
-from cartlake.plans.gold import TRANSLATION, full_fact
-from cartlake.plans.indicators import ENGLISH_CATEGORY, category_label_sql
+from cartlake.plans import gold, star
+from cartlake.plans.indicators import CATEGORY_INPUTS, ENGLISH_CATEGORY, category_fact, category_label_sql
+from cartlake.reports.orders import with_customer
+from cartlake.scratch import materialize
 from cartlake.sources.tables import open_tables
 
+_LABELS = ("product_id", star.CATEGORY, ENGLISH_CATEGORY)
+
 
 def translated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's category with every translation that it matches."""
-    tables = open_tables(spark, data_dir)
-    products = star.build_products(tables.standardized("products"), tables.cleaned(TRANSLATION))
-    return products.select("product_id", star.CATEGORY, ENGLISH_CATEGORY)
+    return gold.translated_products(open_tables(spark, data_dir)).select(*_LABELS)
 
 
 def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category label under which the dashboard shows each product."""
-    products = translated_products(spark, data_dir)
+    products = gold.translated_products(open_tables(spark, data_dir))
     return products.selectExpr("product_id", f"{category_label_sql(products.columns)} AS categoria")
 
 
 def orders_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's amount with its first product's category; orders without a known product stay."""
-    fact = full_fact(open_tables(spark, data_dir)).select("product_id", "order_id", "payment_value")
-    return lookup(fact, translated_products(spark, data_dir), "product_id", spread_by="order_id")
+    tables = open_tables(spark, data_dir, *CATEGORY_INPUTS)
+    fact = materialize(category_fact(tables).select("product_id", "order_id", "payment_value"))
+    return lookup(fact, gold.translated_products(tables).select(*_LABELS), "product_id", spread_by="order_id")
 
 
 def orders_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's delivery days with its customer's state; orders of unknown customers stay."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "customers")
     fact = star.build_fact(tables.standardized("orders")).select("customer_id", "order_id", "tempo_entrega_dias")
-    states = star.build_customers(tables.standardized("customers")).select("customer_id", "customer_state")
-    return lookup(fact, states, "customer_id", spread_by="order_id")
+    return with_customer(fact, tables, "customer_state")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.plans import bronze, gold, indicators, silver, star, views
 from cartlake.schemas import EXPORT_SCHEMAS
 from cartlake.sources.lake import GOLD, SILVER, Lake, audit
-from cartlake.sources.tables import Export
+from cartlake.sources.tables import Export, SilverTables, store_silver
 
 ORDERS_BY_QUARTER_AND_STATE = """
     SELECT ano, trimestre, customer_state, sum(orders) AS order_count
@@ -27,25 +27,16 @@ def stored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(SILVER, "payments")
 
 
-def replaced_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver ``geolocation`` after the cleaned rows have replaced the raw ones, of which nothing remains."""
-    lake, export = Lake(spark), Export(spark, data_dir)
-    lake.replace(SILVER, "geolocation", export.raw("geolocation"))
-    return lake.store(SILVER, "geolocation", export.cleaned("geolocation"))
-
-
 def untranslated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension of a lake whose Silver has products but no translation table."""
     lake = Lake(spark)
-    products = lake.store(SILVER, "products", Export(spark, data_dir).cleaned("products"))
-    return star.build_products(products, lake.read_optional(SILVER, gold.TRANSLATION))
+    store_silver(lake, Export(spark, data_dir), ["products"])
+    return gold.translated_products(SilverTables(lake))
 
 
 def silver_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts that the writes of all cleaned tables report."""
-    export = Export(spark, data_dir)
-    writes = Lake(spark).replace_all(SILVER, {table: export.cleaned(table) for table in EXPORT_SCHEMAS})
-    return audit(spark, writes).drop("path")
+    return audit(spark, store_silver(Lake(spark), Export(spark, data_dir), EXPORT_SCHEMAS)).drop("path")
 
 
 def promotion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +49,17 @@ def promotion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue as SQL finds it in the stored fact's files."""
     lake = Lake(spark)
-    lake.replace(GOLD, star.FACT, gold.full_fact(Export(spark, data_dir)))
+    lake.replace(GOLD, star.FACT, gold.full_fact(Export(spark, data_dir, gold.FACT_INPUTS)))
     return indicators.evaluate_stored(indicators.REVENUE_BY_MONTH, lake)
 
 
 def quarterly_orders_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per quarter and state, as an analyst would join them from the published table views."""
-    views.dashboard_views(spark, data_dir)
+    views.publish_star(Lake(spark), data_dir)
     return spark.sql(ORDERS_BY_QUARTER_AND_STATE)
 
 
 def category_revenue_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category revenue as the dashboard gets it from its published view."""
-    views.dashboard_views(spark, data_dir)
+    views.publish_star(Lake(spark), data_dir)
     return spark.table("vw_top_categorias")

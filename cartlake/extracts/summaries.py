@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import money, money_total, rounded_ratio_sql
+from cartlake.functions.money import cents_sql, money, rounded_ratio_sql, rounded_total
 from cartlake.functions.text import joined_labels
 from cartlake.operators.dedup import first_non_null
 from cartlake.plans import star
-from cartlake.reports.fulfilment import LOW_SCORE
-from cartlake.reports.orders import BUYER
+from cartlake.reports.orders import BUYER, LOW_SCORE
 from cartlake.reports.products import product_sales
 from cartlake.schemas import PURCHASED_AT
 from cartlake.sources.tables import open_tables
@@ -19,20 +18,20 @@ from cartlake.sources.tables import open_tables
 def freight_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freight that each seller charged, 0 if none is known."""
     items = open_tables(spark, data_dir).cleaned("order_items")
-    return items.groupBy("seller_id").agg(money_total("freight_value").alias("freight"))
+    return items.groupBy("seller_id").agg(rounded_total("freight_value").alias("freight"))
 
 
 def freight_share_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's freight as a percentage of their prices; null if those come to 0."""
     items = open_tables(spark, data_dir).cleaned("order_items")
-    percent = F.try_divide((100 * money_total("freight_value")).cast("double"), money_total("price"))
+    percent = F.try_divide((100 * rounded_total("freight_value")).cast("double"), rounded_total("price"))
     return items.groupBy("seller_id").agg(percent.alias("freight_percent"))
 
 
 def first_seller_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first known seller of each product."""
     items = open_tables(spark, data_dir).standardized("order_items")
-    return items.groupBy("product_id").agg(first_non_null("seller_id").alias("seller_id"))
+    return items.groupBy("product_id").agg(first_non_null("seller_id"))
 
 
 def orders_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,8 @@ def longest_plan_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount paid in each number of instalments; null where no amount is known."""
     payments = open_tables(spark, data_dir).cleaned("payments")
-    return payments.groupBy("payment_installments").agg(money(F.sum(money("payment_value"))).alias("amount"))
+    amount = money(f"sum({cents_sql('payment_value')}) * 0.01").alias("amount")
+    return payments.groupBy("payment_installments").agg(amount)
 
 
 def states_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1,6 @@
-"""Column expressions. All are Spark built-ins, and none depends on the session's time zone or ANSI mode."""
+"""Column expressions. All are Spark built-ins, and none depends on the session's time zone or ANSI mode.
+
+Most take column names and return a ``Column``. Those named ``*_sql``, and all in ``csv_sql``, take and return
+Spark SQL text instead. They are applied to every column of wide tables, where one parsed expression is much
+quicker to build than a tree of ``Column`` objects.
+"""

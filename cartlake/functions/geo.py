@@ -10,12 +10,12 @@ EARTH_RADIUS_KM = 6371
 
 def is_on_earth(lat: str, lng: str) -> Column:
     """Whether both coordinates are within their range, ends included."""
-    return F.col(lat).between(-90, 90) & F.col(lng).between(-180, 180)
+    return F.expr(f"abs({lat}) <= 90 AND abs({lng}) <= 180")
 
 
 def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """Haversine distance between two points; null if a coordinate is missing."""
-    north = F.sin((F.radians(lat_b) - F.radians(lat_a)) / 2)
-    east = F.sin((F.radians(lng_b) - F.radians(lng_a)) / 2)
-    half_chord = F.sqrt(north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))
+    north = f"sin((radians({lat_b}) - radians({lat_a})) / 2)"
+    east = f"sin((radians({lng_b}) - radians({lng_a})) / 2)"
+    half_chord = f"sqrt(pow({north}, 2) + cos(radians({lat_a})) * cos(radians({lat_b})) * pow({east}, 2))"
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(IF({half_chord} > 1, 1, {half_chord}))")

@@ -1,4 +1,4 @@
-"""Exact amounts. Sums of doubles change with the partitioning, so money is summed as decimals."""
+"""Exact amounts. Sums of doubles change with the partitioning, so money is summed in cents or as decimals."""
 
 from __future__ import annotations
 
@@ -8,23 +8,38 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 
-def money(amount: Column | str) -> Column:
-    """Round an amount to cents, halves away from zero."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
+def money(amount: str) -> Column:
+    """An amount rounded to cents, halves away from zero."""
+    return F.expr(f"CAST({amount} AS {MONEY})")
 
 
-def money_or_zero(amount: Column | str) -> Column:
-    """An amount in cents precision, or 0 if it is missing."""
-    return money(F.coalesce(amount, F.lit(0)))
+def money_or_zero(amount: str) -> Column:
+    """An amount rounded to cents, or 0 if it is missing."""
+    return money(f"coalesce({amount}, 0)")
 
 
-def money_total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of amounts rounded to cents, or 0 if all are missing."""
-    return money_or_zero(F.sum(money(amount)))
+def cents_sql(amount: str) -> str:
+    """A floating-point amount as a whole number of cents, halves away from zero.
+
+    Spark turns a double into a decimal by way of its text, so only amounts with parts of a cent go that way.
+    """
+    nearest = f"rint({amount} * 100)"
+    is_whole = f"abs({amount}) < 1e13 AND {nearest} / 100 = {amount}"
+    return f"IF({is_whole}, bigint({nearest}), bigint(CAST({amount} AS {MONEY}) * 100))"
+
+
+def rounded_total(amount: str) -> Column:
+    """Aggregate: the exact sum of floating-point amounts, each rounded to cents; 0 if all are missing."""
+    return money_or_zero(f"sum({cents_sql(amount)}) * 0.01")
+
+
+def money_total(amount: str) -> Column:
+    """Aggregate: the sum of amounts that are exact already; 0 if all are missing."""
+    return money_or_zero(f"sum({amount})")
 
 
 def rounded_ratio_sql(numerator: str, count: str) -> str:
-    """Spark SQL for an exact number over a count, as a double with two places; null for a count of 0.
+    """An exact number over a count, as a double with two places; null for a count of 0.
 
     Halves go away from zero. Integer division decides that, because a floating-point or capped decimal
     quotient can land on the wrong side of a half.

@@ -1,4 +1,4 @@
-"""Trimming, column names and lists of labels."""
+"""Quoting, trimming, column names and lists of labels."""
 
 from __future__ import annotations
 
@@ -14,18 +14,33 @@ LABEL_SEPARATOR = ", "
 
 
 def quoted(name: str) -> str:
-    """Quote a name or path as a Spark SQL identifier."""
+    """Quote a name or path as a Spark SQL identifier. File headers may hold dots, which would mean nesting."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name. File headers may hold dots, which ``F.col`` reads as nesting."""
-    return F.col(quoted(name))
+def text_sql(value: str | None) -> str:
+    """Quote a value as a Spark SQL string."""
+    return "string(NULL)" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def trimmed(text: Column | str) -> Column:
-    """Strip all Unicode white space from both ends, where ``F.trim`` strips only U+0020."""
-    return F.btrim(text, F.lit(WHITESPACE))
+def always_trimmed_sql(text: str) -> str:
+    """Strip all Unicode white space from both ends, where ``trim`` strips only U+0020."""
+    return f"btrim({text}, '{WHITESPACE}')"
+
+
+def trimmed_sql(text: str) -> str:
+    """``always_trimmed_sql``, skipped for text that starts and ends in visible ASCII.
+
+    That is nearly all text, and looking at two bytes costs a tenth of what ``btrim`` does.
+    """
+    last_byte = f"substring(binary({text}), -1)"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"IF({is_bare}, {text}, {always_trimmed_sql(text)})"
+
+
+def trimmed(name: str) -> Column:
+    """A column without white space at either end."""
+    return F.expr(trimmed_sql(name))
 
 
 def normalize_name(name: str) -> str:
@@ -33,16 +48,17 @@ def normalize_name(name: str) -> str:
     return name.strip().lower().translate(str.maketrans(" -", "__"))
 
 
-def normalized_name(name: Column | str) -> Column:
+def normalized_name_sql(name: str) -> str:
     """``normalize_name`` for names that are held as data."""
-    return F.translate(F.lower(trimmed(name)), " -", "__")
+    return f"translate(lower({always_trimmed_sql(name)}), ' -', '__')"
 
 
-def joined_labels(label: Column | str) -> Column:
+def joined_labels(label: str) -> Column:
     """Aggregate: the distinct non-null labels in code-point order, as one text that is empty without any."""
-    return F.array_join(F.sort_array(F.collect_set(label).cast("array<string>")), LABEL_SEPARATOR)
+    return F.expr(f"array_join(sort_array(collect_set(string({label}))), '{LABEL_SEPARATOR}')")
 
 
-def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition holds, in the given order, as one text that is empty if none does."""
-    return F.concat_ws(LABEL_SEPARATOR, *[F.when(holds, label) for label, holds in conditions.items()])
+def labels_where(conditions: Mapping[str, str]) -> Column:
+    """The labels whose SQL condition holds, in the given order, as one text that is empty if none does."""
+    labels = ", ".join(f"IF({holds}, {text_sql(label)}, NULL)" for label, holds in conditions.items())
+    return F.expr(f"concat_ws('{LABEL_SEPARATOR}', {labels})")

@@ -2,61 +2,63 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import trimmed
+from cartlake.functions.text import always_trimmed_sql
 
 SECONDS_PER_DAY = 86_400
 
-_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
-_FIRST_MONDAY = date(1, 1, 1)
+_TIME_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)?+\z"
+_FIRST_MONDAY = "DATE '0001-01-01'"
 
 
-def parsed_time(text: Column | str) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``; other text and impossible dates give null.
+def parsed_time_sql(text: str) -> str:
+    """Read ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd``, padded or not; other text and impossible dates give null.
 
     The pattern comes first because a cast alone would also accept text such as ``2018`` or an offset.
     """
-    return F.regexp_extract(trimmed(text), _TIME_TEXT, 0).try_cast("timestamp_ntz")
+    forms = (text, always_trimmed_sql(text))
+    sound = " ".join(f"WHEN {form} RLIKE r'{_TIME_TEXT}' THEN {form}" for form in forms)
+    return f"try_cast(CASE {sound} END AS timestamp_ntz)"
 
 
 def is_after(later: str, earlier: str) -> Column:
     """Whether one time is strictly after another; false if either is missing."""
-    return F.coalesce(F.col(later) > F.col(earlier), F.lit(False))
+    return F.expr(f"coalesce({later} > {earlier}, false)")
 
 
-def elapsed_seconds(start: str, end: str) -> Column:
+def elapsed_seconds_sql(start: str, end: str) -> str:
     """Whole seconds from ``start`` to ``end``. Subtraction, unlike ``timestampdiff``, ignores summer time."""
-    return (F.col(end) - F.col(start)).cast("bigint")
+    return f"bigint({end} - {start})"
 
 
 def elapsed_days(start: str, end: str) -> Column:
     """24-hour periods from ``start`` to ``end``, rounded down: 0 from 23:00 to 01:00, and -1 back again."""
-    return F.floor(elapsed_seconds(start, end) / SECONDS_PER_DAY)
+    return F.expr(f"floor({elapsed_seconds_sql(start, end)} / {SECONDS_PER_DAY})")
 
 
 def hour_start(moment: str) -> Column:
     """The time cut to its hour. ``date_trunc`` would move it into the session's time zone."""
-    return F.col(moment) - F.make_dt_interval(mins=F.minute(moment), secs=F.second(moment))
+    return F.expr(f"{moment} - make_dt_interval(0, 0, minute({moment}), second({moment}))")
 
 
-def year_month(moment: Column | str) -> Column:
-    """A label such as ``2018-01``."""
-    return F.date_format(F.to_date(moment), "yyyy-MM")
+def year_month(moment: str) -> Column:
+    """A label such as ``2018-01``. Writing out a date takes a fraction of the time of ``date_format``."""
+    return F.expr(f"substring(string(date({moment})), 1, 7)")
 
 
-def weekday_name(day: Column | str) -> Column:
+def weekday_name(day: str) -> Column:
     """The full English name of the weekday."""
     return F.date_format(day, "EEEE")
 
 
-def weekdays_through(day: Column | str) -> Column:
+def weekdays_through(day: str) -> Column:
     """Number of Mondays to Fridays from the start of the calendar through ``day``."""
-    days = F.datediff(day, F.lit(_FIRST_MONDAY.isoformat())) + 1
-    return F.floor(days / 7) * 5 + F.least(days % 7, F.lit(5))
+    days = f"(datediff(date({day}), {_FIRST_MONDAY}) + 1)"
+    return F.expr(f"{days} DIV 7 * 5 + least({days} % 7, 5)")
 
 
 def format_stamp(run_time: datetime) -> str:
@@ -66,11 +68,11 @@ def format_stamp(run_time: datetime) -> str:
     return run_time.strftime("%Y%m%d_%H%M%S")
 
 
-def stamp(moment: Column) -> Column:
+def stamp(moment: str) -> Column:
     """``format_stamp`` for a column. ``date_format`` would shift times in the session's summer-time gap."""
-    return F.translate(F.substring(moment.cast("string"), 1, 19), " -:", "_")
+    return F.expr(f"translate(substring(string({moment}), 1, 19), ' -:', '_')")
 
 
-def utc_now() -> Column:
-    """The start of the current query or micro-batch in UTC."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_seconds(current_timestamp()) * INTERVAL 1 SECOND")
+def stamp_now() -> Column:
+    """The stamp of the start of the current query or micro-batch."""
+    return stamp("TIMESTAMP_NTZ '1970-01-01' + unix_seconds(current_timestamp()) * INTERVAL 1 SECOND")

@@ -10,80 +10,83 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import SECONDS_PER_DAY, elapsed_seconds
+from cartlake.functions.times import SECONDS_PER_DAY, elapsed_seconds_sql
 from cartlake.models import TRAINING_CUTOFF
 from cartlake.models.learning import is_before, score_future
 from cartlake.operators.dedup import first_non_null
 from cartlake.operators.frames import with_keys
-from cartlake.operators.joins import lookup
 from cartlake.plans import star
-from cartlake.reports.places import with_distance
-from cartlake.schemas import DELIVERED_AT, ESTIMATED_AT, LINE_NO, PURCHASED_AT
-from cartlake.scratch import materialize
+from cartlake.reports.orders import with_product
+from cartlake.reports.places import ROUTE_INPUTS, with_route
+from cartlake.schemas import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
 from cartlake.sources.tables import Tables, open_tables
 
 REGULARIZATION = 1e-4
 
 # Logarithms are cut off here, so that an absurd weight or date can't make a prediction infinite.
-_MAX_LOG = 20.0
+_MAX_LOG = 20
+
+# What is known at purchase. An order's status, approval, handover and delivery are not among the features.
+_SIZES = (
+    f"{elapsed_seconds_sql(PURCHASED_AT, ESTIMATED_AT)} / {SECONDS_PER_DAY}",
+    "distance_km",
+    "units",
+    "weight_g",
+    "freight",
+)
+_FLAGS = (
+    *[f"{size} IS NULL" for size in _SIZES],
+    "customer_state = seller_state",
+    f"weekday(date({PURCHASED_AT})) >= 4",
+    f"month(date({PURCHASED_AT})) >= 11",
+)
 
 
 def shipments(tables: Tables) -> DataFrame:
     """Delivered orders with what was in the parcel and how far it had to go."""
-    weights = tables.entities("products").select("product_id", "product_weight_g")
-    items = lookup(with_keys(tables.cleaned("order_items"), "order_id"), weights, "product_id", spread_by=LINE_NO)
-    parcels = items.groupBy("order_id").agg(
-        first_non_null("seller_id").alias("seller_id"),
-        F.count("*").alias("units"),
-        F.sum("product_weight_g").alias("weight_g"),
-        F.avg("freight_value").alias("freight"),
+    items = with_keys(tables.cleaned_by("order_items", "order_id"), "order_id")
+    parcels = with_product(items, tables, "product_weight_g").groupBy("order_id").agg(
+        first_non_null("seller_id"),
+        F.expr("count(*) AS units"),
+        F.expr("sum(double(product_weight_g)) AS weight_g"),
+        F.expr("avg(freight_value) AS freight"),
     )
-    delivered = with_keys(tables.entities("orders"), PURCHASED_AT, DELIVERED_AT)
-    return with_distance(star.join_rollups(delivered, parcels), tables)
+    return with_route(with_keys(tables.entities("orders"), PURCHASED_AT, DELIVERED_AT), parcels, tables)
 
 
-def _clamped(value: Column) -> Column:
-    return F.least(F.greatest(value, F.lit(0.0)), F.lit(_MAX_LOG))
+def _clamped(logarithm: str) -> str:
+    return f"least(greatest({logarithm}, 0D), {_MAX_LOG}D)"
 
 
-def _known_at_purchase() -> Column:
-    """The features. An order's status, approval, handover and delivery are not among them."""
-    promised_days = elapsed_seconds(PURCHASED_AT, ESTIMATED_AT) / SECONDS_PER_DAY
-    sizes = [promised_days, *map(F.col, ("distance_km", "units", "weight_g", "freight"))]
-    flags = [
-        *[size.isNull() for size in sizes],
-        F.col("customer_state") == F.col("seller_state"),
-        F.weekday(PURCHASED_AT) >= 4,
-        F.month(PURCHASED_AT) >= 11,
+def _examples(orders: DataFrame, truth: Column) -> DataFrame:
+    features = [
+        "zeroifnull(distance_km) / 1000",
+        *[_clamped(f"log1p({size})") for size in _SIZES],
+        *[f"IF({flag}, 1D, 0D)" for flag in _FLAGS],
     ]
-    return F.array(
-        F.zeroifnull("distance_km") / 1000,
-        *[_clamped(F.log1p(size)) for size in sizes],
-        *[F.zeroifnull(flag.cast("double")) for flag in flags],
-    )
+    return orders.select("order_id", PURCHASED_AT, truth, F.expr(f"array({', '.join(features)}) AS inputs"))
 
 
-def _examples(orders: DataFrame, truth: Column) -> DataFrame:
-    stored = materialize(orders.select("order_id", PURCHASED_AT, truth, _known_at_purchase().alias("inputs")))
-    return stored.withColumn("features", array_to_vector("inputs"))
+def _with_features(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector("inputs"))
 
 
-def _margin(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """A linear model as a plain expression, which keeps scoring inside generated code."""
+def _margin(model: LinearRegressionModel | LogisticRegressionModel) -> str:
+    """A linear model as Spark SQL, which keeps scoring inside generated code."""
     terms = [f"{weight!r}D * inputs[{index}]" for index, weight in enumerate(model.coefficients.toArray().tolist())]
-    return F.expr(" + ".join(terms)) + model.intercept
+    return " + ".join([f"{model.intercept!r}D", *terms])
 
 
 def predict_lateness(orders: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Logistic regression: ``late_probability`` next to the truth for each order from ``cutoff`` on."""
 
     def learn(past: DataFrame, future: DataFrame) -> DataFrame:
-        model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(past)
-        return future.withColumn("score", 1 / (1 + F.exp(-_margin(model))))
+        model = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(_with_features(past))
+        return future.selectExpr("*", f"1 / (1 + exp(-({_margin(model)}))) AS score")
 
     examples = _examples(with_keys(orders, ESTIMATED_AT), star.is_late().alias("is_late"))
-    scored = score_future(examples, F.col("is_late"), is_before(PURCHASED_AT, cutoff), learn)
-    return scored.select("order_id", "is_late", F.col("score").alias("late_probability"))
+    scored = score_future(examples, "is_late", is_before(PURCHASED_AT, cutoff), learn)
+    return scored.selectExpr("order_id", "is_late", "score AS late_probability")
 
 
 def predict_days(orders: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -93,18 +96,19 @@ def predict_days(orders: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame
     """
 
     def learn(past: DataFrame, future: DataFrame) -> DataFrame:
-        return future.withColumn("score", _margin(LinearRegression(regParam=REGULARIZATION, solver="normal").fit(past)))
+        model = LinearRegression(regParam=REGULARIZATION, solver="normal").fit(_with_features(past))
+        return future.selectExpr("*", f"{_margin(model)} AS score")
 
     examples = _examples(orders.where(star.delivery_days() >= 0), star.delivery_days().alias("delivery_days"))
-    scored = score_future(examples, F.log1p("delivery_days"), is_before(PURCHASED_AT, cutoff), learn)
-    return scored.select("order_id", "delivery_days", F.expm1(_clamped(F.col("score"))).alias("predicted_days"))
+    scored = score_future(examples, "log1p(delivery_days)", is_before(PURCHASED_AT, cutoff), learn)
+    return scored.selectExpr("order_id", "delivery_days", f"expm1({_clamped('score')}) AS predicted_days")
 
 
 def late_delivery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from past orders which new ones will arrive after their estimate."""
-    return predict_lateness(shipments(open_tables(spark, data_dir)))
+    return predict_lateness(shipments(open_tables(spark, data_dir, *ROUTE_INPUTS, "products")))
 
 
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from past orders how many days a new one will take."""
-    return predict_days(shipments(open_tables(spark, data_dir)))
+    return predict_days(shipments(open_tables(spark, data_dir, *ROUTE_INPUTS, "products")))

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import with_keys
 from cartlake.reports.orders import with_customer
 from cartlake.schemas import PURCHASED_AT
-from cartlake.scratch import materialize
+from cartlake.scratch import materialize_measuring
 from cartlake.sources.tables import open_tables
 
 FORECAST_START = date(2018, 12, 4)
@@ -27,54 +27,52 @@ def forecast_orders(orders: DataFrame, start: date = FORECAST_START, horizon: in
 
     Only orders before ``start`` shape the forecast. Days are numbered from it, so the past is negative.
     """
-    first_day = F.to_date(F.lit(start.isoformat()))
-    day = F.datediff(F.to_date(PURCHASED_AT), first_day).alias("day")
-    counts = materialize(with_keys(orders, PURCHASED_AT).groupBy("customer_state", day).agg(F.count("*").alias("orders")))
-    past = counts.where("day < 0")
+    first_day = f"DATE '{start.isoformat()}'"
+    day = F.expr(f"datediff(date({PURCHASED_AT}), {first_day}) AS day")
+    daily = with_keys(orders, PURCHASED_AT).groupBy("customer_state", day).agg(F.expr("count(*) AS orders"))
+    recent_orders = f"sum(IF(day BETWEEN {-7 * FITTED_WEEKS} AND -1, orders, 0))"
+    counts, overall = materialize_measuring(daily, recent=f"zeroifnull({recent_orders})", first="zeroifnull(min(day))")
 
-    recent_orders = F.sum(F.when(F.col("day") >= -7 * FITTED_WEEKS, F.col("orders")))
-    states = past.groupBy("customer_state").agg(recent_orders.alias("recent")).select(
-        "customer_state",
-        F.try_divide("recent", past.agg(recent_orders).scalar()).alias("share"),
-        F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("day"),
-    )
-    actuals = counts.toDF("actual_state", "actual_day", "actual_orders")
-    compared = states.join(_marketplace_forecast(past, horizon), "day", "left").join(
-        actuals, F.expr("customer_state <=> actual_state AND day = actual_day"), "left"
+    actuals = ", ".join(f"sum(IF(day = {ahead}, orders, 0))" for ahead in range(horizon))
+    states = counts.groupBy("customer_state").agg(
+        F.expr("min(day) < 0 AS is_known"),
+        F.expr(f"try_divide({recent_orders}, {overall.recent}) AS share"),
+        F.expr(f"array({actuals}) AS actuals"),
     )
-    return compared.select(
+    days = states.where("is_known").selectExpr("*", "posexplode(actuals) AS (day, actual_orders)")
+    return days.join(_marketplace_forecast(counts, overall.first, horizon), "day", "left").selectExpr(
         "customer_state",
-        F.date_add(first_day, "day").alias("forecast_date"),
-        F.zeroifnull("actual_orders").alias("actual_orders"),
-        F.greatest(F.col("share") * F.col("expected"), F.lit(0.0)).alias("forecast_orders"),
+        f"{first_day} + day AS forecast_date",
+        "actual_orders",
+        "greatest(share * expected, 0D) AS forecast_orders",
     )
 
 
-def _marketplace_forecast(past: DataFrame, horizon: int) -> DataFrame:
+def _marketplace_forecast(counts: DataFrame, first_order: int, horizon: int) -> DataFrame:
     """The ``expected`` orders of all states together on each ``day`` ahead.
 
     A sale day says little about ordinary ones, so a day counts no higher than well above its weekday's median.
     """
-    fitted_days = past.groupBy().agg(F.min("day").alias("first")).selectExpr(
-        f"explode(sequence(least(greatest(first, {-7 * FITTED_WEEKS}), -7), -1)) AS day"
-    )
-    totals = fitted_days.join(past.groupBy("day").agg(F.sum("orders").alias("orders")), "day", "left").fillna(0)
-    same_weekday = Window.partitionBy("weekday")
-    typical = F.median("orders").over(same_weekday)
-    ordinary = totals.withColumn("weekday", F.pmod("day", F.lit(7))).withColumn(
-        "orders", F.least("orders", 1.25 * typical + 3 * F.sqrt(typical + 1))
+    first_fitted = min(max(first_order, -7 * FITTED_WEEKS), -7)
+    zeros = counts.sparkSession.range(first_fitted, 0, numPartitions=1).selectExpr("int(id) AS day", "0L AS orders")
+    fitted = counts.where(f"day BETWEEN {first_fitted} AND -1").select(*zeros.columns).union(zeros)
+    by_weekday = fitted.selectExpr("*", "pmod(day, 7) AS weekday").groupBy("weekday", "day")
+    totals = by_weekday.agg(F.expr("sum(orders) AS orders"))
+    same_weekday = "OVER (PARTITION BY weekday)"
+    ordinary = totals.selectExpr("*", f"median(orders) {same_weekday} AS typical").selectExpr(
+        "weekday", "day", "least(orders, 1.25 * typical + 3 * sqrt(typical + 1)) AS orders"
     )
-    profiled = ordinary.withColumn("usual", F.avg("orders").over(same_weekday))
+    profiled = ordinary.selectExpr("*", f"avg(orders) {same_weekday} AS usual")
     model = profiled.withColumn("level", F.try_divide("orders", "usual")).agg(
         F.expr("coalesce(regr_intercept(level, day), 1) AS level"),
         F.expr("coalesce(regr_slope(level, day), 0) AS growth"),
         F.array(*[F.expr(f"max(IF(weekday = {weekday}, usual, 0))") for weekday in range(7)]).alias("profile"),
     )
-    ahead = model.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+    ahead = model.selectExpr("*", f"explode(sequence(0, {horizon - 1})) AS day")
     return ahead.selectExpr("day", "profile[day % 7] * (level + growth * day) AS expected")
 
 
 def daily_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of daily orders for every customer state, next to what then happened."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "customers")
     return forecast_orders(with_customer(tables.entities("orders"), tables, "customer_state"))

@@ -8,21 +8,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.scratch import materialize_measuring
+
 Learner = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def is_before(time: str, cutoff: date) -> Column:
     """Whether a time falls before the start of a day; null if the time is."""
-    return F.to_date(time) < F.to_date(F.lit(cutoff.isoformat()))
+    return F.expr(f"date({time}) < DATE '{cutoff.isoformat()}'")
 
 
-def score_future(examples: DataFrame, label: Column, is_past: Column, learn: Learner) -> DataFrame:
-    """Let ``learn`` fit the past examples, which get a ``label``, and add a ``score`` to the later ones.
+def score_future(examples: DataFrame, label: str, is_past: Column, learn: Learner) -> DataFrame:
+    """Let ``learn`` fit the past examples, which get the Spark SQL ``label``, and add a ``score`` to the later ones.
 
-    Where the past holds nothing to tell apart, the score is the one label seen, or 0 without any.
+    The examples are stored first, as training reads them many times. Where the past holds nothing to tell
+    apart, the score is the one label seen, or 0 without any.
     """
-    past, future = examples.where(is_past).withColumn("label", label.cast("double")), examples.where(~is_past)
-    lowest, highest = past.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return future.withColumn("score", F.lit(lowest or 0.0))
+    labelled = examples.withColumn("is_past", is_past).selectExpr("*", f"IF(is_past, double({label}), NULL) AS label")
+    stored, labels = materialize_measuring(labelled, lowest="min(label)", highest="max(label)")
+    past, future = stored.where("is_past"), stored.where("NOT is_past")
+    if labels.lowest == labels.highest:
+        return future.withColumn("score", F.lit(labels.lowest or 0.0))
     return learn(past, future)

@@ -16,12 +16,13 @@ from cartlake.models import TRAINING_CUTOFF
 from cartlake.models.learning import is_before
 from cartlake.operators.cooccurrence import repeated_pairs
 from cartlake.operators.dedup import top_per_key
-from cartlake.operators.frames import union_all, with_keys
+from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
 from cartlake.operators.running import running_totals
 from cartlake.reports.orders import BUYER, with_buyer
 from cartlake.schemas import PURCHASED_AT
 from cartlake.scratch import materialize
+from cartlake.session import side_by_side
 from cartlake.sources.tables import open_tables
 
 MIN_CONFIDENCE = 0.05
@@ -31,6 +32,14 @@ SHRINKAGE = 5
 _RANKS_PER_ROW = 10_000
 
 
+def _popularity(owned: DataFrame) -> DataFrame:
+    """Each product as ``offered``, with its ``place`` by number of buyers and its ``popularity``, their share."""
+    buyers = owned.agg(F.count_distinct(BUYER)).scalar()
+    ranked = running_totals(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"], {"place": "1"})
+    share = (F.col("count") / buyers).alias("popularity")
+    return materialize(ranked.select(F.expr("product_id AS offered"), "place", share))
+
+
 def association_rules(purchases: DataFrame) -> DataFrame:
     """For each ``product_id``: the products ``offered`` with it in repeated orders, and the rule's ``score``."""
     pairs = repeated_pairs(purchases.selectExpr("order_id AS basket", "product_id AS item"))
@@ -38,53 +47,43 @@ def association_rules(purchases: DataFrame) -> DataFrame:
         "shared", "stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b) AS (product_id, offered, baskets)"
     )
     rules = directed.selectExpr("product_id", "offered", f"shared / (baskets + {SHRINKAGE}) AS score")
-    return materialize(rules.where(F.col("score") >= MIN_CONFIDENCE))
-
-
-def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of buyers, and its ``popularity``, their share of all buyers."""
-    buyers = owned.agg(F.count_distinct(BUYER)).scalar()
-    ranked = running_totals(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"], {"place": F.lit(1)})
-    return materialize(ranked.select("product_id", "place", (F.col("count") / buyers).alias("popularity")))
+    return materialize(rules.where(f"score >= {MIN_CONFIDENCE}"))
 
 
 def _popular_candidates(owned: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
     """For a buyer of n products, the n + ``k`` most popular ones, which include the ``k`` best they lack."""
-    depths = owned.groupBy(BUYER).agg((F.count("*") + k).alias("depth"))
+    depths = owned.groupBy(BUYER).agg(F.expr(f"count(*) + {k} AS depth"))
     runs = depths.selectExpr(BUYER, "depth", f"explode(sequence(1, depth, {_RANKS_PER_ROW}L)) AS start")
     places = runs.repartition(BUYER, "start").selectExpr(
         BUYER, f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS place"
     )
-    return lookup(places, ranking.select("place", "product_id"), "place", spread_by=BUYER, how="inner").drop("place")
+    return lookup(places, ranking, "place", spread_by=BUYER, how="inner")
 
 
 def recommend(orders: DataFrame, items: DataFrame, cutoff: date = TRAINING_CUTOFF, k: int = 10) -> DataFrame:
     """The ``k`` best products that each buyer hasn't bought, learnt from the orders before ``cutoff``."""
     past = orders.where(is_before(PURCHASED_AT, cutoff)).select("order_id", BUYER)
-    lines = with_keys(items.select("order_id", "product_id"), "order_id", "product_id").distinct()
-    purchases = materialize(lookup(lines, past, "order_id", spread_by="product_id", how="inner"))
+    lines = with_keys(items.select("order_id", "product_id"), "order_id", "product_id")
+    purchases = materialize(lookup(lines.distinct(), past, "order_id", "product_id", "inner", origin=lines))
     owned = materialize(purchases.select(BUYER, "product_id").distinct())
-    ranking = _popularity(owned)
-
-    associated = lookup(owned, association_rules(purchases), "product_id", spread_by=BUYER, how="inner")
-    evidence = union_all(
-        [
-            associated.selectExpr(BUYER, "offered AS product_id", "score", "false AS is_owned"),
-            _popular_candidates(owned, ranking, k).selectExpr("*", "0D AS score", "false AS is_owned"),
-            owned.selectExpr("*", "0D AS score", "true AS is_owned"),
-        ]
+    ranking, rules = side_by_side(orders.sparkSession, lambda: _popularity(owned), lambda: association_rules(purchases))
+
+    ranked_rules = lookup(rules, ranking, "offered", spread_by="product_id", how="inner")
+    associated = lookup(owned, ranked_rules, "product_id", spread_by=BUYER, how="inner").drop("product_id")
+    evidence = associated.unionByName(_popular_candidates(owned, ranking, k), allowMissingColumns=True).unionByName(
+        owned.selectExpr(BUYER, "product_id AS offered", "true AS is_owned"), allowMissingColumns=True
     )
-    summed = evidence.groupBy(BUYER, "product_id").agg(
-        # Summed as decimals, so that ties don't depend on the order in which the rules arrive.
-        F.sum(F.col("score").cast("decimal(8,7)")).alias("score"),
-        F.max("is_owned").alias("is_owned"),
+    summed = evidence.groupBy(BUYER, "offered").agg(
+        # Summed as whole numbers, so that ties don't depend on the order in which the rules arrive.
+        F.expr("zeroifnull(sum(bigint(score * 1e7))) / 1e7 + max(popularity) AS score"),
+        F.expr("max(place) AS place"),
+        F.expr("count(is_owned) > 0 AS is_owned"),
     )
-    candidates = lookup(summed.where("NOT is_owned"), ranking, "product_id", spread_by=BUYER, how="inner")
-    best = top_per_key(candidates, [BUYER], [F.desc(F.col("score") + F.col("popularity")), "place"], k)
-    return best.select(BUYER, "rank_no", "product_id")
+    best = top_per_key(summed.where("NOT is_owned"), BUYER, "score DESC, place", k)
+    return best.selectExpr(BUYER, "rank_no", "offered AS product_id")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products to offer each buyer next, best first."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "customers", "order_items")
     return recommend(with_buyer(tables.entities("orders"), tables), tables.standardized("order_items"))

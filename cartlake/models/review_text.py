@@ -8,12 +8,10 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.models import TRAINING_CUTOFF
 from cartlake.models.learning import is_before, score_future
-from cartlake.reports.fulfilment import LOW_SCORE
-from cartlake.scratch import materialize
+from cartlake.reports.orders import LOW_SCORE
 from cartlake.sources.tables import open_tables
 
 WORD_BUCKETS = 2**18
@@ -24,8 +22,9 @@ _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 
 def _learn(past: DataFrame, future: DataFrame) -> DataFrame:
-    model = NaiveBayes(smoothing=SMOOTHING).fit(past)
-    return model.transform(future).withColumn("score", vector_to_array("probability")[1])
+    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(counter.transform(past))
+    return model.transform(counter.transform(future)).withColumn("score", vector_to_array("probability")[1])
 
 
 def predict_low_scores(reviews: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -33,20 +32,15 @@ def predict_low_scores(reviews: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Da
 
     Words are hashed, so there is no vocabulary to collect and training is a single aggregation.
     """
-    message = F.col("review_comment_message")
-    usable = reviews.where((message != "") & F.col("review_score").between(1, 5))
-    examples = materialize(
-        usable.select(
-            "review_id",
-            "order_id",
-            "review_creation_date",
-            (F.col("review_score") <= LOW_SCORE).alias("is_low"),
-            F.regexp_extract_all(F.upper(message), F.lit(_WORD), 0).alias("words"),
-        )
+    examples = reviews.where("review_comment_message != '' AND review_score BETWEEN 1 AND 5").selectExpr(
+        "review_id",
+        "order_id",
+        "review_creation_date",
+        f"review_score <= {LOW_SCORE} AS is_low",
+        f"regexp_extract_all(upper(review_comment_message), r'{_WORD}', 0) AS words",
     )
-    counted = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS).transform(examples)
-    scored = score_future(counted, F.col("is_low"), is_before("review_creation_date", cutoff), _learn)
-    return scored.select("review_id", "order_id", "is_low", F.col("score").alias("low_probability"))
+    scored = score_future(examples, "is_low", is_before("review_creation_date", cutoff), _learn)
+    return scored.selectExpr("review_id", "order_id", "is_low", "score AS low_probability")
 
 
 def review_text_model(spark: SparkSession, data_dir: str) -> DataFrame:

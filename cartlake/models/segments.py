@@ -3,39 +3,67 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.reports.buyers import buyer_profiles
-from cartlake.reports.orders import paid_orders, with_buyer
+from cartlake.scratch import materialize, temporary_folder
 from cartlake.session import concurrently
-from cartlake.sources.tables import open_tables
 
 MEASURES = ("recency_days", "order_count", "spend")
 
+# Buyers this many to a standard deviation apart share a cell of the grid that k-means runs on.
+CELLS_PER_DEVIATION = 8
+
+
+def _standardized_logarithms(profiles: DataFrame) -> list[str] | None:
+    """Spark SQL for each coordinate of a buyer's point; ``None`` if there are no buyers."""
+    logarithms = [f"log1p(greatest({name}, 0))" for name in MEASURES]
+    moments = profiles.selectExpr(*[f"array(avg({value}), stddev_pop({value}))" for value in logarithms]).first()
+    if moments[0][0] is None:
+        return None
+    return [
+        f"({value} - {mean!r}D) / {deviation!r}D" if deviation > 1e-12 else "0D"
+        for value, (mean, deviation) in zip(logarithms, moments)
+    ]
 
-def segment_buyers(profiles: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
-    """Add a k-means ``segment`` over the standardized logarithms of the three measures.
 
-    A single start can settle on a poor grouping, so the tightest of several is kept.
+def _centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    """The tightest of several k-means runs, since a single one can settle on a poor grouping.
+
+    The buyers are read once, into weighted grid cells. All the passes of all runs then cover only those
+    cells, whose number hardly grows with the buyers.
     """
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    logarithms = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES])
-    unscaled = profiles.withColumn("logarithms", array_to_vector(logarithms))
-    points = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(unscaled).transform(unscaled)
+    cell = [F.expr(f"floor({axis} * {CELLS_PER_DEVIATION})") for axis in points.columns]
+    centre_of_mass = ", ".join(f"avg({axis})" for axis in points.columns)
+    cells = points.groupBy(*cell).agg(F.expr(f"array({centre_of_mass}) AS point"), F.expr("count(*) AS buyers"))
+    with temporary_folder(points.sparkSession) as folder:
+        stored = materialize(cells.select("point", "buyers"), folder)
+        weighted = stored.select(array_to_vector("point").alias("features"), "buyers")
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
+        def fit(seed: int) -> KMeansModel:
+            return KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=100, tol=0.01).fit(weighted)
 
-    models = concurrently(profiles.sparkSession, fit, range(starts))
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select(*profiles.columns, "segment")
+        tightest = min(concurrently(points.sparkSession, fit, range(starts)), key=lambda run: run.summary.trainingCost)
+    return sorted(centre.tolist() for centre in tightest.clusterCenters())
+
+
+def segment_buyers(profiles: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+    """Add the ``segment`` whose centre is nearest, over the standardized logarithms of the three measures."""
+    coordinates = _standardized_logarithms(profiles)
+    if coordinates is None:
+        return profiles.withColumn("segment", F.lit(0))
+    axes = [f"axis_{number}" for number in range(len(coordinates))]
+    points = profiles.selectExpr("*", *[f"{value} AS {axis}" for value, axis in zip(coordinates, axes)])
+    distances = ", ".join(
+        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre))
+        for centre in _centres(points.select(*axes), segments, starts)
+    )
+    measured = points.selectExpr(*profiles.columns, f"array({distances}) AS distances")
+    return measured.selectExpr(*profiles.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment")
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of buyers with similar recency, frequency and spend."""
-    tables = open_tables(spark, data_dir)
-    return segment_buyers(buyer_profiles(with_buyer(paid_orders(tables), tables)))
+    return segment_buyers(buyer_profiles(spark, data_dir))

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.scratch import materialize_measuring
 
-def days_spanned(rows: DataFrame, day: str) -> DataFrame:
-    """One row for every date from the earliest to the latest in a column; none if it has no dates."""
-    return rows.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias(day))
+
+def on_every_day(daily: DataFrame, day: str, spanning: str = "true") -> DataFrame:
+    """A table with one row per date, on every date from its first to its last, with zeros in the gaps.
+
+    The first and last date are taken from the rows that meet the Spark SQL condition ``spanning``.
+    """
+    number = f"IF({spanning}, unix_date({day}), NULL)"
+    stored, span = materialize_measuring(daily, first=f"min({number})", last=f"max({number})")
+    numbers = daily.sparkSession.range(0) if span.first is None else daily.sparkSession.range(span.first, span.last + 1)
+    days = numbers.select(F.expr(f"date_from_unix_date(int(id)) AS {day}"))
+    return days.join(stored, day, "left").fillna(0)

@@ -2,47 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cartlake.functions.text import column, trimmed
-from cartlake.functions.times import parsed_time
+from cartlake.functions.text import quoted, trimmed, trimmed_sql
+from cartlake.functions.times import parsed_time_sql
 from cartlake.operators.dedup import drop_repeats
-from cartlake.operators.frames import normalize_names
+from cartlake.operators.frames import normalize_names, replace_columns
 
+_GROUP_KEY = "_group_key"
 
-def _map_columns(rows: DataFrame, names: Collection[str], change: Callable[[Column], Column]) -> DataFrame:
-    return rows.withColumns({name: change(column(name)) for name in names}) if names else rows
 
+def _nan_rules(rows: DataFrame) -> dict[str, str]:
+    """Null is to be the only missing value. Spark would sum NaN and sort it above every number."""
+    return {name: f"nanvl({quoted(name)}, NULL)" for name, kind in rows.dtypes if kind in ("double", "float")}
 
-def nan_to_null(rows: DataFrame) -> DataFrame:
-    """Make null the only missing value. Spark would sum NaN and sort it above every number."""
-    floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
-    return _map_columns(rows, floats, lambda value: F.nanvl(value, F.lit(None)))
+
+def _time_rules(rows: DataFrame, time_columns: Collection[str]) -> dict[str, str]:
+    unread = [name for name, kind in rows.dtypes if name in time_columns and kind != "timestamp_ntz"]
+    return {name: parsed_time_sql(f"string({quoted(name)})") for name in unread}
+
+
+def _trim_rules(rows: DataFrame) -> dict[str, str]:
+    return {name: trimmed_sql(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
 
 
 def parse_times(rows: DataFrame, time_columns: Collection[str]) -> DataFrame:
     """Read the listed columns as timestamps. A bad value becomes null, and an absent column is skipped."""
-    unread = [name for name, kind in rows.dtypes if name in time_columns and kind != "timestamp_ntz"]
-    return _map_columns(rows, unread, lambda value: parsed_time(value.cast("string")))
+    return replace_columns(rows, _time_rules(rows, time_columns))
 
 
 def trim_text(rows: DataFrame) -> DataFrame:
     """Trim every text column. Case is kept, and blank text becomes empty text rather than null."""
-    return _map_columns(rows, [name for name, kind in rows.dtypes if kind == "string"], trimmed)
+    return replace_columns(rows, _trim_rules(rows))
 
 
 def standardize(rows: DataFrame, time_columns: Collection[str] = ()) -> DataFrame:
-    """The row-by-row part of cleaning, which needs no shuffle and also works on streams."""
-    return trim_text(parse_times(nan_to_null(normalize_names(rows)), time_columns))
+    """The row-by-row part of cleaning, which needs no shuffle."""
+    named = normalize_names(rows)
+    return replace_columns(named, _nan_rules(named) | _trim_rules(named) | _time_rules(named, time_columns))
 
 
-def clean(rows: DataFrame, time_columns: Collection[str] = ()) -> DataFrame:
+def clean(rows: DataFrame, time_columns: Collection[str] = (), grouped_by: str | None = None) -> DataFrame:
     """Normalize names, drop repeated rows, read times and trim text.
 
     Repeats are judged on the untouched values. Rows that differ only in padding therefore both stay,
     and the quality gate gets to see that the source sent conflicting records.
+
+    With ``grouped_by``, a text column that has no hot value, the shuffle that finds the repeats also brings
+    each value's rows together, so that grouping or joining by it afterwards needs no second one.
     """
-    return trim_text(parse_times(drop_repeats(nan_to_null(normalize_names(rows))), time_columns))
+    named = normalize_names(rows)
+    comparable = replace_columns(named, _nan_rules(named))
+    rules = _trim_rules(named) | _time_rules(named, time_columns)
+    if grouped_by is None:
+        return replace_columns(drop_repeats(comparable), rules)
+    gathered = comparable.withColumn(_GROUP_KEY, trimmed(grouped_by)).repartition(_GROUP_KEY)
+    return replace_columns(drop_repeats(gathered), rules | {grouped_by: _GROUP_KEY}).drop(_GROUP_KEY)

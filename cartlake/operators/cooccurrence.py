@@ -61,7 +61,8 @@ def _meetings(prefixes: DataFrame, tile_size: int) -> DataFrame:
     )
     rows = banded.selectExpr("basket", "member AS x", "band AS tile_x", "explode(sequence(band, last_band)) AS tile_y")
     columns = banded.selectExpr("basket", "member AS y", "band AS tile_y", "explode(sequence(0, band)) AS tile_x")
-    met = rows.hint("merge").join(columns, ["basket", "tile_x", "tile_y"]).where("tile_x < tile_y OR x.item < y.item")
+    tiles = rows.hint("merge").join(columns, ["basket", "tile_x", "tile_y"])
+    met = tiles.where("tile_x < tile_y OR x.item < y.item")
     candidates = met.selectExpr(
         "least(x.item, y.item) AS item_a",
         "greatest(x.item, y.item) AS item_b",

@@ -6,9 +6,7 @@ here reduces a key within each task before the shuffle, so a hot key arrives as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.text import quoted
@@ -20,22 +18,21 @@ def drop_repeats(rows: DataFrame, position: str = LINE_NO) -> DataFrame:
     compared = [quoted(name) for name in rows.columns if name != position]
     if position not in rows.columns or not compared:
         return rows.distinct()
-    return rows.groupBy(*compared).agg(F.min(position).alias(position)).select(*map(quoted, rows.columns))
+    firsts = rows.groupBy(*compared).agg(F.expr(f"min({position}) AS {position}"))
+    return firsts.selectExpr(*map(quoted, rows.columns))
 
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int, rank: str = "rank_no"
-) -> DataFrame:
-    """The first ``k`` rows of each key, numbered from 1. Null is one key."""
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    return ranked.where(F.col(rank) <= k)
+def top_per_key(rows: DataFrame, key: str, order_by: str, k: int, rank: str = "rank_no") -> DataFrame:
+    """The first ``k`` rows of each key, numbered from 1. Null is one key. Key and order are Spark SQL lists."""
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order_by}) AS {rank}")
+    return ranked.where(f"{rank} <= {k}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] = (LINE_NO,)) -> DataFrame:
+def first_per_key(rows: DataFrame, key: str, order_by: str = LINE_NO) -> DataFrame:
     """The first whole row of each key; later rows fill no gaps. Null is one key."""
-    return top_per_key(rows, keys, order_by, 1, "_rank").drop("_rank")
+    return top_per_key(rows, key, order_by, 1, "_rank").drop("_rank")
 
 
 def first_non_null(name: str, position: str = LINE_NO) -> Column:
-    """Aggregate: the column's first value that isn't null."""
-    return F.min_by(name, F.when(F.col(name).isNotNull(), F.col(position)))
+    """Aggregate: the column's first value that isn't null, under the column's own name."""
+    return F.expr(f"min_by({name}, IF({name} IS NULL, NULL, {position})) AS {name}")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import column, normalize_name, quoted
+from cartlake.functions.text import normalize_name, quoted
 
 
 class MissingColumnError(ValueError):
@@ -26,12 +27,19 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def select_required(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the listed columns, all of which must exist."""
-    return require_columns(rows, names).select(*map(quoted, names))
+    return require_columns(rows, names).selectExpr(*map(quoted, names))
 
 
 def select_existing(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep those listed columns that exist, in list order."""
-    return rows.select(*[quoted(name) for name in names if name in rows.columns])
+    return rows.selectExpr(*[quoted(name) for name in names if name in rows.columns])
+
+
+def replace_columns(rows: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
+    """Replace the named columns by Spark SQL expressions, and keep the others and the order of all."""
+    if not replacements:
+        return rows
+    return rows.selectExpr(*[f"{replacements.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns])
 
 
 def normalize_names(rows: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def normalize_names(rows: DataFrame) -> DataFrame:
 
 def with_keys(rows: DataFrame, *names: str) -> DataFrame:
     """Keep the rows that have a value in all named columns. Unlike ``dropna``, this reaches the scan."""
-    return reduce(lambda kept, name: kept.where(column(name).isNotNull()), names, rows)
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,7 +63,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """A handful of rows as a table. Unlike ``createDataFrame``, this starts no Python workers."""
-    structs = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], columns: Mapping[str, str]) -> DataFrame:
+    """A handful of rows as a table with the given column types. Unlike ``createDataFrame``, it needs no Python task."""
+    text = json.dumps([dict(zip(columns, row)) for row in rows], default=str)
+    row_type = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{row_type}>>")))

@@ -7,11 +7,11 @@ candidate also bounds how much better any other point can be, so a group stops w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import null_safe_lookup
-from cartlake.scratch import materialize, temporary_folder
+from cartlake.scratch import materialize, materialize_measuring, temporary_folder
 
 _WEISZFELD_LENGTHS = (1, 2, 4, 8, 16, 64, 256, 1024)
 _NEWTON_LENGTHS = (1, 0.5, 0.125)
@@ -29,20 +29,20 @@ def geometric_medians(points: DataFrame, group: str, tolerance: float = 0.001) -
     """
     with temporary_folder(points.sparkSession) as folder:
         points = materialize(points, folder)
-        centroid = _point(F.expr("sum(weight * x) / sum(weight)"), F.expr("sum(weight * y) / sum(weight)"))
-        searching = points.groupBy(group).agg(F.array(centroid).alias("candidates"), F.lit(0.0).alias("bound"))
-        is_proven = F.col("mean_distance") <= (1 + tolerance) * F.col("bound") + _NEGLIGIBLE
-        hubs = materialize(_best_candidates(points, searching, group), folder)
+        centroid = _point("sum(weight * x) / sum(weight)", "sum(weight * y) / sum(weight)")
+        searching = points.groupBy(group).agg(F.expr(f"array({centroid}) AS candidates"), F.expr("0D AS bound"))
+        is_proven = f"mean_distance <= {1 + tolerance} * bound + {_NEGLIGIBLE}"
+        hubs = _best_candidates(points, searching, group)
         for _ in range(_MAX_PASSES):
-            searching = hubs.where(~is_proven)
-            if searching.isEmpty():
+            hubs, left = materialize_measuring(hubs, folder, groups=f"count_if(NOT ({is_proven}))")
+            if not left.groups:
                 return materialize(hubs.drop("candidates", "bound"))
-            hubs = materialize(hubs.where(is_proven).unionByName(_best_candidates(points, searching, group)), folder)
+            hubs = hubs.where(is_proven).unionByName(_best_candidates(points, hubs.where(f"NOT ({is_proven})"), group))
     raise RuntimeError(f"Some hubs are not within {tolerance} of the best after {_MAX_PASSES} passes")
 
 
-def _point(x: Column, y: Column) -> Column:
-    return F.struct(x.alias("hub_x"), y.alias("hub_y"))
+def _point(x: str, y: str) -> str:
+    return f"struct({x} AS hub_x, {y} AS hub_y)"
 
 
 def _best_candidates(points: DataFrame, searching: DataFrame, group: str) -> DataFrame:
@@ -53,9 +53,9 @@ def _best_candidates(points: DataFrame, searching: DataFrame, group: str) -> Dat
     """
     tried = null_safe_lookup(points, searching.select(group, "candidates", "bound"), group, spread_by="x")
     measured = _measure(tried.select(group, "bound", "x", "y", "weight", F.inline("candidates")), group)
-    outcome = F.struct("total_weight", "hub_x", "hub_y", "mean_distance", _next_candidates().alias("candidates"))
+    outcome = f"struct(total_weight, hub_x, hub_y, mean_distance, {_next_candidates()} AS candidates)"
     best = measured.groupBy(group).agg(
-        F.min_by(outcome, F.struct("mean_distance", "slope", "hub_x", "hub_y")).alias("best"),
+        F.expr(f"min_by({outcome}, struct(mean_distance, slope, hub_x, hub_y)) AS best"),
         F.expr("max(greatest(bound, mean_distance * (1 - slope) / (1 + slope))) AS bound"),
     )
     return best.select(group, "best.*", "bound")
@@ -81,20 +81,18 @@ def _measure(tried: DataFrame, group: str) -> DataFrame:
         F.expr("sum(bend * dy * dy) AS curve_xx"),
         F.expr("sum(-bend * dx * dy) AS curve_xy"),
         F.expr("sum(bend * dx * dx) AS curve_yy"),
-        F.min_by(_point(F.col("x"), F.col("y")), "distance").alias("nearest"),
+        F.expr(f"min_by({_point('x', 'y')}, distance) AS nearest"),
     )
     return sums.withColumn("slope", F.expr("greatest(hypot(pull_x, pull_y) - weight_at_hub, 0) / total_weight"))
 
 
-def _next_candidates() -> Column:
-    def steps(step_x: str, step_y: str, divisor: str, lengths: tuple[float, ...]) -> Column:
-        return F.transform(
-            F.lit([float(length) for length in lengths]),
-            lambda length: _point(
-                F.col("hub_x") + length * F.expr(f"zeroifnull(try_divide({step_x}, {divisor}))"),
-                F.col("hub_y") + length * F.expr(f"zeroifnull(try_divide({step_y}, {divisor}))"),
-            ),
+def _next_candidates() -> str:
+    def steps(step_x: str, step_y: str, divisor: str, lengths: tuple[float, ...]) -> str:
+        reached = _point(
+            f"hub_x + length * zeroifnull(try_divide({step_x}, {divisor}))",
+            f"hub_y + length * zeroifnull(try_divide({step_y}, {divisor}))",
         )
+        return f"transform(array({', '.join(f'{length}D' for length in lengths)}), length -> {reached})"
 
     # On a point of the group, the step shrinks by that point's own weight (Vardi and Zhang, 2000).
     free_pull = "slope * total_weight"
@@ -107,4 +105,4 @@ def _next_candidates() -> Column:
         "curve_xx * curve_yy - curve_xy * curve_xy",
         _NEWTON_LENGTHS,
     )
-    return F.array_distinct(F.concat(weiszfeld, newton, F.array("nearest")))
+    return f"array_distinct({weiszfeld} || {newton} || array(nearest))"

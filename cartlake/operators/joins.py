@@ -11,59 +11,47 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.session import size_setting
-from cartlake.sources import files
+from cartlake.operators.sizing import hot_keys, is_among, is_small
+from cartlake.session import shuffle_partitions
 
 JoinKind = Literal["left", "inner"]
 
+# Several pieces per partition, so that the pieces which hash to the same task even out.
+_PIECES_PER_PARTITION = 4
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind a table are within the session's broadcast threshold.
 
-    That bounds any table with no more rows than it reads. A table of unknown origin never fits.
-    """
-    return files.reads_at_most(table, size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold"))
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: JoinKind = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: JoinKind = "left", origin: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of ``table``, which has one or a few rows per ``key``. Null keys match nothing.
 
     A table that is checked to be small is broadcast. Otherwise the rows of each hot key are spread over
-    many tasks by ``spread_by``, a column of ``rows`` that varies within a key.
+    many tasks by ``spread_by``, a column of ``rows`` that varies within a key. If ``rows`` comes out of a
+    shuffle, pass the stored table that its keys come from as ``origin``, and hot keys are looked for there.
     """
-    if fits_broadcast(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread_by, how)
+    hot = hot_keys(rows if origin is None else origin, key)
+    return salted_join(rows, table, key, spread_by, hot, how) if hot else rows.join(table, key, how)
 
 
-def null_safe_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def null_safe_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, origin: DataFrame | None = None
+) -> DataFrame:
     """A left ``lookup`` on a text key in which null matches null."""
-    tagged = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("null"))
-    joined = lookup(rows.withColumn("_key", tagged), table.withColumn("_key", tagged).drop(key), "_key", spread_by)
-    return joined.drop("_key")
-
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: JoinKind = "left") -> DataFrame:
-    """A shuffle join that splits each hot key of ``rows`` and copies only those keys' rows of ``table``."""
-    hot = F.broadcast(_hot_keys(rows, key))
+    def tagged(side: DataFrame) -> DataFrame:
+        return side.selectExpr("*", f"coalesce('=' || string({key}), 'null') AS _key")
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    found_in = None if origin is None else tagged(origin)
+    return lookup(tagged(rows), tagged(table).drop(key), "_key", spread_by, origin=found_in).drop("_key")
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    spread = with_pieces(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
-    copied = with_pieces(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    helpers = ("_hot_key", "_pieces")
-    return spread.drop(*helpers).join(copied.drop(*helpers), [key, "_salt"], how).drop("_salt")
 
-
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys, null included, that would fill more than an average shuffle partition on their own.
-
-    There are always fewer such keys than partitions. Each is cut into pieces of a quarter of a partition,
-    so that pieces which hash to the same task do little harm.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.col(key).alias("_hot_key")).count()
-    filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
-    return counts.where(filled > 1).select("_hot_key", F.ceil(4 * filled).alias("_pieces"))
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot: list, how: JoinKind = "left"
+) -> DataFrame:
+    """A shuffle join that splits the rows of the ``hot`` keys and copies only those keys' rows of ``table``."""
+    pieces = F.when(is_among(key, hot), _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")

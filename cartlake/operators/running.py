@@ -1,87 +1,135 @@
-"""Running totals and exact order statistics that never sort a whole group in one task."""
+"""Running totals and exact order statistics that never sort a hot group in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.operators.sizing import is_among
 from cartlake.scratch import materialize
 
-Position = Callable[[Column], Column]
+# From the Spark SQL for a group's size to that for a position in it.
+Position = Callable[[str], str]
+
+# A slice of this many distinct whole numbers fits any task, and a day has only two slices of seconds.
+_NUMBERS_PER_SLICE = 2**16
+
+
+class Slicing(Enum):
+    """How a group is cut, where no expression is known to do it."""
+
+    RANGES = auto()
+    """Into Spark's range partitions, which suits any data. They are stored, so that all uses see the same cuts."""
+
+    NONE = auto()
+    """Not at all, for groups that are checked not to be hot."""
 
 
 def running_totals(
     rows: DataFrame,
     order_by: Sequence[Column | str],
-    amounts: Mapping[str, Column],
+    amounts: Mapping[str, str],
     within: Sequence[str] = (),
-    slice_by: Column | None = None,
+    slice_by: Slicing | str = Slicing.RANGES,
 ) -> DataFrame:
     """Add each named amount's sum through the current row, and its sum over the group as ``<name>_total``.
 
     The order is cut into consecutive slices that are summed side by side. Only one subtotal per slice
-    meets the others, to give each slice its starting value. By default the slices are Spark's range
-    partitions, stored so that both uses see the same cuts. Where an expression is known to rise with the
-    order and to bound a slice, such as the year of a daily table, pass it as ``slice_by`` instead.
+    meets the others, to give each slice its starting value. Where a Spark SQL expression is known to rise
+    with the order and to bound a slice, such as the year of a daily table, pass it as ``slice_by``.
 
-    ``order_by`` must be unique within a group, and amounts must not be null.
+    ``order_by`` must be unique within a group. Amounts are Spark SQL expressions and must not be null.
     """
-    if slice_by is None:
+    sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
+
+    def so_far(keys: Sequence[str]) -> dict[str, Column]:
+        frame = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: total.over(frame) for name, total in sums.items()}
+
+    if slice_by is Slicing.NONE:
+        totals = {f"{name}_total": total.over(Window.partitionBy(*within)) for name, total in sums.items()}
+        return rows.withColumns(so_far(within) | totals)
+    if slice_by is Slicing.RANGES:
         ranges = rows.repartitionByRange(*within, *order_by)
-        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
     else:
-        sliced = rows.withColumn("_slice", slice_by)
-    slice_keys = [*within, "_slice"]
+        sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
 
-    slices = Window.partitionBy(*within).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    subtotals = sliced.groupBy(*slice_keys).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    starts = subtotals.select(
-        *[F.col(key).alias(f"_of_{key}") for key in slice_keys],
-        *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_start_{name}") for name in amounts],
-        *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
+    slice_keys = [*within, "_slice"]
+    slices = (f"PARTITION BY {', '.join(within)} " if within else "") + "ORDER BY _slice ROWS"
+    subtotals = sliced.groupBy(*slice_keys).agg(*[total.alias(name) for name, total in sums.items()])
+    starts = subtotals.selectExpr(
+        *[f"{key} AS _of_{key}" for key in slice_keys],
+        *[f"sum({name}) OVER ({slices} UNBOUNDED PRECEDING) - {name} AS _start_{name}" for name in sums],
+        *[
+            f"sum({name}) OVER ({slices} BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {name}_total"
+            for name in sums
+        ],
     )
-
-    so_far = Window.partitionBy(*slice_keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(starts, [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in slice_keys]).select(
-        *rows.columns,
-        *[(F.col(f"_start_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()],
-        *[f"{name}_total" for name in amounts],
+    started = sliced.join(starts, F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in slice_keys)))
+    return started.withColumns(so_far(slice_keys)).selectExpr(
+        *rows.columns, *[f"_start_{name} + {name} AS {name}" for name in sums], *[f"{name}_total" for name in sums]
     )
 
 
+def whole_number_slices(value: str) -> str:
+    """Slices for a table with one row per whole number, which bounds each of them whatever the data."""
+    return f"{value} DIV {_NUMBERS_PER_SLICE}"
+
+
 def fraction_up(numerator: int, denominator: int) -> Position:
     """The position at a fraction of a group's size, rounded up."""
-    return lambda size: F.call_function("div", size * numerator + (denominator - 1), F.lit(denominator))
+    return lambda size: f"(({size}) * {numerator} + {denominator - 1}) DIV {denominator}"
 
 
 def order_statistics(
-    rows: DataFrame, within: Sequence[str], value: str, positions: Mapping[str, Position]
+    rows: DataFrame,
+    within: Sequence[str],
+    value: str,
+    positions: Mapping[str, Position],
+    slice_by: Slicing | str = Slicing.RANGES,
 ) -> DataFrame:
     """Per group: ``value_count``, ``null_count`` and the values at the named positions in ascending order.
 
     A position counts from 1 and is a function of the number of non-null values. Spark's ``percentile``
     keeps all values of a group in one task's memory; this counts each value and runs over the counts.
     """
-    counts = rows.groupBy(*within, value).agg(F.count(value).alias("_values"), F.count("*").alias("_rows"))
-    ranked = running_totals(counts, [value], {"_through": F.col("_values")}, within)
+    counts = rows.groupBy(*within, value).agg(F.expr(f"count({value}) AS _values"), F.expr("count(*) AS _rows"))
+    ranked = running_totals(counts, [value], {"_through": "_values"}, within, slice_by)
 
-    def value_at(position: Position) -> Column:
-        covers = position(F.col("_through_total")).between(F.expr("_through - _values + 1"), F.col("_through"))
-        return F.min(F.when(covers, F.col(value)))
+    def value_at(name: str, position: Position) -> Column:
+        wanted = position("_through_total")
+        return F.expr(f"min(IF({wanted} > _through - _values AND {wanted} <= _through, {value}, NULL)) AS {name}")
 
     return ranked.groupBy(*within).agg(
-        F.sum("_values").alias("value_count"),
-        F.sum(F.col("_rows") - F.col("_values")).alias("null_count"),
-        *[value_at(position).alias(name) for name, position in positions.items()],
+        F.expr("sum(_values) AS value_count"),
+        F.expr("sum(_rows - _values) AS null_count"),
+        *[value_at(name, position) for name, position in positions.items()],
     )
 
 
-def medians(rows: DataFrame, within: Sequence[str], value: str) -> DataFrame:
-    """Per group: ``value_count`` and the exact ``median``, the mean of the middle two for an even count."""
+def medians(rows: DataFrame, key: str, values: Sequence[str], hot: list) -> DataFrame:
+    """Per key: its ``row_count`` and each value column's exact median, the mean of the middle two if they are even.
+
+    The rows of the ``hot`` keys are cut into ranges. All others need a single shuffle, by key.
+    """
     half = fraction_up(1, 2)
-    middle = order_statistics(rows, within, value, {"_lower": half, "_upper": lambda size: half(size + 1)})
-    return middle.select(*within, "value_count", ((F.col("_lower") + F.col("_upper")) / 2).alias("median"))
+    middle = {"_lower": half, "_upper": lambda size: half(f"{size} + 1")}
+    stack = ", ".join(f"{index}, {name}" for index, name in enumerate(values))
+
+    def of(part: DataFrame, slicing: Slicing) -> DataFrame:
+        stacked = part.selectExpr(key, f"stack({len(values)}, {stack}) AS (_column, _value)")
+        return order_statistics(stacked, [key, "_column"], "_value", middle, slicing).groupBy(key).agg(
+            F.expr("max(value_count + null_count) AS row_count"),
+            *[
+                F.expr(f"max(IF(_column = {index}, (_lower + _upper) / 2, NULL)) AS {name}")
+                for index, name in enumerate(values)
+            ],
+        )
+
+    is_hot = is_among(key, hot)
+    ordinary = of(rows.where(~is_hot).repartition(key), Slicing.NONE)
+    return ordinary.unionByName(of(rows.where(is_hot), Slicing.RANGES)) if hot else ordinary

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import format_stamp
 from cartlake.schemas import EXPORT_SCHEMAS, INGESTION_TS, SOURCE_FILE
-from cartlake.session import concurrently
+from cartlake.session import concurrently, side_by_side
 from cartlake.sources import csv_files, files, holiday_feed
 from cartlake.sources.lake import BRONZE, QUARANTINE, Lake, MissingTableError, Written
 from cartlake.sources.partitioned import partition_path, replace_partitions
-from cartlake.sources.tables import Export, SilverTables
+from cartlake.sources.tables import HOLIDAYS, Export, SilverTables
 
 log = logging.getLogger(__name__)
 
-HOLIDAYS = "holidays"
-
 
 class UnusableFeedError(ValueError):
     """The holiday feed gave no usable response."""
@@ -61,7 +59,7 @@ def land_export(lake: Lake, export: Export, run_time: datetime) -> list[Written]
     """Add a snapshot of every table of an export that already comes as Parquet."""
     return concurrently(
         lake.spark,
-        lambda table: land_table(lake, table, export.raw(table), export.file_name(table), run_time),
+        lambda table: land_table(lake, table, export.stored(table), export.file_name(table), run_time),
         EXPORT_SCHEMAS,
     )
 
@@ -73,24 +71,39 @@ def land_holidays(
 
     Failed responses change nothing. They go to the quarantine table ``holiday_responses`` with a reason.
     """
-    failed = lake.replace(QUARANTINE, "holiday_responses", holiday_feed.failed_responses(responses))
-    if failed.row_count:
-        log.warning("%d holiday responses are unusable; see %s", failed.row_count, failed.path)
-
     path = lake.feed_path(HOLIDAYS)
-    newest = holiday_feed.newest_per_year(responses, fields)
-    sizes = sorted(newest.select("feed_year", F.size("records")).collect())
-    emptied = [year for year, size in sizes if size == 0]
-    replace_partitions(holiday_feed.feed_records(newest), path, "feed_year", emptied)
-    return [Written(BRONZE, HOLIDAYS, partition_path(path, "feed_year", year), size) for year, size in sizes]
 
+    def report_failures() -> None:
+        failed = lake.replace(QUARANTINE, "holiday_responses", holiday_feed.failed_responses(responses))
+        if failed.row_count:
+            log.warning("%d holiday responses are unusable; see %s", failed.row_count, failed.path)
 
-def land_required_holidays(lake: Lake, responses: DataFrame) -> list[Written]:
-    """``land_holidays`` for a load that must not go on without a fresh answer."""
-    years = land_holidays(lake, responses)
-    if not years:
+    def replace_years() -> list[Written]:
+        newest = holiday_feed.newest_per_year(responses, fields)
+        sizes = sorted(newest.selectExpr("feed_year", "size(records)").collect())
+        emptied = [year for year, size in sizes if size == 0]
+        replace_partitions(holiday_feed.feed_records(newest), path, "feed_year", emptied)
+        return [Written(BRONZE, HOLIDAYS, partition_path(path, "feed_year", year), size) for year, size in sizes]
+
+    return side_by_side(lake.spark, replace_years, report_failures)[0]
+
+
+def land_inputs(
+    lake: Lake, folder: str, responses: DataFrame, run_time: datetime, table_names: Mapping[str, str] | None = None
+) -> list[Written]:
+    """The Bronze stage of a load: a folder's CSV tables and the answers of the holiday feed."""
+    tables, years = side_by_side(
+        lake.spark,
+        lambda: land_csv_folder(lake, folder, run_time, table_names=table_names),
+        lambda: land_holidays(lake, responses),
+    )
+    return tables + years
+
+
+def require_feed(writes: Iterable[Written]) -> None:
+    """Stop a load whose Bronze stage got no fresh answer from the holiday feed."""
+    if not any(write.table_name == HOLIDAYS for write in writes):
         raise UnusableFeedError("The holiday feed gave no usable response")
-    return years
 
 
 def latest_holidays(lake: Lake) -> DataFrame:
@@ -102,11 +115,16 @@ def latest_holidays(lake: Lake) -> DataFrame:
     return lake.spark.read.parquet(files.literal(partition_path(path, "feed_year", max(years, key=int))))
 
 
+def stored_holidays(lake: Lake) -> DataFrame:
+    """The stored records of all years together; none if no year is stored."""
+    if not files.partition_values(lake.spark, lake.feed_path(HOLIDAYS), "feed_year"):
+        return holiday_feed.no_records(lake.spark)
+    records = SilverTables(lake).holidays()
+    return records.select("feed_year", *records.drop("feed_year").columns)
+
+
 def bronze_holiday_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land an export's saved holiday responses and return the stored feed, all years together."""
-    lake, export = Lake(spark, lake_root), Export(spark, data_dir)
-    land_holidays(lake, export.holiday_responses())
-    landed = export.holidays()
-    if not files.partition_values(spark, lake.feed_path(HOLIDAYS), "feed_year"):
-        return landed
-    return SilverTables(lake).holidays().select(*landed.columns)
+    lake = Lake(spark, lake_root)
+    land_holidays(lake, Export(spark, data_dir).holiday_responses())
+    return stored_holidays(lake)

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import union_all
 from cartlake.plans import star
-from cartlake.sources.lake import GOLD, SILVER, Lake, Written
-from cartlake.sources.tables import Export, SilverTables, Tables, open_tables
+from cartlake.session import concurrently
+from cartlake.sources.lake import GOLD, Lake, Written
+from cartlake.sources.tables import Export, SilverTables, Tables, open_tables, store_silver
 
 TRANSLATION = "category_translation"
-STAR_INPUTS = ("orders", "order_items", "payments", "reviews", "customers", "products", TRANSLATION)
+
+# How each child table is reduced to one row per order.
+ROLLUPS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
+    "order_items": star.items_per_order,
+    "payments": star.payments_per_order,
+    "reviews": star.reviews_per_order,
+}
+FACT_INPUTS = ("orders", *ROLLUPS)
+STAR_INPUTS = (*FACT_INPUTS, "customers", "products")
 
 # For each Gold table: its key, and the fact column that points to it.
 STAR_KEYS = {
@@ -24,13 +33,13 @@ STAR_KEYS = {
 }
 
 
+def order_rollup(tables: Tables, child: str) -> DataFrame:
+    """Items, payments or reviews, reduced to one row per order."""
+    return ROLLUPS[child](tables.cleaned_by(child, "order_id"))
+
+
 def order_rollups(tables: Tables) -> list[DataFrame]:
-    """Items, payments and reviews, each reduced to one row per order."""
-    return [
-        star.items_per_order(tables.cleaned("order_items")),
-        star.payments_per_order(tables.cleaned("payments")),
-        star.reviews_per_order(tables.cleaned("reviews")),
-    ]
+    return concurrently(tables.spark, lambda child: order_rollup(tables, child), ROLLUPS)
 
 
 def full_fact(tables: Tables) -> DataFrame:
@@ -38,12 +47,18 @@ def full_fact(tables: Tables) -> DataFrame:
     return star.build_fact(tables.standardized("orders"), *order_rollups(tables))
 
 
-def build_star(tables: Tables, translation: DataFrame | None) -> dict[str, DataFrame]:
+def translated_products(tables: Tables) -> DataFrame:
+    """The product dimension. It goes without English names if the optional translation table is absent."""
+    translation = tables.cleaned(TRANSLATION) if tables.has(TRANSLATION) else None
+    return star.build_products(tables.standardized("products"), translation)
+
+
+def build_star(tables: Tables) -> dict[str, DataFrame]:
     """The four Gold tables by name."""
     return {
         star.FACT: full_fact(tables),
         star.CUSTOMERS: star.build_customers(tables.standardized("customers")),
-        star.PRODUCTS: star.build_products(tables.standardized("products"), translation),
+        star.PRODUCTS: translated_products(tables),
         star.DATES: star.build_dates(tables.standardized("orders")),
     }
 
@@ -53,24 +68,24 @@ def replace_gold(lake: Lake) -> list[Written]:
 
     All four plans are analysed before the first write, so an absent table or column leaves Gold as it was.
     """
-    return lake.replace_all(GOLD, build_star(SilverTables(lake), lake.read_optional(SILVER, TRANSLATION)))
+    return lake.replace_all(GOLD, build_star(SilverTables(lake, STAR_INPUTS)))
 
 
 def star_coverage(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Per Gold table: its rows, its distinct keys and the orders that find their key in it."""
 
     def coverage(table: str, key: str, pointer: str) -> DataFrame:
-        own = gold[table].select(F.col(key).alias("key"), F.lit(True).alias("is_own"))
-        pointing = gold[star.FACT].select(F.col(pointer).alias("key"), F.lit(False).alias("is_own"))
+        own = gold[table].selectExpr(f"{key} AS key", "true AS is_own")
+        pointing = gold[star.FACT].selectExpr(f"{pointer} AS key", "false AS is_own")
         keys = own.unionByName(pointing).groupBy("key").agg(
             F.expr("count_if(is_own) AS own_rows"), F.expr("count_if(NOT is_own) AS orders")
         )
-        is_key = F.col("key").isNotNull() & (F.col("own_rows") > 0)
-        return keys.agg(
-            F.lit(table).alias("table_name"),
-            F.zeroifnull(F.sum("own_rows")).alias("row_count"),
-            F.count_if(is_key).alias("key_count"),
-            F.zeroifnull(F.sum(F.when(is_key, F.col("orders")))).alias("orders_matched"),
+        is_key = "key IS NOT NULL AND own_rows > 0"
+        return keys.selectExpr(
+            f"'{table}' AS table_name",
+            "zeroifnull(sum(own_rows)) AS row_count",
+            f"count_if({is_key}) AS key_count",
+            f"zeroifnull(sum(orders) FILTER (WHERE {is_key})) AS orders_matched",
         )
 
     return union_all(coverage(table, *columns) for table, columns in STAR_KEYS.items())
@@ -79,14 +94,14 @@ def star_coverage(gold: Mapping[str, DataFrame]) -> DataFrame:
 def gold_star_build(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store a cleaned export as Silver, build Gold from it without the gate, and report Gold's coverage."""
     lake, export = Lake(spark, lake_root), Export(spark, data_dir)
-    lake.replace_all(SILVER, {table: export.cleaned(table) for table in STAR_INPUTS})
+    store_silver(lake, export, [*STAR_INPUTS, TRANSLATION] if export.has(TRANSLATION) else STAR_INPUTS)
     replace_gold(lake)
-    return star_coverage({table: lake.read(GOLD, table) for table in STAR_KEYS})
+    return star_coverage(lake.read_all(GOLD, STAR_KEYS))
 
 
 def order_fact(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace ``fato_pedidos``: one row per order with its items, payments, reviews and delivery."""
-    return Lake(spark, lake_root).store(GOLD, star.FACT, full_fact(open_tables(spark, data_dir)))
+    return Lake(spark, lake_root).store(GOLD, star.FACT, full_fact(open_tables(spark, data_dir, *FACT_INPUTS)))
 
 
 def customer_dimension(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -97,9 +112,7 @@ def customer_dimension(spark: SparkSession, data_dir: str, lake_root: str | None
 
 def product_dimension(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace ``dim_produto``: products with their English category names."""
-    tables = open_tables(spark, data_dir)
-    products = star.build_products(tables.standardized("products"), tables.cleaned(TRANSLATION))
-    return Lake(spark, lake_root).store(GOLD, star.PRODUCTS, products)
+    return Lake(spark, lake_root).store(GOLD, star.PRODUCTS, translated_products(open_tables(spark, data_dir)))
 
 
 def date_dimension(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -110,4 +123,4 @@ def date_dimension(spark: SparkSession, data_dir: str, lake_root: str | None = N
 
 def seller_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per seller, so that the fact's ``seller_id`` has a dimension too."""
-    return star.build_sellers(open_tables(spark, data_dir).cleaned("sellers"))
+    return star.build_sellers(open_tables(spark, data_dir).cleaned_by("sellers", "seller_id"))

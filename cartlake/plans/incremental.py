@@ -6,7 +6,7 @@ months and leaves the rest of the history alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import year_month
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.frames import with_keys
-from cartlake.operators.joins import lookup
 from cartlake.plans import gold, star
 from cartlake.schemas import LINE_NO, ORDER_COLUMNS, PURCHASED_AT
 from cartlake.scratch import materialize, temporary_folder
@@ -23,16 +22,20 @@ from cartlake.sources.merge_table import MergeTable
 from cartlake.sources.tables import SilverTables, Tables, open_tables
 
 MONTH = "purchase_month"
+NEWEST_FIRST = f"exported_at DESC NULLS LAST, {LINE_NO}"
+
+# A column of each child table that varies among the rows of one order.
+_VARIES_WITHIN_ORDER = {"order_items": LINE_NO, "payments": "payment_value", "reviews": "review_id"}
 
 
 def update_version() -> Column:
     """Orders the versions of an order: the latest batch wins, then its lowest line. The export is oldest."""
-    return F.struct("exported_at", (-F.col(LINE_NO)).alias("earliness"))
+    return F.expr(f"struct(exported_at, -{LINE_NO} AS earliness)")
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The newest version of each order among standardized updates."""
-    return first_per_key(with_keys(updates, "order_id"), ["order_id"], [F.desc("exported_at"), LINE_NO])
+    return first_per_key(with_keys(updates, "order_id"), "order_id", NEWEST_FIRST)
 
 
 def arrival_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
@@ -83,30 +86,25 @@ class CurrentFact:
 
     def create(self) -> None:
         """Start from a full build."""
-        orders = _as_exported(first_per_key(self.tables.standardized("orders"), ["order_id"]))
+        orders = _as_exported(first_per_key(self.tables.standardized("orders"), "order_id"))
         self.table.create(self._fact_rows(orders, gold.order_rollups(self.tables)))
 
     def apply(self, updates: DataFrame) -> list[str | None]:
         """Rebuild the rows of one batch's orders, and return the months that it rewrote."""
-        orders = winning_updates(updates)
         changed = with_keys(updates, "order_id").select("order_id").distinct()
-
-        def rollup(per_order: Callable[[DataFrame], DataFrame], table: str, spread_by: str) -> DataFrame:
-            return per_order(lookup(self.tables.cleaned(table), changed, "order_id", spread_by, "inner"))
-
         rollups = [
-            rollup(star.items_per_order, "order_items", LINE_NO),
-            rollup(star.payments_per_order, "payments", "payment_value"),
-            rollup(star.reviews_per_order, "reviews", "review_id"),
+            per_order(self.tables.cleaned_among(child, changed, _VARIES_WITHIN_ORDER[child]))
+            for child, per_order in gold.ROLLUPS.items()
         ]
-        return self.table.merge(self._fact_rows(orders, rollups))
+        return self.table.merge(self._fact_rows(winning_updates(updates), rollups))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*star.FACT_COLUMNS)
 
     @staticmethod
     def _fact_rows(orders: DataFrame, rollups: list[DataFrame]) -> DataFrame:
-        return star.join_rollups(star.with_order_measures(orders), *rollups).select(*star.FACT_COLUMNS, *_bookkeeping())
+        joined = star.join_rollups(star.with_order_measures(orders), *rollups)
+        return joined.select(*star.FACT_COLUMNS, *_bookkeeping())
 
 
 def apply_updates(lake: Lake, updates: DataFrame) -> list[str | None]:
@@ -114,11 +112,10 @@ def apply_updates(lake: Lake, updates: DataFrame) -> list[str | None]:
 
     The first batch after a full refresh also lays orders and fact out by month, which rewrites them once.
     """
-    tables = SilverTables(lake)
-    orders, fact = CurrentOrders(lake), CurrentFact(lake, tables)
+    orders, fact = CurrentOrders(lake), CurrentFact(lake, SilverTables(lake))
     if not orders.table.exists():
         with temporary_folder(lake.spark) as folder:
-            orders.create(materialize(first_per_key(tables.cleaned("orders"), ["order_id"]), folder))
+            orders.create(materialize(first_per_key(lake.read(SILVER, "orders"), "order_id"), folder))
     if not fact.table.exists():
         fact.create()
     orders.apply(updates)
@@ -128,7 +125,7 @@ def apply_updates(lake: Lake, updates: DataFrame) -> list[str | None]:
 
 def order_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2) -> DataFrame:
     """Store the exported orders in Silver, merge the backlog of updates in batches and return the table."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "order_updates")
     orders = CurrentOrders(Lake(spark, lake_root))
     orders.create(tables.entities("orders"))
     for batch in arrival_batches(tables.standardized("order_updates"), batches):
@@ -138,7 +135,7 @@ def order_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 
 def order_fact_incremental(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the order fact by purchase month, apply the order updates to it and return it."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, *gold.FACT_INPUTS, "order_updates")
     fact = CurrentFact(Lake(spark, lake_root), tables)
     fact.create()
     fact.apply(tables.standardized("order_updates"))

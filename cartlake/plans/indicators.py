@@ -3,6 +3,7 @@
 Each is stated once, as Spark SQL over the Gold tables, and serves DataFrames, stored paths and views
 alike. The fact has one row per order, so counting its ids counts distinct orders. It is summed by join
 key before it meets a dimension, so a best-selling product or a busy account reaches the join as one row.
+Both sides of such a join grow with the data, so they are merged rather than broadcast.
 No indicator filters on status: payments for cancelled orders count as revenue.
 """
 
@@ -14,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.money import rounded_ratio_sql
 from cartlake.functions.text import quoted
-from cartlake.plans import star
-from cartlake.plans.gold import TRANSLATION
+from cartlake.plans import gold, star
 from cartlake.sources import files
-from cartlake.sources.lake import GOLD, SILVER, Lake
-from cartlake.sources.tables import Export, SilverTables, Tables, open_tables
+from cartlake.sources.lake import GOLD, Lake
+from cartlake.sources.tables import Export, SilverTables, Tables, open_tables, store_silver
 
 ENGLISH_CATEGORY = "product_category_name_english"
 TOP_CATEGORIES = 10
+CATEGORY_INPUTS = ("orders", "order_items", "payments", "products")
 
 REVENUE_BY_MONTH = f"""
     WITH months AS (
@@ -44,7 +45,7 @@ DELIVERY_BY_STATE = f"""
         WHERE tempo_entrega_dias IS NOT NULL
         GROUP BY customer_id
     )
-    SELECT customer_state AS estado,
+    SELECT /*+ MERGE(accounts) */ customer_state AS estado,
            {rounded_ratio_sql("sum(days)", "sum(deliveries)")} AS tempo_medio_entrega_dias,
            sum(orders) AS total_pedidos
     FROM accounts LEFT JOIN {{customers}} USING (customer_id)
@@ -87,7 +88,8 @@ def revenue_by_category_sql(product_columns: Collection[str]) -> str:
             FROM {{products}}
             GROUP BY product_id, categoria
         )
-        SELECT categoria, double(sum(amount * coalesce(copies, 1))) AS receita, sum(orders) AS total_pedidos
+        SELECT /*+ MERGE(sales) */ categoria, double(sum(amount * coalesce(copies, 1))) AS receita,
+               sum(orders) AS total_pedidos
         FROM sales LEFT JOIN labels USING (product_id)
         GROUP BY categoria
         ORDER BY receita DESC NULLS LAST, categoria NULLS LAST
@@ -110,28 +112,28 @@ def evaluate_stored(indicator: str, lake: Lake) -> DataFrame:
     return lake.spark.sql(indicator.format(**{role: by_path(lake, table) for role, table in tables.items()}))
 
 
-def revenue_by_category(tables: Tables, translation: DataFrame | None) -> DataFrame:
+def category_fact(tables: Tables) -> DataFrame:
+    """The fact with only each order's first product and its payments. Repeated items can't change the first."""
+    first_products = star.items_per_order(tables.standardized("order_items")).select("order_id", "product_id")
+    return star.build_fact(tables.standardized("orders"), first_products, gold.order_rollup(tables, "payments"))
+
+
+def revenue_by_category(tables: Tables) -> DataFrame:
     """Revenue and orders per category, built from only the parts of the star that it needs."""
-    fact = star.build_fact(
-        tables.standardized("orders"),
-        star.items_per_order(tables.standardized("order_items")).select("order_id", "product_id"),
-        star.payments_per_order(tables.cleaned("payments")),
-    )
-    products = star.build_products(tables.standardized("products"), translation)
-    return evaluate(revenue_by_category_sql(products.columns), fact, products=products)
+    products = gold.translated_products(tables)
+    return evaluate(revenue_by_category_sql(products.columns), category_fact(tables), products=products)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and average ticket per purchase month, oldest first. Unpaid orders count as orders."""
-    tables = open_tables(spark, data_dir)
-    fact = star.build_fact(tables.standardized("orders"), star.payments_per_order(tables.cleaned("payments")))
+    tables = open_tables(spark, data_dir, "orders", "payments")
+    fact = star.build_fact(tables.standardized("orders"), gold.order_rollup(tables, "payments"))
     return evaluate(REVENUE_BY_MONTH, fact)
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders of every product category, largest first."""
-    tables = open_tables(spark, data_dir)
-    return revenue_by_category(tables, tables.cleaned(TRANSLATION))
+    return revenue_by_category(open_tables(spark, data_dir, *CATEGORY_INPUTS))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,15 +143,14 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_untranslated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per original category name, from a Silver layer that has no translation table."""
-    lake, export = Lake(spark), Export(spark, data_dir)
-    needed = ("orders", "order_items", "payments", "products")
-    lake.replace_all(SILVER, {table: export.cleaned(table) for table in needed})
-    return revenue_by_category(SilverTables(lake), lake.read_optional(SILVER, TRANSLATION))
+    lake = Lake(spark)
+    store_silver(lake, Export(spark, data_dir), CATEGORY_INPUTS)
+    return revenue_by_category(SilverTables(lake, CATEGORY_INPUTS))
 
 
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivery days and delivered orders per customer state, slowest first."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "customers")
     customers = star.build_customers(tables.standardized("customers"))
     return evaluate(DELIVERY_BY_STATE, star.build_fact(tables.standardized("orders")), customers=customers)
 
@@ -168,6 +169,6 @@ def late_order_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders at each mean review score, lowest first, so that 4.5 is a row of its own."""
-    tables = open_tables(spark, data_dir)
-    fact = star.build_fact(tables.standardized("orders"), star.reviews_per_order(tables.cleaned("reviews")))
+    tables = open_tables(spark, data_dir, "orders", "reviews")
+    fact = star.build_fact(tables.standardized("orders"), gold.order_rollup(tables, "reviews"))
     return evaluate(ORDERS_BY_SCORE, fact)

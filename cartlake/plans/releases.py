@@ -1,8 +1,8 @@
 """Publishing the three layers together as numbered releases that can be read later and rolled back.
 
-Tables stay plain Parquet folders that are written once. A release is one more small Parquet table, which
-says where each of its tables lies. It is written last, so readers see all of a release or none of it, and
-neither an unchanged table nor a rollback copies any data.
+Tables stay plain Parquet folders that are written once. A release is one more small Parquet table, its
+manifest, which says where each of its tables lies. It is written last, so readers see all of a release or
+none of it, and neither an unchanged table nor a rollback copies any data.
 """
 
 from __future__ import annotations
@@ -10,26 +10,38 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.operators.cleaning import clean
 from cartlake.operators.dedup import first_per_key
-from cartlake.operators.frames import union_all, with_keys
+from cartlake.operators.frames import literal_rows, with_keys
 from cartlake.plans import bronze, gold, star
-from cartlake.plans.incremental import update_version
+from cartlake.plans.incremental import NEWEST_FIRST
 from cartlake.schemas import EXPORT_SCHEMAS, ORDER_TIMES, TIME_COLUMNS
 from cartlake.session import concurrently
 from cartlake.sources import files
-from cartlake.sources.lake import BRONZE, GOLD, SILVER, Lake, MissingTableError, Written, audit
+from cartlake.sources.lake import BRONZE, GOLD, SILVER, WRITTEN_COLUMNS, Lake, MissingTableError, Written
 from cartlake.sources.tables import Export, SilverTables
 
+_MANIFEST_COLUMNS = {**WRITTEN_COLUMNS, "columns": "array<string>"}
+
+
+class TableVersion(NamedTuple):
+    """One row of a manifest."""
+
+    layer: str
+    table_name: str
+    path: str
+    row_count: int
+    columns: list[str]
+
 
 class Release(Lake):
     """The lake as one release shows it. Writes go to a fresh folder and stay unseen until they are published."""
 
-    def __init__(self, spark: SparkSession, root: str, number: int, tables: Iterable[Written]):
+    def __init__(self, spark: SparkSession, root: str, number: int, tables: Iterable[TableVersion]):
         super().__init__(spark, f"{root}/data/{uuid.uuid4().hex}")
         self.number = number
         self.tables = {(table.layer, table.table_name): table for table in tables}
@@ -39,12 +51,13 @@ class Release(Lake):
         return known.path if known else super().path(layer, table)
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> Written:
-        self.tables[layer, table] = Lake(self.spark, self.root).replace(layer, table, rows)
-        return self.tables[layer, table]
+        written = Lake(self.spark, self.root).replace(layer, table, rows)
+        self.tables[layer, table] = TableVersion(*written, rows.columns)
+        return written
 
 
 class Releases:
-    """The numbered releases under one root folder."""
+    """The numbered releases under one root folder. One publisher at a time is assumed."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -62,8 +75,8 @@ class Releases:
         number = published[-1] if number is None else number
         if number not in published:
             raise MissingTableError(f"No release {number} in {self.root}")
-        tables = self.spark.read.parquet(files.literal(self._path(number))).collect()
-        return Release(self.spark, self.root, number, [Written(*table) for table in tables])
+        tables = self._manifests([number]).select(*_MANIFEST_COLUMNS).collect()
+        return Release(self.spark, self.root, number, [TableVersion(*table) for table in tables])
 
     def publish(self, release: Release) -> int:
         """Make an opened release and its writes the newest. It fails if another was published meanwhile."""
@@ -81,9 +94,29 @@ class Releases:
         current = self.open().read(layer, table)
         return current.limit(0).unionByName(self.open(number).read(layer, table), allowMissingColumns=True)
 
+    def history(self) -> DataFrame:
+        """Per release and table: its rows, the release that wrote this copy, and how its columns changed."""
+        before = "lag(columns, 1, columns) OVER (PARTITION BY layer, table_name ORDER BY release)"
+        return self._manifests(self.numbers()).selectExpr(
+            "release AS release_no",
+            "layer",
+            "table_name",
+            "min(release) OVER (PARTITION BY layer, table_name, path) AS written_in",
+            "row_count",
+            "size(columns) AS column_count",
+            f"array_join(array_except(columns, {before}), ', ') AS columns_added",
+            f"array_join(array_except({before}, columns), ', ') AS columns_removed",
+        )
+
+    def _manifests(self, numbers: Iterable[int]) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in {**_MANIFEST_COLUMNS, "release": "int"}.items())
+        folders = [files.literal(self._path(number)) for number in numbers]
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
+
     def _record(self, release: Release) -> int:
         number = max(self._attempts(), default=0) + 1
-        files.overwriting(audit(self.spark, release.tables.values())).mode("error").parquet(self._path(number))
+        manifest = literal_rows(self.spark, release.tables.values(), _MANIFEST_COLUMNS)
+        files.overwriting(manifest).mode("error").parquet(self._path(number))
         return number
 
     def _attempts(self) -> list[int]:
@@ -96,10 +129,12 @@ class Releases:
 def release_export(releases: Releases, raw_tables: Mapping[str, DataFrame], run_time: datetime) -> int:
     """Publish a full export in all three layers."""
     release = releases.open()
-    landed = {table: bronze.with_lineage(rows, table, run_time) for table, rows in raw_tables.items()}
-    release.replace_all(BRONZE, landed)
-    cleaned = {table: clean(release.read(BRONZE, table), TIME_COLUMNS.get(table, ())) for table in raw_tables}
-    release.replace_all(SILVER, cleaned)
+
+    def load(table: str) -> None:
+        landed = release.store(BRONZE, table, bronze.with_lineage(raw_tables[table], table, run_time))
+        release.replace(SILVER, table, clean(landed, TIME_COLUMNS.get(table, ())))
+
+    concurrently(releases.spark, load, raw_tables)
     gold.replace_gold(release)
     return releases.publish(release)
 
@@ -110,36 +145,17 @@ def release_updates(releases: Releases, raw_updates: DataFrame, run_time: dateti
     landed = release.store(BRONZE, "order_updates", bronze.with_lineage(raw_updates, "order_updates", run_time))
     updates = with_keys(clean(landed, ORDER_TIMES), "order_id")
     versions = release.read(SILVER, "orders").unionByName(updates, allowMissingColumns=True)
-    orders = release.store(SILVER, "orders", first_per_key(versions, ["order_id"], [update_version().desc()]))
-    release.replace_all(GOLD, {star.FACT: gold.full_fact(SilverTables(release)), star.DATES: star.build_dates(orders)})
+    orders = release.store(SILVER, "orders", first_per_key(versions, "order_id", NEWEST_FIRST))
+    fact = gold.full_fact(SilverTables(release, gold.FACT_INPUTS))
+    release.replace_all(GOLD, {star.FACT: fact, star.DATES: star.build_dates(orders)})
     return releases.publish(release)
 
 
-def release_contents(releases: Releases) -> DataFrame:
-    """Per release and table: its stored rows and columns, and the release that first held this copy."""
-    holders: dict[Written, list[int]] = {}
-    for number in releases.numbers():
-        for table in releases.open(number).tables.values():
-            holders.setdefault(table, []).append(number)
-
-    def describe(table: Written) -> DataFrame:
-        stored = releases.spark.read.parquet(files.literal(table.path))
-        return stored.agg(F.count("*").alias("row_count")).select(
-            F.explode(F.lit(holders[table])).alias("release_no"),
-            F.lit(table.layer).alias("layer"),
-            F.lit(table.table_name).alias("table_name"),
-            F.lit(holders[table][0]).alias("written_in"),
-            "row_count",
-            F.lit(len(stored.columns)).alias("column_count"),
-        )
-
-    return union_all(concurrently(releases.spark, describe, holders))
-
-
 def versioned_lake_tables(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """A recovery drill: publish an export, publish its updates, roll back, and list what each release holds."""
-    releases, export, now = Releases(spark, lake_root), Export(spark, data_dir), datetime.now(timezone.utc)
-    first = release_export(releases, {table: export.raw(table) for table in EXPORT_SCHEMAS}, now)
-    release_updates(releases, export.raw("order_updates"), now)
+    releases, now = Releases(spark, lake_root), datetime.now(timezone.utc)
+    export = Export(spark, data_dir, [*EXPORT_SCHEMAS, "order_updates"])
+    first = release_export(releases, {table: export.stored(table) for table in EXPORT_SCHEMAS}, now)
+    release_updates(releases, export.stored("order_updates"), now)
     releases.roll_back(first)
-    return release_contents(releases)
+    return releases.history()

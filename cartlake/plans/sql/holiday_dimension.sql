@@ -1,4 +1,4 @@
-SELECT moment AS "date", trim(name, padding) AS name, trim(type, padding) AS type, _api_url, _ingestion_ts
-FROM (SELECT DISTINCT * EXCLUDE (record_no) FROM latest_feed_year) AS holiday
-JOIN text_rules ON true
-LEFT JOIN read_times ON text = holiday."date"
+SELECT try_cast(regexp_extract(trim("date", $padding), $time_form) AS TIMESTAMP) AS "date",
+       trim(name, $padding) AS name, trim(type, $padding) AS type, _api_url, _ingestion_ts
+FROM (SELECT DISTINCT * EXCLUDE (record_no) FROM bronze_holiday_ingest)
+WHERE feed_year = (SELECT max(feed_year) FROM usable_responses)

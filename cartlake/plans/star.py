@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import money_total
+from cartlake.functions.money import rounded_total
 from cartlake.functions.text import joined_labels
 from cartlake.functions.times import elapsed_days, is_after, weekday_name, year_month
 from cartlake.operators.dedup import first_non_null, first_per_key
@@ -43,85 +43,86 @@ def delivery_days() -> Column:
 def items_per_order(items: DataFrame) -> DataFrame:
     """An order's first product and first seller, chosen independently, with its item count and totals."""
     return with_keys(items, "order_id").groupBy("order_id").agg(
-        first_non_null("product_id").alias("product_id"),
-        first_non_null("seller_id").alias("seller_id"),
-        F.count("order_item_id").alias("qtd_itens"),
-        money_total("price").alias("valor_produtos"),
-        money_total("freight_value").alias("valor_frete"),
+        first_non_null("product_id"),
+        first_non_null("seller_id"),
+        F.expr("count(order_item_id) AS qtd_itens"),
+        rounded_total("price").alias("valor_produtos"),
+        rounded_total("freight_value").alias("valor_frete"),
     )
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """An order's amount paid, its largest number of instalments and its payment methods."""
     return with_keys(payments, "order_id").groupBy("order_id").agg(
-        money_total("payment_value").alias("payment_value"),
-        F.max("payment_installments").alias("payment_installments"),
+        rounded_total("payment_value").alias("payment_value"),
+        F.expr("max(payment_installments) AS payment_installments"),
         joined_labels("payment_type").alias("payment_types"),
     )
 
 
 def reviews_per_order(reviews: DataFrame) -> DataFrame:
     """An order's mean review score."""
-    return with_keys(reviews, "order_id").groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
+    return with_keys(reviews, "order_id").groupBy("order_id").agg(F.expr("avg(review_score) AS review_score"))
 
 
 def join_rollups(orders: DataFrame, *rollups: DataFrame) -> DataFrame:
     """Add per-order rollups to one row per order. An order without child rows gets nulls, not zeros.
 
-    All sides are unique in ``order_id`` and already partitioned by it, so the joins add no shuffle, and
-    neither items, payments and reviews nor a hot order can multiply each other.
+    All sides are unique in ``order_id`` and already partitioned by it, so merging them adds no shuffle, and
+    neither items, payments and reviews nor a hot order can multiply each other. A rollup grows with the
+    orders, so it is never broadcast.
     """
     for rollup in rollups:
-        orders = orders.join(rollup, "order_id", "left")
+        orders = orders.join(rollup.hint("merge"), "order_id", "left")
     return orders
 
 
 def with_order_measures(orders: DataFrame) -> DataFrame:
     """Add the purchase date, lateness and delivery time."""
+    purchase_date = F.to_date(PURCHASED_AT)
     return orders.withColumns(
-        {"data_pedido": F.to_date(PURCHASED_AT), "entregue_com_atraso": is_late(), "tempo_entrega_dias": delivery_days()}
+        {"data_pedido": purchase_date, "entregue_com_atraso": is_late(), "tempo_entrega_dias": delivery_days()}
     )
 
 
 def build_fact(orders: DataFrame, *rollups: DataFrame) -> DataFrame:
     """One row per order of any status, with the fact columns that the given rollups can fill."""
-    measured = with_order_measures(first_per_key(orders, ["order_id"]))
+    measured = with_order_measures(first_per_key(orders, "order_id"))
     return select_existing(join_rollups(measured, *rollups), FACT_COLUMNS)
 
 
 def build_customers(customers: DataFrame) -> DataFrame:
     """The first row of each customer account."""
     described = select_required(customers, [*CUSTOMER_COLUMNS, LINE_NO])
-    return first_per_key(described, ["customer_id"]).drop(LINE_NO)
-
-
-def translate_categories(products: DataFrame, translation: DataFrame | None) -> DataFrame:
-    """Add the translation's columns, if there is one. A category with two translations doubles its products."""
-    if translation is None or CATEGORY not in products.columns:
-        return products
-    return null_safe_lookup(products, translation.drop(LINE_NO), CATEGORY, spread_by="product_id")
+    return first_per_key(described, "customer_id").drop(LINE_NO)
 
 
 def build_products(products: DataFrame, translation: DataFrame | None = None) -> DataFrame:
-    """The first row of each product, with whichever optional columns it has, and translated if possible."""
-    first = first_per_key(require_columns(products, ["product_id"]), ["product_id"])
-    return translate_categories(select_existing(first, PRODUCT_COLUMNS), translation)
+    """The first row of each product, with whichever optional columns it has, and translated if possible.
+
+    A category with two translations doubles its products, and a null category matches a null in the table.
+    """
+    first = select_existing(first_per_key(require_columns(products, ["product_id"]), "product_id"), PRODUCT_COLUMNS)
+    if translation is None or CATEGORY not in first.columns:
+        return first
+    return null_safe_lookup(first, translation.drop(LINE_NO), CATEGORY, spread_by="product_id", origin=products)
 
 
 def purchase_dates(orders: DataFrame) -> DataFrame:
-    """Each date with a purchase, once."""
-    return with_keys(orders, PURCHASED_AT).select(F.to_date(PURCHASED_AT).alias("data")).distinct()
+    """Each date with a purchase, once. The null is dropped after the repeats, so each time is read only once."""
+    dates = orders.groupBy(F.expr(f"date({PURCHASED_AT}) AS data")).agg(F.expr(f"count({PURCHASED_AT}) AS purchases"))
+    return dates.where("purchases > 0").drop("purchases")
 
 
 def date_attributes(day: str) -> dict[str, Column]:
     """Year, month, day of month, month label, weekday and quarter of a date."""
     return {
-        "ano": F.year(day).cast("bigint"),
-        "mes": F.month(day).cast("bigint"),
-        "dia": F.dayofmonth(day).cast("bigint"),
+        "ano": F.expr(f"bigint(year({day}))"),
+        "mes": F.expr(f"bigint(month({day}))"),
+        "dia": F.expr(f"bigint(day({day}))"),
         "ano_mes": year_month(day),
         "dia_semana": weekday_name(day),
-        "trimestre": F.quarter(day).cast("bigint"),
+        "trimestre": F.expr(f"bigint(quarter({day}))"),
     }
 
 
@@ -132,8 +133,8 @@ def build_dates(orders: DataFrame) -> DataFrame:
 
 def build_sellers(sellers: DataFrame) -> DataFrame:
     """The first whole row of each seller, and the number of conflicting rows that it beat."""
-    place = F.struct("seller_zip_code_prefix", "seller_city", "seller_state")
     chosen = sellers.groupBy("seller_id").agg(
-        F.min_by(place, LINE_NO).alias("place"), (F.count("*") - 1).alias("rows_dropped")
+        F.expr(f"min_by(struct(seller_zip_code_prefix, seller_city, seller_state), {LINE_NO}) AS place"),
+        F.expr("count(*) - 1 AS rows_dropped"),
     )
     return chosen.select("seller_id", "place.*", "rows_dropped")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartlake.functions.text import quoted
+from cartlake.functions.text import quoted, text_sql
 from cartlake.operators.frames import union_all
 from cartlake.plans import gold, indicators, star
+from cartlake.session import concurrently
 from cartlake.sources.lake import GOLD, Lake
 from cartlake.sources.tables import open_tables
 
@@ -32,11 +32,12 @@ def publish_views(lake: Lake, database: str | None = None) -> list[str]:
         "vw_reviews": indicators.ORDERS_BY_SCORE,
     }
     roles = {"fact": named(star.FACT), "customers": named(star.CUSTOMERS), "products": named(star.PRODUCTS)}
-    views = {named(table): f"SELECT * FROM {indicators.by_path(lake, table)}" for table in gold.STAR_KEYS}
-    views |= {named(view): indicator.format(**roles) for view, indicator in indicator_views.items()}
-    for name, query in views.items():
-        lake.spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} VIEW {name} AS {query}")
-    return list(views)
+    table_views = {named(table): f"SELECT * FROM {indicators.by_path(lake, table)}" for table in gold.STAR_KEYS}
+    views_on_top = {named(view): indicator.format(**roles) for view, indicator in indicator_views.items()}
+    create = f"CREATE OR REPLACE {'' if database else 'TEMPORARY '}VIEW"
+    for views in (table_views, views_on_top):
+        concurrently(lake.spark, lake.spark.sql, [f"{create} {name} AS {query}" for name, query in views.items()])
+    return [*table_views, *views_on_top]
 
 
 def view_sizes(spark: SparkSession, views: Iterable[str]) -> DataFrame:
@@ -44,16 +45,18 @@ def view_sizes(spark: SparkSession, views: Iterable[str]) -> DataFrame:
 
     def size(view: str) -> DataFrame:
         rows = spark.table(view)
-        orders = F.zeroifnull(F.sum("total_pedidos")) if "total_pedidos" in rows.columns else F.lit(None)
-        return rows.agg(
-            F.lit(view).alias("view_name"), F.count("*").alias("row_count"), orders.cast("bigint").alias("total_orders")
-        )
+        orders = "zeroifnull(sum(total_pedidos))" if "total_pedidos" in rows.columns else "bigint(NULL)"
+        return rows.selectExpr(f"{text_sql(view)} AS view_name", "count(*) AS row_count", f"{orders} AS total_orders")
 
-    return union_all(map(size, views))
+    return union_all(concurrently(spark, size, views))
+
+
+def publish_star(lake: Lake, data_dir: str) -> list[str]:
+    """Store the star of an export or of a lake's Silver layer, and publish the views over it."""
+    lake.replace_all(GOLD, gold.build_star(open_tables(lake.spark, data_dir, *gold.STAR_INPUTS)))
+    return publish_views(lake)
 
 
 def dashboard_views(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the star, publish the nine dashboard views over it and report what each one shows."""
-    lake, tables = Lake(spark, lake_root), open_tables(spark, data_dir)
-    lake.replace_all(GOLD, gold.build_star(tables, tables.cleaned(gold.TRANSLATION)))
-    return view_sizes(spark, publish_views(lake))
+    return view_sizes(spark, publish_star(Lake(spark, lake_root), data_dir))

@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import column
+from cartlake.functions.text import quoted, text_sql
 from cartlake.operators.frames import union_all
 from cartlake.session import concurrently
 from cartlake.sources.lake import SILVER, Lake
-from cartlake.sources.tables import Export
+from cartlake.sources.tables import Export, store_silver
 
 TABLE_EXISTS = "table_exists"
 MIN_ROWS = "min_rows"
@@ -83,34 +83,33 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame | None], chec
         rows = tables.get(table)
         own = [_outcome(number, check, rows) for number, check in enumerate(checks, 1) if check.table_name == table]
         source = spark.range(0) if rows is None else rows
-        return source.agg(F.array(*own).alias("outcomes")).select(F.inline("outcomes"))
+        return source.agg(F.expr(f"array({', '.join(own)}) AS outcomes")).selectExpr("inline(outcomes)")
 
     return union_all(map(outcomes, dict.fromkeys(check.table_name for check in checks)))
 
 
-def _outcome(number: int, check: Check, rows: DataFrame | None) -> Column:
-    observed = _observation(check, rows).cast("bigint")
-    passed = observed == 0 if check.check_name in (UNIQUE_KEY, NON_NEGATIVE) else observed >= 1
-    outcome = F.struct(*map(F.lit, (number, *check)), observed, F.coalesce(passed, F.lit(False)))
-    return outcome.cast(
-        "struct<check_no int, check_name string, table_name string, column_name string, observed bigint, passed boolean>"
-    )
+def _outcome(number: int, check: Check, rows: DataFrame | None) -> str:
+    observed = f"bigint({_observation(check, rows)})"
+    passed = f"{observed} = 0" if check.check_name in (UNIQUE_KEY, NON_NEGATIVE) else f"{observed} >= 1"
+    names = ", ".join(f"{text_sql(value)} AS {field}" for field, value in check._asdict().items())
+    return f"struct({number} AS check_no, {names}, {observed} AS observed, coalesce({passed}, false) AS passed)"
 
 
-def _observation(check: Check, rows: DataFrame | None) -> Column:
+def _observation(check: Check, rows: DataFrame | None) -> str:
     has_column = rows is not None and check.column_name in rows.columns
+    value = quoted(check.column_name or "")
     if check.check_name == TABLE_EXISTS:
-        return F.lit(rows is not None)
+        return str(int(rows is not None))
     if check.check_name == COLUMN_EXISTS:
-        return F.lit(has_column)
+        return str(int(has_column))
     if check.check_name == MIN_ROWS and rows is not None:
-        return F.count("*")
+        return "count(*)"
     if check.check_name == UNIQUE_KEY and has_column:
-        # Inside a struct, null counts as one key like any other.
-        return F.count("*") - F.count_distinct(F.struct(column(check.column_name)))
+        # Null counts as one key like any other.
+        return f"count(*) - count(DISTINCT {value}) - int(count({value}) < count(*))"
     if check.check_name == NON_NEGATIVE and has_column:
-        return F.count_if(column(check.column_name).try_cast("double") < 0)
-    return F.lit(None)
+        return f"count_if(try_cast({value} AS double) < 0)"
+    return "NULL"
 
 
 def report(lake: Lake, checks: Sequence[Check] = tuple(MARKETPLACE_RULES.checks())) -> DataFrame:
@@ -129,8 +128,12 @@ def enforce(lake: Lake, rules: Rules = MARKETPLACE_RULES) -> None:
             raise error(checks[outcome.check_no - 1], outcome.observed)
 
 
+def check_export(lake: Lake, export: Export, checks: Sequence[Check]) -> DataFrame:
+    """Store those checked tables that an export has in Silver, and report the checks on them."""
+    store_silver(lake, export, filter(export.has, {check.table_name for check in checks}))
+    return report(lake, checks)
+
+
 def quality_gate(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the tables of an export that the gate requires in Silver, and report every check on them."""
-    lake, export = Lake(spark, lake_root), Export(spark, data_dir)
-    lake.replace_all(SILVER, {table: export.cleaned(table) for table in MARKETPLACE_RULES.required_tables})
-    return report(lake)
+    return check_export(Lake(spark, lake_root), Export(spark, data_dir), MARKETPLACE_RULES.checks())

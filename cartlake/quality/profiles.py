@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import column
-from cartlake.operators.frames import union_all, with_keys
-from cartlake.schemas import INGESTION_TS, LINE_NO, SOURCE_FILE, TABLE_KEYS
-from cartlake.sources.tables import open_tables
+from cartlake.functions.text import quoted, text_sql
+from cartlake.operators.frames import literal_rows, union_all
+from cartlake.schemas import EXPORT_SCHEMAS, INGESTION_TS, LINE_NO, SOURCE_FILE, TABLE_KEYS
+from cartlake.session import concurrently
+from cartlake.sources.tables import Tables, open_tables
+
+
+class ForeignKey(NamedTuple):
+    """A child table's column, and the parent table's column that it points to."""
+
+    child: str
+    pointer: str
+    parent: str
+    key: str
+
 
-# Child table and column, then the parent table and column that it points to.
 FOREIGN_KEYS = (
-    ("orders", "customer_id", "customers", "customer_id"),
-    ("order_items", "order_id", "orders", "order_id"),
-    ("payments", "order_id", "orders", "order_id"),
-    ("reviews", "order_id", "orders", "order_id"),
-    ("order_items", "product_id", "products", "product_id"),
-    ("order_items", "seller_id", "sellers", "seller_id"),
-    ("products", "product_category_name", "category_translation", "product_category_name"),
-    ("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    ForeignKey("orders", "customer_id", "customers", "customer_id"),
+    ForeignKey("order_items", "order_id", "orders", "order_id"),
+    ForeignKey("payments", "order_id", "orders", "order_id"),
+    ForeignKey("reviews", "order_id", "orders", "order_id"),
+    ForeignKey("order_items", "product_id", "products", "product_id"),
+    ForeignKey("order_items", "seller_id", "sellers", "seller_id"),
+    ForeignKey("products", "product_category_name", "category_translation", "product_category_name"),
+    ForeignKey("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
 )
 
 MEASURES = {
@@ -32,120 +44,123 @@ MEASURES = {
 }
 
 
-def _total(count: Column | str, name: str) -> Column:
-    return F.zeroifnull(F.sum(count)).alias(name)
+def _per_table(spark: SparkSession, profile: Callable[[str], DataFrame], tables: Iterable[str]) -> DataFrame:
+    def labelled(table: str) -> DataFrame:
+        return profile(table).selectExpr(f"{text_sql(table)} AS table_name", "*")
 
+    return union_all(concurrently(spark, labelled, tables))
 
-def _labelled(profile: DataFrame, **labels: str) -> DataFrame:
-    return profile.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
+def _per_column(rows: DataFrame, summaries: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row per column with its named aggregates, all from a single pass."""
 
-def column_profile(tables: Mapping[str, DataFrame], *statistics: str) -> DataFrame:
+    def row(name: str, aggregates: Mapping[str, str]) -> str:
+        fields = ", ".join(f"{aggregate} AS {label}" for label, aggregate in aggregates.items())
+        return f"struct({text_sql(name)} AS column_name, count(*) AS row_count, {fields})"
+
+    summary = ", ".join(row(name, aggregates) for name, aggregates in summaries.items())
+    return rows.selectExpr(f"array({summary}) AS summary").selectExpr("inline(summary)")
+
+
+def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame], *statistics: str) -> DataFrame:
     """One row per table and source column with its rows, its nulls and the chosen further ``statistics``.
 
     Those are ``distinct_count``, ``text_chars``, and the lineage values ``source_file`` and ``ingestion_ts``.
     """
 
-    def summary(name: str, kind: str) -> Column:
-        value = column(name)
+    def aggregates(value: str, kind: str) -> dict[str, str]:
         available = {
-            "distinct_count": lambda: F.count_distinct(value),
-            "text_chars": lambda: F.zeroifnull(F.sum(F.length(value))) if kind == "string" else F.lit(None),
-            "source_file": lambda: F.max(SOURCE_FILE),
-            "ingestion_ts": lambda: F.max(INGESTION_TS),
+            "null_count": f"count_if({value} IS NULL)",
+            "distinct_count": f"count(DISTINCT {value})",
+            "text_chars": f"zeroifnull(sum(length({value})))" if kind == "string" else "bigint(NULL)",
+            "source_file": f"max({SOURCE_FILE})",
+            "ingestion_ts": f"max({INGESTION_TS})",
         }
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            *[available[statistic]().alias(statistic) for statistic in statistics],
-        )
+        return {statistic: available[statistic] for statistic in ("null_count", *statistics)}
 
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        summaries = [summary(*field) for field in rows.dtypes if field[0] not in (LINE_NO, SOURCE_FILE, INGESTION_TS)]
-        return _labelled(rows.agg(F.array(*summaries).alias("all")).select(F.inline("all")), table_name=table)
+    def profile(table: str) -> DataFrame:
+        own = [field for field in tables[table].dtypes if field[0] not in (LINE_NO, SOURCE_FILE, INGESTION_TS)]
+        return _per_column(tables[table], {name: aggregates(quoted(name), kind) for name, kind in own})
 
-    return union_all(profile(table, rows) for table, rows in tables.items())
+    return _per_table(spark, profile, tables)
 
 
 def key_profile(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row on how far ``keys`` are from identifying a row. Null equals null within a key."""
-    copies = F.col("count")
-    has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    profile = rows.groupBy(*keys).count().agg(
-        _total(copies, "row_count"),
-        _total(copies - 1, "surplus_rows"),
-        F.count_if(copies > 1).alias("repeated_keys"),
-        _total(F.when(has_null, copies), "null_key_rows"),
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS copies")).selectExpr(
+        "zeroifnull(sum(copies)) AS row_count",
+        "zeroifnull(sum(copies - 1)) AS surplus_rows",
+        "count_if(copies > 1) AS repeated_keys",
+        f"zeroifnull(sum(copies) FILTER (WHERE {has_null})) AS null_key_rows",
+        "count_if(copies > 1) = 0 AS passed",
     )
-    return profile.withColumn("passed", F.col("surplus_rows") == 0)
 
 
-def orphan_profile(children: DataFrame, pointer: str, parents: DataFrame, key: str) -> DataFrame:
-    """One row on the children that point nowhere.
+def orphan_profile(tables: Tables, links: Sequence[ForeignKey]) -> DataFrame:
+    """One row per link on the children that point nowhere.
 
-    Both tables are stacked and counted per value. That is one shuffle, where a join of the two would need
-    three, and a hot value shrinks to one row per task before it.
+    The pointers and keys of all links are stacked and counted per value. That is one shuffle in all, where
+    joins would need three for each link, and a hot value shrinks to one row per task before it.
     """
-    stacked = children.select(F.col(pointer).alias("value"), F.lit(True).alias("is_child")).unionByName(
-        with_keys(parents, key).select(F.col(key).alias("value"), F.lit(False).alias("is_child"))
+    roles: dict[tuple[str, bool], list[str]] = defaultdict(list)
+    for number, link in enumerate(links):
+        roles[link.child, True].append(f"{number}, string({link.pointer})")
+        roles[link.parent, False].append(f"{number}, string({link.key})")
+
+    def stacked(role: tuple[str, bool]) -> DataFrame:
+        table, is_child = role
+        rows = tables.cleaned(table) if is_child else tables.standardized(table)
+        stack = f"stack({len(roles[role])}, {', '.join(roles[role])}) AS (link, value)"
+        return rows.selectExpr(stack, f"{is_child} AS is_child")
+
+    values = union_all(concurrently(tables.spark, stacked, roles)).groupBy("link", "value").agg(
+        F.expr("count_if(is_child) AS children"), F.expr("value IS NOT NULL AND every(is_child) AS is_orphan")
     )
-    values = stacked.groupBy("value").agg(F.count_if("is_child").alias("children"), F.every("is_child").alias("alone"))
-    is_orphan = F.col("value").isNotNull() & F.col("alone")
-    return values.agg(
-        _total("children", "child_rows"),
-        _total(F.when(F.isnull("value"), F.col("children")), "null_rows"),
-        _total(F.when(is_orphan, F.col("children")), "orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
+    counts = values.groupBy("link").agg(
+        F.expr("sum(children) AS child_rows"),
+        F.expr("sum(children) FILTER (WHERE value IS NULL) AS null_rows"),
+        F.expr("sum(children) FILTER (WHERE is_orphan) AS orphan_rows"),
+        F.expr("count_if(is_orphan) AS orphan_keys"),
     )
+    names = [(number, link.child, link.pointer) for number, link in enumerate(links)]
+    named = literal_rows(tables.spark, names, {"link": "int", "table_name": "string", "column_name": "string"})
+    return named.join(counts, "link", "left").drop("link").fillna(0)
 
 
 def range_profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per measure with its range and its missing, zero and negative values, from a single pass."""
-
-    def summary(name: str) -> Column:
-        value = F.col(name).cast("double")
-        negatives = F.count_if(value < 0)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(value == 0).alias("zero_count"),
-            negatives.alias("negative_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
-            (negatives == 0).alias("passed"),
-        )
-
-    return rows.agg(F.array(*map(summary, measures)).alias("summaries")).select(F.inline("summaries"))
+    """One row per measure with its range and its missing, zero and negative values."""
+
+    def aggregates(value: str) -> dict[str, str]:
+        return {
+            "null_count": f"count_if({value} IS NULL)",
+            "zero_count": f"count_if({value} = 0)",
+            "negative_count": f"count_if({value} < 0)",
+            "min_value": f"min({value})",
+            "max_value": f"max({value})",
+            "mean_value": f"avg({value})",
+            "passed": f"count_if({value} < 0) = 0",
+        }
+
+    return _per_column(rows, {name: aggregates(f"double({quoted(name)})") for name in measures})
 
 
 def key_uniqueness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus rows, repeated keys and null keys of every keyed table, composite keys included."""
     tables = open_tables(spark, data_dir)
-    return union_all(
-        _labelled(key_profile(tables.cleaned(table), keys), table_name=table) for table, keys in TABLE_KEYS.items()
-    )
+
+    def profile(table: str) -> DataFrame:
+        return key_profile(tables.cleaned_by(table, TABLE_KEYS[table][0]), TABLE_KEYS[table])
+
+    return _per_table(spark, profile, TABLE_KEYS)
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign keys that find no parent row, which the star's joins would silently leave null."""
-    tables = open_tables(spark, data_dir)
-    return union_all(
-        _labelled(
-            orphan_profile(tables.cleaned(child), pointer, tables.standardized(parent), key),
-            table_name=child,
-            column_name=pointer,
-        )
-        for child, pointer, parent, key in FOREIGN_KEYS
-    )
+    return orphan_profile(open_tables(spark, data_dir, *EXPORT_SCHEMAS), FOREIGN_KEYS)
 
 
 def numeric_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of every measure of the star, and whether it is free of negative values."""
     tables = open_tables(spark, data_dir)
-    return union_all(
-        _labelled(range_profile(tables.cleaned(table), measures), table_name=table)
-        for table, measures in MEASURES.items()
-    )
+    return _per_table(spark, lambda table: range_profile(tables.cleaned(table), MEASURES[table]), MEASURES)

@@ -5,51 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import labels_where, trimmed
+from cartlake.functions.text import labels_where, trimmed, trimmed_sql
+from cartlake.functions.times import parsed_time_sql
 from cartlake.operators.cleaning import standardize
 from cartlake.operators.dedup import drop_repeats
 from cartlake.operators.joins import lookup
 from cartlake.schemas import DELIVERED_AT, LINE_NO, ORDER_TIMES, PURCHASED_AT
 from cartlake.scratch import materialize, temporary_folder
+from cartlake.session import side_by_side
 from cartlake.sources.lake import QUARANTINE, SILVER, Lake, Written
 from cartlake.sources.tables import Export
 
+REASONS = {
+    "missing_key": "coalesce(_order, '') = ''",
+    "repeated_key": f"_order != '' AND {LINE_NO} > first_line",
+    "bad_time": " OR ".join(f"(_{time} IS NULL AND {trimmed_sql(time)} != '')" for time in ORDER_TIMES),
+    "delivered_before_purchase": f"_{DELIVERED_AT} < _{PURCHASED_AT}",
+    "unknown_customer": "is_known IS NULL",
+}
 
-def judge_orders(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each distinct order row, cleaned, with its ``raw`` values and its ``reasons``, empty if it is sound."""
-    orders = standardize(drop_repeats(raw_orders).withColumn("raw", F.struct("*")), ORDER_TIMES)
-    copies = raw_orders.groupBy(trimmed("order_id").alias("order_id")).agg(
-        F.min(LINE_NO).alias("first_line"), F.count("*").alias("copies")
-    )
-    known = customers.select("customer_id").distinct().withColumn("is_known", F.lit(True))
-    compared = lookup(orders, copies.where("copies > 1"), "order_id", spread_by=LINE_NO)
-    compared = lookup(compared, known, "customer_id", spread_by=LINE_NO)
-
-    has_key = F.coalesce(F.col("order_id") != "", F.lit(False))
-    unreadable = [(trimmed(f"raw.{time}") != "") & F.isnull(time) for time in ORDER_TIMES]
-    reasons = {
-        "missing_key": ~has_key,
-        "repeated_key": has_key & (F.col(LINE_NO) > F.col("first_line")),
-        "bad_time": F.greatest(*unreadable),
-        "delivered_before_purchase": F.col(DELIVERED_AT) < F.col(PURCHASED_AT),
-        "unknown_customer": F.isnull("is_known"),
-    }
-    return compared.select(*orders.columns, labels_where(reasons).alias("reasons"))
+
+def _with_ids(raw_orders: DataFrame) -> DataFrame:
+    return raw_orders.withColumns({"_order": trimmed("order_id"), "_customer": trimmed("customer_id")})
+
+
+def judge_orders(raw_orders: DataFrame, customers: DataFrame, folder: str | None = None) -> DataFrame:
+    """Each distinct order row, untouched, with its ``reasons``, which are empty if it is sound.
+
+    Only the ids that come more than once are looked up. They are stored first, in ``folder``, because they
+    are usually few enough to broadcast, and only their stored size can show that.
+    """
+    sent = _with_ids(raw_orders)
+    copies = sent.groupBy("_order").agg(F.expr(f"min({LINE_NO}) AS first_line"), F.expr("count(*) AS copies"))
+    repeated = materialize(copies.where("copies > 1").drop("copies"), folder)
+    known = customers.selectExpr("customer_id AS _customer", "true AS is_known").distinct()
+
+    compared = lookup(_with_ids(drop_repeats(raw_orders)), repeated, "_order", spread_by=LINE_NO, origin=sent)
+    compared = lookup(compared, known, "_customer", spread_by=LINE_NO, origin=sent)
+    timed = compared.selectExpr("*", *[f"{parsed_time_sql(time)} AS _{time}" for time in ORDER_TIMES])
+    return timed.select(*raw_orders.columns, labels_where(REASONS).alias("reasons"))
 
 
 def split_orders(lake: Lake, raw_orders: DataFrame, customers: DataFrame) -> list[Written]:
     """Write sound rows, cleaned, to Silver ``orders``, and faulty ones, raw, to quarantine ``orders``."""
     with temporary_folder(lake.spark) as folder:
-        judged = materialize(judge_orders(raw_orders, customers), folder)
-        is_sound = F.col("reasons") == ""
-        return [
-            lake.replace(SILVER, "orders", judged.where(is_sound).drop("raw", "reasons")),
-            lake.replace(QUARANTINE, "orders", judged.where(~is_sound).select("raw.*", "reasons")),
-        ]
+        judged = materialize(judge_orders(raw_orders, customers, folder), folder)
+        accepted = standardize(judged.where("reasons = ''").drop("reasons"), ORDER_TIMES)
+        return side_by_side(
+            lake.spark,
+            lambda: lake.replace(SILVER, "orders", accepted),
+            lambda: lake.replace(QUARANTINE, "orders", judged.where("reasons != ''")),
+        )
 
 
 def order_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Split an export's orders into accepted and quarantined rows, and list the latter with their reasons."""
-    lake, export = Lake(spark, lake_root), Export(spark, data_dir)
-    split_orders(lake, export.raw("orders"), export.standardized("customers"))
+    lake, export = Lake(spark, lake_root), Export(spark, data_dir, ["orders", "customers"])
+    split_orders(lake, export.stored("orders"), export.standardized("customers"))
     return lake.read(QUARANTINE, "orders").select(LINE_NO, trimmed("order_id").alias("order_id"), "reasons")

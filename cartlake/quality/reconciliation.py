@@ -3,33 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartlake.functions.money import money, money_or_zero
+from cartlake.functions.money import money
 from cartlake.operators.frames import with_keys
-from cartlake.plans import star
+from cartlake.plans import gold, star
 from cartlake.sources.tables import open_tables
 
+_FINDING = """
+    CASE WHEN amount_due IS NULL THEN 'no_items'
+         WHEN amount_paid IS NULL THEN 'no_payments'
+         WHEN difference > 0 THEN 'overpaid'
+         WHEN difference < 0 THEN 'underpaid' END
+"""
 
-def reconcile(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+
+def reconcile(orders: DataFrame, items_per_order: DataFrame, payments_per_order: DataFrame) -> DataFrame:
     """The orders that lack items or payments, or whose two totals differ by a cent or more."""
     order_ids = with_keys(orders, "order_id").select("order_id").distinct()
-    totals = star.join_rollups(order_ids, star.items_per_order(items), star.payments_per_order(payments)).select(
+    totals = star.join_rollups(order_ids, items_per_order, payments_per_order).select(
         "order_id",
-        money(F.col("valor_produtos") + F.col("valor_frete")).alias("amount_due"),
-        F.col("payment_value").alias("amount_paid"),
-    )
-    difference = money(money_or_zero("amount_paid") - money_or_zero("amount_due"))
-    finding = (
-        F.when(F.isnull("amount_due"), "no_items")
-        .when(F.isnull("amount_paid"), "no_payments")
-        .when(difference > 0, "overpaid")
-        .when(difference < 0, "underpaid")
+        money("valor_produtos + valor_frete").alias("amount_due"),
+        money("payment_value").alias("amount_paid"),
     )
-    return with_keys(totals.withColumns({"difference": difference, "finding": finding}), "finding")
+    compared = totals.withColumn("difference", money("zeroifnull(amount_paid) - zeroifnull(amount_due)"))
+    return with_keys(compared.selectExpr("*", f"{_FINDING} AS finding"), "finding")
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose payments differ from their item prices plus freight."""
-    tables = open_tables(spark, data_dir)
-    return reconcile(tables.standardized("orders"), tables.cleaned("order_items"), tables.cleaned("payments"))
+    tables = open_tables(spark, data_dir, "orders", "order_items", "payments")
+    rollups = [gold.order_rollup(tables, child) for child in ("order_items", "payments")]
+    return reconcile(tables.standardized("orders"), *rollups)

@@ -1,8 +1,8 @@
 WITH unreadable AS (
     SELECT line_no
     FROM (SELECT line_no, unnest([*COLUMNS('(timestamp|_at|date)$')]) AS text FROM raw_orders)
-    JOIN text_rules ON trim(text, padding) != ''
-    ANTI JOIN read_times USING (text)
+    WHERE trim(text, $padding) != ''
+      AND try_cast(regexp_extract(trim(text, $padding), $time_form) AS TIMESTAMP) IS NULL
 )
 SELECT line_no, order_id, concat_ws(', ',
     CASE WHEN coalesce(order_id, '') = '' THEN 'missing_key' END,

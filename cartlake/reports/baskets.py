@@ -15,8 +15,8 @@ from cartlake.operators.cooccurrence import repeated_pairs
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
 from cartlake.plans import star
-from cartlake.schemas import LINE_NO
-from cartlake.scratch import materialize
+from cartlake.reports.orders import with_product
+from cartlake.scratch import materialize, materialize_measuring
 from cartlake.sources.tables import open_tables
 
 MIN_LINK_OVERLAP = Fraction(5, 100)
@@ -51,21 +51,20 @@ def product_families(items: DataFrame, min_overlap: Fraction = MIN_LINK_OVERLAP)
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     products = members.selectExpr("item AS product_id").distinct().join(followers, "product_id", "left")
     grouped = products.withColumn("group_id", F.coalesce("group_id", "product_id"))
-    sized = lookup(grouped, sizes, "group_id", spread_by="product_id")
+    sized = lookup(grouped, sizes, "group_id", spread_by="product_id", origin=followers)
     return sized.select("product_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
 
 
 def category_sets(
-    items: DataFrame, products: DataFrame, min_baskets: int = MIN_SET_BASKETS, min_support: Fraction = MIN_SET_SUPPORT
+    items: DataFrame, min_baskets: int = MIN_SET_BASKETS, min_support: Fraction = MIN_SET_SUPPORT
 ) -> DataFrame:
-    """Every set of categories, of any size, that is in both ``min_baskets`` and ``min_support`` of the baskets.
+    """Every set of the items' categories, of any size, in both ``min_baskets`` and ``min_support`` of the baskets.
 
     A basket holds each category once, so it stays small however many lines its order has.
     """
-    categories = with_keys(products.select("product_id", star.CATEGORY), star.CATEGORY)
-    labelled = lookup(with_keys(items, "order_id"), categories, "product_id", spread_by=LINE_NO, how="inner")
-    baskets = materialize(labelled.groupBy("order_id").agg(F.collect_set(star.CATEGORY).alias("items")).select("items"))
-    total = baskets.count()
+    orders = with_keys(items, "order_id", star.CATEGORY).groupBy("order_id")
+    contents = orders.agg(F.expr(f"collect_set({star.CATEGORY}) AS items")).select("items")
+    baskets, (total,) = materialize_measuring(contents, total="count(*)")
     needed = max(min_baskets, math.ceil(total * min_support))
     # FPGrowth rounds its share back up to a count; half a basket less keeps that from overshooting.
     miner = FPGrowth(minSupport=(needed - 0.5) / max(total, needed))
@@ -89,5 +88,5 @@ def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of categories that often occur in one order."""
-    tables = open_tables(spark, data_dir)
-    return category_sets(tables.standardized("order_items"), tables.entities("products"))
+    tables = open_tables(spark, data_dir, "order_items", "products")
+    return category_sets(with_product(tables.standardized("order_items"), tables, star.CATEGORY))

@@ -2,49 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import money, money_total
+from cartlake.functions.money import money_total
 from cartlake.functions.times import year_month
-from cartlake.operators.running import fraction_up, order_statistics
+from cartlake.operators.running import fraction_up, order_statistics, whole_number_slices
 from cartlake.reports.orders import BUYER, paid_orders, with_buyer
 from cartlake.schemas import PURCHASED_AT
-from cartlake.scratch import materialize
+from cartlake.scratch import materialize_measuring
 from cartlake.sources.tables import open_tables
 
 SCORE_LEVELS = 5
 
+# What each score is based on, as a whole number of which more is better.
+SCORED_MEASURES = {
+    "recency_score": "bigint(-recency_days)",
+    "frequency_score": "order_count",
+    "spend_score": "bigint(spend * 100)",
+}
+
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """Per month of first purchase: the buyers who purchase in each later month, and their share.
 
-    The first window sees one row per month for even the busiest buyer, and the second one per month too.
+    Even the busiest buyer shrinks to a set of months, which the calendar bounds, before the shuffle.
     """
-    active = orders.select(BUYER, F.trunc(F.to_date(PURCHASED_AT), "month").alias("month")).distinct()
-    followed = active.withColumn("cohort", F.min("month").over(Window.partitionBy(BUYER)))
-    counts = followed.groupBy("cohort", "month").agg(F.count("*").alias("active_buyers"))
-    cohort_size = F.max("active_buyers").over(Window.partitionBy("cohort"))
-    return counts.select(
+    months = orders.groupBy(BUYER).agg(F.expr(f"collect_set(trunc(date({PURCHASED_AT}), 'month')) AS months"))
+    active = months.selectExpr("array_min(months) AS cohort", "explode(months) AS month")
+    counts = active.groupBy("cohort", "month").agg(F.expr("count(*) AS active_buyers"))
+    sized = counts.select(
         year_month("cohort").alias("cohort_month"),
-        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        F.expr("12 * (year(month) - year(cohort)) + month(month) - month(cohort) AS months_since"),
         "active_buyers",
-        cohort_size.alias("cohort_size"),
-        (F.col("active_buyers") / cohort_size).alias("retention"),
+        F.expr("max(active_buyers) OVER (PARTITION BY cohort) AS cohort_size"),
     )
+    return sized.selectExpr("*", "active_buyers / cohort_size AS retention")
 
 
-def buyer_profiles(paid: DataFrame) -> DataFrame:
-    """Each buyer's ``recency_days``, counted back from the latest purchase of all, ``order_count`` and ``spend``."""
-    buyers = materialize(
-        paid.groupBy(BUYER).agg(
-            F.to_date(F.max(PURCHASED_AT)).alias("last_purchase"),
-            F.count("*").alias("order_count"),
-            money_total("payment_value").alias("spend"),
-        )
+def buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's days since their last purchase, counted back from the latest of all, their orders and spend."""
+    tables = open_tables(spark, data_dir, "orders", "payments", "customers")
+    totals = with_buyer(paid_orders(tables), tables).groupBy(BUYER).agg(
+        F.expr(f"unix_date(date(max({PURCHASED_AT}))) AS last_day"),
+        F.expr("count(*) AS order_count"),
+        money_total("payment_value").alias("spend"),
     )
-    today = buyers.agg(F.max("last_purchase")).scalar()
-    return buyers.select(BUYER, F.datediff(today, "last_purchase").alias("recency_days"), "order_count", "spend")
+    buyers, latest = materialize_measuring(totals, day="zeroifnull(max(last_day))")
+    return buyers.selectExpr(BUYER, f"{latest.day} - last_day AS recency_days", "order_count", "spend")
 
 
 def value_scores(profiles: DataFrame) -> DataFrame:
@@ -53,29 +58,24 @@ def value_scores(profiles: DataFrame) -> DataFrame:
     A buyer has k fifths below them exactly if they beat the value at the k-th fifth. So four exact cut
     points per measure replace a ranking of all buyers, and equal values get equal scores.
     """
-    measures = {
-        "recency_score": money(-F.col("recency_days")),
-        "frequency_score": money("order_count"),
-        "spend_score": F.col("spend"),
-    }
-    values = profiles.withColumns(measures).unpivot([], list(measures), "score", "value")
+    stack = ", ".join(f"'{score}', {measure}" for score, measure in SCORED_MEASURES.items())
+    values = profiles.selectExpr(f"stack({len(SCORED_MEASURES)}, {stack}) AS (score, value)")
     positions = {f"cut_{level}": fraction_up(level, SCORE_LEVELS) for level in range(1, SCORE_LEVELS)}
-    statistics = order_statistics(values, ["score"], "value", positions)
+    statistics = order_statistics(values, ["score"], "value", positions, whole_number_slices("value"))
     cuts = dict(statistics.select("score", F.array(*positions)).collect())
 
-    def score(name: str) -> Column:
-        return sum(((measures[name] > cut).cast("int") for cut in cuts.get(name, ())), F.lit(1))
+    def score(name: str) -> str:
+        return " + ".join(["1", *[f"int({SCORED_MEASURES[name]} > {cut})" for cut in cuts.get(name, ())]])
 
-    return profiles.withColumns({name: score(name) for name in measures})
+    return profiles.selectExpr("*", *[f"{score(name)} AS {name}" for name in SCORED_MEASURES])
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers of each first-purchase month buy again in each later month."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "customers")
     return cohort_retention(with_buyer(tables.entities("orders"), tables))
 
 
 def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    tables = open_tables(spark, data_dir)
-    return value_scores(buyer_profiles(with_buyer(paid_orders(tables), tables)))
+    return value_scores(buyer_profiles(spark, data_dir))

@@ -18,10 +18,10 @@ def compare_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     compared = [name for name in ORDER_COLUMNS if name != "order_id"]
     new = winning_updates(updates).select("order_id", F.struct(*compared).alias("new"))
     old = orders.select("order_id", F.struct(*compared).alias("old"))
-    differing = labels_where({name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in compared})
+    differing = labels_where({name: f"old.{name} IS DISTINCT FROM new.{name}" for name in compared})
     changed_columns = F.when(F.isnotnull("old"), differing)
     change_type = F.when(F.isnull("old"), "added").when(changed_columns == "", "unchanged").otherwise("changed")
-    return new.join(old, "order_id", "left").select(
+    return new.join(old.hint("merge"), "order_id", "left").select(
         "order_id",
         change_type.alias("change_type"),
         changed_columns.alias("changed_columns"),
@@ -38,10 +38,11 @@ def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """
     observed = ("order_id", "order_status", LINE_NO)
     sent = orders.select(*observed).unionByName(updates.select(*observed, "exported_at"), allowMissingColumns=True)
-    observations = first_per_key(with_keys(sent, "order_id"), ["order_id", "exported_at"])
+    observations = first_per_key(with_keys(sent, "order_id"), "order_id, exported_at")
     in_time = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("exported_at"))
     status = F.struct("order_status")
-    starts = observations.withColumn("continues", status.eqNullSafe(F.lag(status).over(in_time))).where("NOT continues")
+    continues = status.eqNullSafe(F.lag(status).over(in_time))
+    starts = observations.withColumn("continues", continues).where("NOT continues")
     valid_to = F.lead("exported_at").over(in_time)
     return starts.select(
         "order_id",
@@ -55,11 +56,11 @@ def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 def order_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each updated order against the full export."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "order_updates")
     return compare_versions(tables.entities("orders"), tables.standardized("order_updates"))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's statuses with their validity periods, from the export and the batches after it."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "order_updates")
     return status_periods(tables.standardized("orders"), tables.standardized("order_updates"))

@@ -69,22 +69,21 @@ def heavy_hitters(rows: DataFrame, keys: list[str]) -> DataFrame:
     merged = partial.groupBy("key_name").agg(
         F.sum("units").alias("total_units"), F.expr(f"approx_top_k_combine(summary, {TRACKED_VALUES}) AS summary")
     )
-    estimates = merged.selectExpr(
-        "key_name", f"inline(approx_top_k_estimate(summary, {TRACKED_VALUES})) AS (key_value, units_estimate)", "total_units"
-    )
+    tracked = f"inline(approx_top_k_estimate(summary, {TRACKED_VALUES})) AS (key_value, units_estimate)"
+    estimates = merged.selectExpr("key_name", tracked, "total_units")
     return estimates.where(F.col("units_estimate") >= BEST_SELLER_SHARE * F.col("total_units"))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store buyer summaries per month and state as Gold ``buyer_sketches``, and estimate totals from them."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "customers")
     sketches = buyer_sketches(with_buyer(tables.entities("orders"), tables, "customer_state"))
     return merge_buyer_sketches(Lake(spark, lake_root).store(GOLD, "buyer_sketches", sketches))
 
 
 def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of the order ticket per month, where the mean hides large orders."""
-    return ticket_percentiles(paid_orders(open_tables(spark, data_dir)))
+    return ticket_percentiles(paid_orders(open_tables(spark, data_dir, "orders", "payments")))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

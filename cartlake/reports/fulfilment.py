@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.times import SECONDS_PER_DAY, elapsed_seconds
-from cartlake.operators.calendar import days_spanned
+from cartlake.functions.text import text_sql
+from cartlake.functions.times import SECONDS_PER_DAY, elapsed_seconds_sql
+from cartlake.operators.calendar import on_every_day
 from cartlake.operators.frames import with_keys
-from cartlake.operators.running import fraction_up, order_statistics, running_totals
-from cartlake.reports.orders import scored_orders, with_customer
+from cartlake.operators.running import fraction_up, order_statistics, running_totals, whole_number_slices
+from cartlake.reports.orders import LOW_SCORE, scored_orders, with_customer
 from cartlake.schemas import APPROVED_AT, DELIVERED_AT, ESTIMATED_AT, HANDED_OVER_AT, PURCHASED_AT
-from cartlake.scratch import materialize
 from cartlake.sources.tables import open_tables
 
 STAGES = {
@@ -20,19 +20,18 @@ STAGES = {
     "transit": (HANDED_OVER_AT, DELIVERED_AT),
 }
 NEVER_DELIVERED = ("canceled", "unavailable")
-LOW_SCORE = 2
 
 
 def stage_times(orders: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of each stage per state. Negative durations are only counted."""
-    seconds = F.col("seconds")
-    measured = orders.withColumns({stage: elapsed_seconds(*ends) for stage, ends in STAGES.items()})
-    durations = with_keys(measured.unpivot("customer_state", list(STAGES), "stage", "seconds"), "seconds")
+    stages = ", ".join(f"'{stage}', {elapsed_seconds_sql(*ends)}" for stage, ends in STAGES.items())
+    durations = orders.selectExpr("customer_state", f"stack({len(STAGES)}, {stages}) AS (stage, seconds)")
     statistics = order_statistics(
-        durations.withColumn("seconds", F.when(seconds >= 0, seconds)),
+        with_keys(durations, "seconds").withColumn("seconds", F.expr("IF(seconds >= 0, seconds, NULL)")),
         ["customer_state", "stage"],
         "seconds",
         {"median_seconds": fraction_up(1, 2), "p90_seconds": fraction_up(9, 10)},
+        whole_number_slices("seconds"),
     )
     return statistics.withColumnsRenamed({"value_count": "order_count", "null_count": "negative_count"})
 
@@ -43,46 +42,40 @@ def backlog(orders: DataFrame) -> DataFrame:
     An order is not copied to every day on which it is open. It adds one to a count when it opens or falls
     overdue and takes one off when it is delivered, and a running total over the days does the rest.
     """
-    expected = with_keys(orders, PURCHASED_AT).where(~F.col("order_status").isin(*NEVER_DELIVERED).eqNullSafe(True))
-    purchased, delivered, estimated = map(F.to_date, (PURCHASED_AT, DELIVERED_AT, ESTIMATED_AT))
-    due = F.when(estimated.isNotNull(), F.greatest(purchased, estimated))
-
-    def waits_on(day: Column) -> Column:
-        return F.coalesce(delivered > day, day.isNotNull()).cast("int")
-
-    def event(day: Column, opened: Column | int, overdue: Column | int, is_purchase: bool = False) -> Column:
-        values = F.struct(day, F.lit(opened), F.lit(overdue), F.lit(is_purchase))
-        return values.cast("struct<report_date date, opened int, overdue int, is_purchase boolean>")
-
-    events = F.array(
-        event(purchased, waits_on(purchased), 0, is_purchase=True),
-        event(due, 0, waits_on(due)),
-        event(delivered, -waits_on(purchased), -waits_on(due)),
+    is_expected = f"order_status IS NULL OR order_status NOT IN ({', '.join(map(text_sql, NEVER_DELIVERED))})"
+    dates = with_keys(orders, PURCHASED_AT).where(is_expected).selectExpr(
+        f"date({PURCHASED_AT}) AS purchased",
+        f"IF({ESTIMATED_AT} IS NULL, NULL, date(greatest({PURCHASED_AT}, {ESTIMATED_AT}))) AS due",
+        f"date({DELIVERED_AT}) AS delivered",
     )
-    changes = materialize(
-        expected.select(F.inline(events)).groupBy("report_date").agg(
-            F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue"), F.max("is_purchase").alias("has_purchase")
-        )
+    opens, falls_overdue = (f"int(coalesce(delivered > {day}, {day} IS NOT NULL))" for day in ("purchased", "due"))
+    events = dates.selectExpr(
+        f"""stack(3,
+            purchased, 1, {opens}, 0,
+            due, 0, 0, {falls_overdue},
+            delivered, 0, -{opens}, -{falls_overdue}
+        ) AS (report_date, purchases, opened, overdue)"""
     )
-    days = days_spanned(changes.where("has_purchase"), "report_date").join(changes, "report_date", "left")
-    counts = {"open_orders": F.zeroifnull("opened"), "overdue_orders": F.zeroifnull("overdue")}
-    return running_totals(days, ["report_date"], counts, slice_by=F.year("report_date")).select("report_date", *counts)
+    changes = events.groupBy("report_date").agg(*[F.expr(f"sum({name}) AS {name}") for name in events.columns[1:]])
+    days = on_every_day(changes, "report_date", spanning="purchases > 0")
+    counts = {"open_orders": "opened", "overdue_orders": "overdue"}
+    return running_totals(days, ["report_date"], counts, slice_by="year(report_date)").select("report_date", *counts)
 
 
 def scores_by_lateness(scored: DataFrame) -> DataFrame:
     """Orders and their scores per day of lateness, rounded up, so that exactly the late ones are above 0."""
-    days_late = F.ceil(elapsed_seconds(ESTIMATED_AT, DELIVERED_AT) / SECONDS_PER_DAY)
-    return with_keys(scored, DELIVERED_AT, ESTIMATED_AT).groupBy(days_late.alias("days_late")).agg(
-        F.count("*").alias("order_count"),
-        F.count("review_score").alias("scored_orders"),
-        F.count_if(F.col("review_score") <= LOW_SCORE).alias("low_score_orders"),
-        F.avg("review_score").alias("mean_score"),
+    days_late = F.expr(f"ceil({elapsed_seconds_sql(ESTIMATED_AT, DELIVERED_AT)} / {SECONDS_PER_DAY}) AS days_late")
+    return with_keys(scored, DELIVERED_AT, ESTIMATED_AT).groupBy(days_late).agg(
+        F.expr("count(*) AS order_count"),
+        F.expr("count(review_score) AS scored_orders"),
+        F.expr(f"count_if(review_score <= {LOW_SCORE}) AS low_score_orders"),
+        F.expr("avg(review_score) AS mean_score"),
     )
 
 
 def fulfilment_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th-percentile seconds of approval, handling and transit per customer state."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "customers")
     return stage_times(with_customer(tables.entities("orders"), tables, "customer_state"))
 
 
@@ -93,4 +86,4 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall with each day that a delivery is late."""
-    return scores_by_lateness(scored_orders(open_tables(spark, data_dir)))
+    return scores_by_lateness(scored_orders(open_tables(spark, data_dir, "orders", "reviews")))

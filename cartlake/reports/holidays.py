@@ -1,49 +1,58 @@
-"""Orders against the holiday calendar."""
+"""Orders against the holiday calendar. Tables of one row per date are bounded by the calendar, not by the data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import money_or_zero, money_total
-from cartlake.functions.text import joined_labels, trimmed
-from cartlake.functions.times import parsed_time, weekdays_through
-from cartlake.operators.calendar import days_spanned
+from cartlake.functions.money import money_or_zero
+from cartlake.functions.text import joined_labels, trimmed_sql
+from cartlake.functions.times import parsed_time_sql, weekdays_through
 from cartlake.operators.frames import with_keys
-from cartlake.operators.running import running_totals
 from cartlake.reports.orders import daily_totals, paid_orders
 from cartlake.schemas import DELIVERED_AT, PURCHASED_AT
-from cartlake.scratch import materialize
-from cartlake.sources.tables import open_tables
+from cartlake.sources.tables import HOLIDAYS, open_tables
 
-BASELINE_DAYS_BEFORE = [7, 14, 21, 28]
+BASELINE_WEEKS = 4
 
 
 def holiday_dates(records: DataFrame) -> DataFrame:
     """Each valid ``holiday_date`` of the feed once, with its ``holiday_names``."""
-    dated = with_keys(records.withColumn("holiday_date", F.to_date(parsed_time("date"))), "holiday_date")
-    return materialize(dated.groupBy("holiday_date").agg(joined_labels(trimmed("name")).alias("holiday_names")))
+    dated = with_keys(records.selectExpr(f"date({parsed_time_sql('date')}) AS holiday_date", "name"), "holiday_date")
+    return dated.groupBy("holiday_date").agg(joined_labels(trimmed_sql("name")).alias("holiday_names"))
 
 
 def revenue_effect(paid: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Each holiday's revenue against the mean of the four same weekdays before it that are not holidays."""
-    daily = materialize(daily_totals(paid))
-    earlier = holidays.select("holiday_date", F.explode(F.lit(BASELINE_DAYS_BEFORE)).alias("days")).select(
-        "holiday_date", F.date_sub("holiday_date", "days").alias("purchase_date")
-    )
-    ordinary = earlier.join(holidays.selectExpr("holiday_date AS purchase_date"), "purchase_date", "left_anti")
-    baselines = ordinary.join(daily, "purchase_date", "left").groupBy("holiday_date").agg(
-        (money_total("revenue").cast("double") / F.count("*")).alias("baseline_revenue")
-    )
-    on_the_day = holidays.join(daily.withColumnRenamed("purchase_date", "holiday_date"), "holiday_date", "left")
-    return on_the_day.join(baselines, "holiday_date", "left").select(
+    """Each holiday's revenue against the mean of the four same weekdays before it that are not holidays.
+
+    A day without orders has no row, so the mean divides by the days that are not holidays instead of counting rows.
+    """
+    days = daily_totals(paid).withColumnRenamed("purchase_date", "holiday_date").join(holidays, "holiday_date", "full")
+    weeks_before = f"""(
+        PARTITION BY weekday(holiday_date) ORDER BY unix_date(holiday_date)
+        RANGE BETWEEN {7 * BASELINE_WEEKS} PRECEDING AND 7 PRECEDING
+    )"""
+    ordinary_revenue = f"zeroifnull(sum(IF(holiday_names IS NULL, revenue, 0)) OVER {weeks_before})"
+    ordinary_days = f"{BASELINE_WEEKS} - count(holiday_names) OVER {weeks_before}"
+    compared = days.select(
         "holiday_date",
         "holiday_names",
-        F.zeroifnull("order_count").alias("order_count"),
+        F.expr("zeroifnull(order_count) AS order_count"),
         money_or_zero("revenue").alias("revenue"),
-        "baseline_revenue",
-        F.try_divide(money_or_zero("revenue"), "baseline_revenue").alias("revenue_ratio"),
+        F.expr(f"try_divide(double({ordinary_revenue}), {ordinary_days}) AS baseline_revenue"),
     )
+    return with_keys(compared, "holiday_names").selectExpr("*", "try_divide(revenue, baseline_revenue) AS revenue_ratio")
+
+
+def _days_off(holidays: DataFrame) -> Column:
+    """The holidays from Monday to Friday, as the ``first`` of them and how many have passed ``through`` each day.
+
+    That array has one number per day from the first to the last, and reaches every task once.
+    """
+    weekdays = holidays.where("weekday(holiday_date) < 5")
+    listed = weekdays.selectExpr("sort_array(collect_list(unix_date(holiday_date))) AS days")
+    through = "flatten(transform(days, (day, at) -> array_repeat(at + 1, coalesce(get(days, at + 1) - day, 1))))"
+    return listed.selectExpr(f"struct(get(days, 0) AS first, {through} AS through)").scalar()
 
 
 def working_days_to_deliver(orders: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -52,34 +61,28 @@ def working_days_to_deliver(orders: DataFrame, holidays: DataFrame) -> DataFrame
     Both dates are turned into a count of the working days up to them, and the counts are subtracted. An
     order thus stays one row, however long it took.
     """
-    days_off = holidays.where(F.weekday("holiday_date") < 5).selectExpr("holiday_date AS day", "1 AS is_off")
-    calendar = days_spanned(days_off, "day").join(days_off, "day", "left")
-    counted = running_totals(calendar, ["day"], {"days_off": F.zeroifnull("is_off")}, slice_by=F.year("day"))
-    # One short row per calendar day at most, whatever the number of orders.
-    days_off_through = F.broadcast(counted.select("day", "days_off"))
-    last_day_off = days_off.agg(F.max("day")).scalar()
-
-    def with_count(rows: DataFrame, time: str, name: str) -> DataFrame:
-        day = F.to_date(time)
-        looked_up = rows.withColumn("day", F.least(day, last_day_off)).join(days_off_through, "day", "left")
-        return looked_up.select(*rows.columns, (weekdays_through(day) - F.zeroifnull("days_off")).alias(name))
-
-    delivered = with_keys(orders, PURCHASED_AT, DELIVERED_AT)
-    calendar_days = F.datediff(F.to_date(DELIVERED_AT), F.to_date(PURCHASED_AT))
-    return with_count(with_count(delivered, PURCHASED_AT, "start"), DELIVERED_AT, "finish").select(
+    days_off = _days_off(holidays)
+
+    def working_days_through(time: str) -> Column:
+        offset = F.least(F.expr(f"unix_date(date({time}))") - days_off["first"], F.size(days_off["through"]) - 1)
+        return weekdays_through(time) - F.zeroifnull(F.get(days_off["through"], offset))
+
+    calendar_days = F.expr(f"datediff(date({DELIVERED_AT}), date({PURCHASED_AT}))")
+    working_days = working_days_through(DELIVERED_AT) - working_days_through(PURCHASED_AT)
+    return with_keys(orders, PURCHASED_AT, DELIVERED_AT).select(
         "order_id",
         calendar_days.alias("calendar_days"),
-        F.when(calendar_days >= 0, F.col("finish") - F.col("start")).cast("int").alias("business_days"),
+        F.when(calendar_days >= 0, working_days).cast("int").alias("business_days"),
     )
 
 
 def holiday_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each holiday sold more or less than ordinary days of the same weekday."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "payments", HOLIDAYS)
     return revenue_effect(paid_orders(tables), holiday_dates(tables.holidays()))
 
 
 def business_day_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's delivery time in days that are neither weekend nor holiday."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", HOLIDAYS)
     return working_days_to_deliver(tables.entities("orders"), holiday_dates(tables.holidays()))

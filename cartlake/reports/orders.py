@@ -1,4 +1,4 @@
-"""Orders with the attributes that many reports need."""
+"""Orders and items with the attributes that many reports need."""
 
 from __future__ import annotations
 
@@ -8,27 +8,31 @@ from pyspark.sql import functions as F
 from cartlake.functions.money import money_total
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
-from cartlake.plans import star
-from cartlake.schemas import PURCHASED_AT
+from cartlake.plans import gold, star
+from cartlake.schemas import LINE_NO, PURCHASED_AT
 from cartlake.sources.tables import Tables
 
 BUYER = "customer_unique_id"
 
+# A review at or below this score is a complaint.
+LOW_SCORE = 2
+
 
 def paid_orders(tables: Tables) -> DataFrame:
     """One row per order with its ``payment_value``, which is null if it has no payments."""
-    amounts = star.payments_per_order(tables.cleaned("payments")).select("order_id", "payment_value")
+    amounts = gold.order_rollup(tables, "payments").select("order_id", "payment_value")
     return star.join_rollups(tables.entities("orders"), amounts)
 
 
 def scored_orders(tables: Tables) -> DataFrame:
     """One row per order with its mean ``review_score``, which is null if it has none."""
-    return star.join_rollups(tables.entities("orders"), star.reviews_per_order(tables.cleaned("reviews")))
+    return star.join_rollups(tables.entities("orders"), gold.order_rollup(tables, "reviews"))
 
 
 def with_customer(orders: DataFrame, tables: Tables, *columns: str) -> DataFrame:
     """Add columns of each order's customer, null if the customer is unknown."""
-    return lookup(orders, tables.entities("customers").select("customer_id", *columns), "customer_id", "order_id")
+    customers = tables.entities("customers").select("customer_id", *columns)
+    return lookup(orders, customers, "customer_id", spread_by="order_id", origin=tables.standardized("orders"))
 
 
 def with_buyer(orders: DataFrame, tables: Tables, *columns: str) -> DataFrame:
@@ -36,7 +40,13 @@ def with_buyer(orders: DataFrame, tables: Tables, *columns: str) -> DataFrame:
     return with_keys(with_customer(orders, tables, BUYER, *columns), BUYER, PURCHASED_AT)
 
 
+def with_product(items: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+    """Add columns of each item's product, null if the product is unknown."""
+    products = tables.entities("products").select("product_id", *columns)
+    return lookup(items, products, "product_id", spread_by=LINE_NO, origin=tables.standardized("order_items"))
+
+
 def daily_totals(paid: DataFrame) -> DataFrame:
     """``order_count`` and ``revenue`` of each ``purchase_date`` that has an order."""
-    days = with_keys(paid, PURCHASED_AT).groupBy(F.to_date(PURCHASED_AT).alias("purchase_date"))
-    return days.agg(F.count("*").alias("order_count"), money_total("payment_value").alias("revenue"))
+    days = with_keys(paid, PURCHASED_AT).groupBy(F.expr(f"date({PURCHASED_AT}) AS purchase_date"))
+    return days.agg(F.expr("count(*) AS order_count"), money_total("payment_value").alias("revenue"))

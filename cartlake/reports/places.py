@@ -12,66 +12,75 @@ from cartlake.operators.geometric_median import geometric_medians
 from cartlake.operators.joins import lookup
 from cartlake.operators.running import medians
 from cartlake.plans import star
-from cartlake.reports.orders import with_customer
 from cartlake.schemas import DELIVERED_AT, PURCHASED_AT
+from cartlake.scratch import materialize
 from cartlake.sources.tables import Tables, open_tables
 
 PREFIX = "zip_code_prefix"
 BAND_KM = 100
+ROUTE_INPUTS = ("orders", "order_items", "customers", "sellers", "geolocation")
 
 
-def address_points(geolocation: DataFrame) -> DataFrame:
-    """The rows that have a postal prefix and possible coordinates."""
-    points = geolocation.select(*[F.col(f"geolocation_{name}").alias(name) for name in (PREFIX, "lat", "lng", "city")])
+def address_points(tables: Tables) -> DataFrame:
+    """The geolocation rows that have a postal prefix and possible coordinates."""
+    geolocation = tables.cleaned_by("geolocation", f"geolocation_{PREFIX}")
+    points = geolocation.selectExpr(*[f"geolocation_{name} AS {name}" for name in (PREFIX, "lat", "lng", "city")])
     return with_keys(points, PREFIX).where(is_on_earth("lat", "lng"))
 
 
-def prefix_locations(points: DataFrame) -> DataFrame:
+def prefix_locations(tables: Tables) -> DataFrame:
     """Each prefix at the exact median of its latitudes and of its longitudes, which stray points can't drag."""
-    coordinates = points.unpivot(PREFIX, ["lat", "lng"], "axis", "degrees")
-    return medians(coordinates, [PREFIX, "axis"], "degrees").groupBy(PREFIX).agg(
-        F.max("value_count").alias("point_count"),
-        *[F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in ("lat", "lng")],
-    )
+    hot = tables.hot_keys("geolocation", f"geolocation_{PREFIX}")
+    return medians(address_points(tables), PREFIX, ["lat", "lng"], hot).withColumnRenamed("row_count", "point_count")
 
 
 def prefix_cities(points: DataFrame) -> DataFrame:
-    """Each prefix's most frequent city, the first in code-point order on a tie."""
-    counts = with_keys(points, "city").groupBy(PREFIX, "city").count()
-    return first_per_key(counts, [PREFIX], [F.desc("count"), "city"]).drop("count")
+    """Each prefix's most frequent city, the first in code-point order on a tie; null if it has none."""
+    counts = points.groupBy(PREFIX, "city").agg(F.expr("count(city) AS mentions"))
+    return first_per_key(counts, PREFIX, "mentions DESC, city").drop("mentions")
+
 
+def _located(tables: Tables, party: str, locations: DataFrame) -> DataFrame:
+    """Each customer or seller with its state and, if its prefix has a location, its coordinates."""
+    key, prefix = f"{party}_id", f"{party}_{PREFIX}"
+    parties = tables.entities(f"{party}s").select(key, prefix, f"{party}_state")
+    named = locations.selectExpr(*[f"{name} AS {party}_{name}" for name in (PREFIX, "lat", "lng")])
+    return lookup(parties, named, prefix, spread_by=key, origin=tables.standardized(f"{party}s")).drop(prefix)
 
-def with_location(orders: DataFrame, locations: DataFrame, party: str) -> DataFrame:
-    """Add ``<party>_lat`` and ``<party>_lng`` for the order's ``<party>_zip_code_prefix``."""
-    named = locations.select(*[F.col(name).alias(f"{party}_{name}") for name in (PREFIX, "lat", "lng")])
-    return lookup(orders, named, f"{party}_{PREFIX}", spread_by="order_id")
 
+def with_route(orders: DataFrame, parcels: DataFrame, tables: Tables) -> DataFrame:
+    """Add each order's parcel, the states of its customer and seller, and ``distance_km`` if both have a place.
 
-def with_distance(orders: DataFrame, tables: Tables) -> DataFrame:
-    """Add the states of an order's customer and ``seller_id``, and ``distance_km`` if both places are known."""
-    locations = prefix_locations(address_points(tables.cleaned("geolocation")))
-    sellers = tables.entities("sellers").select("seller_id", f"seller_{PREFIX}", "seller_state")
-    orders = with_customer(orders, tables, f"customer_{PREFIX}", "customer_state")
-    orders = lookup(orders, sellers, "seller_id", spread_by="order_id")
-    located = with_location(with_location(orders, locations, "customer"), locations, "seller")
-    return located.withColumn("distance_km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
+    ``parcels`` has one row per order with items, and names its ``seller_id``.
+    """
+    locations = materialize(prefix_locations(tables))
+    sellers, customers = _located(tables, "seller", locations), _located(tables, "customer", locations)
+    sent = lookup(parcels, sellers, "seller_id", spread_by="order_id", origin=tables.standardized("order_items"))
+    packed = star.join_rollups(orders, sent)
+    routed = lookup(packed, customers, "customer_id", spread_by="order_id", origin=tables.standardized("orders"))
+    return routed.withColumn("distance_km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
 
 
 def distance_bands(orders: DataFrame) -> DataFrame:
     """Delivered orders, mean delivery days and late orders per band of 100 km; null for an unknown distance."""
-    band = (F.floor(F.col("distance_km") / BAND_KM) * BAND_KM).cast("int")
-    return with_keys(orders, PURCHASED_AT, DELIVERED_AT).groupBy(band.alias("band_km")).agg(
-        F.count("*").alias("order_count"),
+    band = F.expr(f"int(floor(distance_km / {BAND_KM}) * {BAND_KM}) AS band_km")
+    return with_keys(orders, PURCHASED_AT, DELIVERED_AT).groupBy(band).agg(
+        F.expr("count(*) AS order_count"),
         F.avg(star.delivery_days()).alias("mean_delivery_days"),
         F.count_if(star.is_late()).alias("late_orders"),
     )
 
 
-def place_hubs(orders: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per customer state: a point within 0.1% of the least mean distance, in degrees, to its located orders."""
-    demand = orders.groupBy("customer_state", F.col(f"customer_{PREFIX}").alias(PREFIX)).count()
-    located = lookup(demand, locations, PREFIX, spread_by="customer_state", how="inner")
-    points = located.selectExpr("customer_state", "lng AS x", "lat AS y", "count AS weight")
+def place_hubs(orders: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per customer state: a point within 0.1% of the least mean distance, in degrees, to its located orders.
+
+    Orders are counted per account and then per prefix, so neither a busy account nor a crowded prefix skews a join.
+    """
+    accounts = orders.groupBy("customer_id").count().join(customers.hint("merge"), "customer_id")
+    demand = accounts.groupBy("customer_state", F.expr(f"customer_{PREFIX} AS {PREFIX}")).agg(
+        F.expr("sum(count) AS weight")
+    )
+    points = demand.join(locations, PREFIX).selectExpr("customer_state", "lng AS x", "lat AS y", "weight")
     return geometric_medians(points, "customer_state").selectExpr(
         "customer_state", "total_weight AS order_count", "hub_y AS hub_lat", "hub_x AS hub_lng", "mean_distance"
     )
@@ -79,19 +88,18 @@ def place_hubs(orders: DataFrame, locations: DataFrame) -> DataFrame:
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """One location and city per postal prefix, from its many and partly wrong address points."""
-    points = address_points(open_tables(spark, data_dir).cleaned("geolocation"))
-    return prefix_locations(points).join(prefix_cities(points), PREFIX, "left")
+    tables = open_tables(spark, data_dir)
+    return prefix_locations(tables).join(prefix_cities(address_points(tables)).hint("merge"), PREFIX)
 
 
 def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time and lateness by the distance from an order's first seller to its customer."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, *ROUTE_INPUTS)
     first_sellers = star.items_per_order(tables.standardized("order_items")).select("order_id", "seller_id")
-    return distance_bands(with_distance(star.join_rollups(tables.entities("orders"), first_sellers), tables))
+    return distance_bands(with_route(tables.entities("orders"), first_sellers, tables))
 
 
 def delivery_hub_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where one hub per customer state would be nearest to that state's orders."""
-    tables = open_tables(spark, data_dir)
-    orders = with_customer(tables.entities("orders"), tables, f"customer_{PREFIX}", "customer_state")
-    return place_hubs(orders, prefix_locations(address_points(tables.cleaned("geolocation"))))
+    tables = open_tables(spark, data_dir, "orders", "customers", "geolocation")
+    return place_hubs(tables.entities("orders"), tables.entities("customers"), prefix_locations(tables))

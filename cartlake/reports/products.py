@@ -2,89 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import money, money_total
+from cartlake.functions.money import cents_sql, money, rounded_total
 from cartlake.operators.dedup import top_per_key
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
 from cartlake.operators.running import running_totals
 from cartlake.plans import star
-from cartlake.reports.orders import paid_orders, scored_orders
-from cartlake.schemas import DELIVERED_AT, LINE_NO
-from cartlake.sources.tables import open_tables
-
-
-def _categories(products: DataFrame) -> DataFrame:
-    return products.select("product_id", F.col(star.CATEGORY).alias("category"))
+from cartlake.reports.orders import paid_orders, scored_orders, with_product
+from cartlake.schemas import DELIVERED_AT
+from cartlake.sources.tables import Tables, open_tables
 
 
 def product_sales(items: DataFrame) -> DataFrame:
     """``units`` and item ``revenue`` of each product that was sold."""
     sold = with_keys(items, "product_id").groupBy("product_id")
-    return sold.agg(F.count("*").alias("units"), money_total("price").alias("revenue"))
+    return sold.agg(F.expr("count(*) AS units"), rounded_total("price").alias("revenue"))
 
 
 def best_per_category(items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the most revenue in each category. Unknown products form the null category."""
-    sales = product_sales(items).join(_categories(products), "product_id", "left")
-    best = top_per_key(sales, ["category"], [F.desc("revenue"), "product_id"], k)
+    categories = products.selectExpr("product_id", f"{star.CATEGORY} AS category")
+    sales = product_sales(items).join(categories.hint("merge"), "product_id", "left")
+    best = top_per_key(sales, "category", "revenue DESC, product_id", k)
     return best.select("category", "rank_no", "product_id", "units", "revenue")
 
 
 def concentration(items: DataFrame) -> DataFrame:
     """All products ranked by revenue, with the running revenue and its share of the total."""
-    amounts = {"rank_no": F.lit(1), "so_far": F.col("revenue")}
+    amounts = {"rank_no": "1", "so_far": "revenue"}
     ranked = running_totals(product_sales(items).drop("units"), [F.desc("revenue"), "product_id"], amounts)
     return ranked.select(
         "product_id",
         "revenue",
         "rank_no",
         money("so_far").alias("cumulative_revenue"),
-        F.try_divide(F.col("so_far").cast("double"), "so_far_total").alias("cumulative_share"),
+        F.expr("try_divide(double(so_far), so_far_total) AS cumulative_share"),
     )
 
 
-def allocate_to_categories(paid: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Split each order's amount over its items by price, or equally if none has a price above 0.
+def allocate_to_categories(paid: DataFrame, items: DataFrame) -> DataFrame:
+    """Split each order's amount over its items' categories by price, or equally if none has a price above 0.
 
     Items are summed per category first, so from then on an order has no more rows than there are
     categories. Orders without items fall to the null category, and no revenue is lost.
     """
-    labelled = lookup(with_keys(items, "order_id"), _categories(products), "product_id", spread_by=LINE_NO)
-    parts = labelled.groupBy("order_id", "category").agg(
-        money_total(F.greatest("price", F.lit(0))).cast("double").alias("price"), F.count("*").alias("units")
+    parts = with_keys(items, "order_id").groupBy("order_id", F.expr(f"{star.CATEGORY} AS category")).agg(
+        F.expr(f"sum(IF(price > 0, {cents_sql('price')}, 0)) AS price"), F.expr("count(*) AS units")
     )
-    order = Window.partitionBy("order_id")
-    by_price, by_units = (F.try_divide(weight, F.sum(weight).over(order)) for weight in ("price", "units"))
-    shares = parts.select("order_id", "category", F.coalesce(by_price, by_units).alias("share"))
-    allocated = F.zeroifnull("payment_value") * F.coalesce("share", F.lit(1.0))
-    reached = paid.join(shares, "order_id", "left").groupBy("category")
-    return reached.agg(F.sum(allocated).alias("revenue"), F.count("*").alias("order_count"))
+    by_price, by_units = (f"try_divide({by}, sum({by}) OVER (PARTITION BY order_id))" for by in ("price", "units"))
+    shares = parts.selectExpr("order_id", "category", f"coalesce({by_price}, {by_units}) AS share")
+    return paid.join(shares.hint("merge"), "order_id", "left").groupBy("category").agg(
+        F.expr("sum(zeroifnull(payment_value) * coalesce(share, 1D)) AS revenue"), F.expr("count(*) AS order_count")
+    )
+
 
+def seller_orders(tables: Tables, orders: DataFrame, *aggregates: str) -> DataFrame:
+    """One row per seller and known order, with the order's columns and Spark SQL aggregates of the seller's items."""
+    items = with_keys(tables.cleaned_by("order_items", "order_id"), "order_id", "seller_id")
+    parts = items.groupBy("seller_id", "order_id").agg(*map(F.expr, aggregates))
+    return lookup(parts, orders, "order_id", "seller_id", "inner", origin=tables.standardized("order_items"))
 
-def scorecard(items: DataFrame, scored: DataFrame, sellers: DataFrame) -> DataFrame:
+
+def with_seller_state(per_seller: DataFrame, tables: Tables) -> DataFrame:
+    """Put ``seller_state``, null for an unknown seller, after the id in a table of one row per seller."""
+    states = tables.entities("sellers").select("seller_id", "seller_state")
+    placed = per_seller.join(states.hint("merge"), "seller_id", "left")
+    return placed.select("seller_id", "seller_state", *per_seller.columns[1:])
+
+
+def scorecard(tables: Tables) -> DataFrame:
     """Sales, deliveries and reviews per seller. An order counts once for each seller that took part in it."""
-    parts = with_keys(items, "order_id", "seller_id").groupBy("seller_id", "order_id").agg(
-        F.count("*").alias("units"), money_total("price").alias("revenue")
-    )
-    outcomes = scored.select("order_id", DELIVERED_AT, star.is_late().alias("is_late"), "review_score")
-    cards = lookup(parts, outcomes, "order_id", spread_by="seller_id", how="inner").groupBy("seller_id").agg(
-        F.sum("units").alias("units"),
-        money_total("revenue").alias("revenue"),
-        F.count("*").alias("order_count"),
-        F.count(DELIVERED_AT).alias("delivered_orders"),
-        F.count_if("is_late").alias("late_orders"),
-        F.avg("review_score").alias("mean_review"),
+    outcomes = scored_orders(tables).select("order_id", DELIVERED_AT, star.is_late().alias("is_late"), "review_score")
+    parts = seller_orders(tables, outcomes, "count(*) AS units", f"sum({cents_sql('price')}) AS cents")
+    cards = parts.groupBy("seller_id").agg(
+        F.expr("sum(units) AS units"),
+        money("zeroifnull(sum(cents)) * 0.01").alias("revenue"),
+        F.expr("count(*) AS order_count"),
+        F.expr(f"count({DELIVERED_AT}) AS delivered_orders"),
+        F.expr("count_if(is_late) AS late_orders"),
+        F.expr("avg(review_score) AS mean_review"),
     )
-    placed = cards.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
-    return placed.select("seller_id", "seller_state", *cards.columns[1:])
+    return with_seller_state(cards, tables)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category by item revenue."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "order_items", "products")
     return best_per_category(tables.cleaned("order_items"), tables.entities("products"))
 
 
@@ -95,11 +101,11 @@ def product_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFra
 
 def allocated_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category when payments are spread over all of an order's items."""
-    tables = open_tables(spark, data_dir)
-    return allocate_to_categories(paid_orders(tables), tables.cleaned("order_items"), tables.entities("products"))
+    tables = open_tables(spark, data_dir, "orders", "order_items", "payments", "products")
+    items = with_product(tables.cleaned_by("order_items", "order_id"), tables, star.CATEGORY)
+    return allocate_to_categories(paid_orders(tables), items)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's sales, late deliveries and review score."""
-    tables = open_tables(spark, data_dir)
-    return scorecard(tables.cleaned("order_items"), scored_orders(tables), tables.entities("sellers"))
+    return scorecard(open_tables(spark, data_dir, "orders", "order_items", "reviews", "sellers"))

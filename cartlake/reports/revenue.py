@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import money, money_or_zero, money_total
+from cartlake.functions.money import money, money_total, rounded_total
 from cartlake.functions.times import year_month
-from cartlake.operators.calendar import days_spanned
-from cartlake.operators.joins import lookup
+from cartlake.operators.calendar import on_every_day
 from cartlake.plans import star
 from cartlake.reports.orders import daily_totals, paid_orders, with_customer
 from cartlake.schemas import PURCHASED_AT
-from cartlake.scratch import materialize
 from cartlake.sources.tables import open_tables
 
 CUBE_ATTRIBUTES = ("purchase_month", "customer_state", "order_status")
@@ -25,13 +23,15 @@ def cube_of(orders: DataFrame) -> DataFrame:
     status. The finest cells are summed first, so that the cube copies those eight times and not the orders.
     """
     cells = orders.withColumn("purchase_month", year_month(PURCHASED_AT)).groupBy(*CUBE_ATTRIBUTES).agg(
-        F.count("*").alias("orders"), money_total("payment_value").alias("amount"), F.count_if(star.is_late()).alias("late")
+        F.expr("count(*) AS orders"),
+        money_total("payment_value").alias("amount"),
+        F.count_if(star.is_late()).alias("late"),
     )
     cube = cells.cube(*CUBE_ATTRIBUTES).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("orders").alias("order_count"),
+        F.expr("int(grouping_id()) AS rolled_up"),
+        F.expr("sum(orders) AS order_count"),
         money_total("amount").alias("revenue"),
-        F.sum("late").alias("late_orders"),
+        F.expr("sum(late) AS late_orders"),
     )
     return cube.select("rolled_up", *CUBE_ATTRIBUTES, "order_count", "revenue", "late_orders")
 
@@ -39,55 +39,53 @@ def cube_of(orders: DataFrame) -> DataFrame:
 def trend_of(paid: DataFrame) -> DataFrame:
     """Daily revenue without gaps, with a seven-day and a month-to-date total.
 
-    Each day hands its revenue to the six days after it, which needs no window over the whole calendar.
+    The windows run over one month each. A month's last six days are lent to the next for its first week.
     """
-    daily = materialize(daily_totals(paid))
-    week_ahead = F.explode(F.sequence("purchase_date", F.date_add("purchase_date", 6))).alias("purchase_date")
-    weekly = daily.select(week_ahead, "revenue").groupBy("purchase_date").agg(F.sum("revenue").alias("revenue_7d"))
-    days = days_spanned(daily, "purchase_date").join(daily, "purchase_date", "left").join(weekly, "purchase_date", "left")
-    month_so_far = Window.partitionBy(F.trunc("purchase_date", "month")).orderBy("purchase_date")
-    return days.select(
-        "purchase_date",
-        F.zeroifnull("order_count").alias("order_count"),
-        money_or_zero("revenue").alias("revenue"),
-        money_or_zero("revenue_7d").alias("revenue_7d"),
-        money_or_zero(F.sum("revenue").over(month_so_far)).alias("revenue_month_to_date"),
+    days = on_every_day(daily_totals(paid), "purchase_date")
+    months = "array_distinct(array(trunc(purchase_date, 'month'), trunc(purchase_date + 6, 'month')))"
+    in_month = "PARTITION BY month ORDER BY purchase_date"
+    summed = days.selectExpr("*", f"explode({months}) AS month").select(
+        "*",
+        money(f"sum(revenue) OVER ({in_month} ROWS 6 PRECEDING)").alias("revenue_7d"),
+        money(f"sum(IF(purchase_date >= month, revenue, 0)) OVER ({in_month})").alias("revenue_month_to_date"),
     )
+    return summed.where("purchase_date >= month").drop("month")
 
 
 def method_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Payments, orders, amount, share of the month's amount and mean instalments per month and method."""
+    """Payments, orders, amount, share of the month's amount and mean instalments per month and method.
+
+    An order reaches the join as one row per method, however many payments it has.
+    """
     per_order = payments.groupBy("order_id", "payment_type").agg(
-        F.count("*").alias("payments"),
-        money_total("payment_value").alias("amount"),
-        F.sum("payment_installments").alias("installments"),
-        F.count("payment_installments").alias("plans"),
+        F.expr("count(*) AS payments"),
+        rounded_total("payment_value").alias("amount"),
+        F.expr("sum(payment_installments) AS installments"),
+        F.expr("count(payment_installments) AS plans"),
     )
     months = orders.select("order_id", year_month(PURCHASED_AT).alias("purchase_month"))
-    dated = lookup(per_order, months, "order_id", spread_by="payment_type", how="inner")
-    mix = dated.groupBy("purchase_month", "payment_type").agg(
-        F.sum("payments").alias("payment_count"),
-        F.count("*").alias("order_count"),
+    mix = per_order.join(months.hint("merge"), "order_id").groupBy("purchase_month", "payment_type").agg(
+        F.expr("sum(payments) AS payment_count"),
+        F.expr("count(*) AS order_count"),
         money_total("amount").alias("amount"),
-        F.try_divide(F.sum("installments"), F.sum("plans")).alias("mean_installments"),
+        F.expr("try_divide(sum(installments), sum(plans)) AS mean_installments"),
     )
-    month_amount = F.sum("amount").over(Window.partitionBy("purchase_month"))
-    share = F.try_divide(F.col("amount").cast("double"), month_amount).alias("amount_share")
-    return mix.select("purchase_month", "payment_type", "payment_count", "order_count", "amount", share, "mean_installments")
+    share = "try_divide(double(amount), sum(amount) OVER (PARTITION BY purchase_month)) AS amount_share"
+    return mix.selectExpr(*mix.columns[:-1], share, "mean_installments")
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and late orders for every combination of month, state and status to filter by."""
-    tables = open_tables(spark, data_dir)
+    tables = open_tables(spark, data_dir, "orders", "payments", "customers")
     return cube_of(with_customer(paid_orders(tables), tables, "customer_state"))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for every day from the first purchase to the last, with seven-day and month-to-date totals."""
-    return trend_of(paid_orders(open_tables(spark, data_dir)))
+    return trend_of(paid_orders(open_tables(spark, data_dir, "orders", "payments")))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's orders were paid."""
-    tables = open_tables(spark, data_dir)
-    return method_mix(tables.cleaned("payments"), tables.entities("orders"))
+    tables = open_tables(spark, data_dir, "orders", "payments")
+    return method_mix(tables.cleaned_by("payments", "order_id"), tables.entities("orders"))

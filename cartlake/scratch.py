@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.sources import files
 
@@ -39,6 +40,14 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
+def materialize_measuring(rows: DataFrame, folder: str | None = None, **aggregates: str) -> tuple[DataFrame, Row]:
+    """``materialize``, along with Spark SQL aggregates of all rows, which the write works out on its way."""
+    observation = Observation()
+    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    stored = materialize(rows.observe(observation, *measures), folder)
+    return stored, Row(**observation.get)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """Make a folder for the tables of an iterative job, and remove that folder again on exit."""

@@ -1,46 +1,55 @@
 """Turning archived files into headers and records.
 
 The archive has one row per file: ``file_id``, ``folder``, ``landed_at``, ``file_name`` and the whole
-``content``. Files are parsed where they are read, and their text never crosses a shuffle.
+``content``. Files are parsed by the task that holds them. The helpers that return text give Spark SQL over
+the columns of ``table_files`` and ``all_records``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cartlake.functions import csv_text
-from cartlake.functions.text import normalized_name
+from cartlake.functions import csv_sql
+from cartlake.functions.text import normalized_name_sql
+
+RECORD_COUNT = "bigint(size(records) - 1)"
 
 
 def table_files(archive: DataFrame) -> DataFrame:
-    """The well-formed CSV files outside subfolders, with ``table_name``, ``header`` and its normalized ``names``."""
-    name = F.col("file_name")
-    with_header = archive.where(name.endswith(".csv") & ~name.contains("/")).withColumns(
-        {"table_name": F.regexp_replace(name, r"\.csv\z", ""), "header": csv_text.header("content")}
+    """The well-formed CSV files outside subfolders.
+
+    Each gets its ``table_name``, its ``header``, the header's normalized ``names`` and the text of its
+    ``records``, header first. What a job doesn't select is not worked out.
+    """
+    header_line = csv_sql.first_record("content")
+    is_sound = csv_sql.is_well_formed("content", csv_sql.field_count(header_line))
+    sound = archive.where(f"endswith(file_name, '.csv') AND NOT contains(file_name, '/') AND {is_sound}")
+    split = sound.selectExpr(
+        "*",
+        "left(file_name, length(file_name) - 4) AS table_name",
+        f"{header_line} AS header_line",
+        f"{csv_sql.records('content')} AS records",
     )
-    sound = with_header.where(csv_text.is_well_formed("content", F.size("header")))
-    return sound.withColumn("names", F.transform("header", lambda field: normalized_name(field)))
-
+    headed = split.selectExpr("*", f"{csv_sql.fields('header_line')} AS header")
+    return headed.selectExpr("*", f"transform(header, field -> {normalized_name_sql('field')}) AS names")
 
-def record_count() -> Column:
-    """The number of a table file's records, header aside."""
-    return (F.size(csv_text.records("content")) - 1).cast("bigint")
 
-
-def position_of(name: Column | str) -> Column:
+def position_of(name: str) -> str:
     """Where a table file has its leftmost column of a normalized name, from 0; -1 if it has none."""
-    return (F.array_position("names", name) - 1).cast("int")
+    return f"int(array_position(names, {name}) - 1)"
+
 
+def all_records(files: DataFrame, *kept: str) -> DataFrame:
+    """One row per record with the ``kept`` file columns, its ``record_no`` and its ``fields`` as written.
 
-def all_records(files: DataFrame, *kept: Column | str) -> DataFrame:
-    """One row per record with the ``kept`` file columns, ``record_no`` and ``fields``. The header is record 0."""
-    narrowed = files.select(*kept, "content")
+    The header is record 0.
+    """
+    narrowed = files.selectExpr(*kept, "records")
     names = narrowed.columns[:-1]
-    exploded = narrowed.select(*names, F.posexplode_outer(csv_text.records("content")).alias("record_no", "record"))
-    return exploded.select(*names, F.col("record_no").cast("bigint"), csv_text.fields(F.col("record")).alias("fields"))
+    exploded = narrowed.selectExpr(*names, "posexplode_outer(records) AS (record_no, record)")
+    return exploded.selectExpr(*names, "bigint(record_no)", f"{csv_sql.written_fields('record')} AS fields")
 
 
-def field_at(position: str) -> Column:
-    """A record's field at the position that a column holds; null if it is absent or a missing marker."""
-    return csv_text.present(F.get("fields", F.col(position)))
+def value_of(field: str) -> str:
+    """A field without its quotes; null if it is absent or a missing marker."""
+    return csv_sql.present(csv_sql.unquoted(field))

@@ -5,38 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions import csv_text
-from cartlake.shops.archive import all_records, record_count, table_files
+from cartlake.functions import csv_sql
+from cartlake.operators.sizing import spread_over_cores
+from cartlake.shops.archive import RECORD_COUNT, all_records, table_files, value_of
 from cartlake.sources.tables import Export
 
 
 def header_names(archive: DataFrame) -> DataFrame:
     """Each header field with its normalized name, and whether another field of the file gets the same."""
     named = table_files(archive).select("file_id", "header", "names")
-    fields = named.select("*", F.posexplode_outer("names").alias("position", "normalized_name"))
-    namesakes = F.size("names") - F.size(F.array_remove("names", F.col("normalized_name")))
-    return fields.select(
+    return named.selectExpr("*", "posexplode_outer(names) AS (position, normalized_name)").selectExpr(
         "file_id",
-        (F.col("position") + 1).alias("column_no"),
-        F.get("header", "position").alias("original_name"),
+        "position + 1 AS column_no",
+        "header[position] AS original_name",
         "normalized_name",
-        (namesakes > 1).alias("collides"),
+        "size(names) - size(array_remove(names, normalized_name)) > 1 AS collides",
     )
 
 
 def column_types(archive: DataFrame) -> DataFrame:
-    """Each column's type, judged on all its values, and its number of missing fields."""
-    records = all_records(table_files(archive), "file_id", "header", record_count().alias("record_count"))
-    cells = records.select("*", F.posexplode_outer("fields").alias("position", "field")).select(
+    """Each column's type, judged on all its values, and its number of missing fields.
+
+    A file's cells are reduced in the task that parses it, so only one row per column is shuffled.
+    """
+    files = table_files(spread_over_cores(archive, "file_id"))
+    records = all_records(files, "file_id", "header", f"{RECORD_COUNT} AS record_count")
+    cells = records.selectExpr("*", "posexplode_outer(fields) AS (position, field)").selectExpr(
         "file_id",
-        (F.col("position") + 1).alias("column_no"),
-        F.get("header", "position").alias("column_name"),
+        "position + 1 AS column_no",
+        "header[position] AS column_name",
         "record_count",
-        F.when(F.col("record_no") > 0, csv_text.present(F.col("field"))).alias("value"),
+        f"IF(record_no > 0, {value_of('field')}, NULL) AS value",
     )
-    kind = F.when(F.col("record_count") == 0, "string").otherwise(csv_text.inferred_type(F.col("value")))
     columns = cells.groupBy("file_id", "column_no", "column_name", "record_count").agg(
-        kind.alias("inferred_type"), (F.col("record_count") - F.count("value")).alias("missing_count")
+        F.expr(f"IF(record_count = 0, 'string', {csv_sql.inferred_type('value')}) AS inferred_type"),
+        F.expr("record_count - count(value) AS missing_count"),
     )
     return columns.drop("record_count")
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import stamp
-from cartlake.operators.running import running_totals
-from cartlake.shops.archive import record_count, table_files
+from cartlake.operators.running import Slicing, running_totals
+from cartlake.operators.sizing import hot_keys
+from cartlake.shops.archive import RECORD_COUNT, table_files
 from cartlake.sources.tables import Export
 
 SERIES = ("folder", "table_name")
@@ -16,14 +17,14 @@ OLDEST_FIRST = ("landed_at", "file_id")
 
 def newest_snapshots(archive: DataFrame) -> DataFrame:
     """The newest snapshot of each shop's table. A file with only a header wins like any other."""
-    snapshot = F.struct(*OLDEST_FIRST, F.size("header").alias("column_count"), record_count().alias("record_count"))
-    snapshots = table_files(archive).select(*SERIES, snapshot.alias("snapshot"))
-    chosen = snapshots.groupBy(*SERIES).agg(F.count("*").alias("snapshot_count"), F.max("snapshot").alias("newest"))
+    snapshot = f"struct({', '.join(OLDEST_FIRST)}, size(header) AS column_count, {RECORD_COUNT} AS record_count)"
+    snapshots = table_files(archive).selectExpr(*SERIES, f"{snapshot} AS snapshot")
+    chosen = snapshots.groupBy(*SERIES).agg(F.expr("count(*) AS snapshot_count"), F.expr("max(snapshot) AS newest"))
     return chosen.select(
         *SERIES,
         "snapshot_count",
         "newest.file_id",
-        stamp(F.col("newest.landed_at")).alias("ingestion_ts"),
+        stamp("newest.landed_at").alias("ingestion_ts"),
         "newest.column_count",
         "newest.record_count",
     )
@@ -35,20 +36,18 @@ def schema_changes(archive: DataFrame) -> DataFrame:
     Snapshots are numbered and joined to their neighbour. ``lag`` would put a busy shop into one task.
     """
     schemas = table_files(archive).select(*SERIES, *OLDEST_FIRST, "names")
-    numbered = running_totals(schemas, OLDEST_FIRST, {"number": F.lit(1)}, within=SERIES)
+    slicing = Slicing.RANGES if hot_keys(archive, "folder") else Slicing.NONE
+    numbered = running_totals(schemas, OLDEST_FIRST, {"number": "1"}, SERIES, slicing)
     predecessors = numbered.selectExpr(
         *SERIES, "number + 1 AS number", "file_id AS previous_file_id", "names AS previous_names"
     )
 
-    def only_in(these: str, those: str, change_type: str) -> Column:
-        return F.transform(
-            F.array_except(these, those),
-            lambda name: F.struct(name.alias("column_name"), F.lit(change_type).alias("change_type")),
-        )
+    def only_in(these: str, those: str, change: str) -> str:
+        return f"transform(array_except({these}, {those}), name -> (name AS column_name, '{change}' AS change_type))"
 
-    changes = F.concat(only_in("names", "previous_names", "added"), only_in("previous_names", "names", "removed"))
+    changes = f"{only_in('names', 'previous_names', 'added')} || {only_in('previous_names', 'names', 'removed')}"
     pairs = numbered.join(predecessors, [*SERIES, "number"])
-    return pairs.select(*SERIES, "file_id", "previous_file_id", F.inline(changes))
+    return pairs.selectExpr(*SERIES, "file_id", "previous_file_id", f"inline({changes})")
 
 
 def latest_snapshot_choice(spark: SparkSession, data_dir: str) -> DataFrame:

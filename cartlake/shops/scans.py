@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.functions.csv_text import as_integer
+from cartlake.functions.csv_sql import as_integer
+from cartlake.functions.text import text_sql
 from cartlake.operators.cleaning import trim_text
+from cartlake.operators.frames import replace_columns
 from cartlake.schemas import EXPORT_SCHEMAS
-from cartlake.shops.archive import all_records, field_at, position_of, table_files
+from cartlake.shops.archive import all_records, position_of, table_files, value_of
 from cartlake.sources.lake import QUARANTINE, Lake
 from cartlake.sources.tables import Export
 
@@ -19,39 +20,40 @@ log = logging.getLogger(__name__)
 
 REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_message", "review_creation_date")
 
+_IS_KEYED = "array_contains(names, 'product_id')"
+
 
 def files_of(archive: DataFrame, table: str) -> DataFrame:
     """The well-formed files of one table."""
-    return table_files(archive.where(F.col("file_name") == f"{table}.csv"))
+    return table_files(archive.where(f"file_name = {text_sql(f'{table}.csv')}"))
 
 
-def read_columns(files: DataFrame, names: Sequence[str], **per_file: Column) -> DataFrame:
-    """Every record's named columns as untouched text, null where missing, and then the ``per_file`` values."""
-    positions = [position_of(name).alias(name) for name in names]
-    extras = [value.alias(name) for name, value in per_file.items()]
+def read_columns(files: DataFrame, names: Sequence[str], **per_file: str) -> DataFrame:
+    """Every record's named columns as untouched text, null where missing, and then the ``per_file`` expressions."""
+    positions = [f"{position_of(text_sql(name))} AS {name}" for name in names]
+    extras = [f"{value} AS {name}" for name, value in per_file.items()]
     records = all_records(files, "file_id", *positions, *extras).where("record_no > 0")
-    return records.select("file_id", "record_no", *[field_at(name).alias(name) for name in names], *per_file)
+    picked = replace_columns(records, {name: f"get(fields, {name})" for name in names})
+    return picked.selectExpr("file_id", "record_no", *[f"{value_of(name)} AS {name}" for name in names], *per_file)
 
 
 def read_reviews(archive: DataFrame) -> DataFrame:
     """All review records. Text keeps its padding and line breaks; a score that is no integer is null."""
     reviews = read_columns(files_of(archive, "reviews"), REVIEW_COLUMNS)
-    return reviews.withColumn("review_score", as_integer(F.col("review_score")))
+    return replace_columns(reviews, {"review_score": as_integer("review_score")})
 
 
 def read_products(archive: DataFrame) -> DataFrame:
     """All product records of files that have ``product_id``, trimmed, and how many columns each file had."""
     types = EXPORT_SCHEMAS["products"]
-    keyed = files_of(archive, "products").where(F.array_contains("names", "product_id"))
-    found = F.size(F.array_intersect("names", F.lit(list(types))))
-    products = trim_text(read_columns(keyed, list(types), columns_found=found))
-    return products.withColumns({name: as_integer(F.col(name)) for name, kind in types.items() if kind == "bigint"})
+    found = f"size(array_intersect(names, array({', '.join(map(text_sql, types))})))"
+    products = trim_text(read_columns(files_of(archive, "products").where(_IS_KEYED), list(types), columns_found=found))
+    return replace_columns(products, {name: as_integer(name) for name, kind in types.items() if kind == "bigint"})
 
 
 def unkeyed_product_files(archive: DataFrame) -> DataFrame:
     """The product files that ``read_products`` leaves out for lack of a ``product_id`` column."""
-    unkeyed = files_of(archive, "products").where(~F.array_contains("names", "product_id"))
-    return unkeyed.select("file_id", "folder", "landed_at", "header")
+    return files_of(archive, "products").where(f"NOT {_IS_KEYED}").select("file_id", "folder", "landed_at", "header")
 
 
 def csv_review_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,77 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions import csv_text
-from cartlake.functions.text import trimmed
+from cartlake.functions import csv_sql
+from cartlake.functions.text import text_sql, trimmed_sql
 from cartlake.quality import gate
 from cartlake.quality.gate import MARKETPLACE_RULES, Check
-from cartlake.shops.archive import all_records, field_at, position_of, table_files
+from cartlake.shops.archive import all_records, position_of, table_files, value_of
 from cartlake.sources.tables import Export
 
 EXPORT = ("folder", "landed_at")
 
-
-def _column_of_table(places: Iterable[tuple[str, str]]) -> Column:
-    return F.coalesce(*[F.when(F.col("table_name") == table, name) for table, name in places])
+# Per kind of check: the verdict, the condition on a table's measures that brings it, and what is observed.
+_VERDICTS = {
+    gate.TABLE_EXISTS: ("missing_table", "{table} IS NULL", "NULL"),
+    gate.MIN_ROWS: ("empty_table", "{table}.records = 0", "NULL"),
+    gate.COLUMN_EXISTS: ("missing_column", "{table}.position < 0", "NULL"),
+    gate.UNIQUE_KEY: ("repeated_key", "{table}.surplus > 0", "{table}.surplus"),
+    gate.NON_NEGATIVE: ("negative_value", "{table}.negatives > 0", "{table}.negatives"),
+}
 
 
 def _measure_files(archive: DataFrame) -> DataFrame:
-    """Per file of a required table: its distinct records and the faults in the one column that is checked."""
-    checked = _column_of_table([*MARKETPLACE_RULES.unique_keys, *MARKETPLACE_RULES.non_negative])
+    """Per file of a required table: its distinct records and the faults in the one column that is checked.
+
+    A file is one row and so fits a task. Shuffling the files by id once lets all three groupings run there.
+    """
+    places = [*MARKETPLACE_RULES.unique_keys, *MARKETPLACE_RULES.non_negative]
+    checked = "CASE table_name " + " ".join(f"WHEN '{table}' THEN '{name}'" for table, name in places) + " END"
     required = archive.where(F.col("file_name").isin([f"{table}.csv" for table in MARKETPLACE_RULES.required_tables]))
+    files = table_files(required.repartition("file_id"))
+
     file_columns = (*EXPORT, "table_name", "file_id")
-    records = all_records(
-        table_files(required), *file_columns, position_of(checked).alias("position"), F.size("header").alias("width")
-    )
-    padded = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda at: csv_text.present(F.get("fields", at)))
-    is_record = F.col("record_no") > 0
-    distinct = records.select(
-        *file_columns,
-        "position",
-        F.when(is_record, F.to_json(padded)).alias("record"),
-        F.when(is_record, trimmed(field_at("position"))).alias("value"),
-    ).distinct()
-    values = distinct.groupBy(*file_columns, "position", "value").agg(F.count("record").alias("records"))
+    records = all_records(files, *file_columns, f"{position_of(checked)} AS position", "size(header) AS width")
+    padded = f"transform(fields, field -> {value_of('field')}) || array_repeat(string(NULL), width - size(fields))"
+    distinct = records.selectExpr(*file_columns, "position", f"IF(record_no > 0, {padded}, NULL) AS record").distinct()
+    value = F.expr(f"{trimmed_sql('get(record, position)')} AS value")
+    values = distinct.groupBy(*file_columns, "position", value).agg(F.expr("count(record) AS records"))
     return values.groupBy(*file_columns, "position").agg(
-        F.sum("records").alias("records"),
+        F.expr("sum(records) AS records"),
         F.expr("sum(greatest(records - 1, 0)) AS surplus"),
-        F.sum(F.when(csv_text.as_number(F.col("value")) < 0, F.col("records"))).alias("negatives"),
+        F.expr(f"sum(records) FILTER (WHERE {csv_sql.as_number('value')} < 0) AS negatives"),
     )
 
 
-def _failure(check: Check) -> Column:
-    """The verdict if an export fails this check, else null."""
-    table = F.col(check.table_name)
-    verdict, failed, observed = {
-        gate.TABLE_EXISTS: ("missing_table", table.isNull(), None),
-        gate.MIN_ROWS: ("empty_table", table.records == 0, None),
-        gate.COLUMN_EXISTS: ("missing_column", table.position < 0, None),
-        gate.UNIQUE_KEY: ("repeated_key", table.surplus > 0, table.surplus),
-        gate.NON_NEGATIVE: ("negative_value", table.negatives > 0, table.negatives),
-    }[check.check_name]
-    return F.when(failed, _verdict(verdict, check.table_name, observed))
+def _outcome(verdict: str, table: str | None = None, observed: str = "NULL") -> str:
+    return f"struct('{verdict}' AS verdict, {text_sql(table)} AS table_name, bigint({observed}) AS observed)"
 
 
-def _verdict(verdict: str, table: str | None = None, observed: Column | None = None) -> Column:
-    outcome = F.struct(F.lit(verdict), F.lit(table), F.lit(observed))
-    return outcome.cast("struct<verdict string, table_name string, observed bigint>")
+def _on_failure(check: Check) -> str:
+    verdict, failed, observed = (text.format(table=check.table_name) for text in _VERDICTS[check.check_name])
+    return f"WHEN {failed} THEN {_outcome(verdict, check.table_name, observed)}"
 
 
 def judge_exports(archive: DataFrame) -> DataFrame:
     """Each export's first failure in the gate's order, or ``passed``. Of two files of a name, the later counts."""
-    measures = F.struct("file_id", "position", "records", "surplus", "negatives")
+    measures = "struct(file_id, position, records, surplus, negatives)"
     tables = [
-        F.max(F.when(F.col("table_name") == table, measures)).alias(table)
+        F.expr(f"max({measures}) FILTER (WHERE table_name = '{table}') AS {table}")
         for table in MARKETPLACE_RULES.required_tables
     ]
     every_export = _measure_files(archive).unionByName(archive.select(*EXPORT), allowMissingColumns=True)
-    outcome = F.coalesce(*map(_failure, MARKETPLACE_RULES.checks()), _verdict("passed"))
-    return every_export.groupBy(*EXPORT).agg(*tables).select(*EXPORT, F.inline(F.array(outcome)))
+    outcome = f"CASE {' '.join(map(_on_failure, MARKETPLACE_RULES.checks()))} ELSE {_outcome('passed')} END"
+    return every_export.groupBy(*EXPORT).agg(*tables).selectExpr(*EXPORT, f"inline(array({outcome}))")
 
 
 def export_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

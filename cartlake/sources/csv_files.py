@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions import csv_text
-from cartlake.functions.text import column, normalize_name, quoted
+from cartlake.functions import csv_sql
+from cartlake.functions.text import normalize_name, quoted, text_sql
 from cartlake.schemas import LINE_NO
 from cartlake.session import size_setting
 from cartlake.sources import files
@@ -26,6 +26,7 @@ SUFFIX = ".csv"
 _HEADER_LINES = 64
 _ROWS_PER_SPLIT = 2**33
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
 # Reading line by line, Spark ends a record at a lone carriage return and skips a line of blanks.
 _MISREAD_LINE = r"\r(?!\z)|\A[\x00- ]++\z"
 
@@ -47,30 +48,30 @@ def read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str] | No
     """
     table = _CsvTable(spark, path)
     text = table.read_text()
-    values = {name: csv_text.present(column(name)) for name in table.names}
     declared = {LINE_NO: "bigint", **(types or {})}
     kinds = {name: declared.get(normalize_name(name)) for name in table.names}
-    kinds |= _infer_types(text, {name: values[name] for name, kind in kinds.items() if kind is None})
-    columns = [_typed(values[name], name, kind).alias(name) for name, kind in kinds.items()]
-    if LINE_NO not in map(normalize_name, table.names):
-        columns.append(F.col("_position").alias(LINE_NO))
-    return text.select(*columns)
+    kinds |= _infer_types(text, [name for name, kind in kinds.items() if kind is None])
+    columns = [f"{_typed_sql(name, kind)} AS {quoted(name)}" for name, kind in kinds.items()]
+    return text.selectExpr(*columns, *([] if table.is_numbered else [f"_position AS {LINE_NO}"]))
 
 
-def _infer_types(text: DataFrame, values: Mapping[str, Column]) -> dict[str, str]:
-    if not values:
+def _infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    if not names:
         return {}
-    record_count, *kinds = text.agg(F.count("*"), *map(csv_text.inferred_type, values.values())).first()
-    return dict(zip(values, kinds)) if record_count else dict.fromkeys(values, "string")
+    values = text.selectExpr(*[f"{csv_sql.present(quoted(name))} AS {quoted(name)}" for name in names])
+    record_count, *kinds = values.selectExpr("count(*)", *map(csv_sql.inferred_type, map(quoted, names))).first()
+    return dict(zip(names, kinds)) if record_count else dict.fromkeys(names, "string")
 
 
-def _typed(value: Column, name: str, kind: str) -> Column:
+def _typed_sql(name: str, kind: str) -> str:
+    field = readable = quoted(name)
     if kind == "string":
-        return value
-    # Dataframe libraries write the integers of a column with gaps as "7.0".
-    without_zero_fraction = F.regexp_replace(value, r"\.0+\z", "").try_cast(kind)
-    misfit = F.when(value.isNotNull(), F.raise_error(F.concat(F.lit(f"Column {name} is not {kind}: "), value)))
-    return F.coalesce(value.try_cast(kind), without_zero_fraction, misfit)
+        return csv_sql.present(field)
+    if kind in _INTEGER_TYPES:
+        # Dataframe libraries write the integers of a column with gaps as "7.0".
+        readable = rf"IF(endswith({field}, '0') AND contains({field}, '.'), regexp_replace({field}, r'\.0+\z', ''), {field})"
+    misfit = f"raise_error({text_sql(f'Column {name} is not {kind}: ')} || {field})"
+    return f"IF({csv_sql.present(field)} IS NULL, NULL, coalesce(try_cast({readable} AS {kind}), {misfit}))"
 
 
 class _CsvTable:
@@ -79,9 +80,16 @@ class _CsvTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.parts = [entry for entry in files.entries(spark, path) if entry.size and not entry.is_folder]
+        self.parts = self._list_parts()
         self.header, self.line_end = self._read_header()
         self.names = _storable_names(self.header)
+        self.is_numbered = LINE_NO in map(normalize_name, self.names)
+
+    def _list_parts(self) -> list:
+        """One short row per file, in name order: less than the listing that Spark holds for any scan."""
+        listing = self.spark.read.format("binaryFile").load(files.literal(self.path)).where("length > 0")
+        parts = listing.selectExpr("path", "_metadata.file_name", "length")
+        return sorted(parts.coalesce(self.spark.sparkContext.defaultParallelism).collect())
 
     def _read_header(self) -> tuple[list[str], str]:
         if self.parts:
@@ -95,20 +103,21 @@ class _CsvTable:
         return self.spark.read.text(files.literal(path), lineSep="\n")
 
     def read_text(self) -> DataFrame:
-        """Every record's fields as text, and its ``_position``.
+        """Every record's fields as text, and its ``_position`` unless the table numbers its own lines.
 
         Spark's CSV reader needs no shuffle, but it can't split a file that has quoted line breaks, knows
         only one line ending, and lets an unclosed quote swallow the rest of a file. It gets the tables that
         a first pass finds free of those troubles. Others are put together from their lines.
         """
-        text, width = F.col("value"), F.lit(len(self.names))
-        in_splits = max(part.size for part in self.parts) > size_setting(self.spark, _SPLIT_SIZE)
+        width = len(self.names)
+        in_splits = max(part.length for part in self.parts) > size_setting(self.spark, _SPLIT_SIZE)
         if in_splits:
-            suspect = ~csv_text.is_well_formed(F.concat(text, F.lit("\n")), width) | text.rlike(_MISREAD_LINE)
-            troubles = self._lines(self.path).where(~text.isin("", "\r") & suspect)
+            is_sound = csv_sql.is_well_formed("(value || char(10))", width)
+            suspect = f"value NOT IN ('', char(13)) AND (NOT {is_sound} OR value RLIKE r'{_MISREAD_LINE}')"
+            troubles = self._lines(self.path).where(suspect)
         else:
             whole_files = self.spark.read.text(files.literal(self.path), wholetext=True)
-            troubles = whole_files.where(~csv_text.is_well_formed(text, width, self.line_end))
+            troubles = whole_files.where(f"NOT {csv_sql.is_well_formed('value', width, self.line_end)}")
         return self._scan(multi_line=not in_splits) if troubles.count() == 0 else self._assemble()
 
     def _scan(self, multi_line: bool) -> DataFrame:
@@ -121,19 +130,20 @@ class _CsvTable:
             lineSep=self.line_end if multi_line else None,
             escape='"',
         )
-        return self._with_position(rows)
+        return rows if self.is_numbered else self._with_position(rows)
 
     def _assemble(self) -> DataFrame:
-        record, fields, is_header = F.col("value"), F.col("fields"), F.col("is_header")
-        split = assemble_records(self._with_position(self._lines(self.path))).withColumn("fields", csv_text.fields(record))
-        fault = (
-            F.when(~csv_text.is_whole_record(record), "an unclosed quote or text after a closing quote")
-            .when(is_header & (fields != F.lit(self.header)), "files with different headers")
-            .when(F.size(fields) > len(self.names), "a record longer than the header")
-        )
-        message = F.format_string("%s has %s: %.200s", F.lit(self.path), fault, record)
-        body = split.where(F.when(fault.isNull(), ~is_header).otherwise(F.raise_error(message)))
-        return body.select(*[F.get(fields, index).alias(name) for index, name in enumerate(self.names)], "_position")
+        records = assemble_records(self._with_position(self._lines(self.path)))
+        fault = f"""
+            CASE WHEN NOT {csv_sql.is_whole_record("value")} THEN 'an unclosed quote or text after a closing quote'
+                 WHEN is_header AND {csv_sql.fields("value")} != array({", ".join(map(text_sql, self.header))})
+                     THEN 'files with different headers'
+                 WHEN {csv_sql.field_count("value")} > {len(self.names)} THEN 'a record longer than the header' END
+        """
+        failure = f"raise_error(format_string('%s has %s: %.200s', {text_sql(self.path)}, {fault}, value))"
+        body = records.where(f"IF({fault} IS NULL, NOT is_header, {failure})")
+        fields = [f"{csv_sql.unquoted(f'get(fields, {at})')} AS {quoted(name)}" for at, name in enumerate(self.names)]
+        return body.selectExpr(f"{csv_sql.written_fields('value')} AS fields", "_position").selectExpr(*fields, "_position")
 
     def _with_position(self, scanned: DataFrame) -> DataFrame:
         """Add ``_file``, ``_split`` and a ``_position`` that rises through the table, without a shuffle.
@@ -143,20 +153,18 @@ class _CsvTable:
         """
         settings = (_SPLIT_SIZE, "spark.sql.files.openCostInBytes")
         smallest_split = max(1, min(size_setting(self.spark, key) for key in settings))
-        located = scanned.select(
+        located = scanned.selectExpr(
             "*",
-            F.col("_metadata.file_name").alias("_file"),
-            F.expr(f"_metadata.file_block_start DIV {smallest_split}").alias("_split"),
-            (F.monotonically_increasing_id() % _ROWS_PER_SPLIT).alias("_row"),
+            "_metadata.file_name AS _file",
+            f"_metadata.file_block_start DIV {smallest_split} AS _split",
+            f"monotonically_increasing_id() % {_ROWS_PER_SPLIT} AS _row",
         )
         if len(self.parts) > 1:
-            names = [files.encoded_name(self.spark, part.path) for part in self.parts]
-            starts = accumulate((part.size // smallest_split + 1 for part in self.parts[:-1]), initial=0)
-            # One short row per file: less than the listing that Spark already holds for the scan.
-            listing = self.spark.createDataFrame(pa.table({"_file": names, "_start": list(starts)}))
-            located = located.join(F.broadcast(listing), "_file", "left").withColumn("_split", F.expr("_start + _split"))
-        position = F.col("_split") * _ROWS_PER_SPLIT + F.col("_row")
-        return located.withColumn("_position", position).drop("_start", "_row")
+            starts = accumulate((part.length // smallest_split + 1 for part in self.parts[:-1]), initial=0)
+            listing = pa.table({"_file": [part.file_name for part in self.parts], "_start": list(starts)})
+            located = located.join(F.broadcast(self.spark.createDataFrame(listing)), "_file", "left")
+            located = located.withColumn("_split", F.expr("_start + _split"))
+        return located.selectExpr("*", f"_split * {_ROWS_PER_SPLIT} + _row AS _position").drop("_start", "_row")
 
 
 def _storable_names(header: Sequence[str]) -> list[str]:

@@ -17,12 +17,11 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
-    size: int
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -31,11 +30,6 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def encoded_name(spark: SparkSession, path: str) -> str:
-    """A file's name in the URL encoding that Spark's ``_metadata.file_name`` has."""
-    return resolve(spark, path)[1].toUri().getRawPath().rpartition("/")[2]
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, hadoop_path = resolve(spark, path)
     return filesystem.exists(hadoop_path)
@@ -71,7 +65,7 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
         location = status.getPath().toString()
         name = location.rpartition("/")[2]
         if not name.startswith(("_", ".")):
-            found.append(Entry(name, location, status.isDirectory(), status.getLen()))
+            found.append(Entry(name, location, status.isDirectory()))
     return sorted(found)
 
 
@@ -79,15 +73,3 @@ def partition_values(spark: SparkSession, folder: str, name: str) -> list[str]:
     """The values of a folder's ``name=value`` subfolders, in text order."""
     prefix = f"{name}="
     return [entry.name.removeprefix(prefix) for entry in entries(spark, folder) if entry.name.startswith(prefix)]
-
-
-def reads_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether ``rows`` comes from files, and those hold no more than ``limit`` bytes together."""
-    spark = rows.sparkSession
-    uris = rows.inputFiles()
-    for uri in uris:
-        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-        limit -= path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
-        if limit < 0:
-            return False
-    return bool(uris)

@@ -9,75 +9,82 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from cartlake.functions.text import quoted, text_sql
 from cartlake.functions.times import format_stamp, stamp
 from cartlake.operators.dedup import first_per_key
+from cartlake.operators.frames import literal_rows
 from cartlake.schemas import API_URL, INGESTION_TS
 from cartlake.sources import files
 
 HOLIDAY_FIELDS = ("date", "name", "type")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def saved_response(spark: SparkSession, path: str, year: int, fetched_at: datetime, url: str | None = None) -> DataFrame:
+def saved_response(
+    spark: SparkSession, path: str, year: int, fetched_at: datetime, url: str | None = None
+) -> DataFrame:
     """A JSON file that holds one year's answer, as a table of one response."""
-    return spark.read.text(files.literal(path), wholetext=True).select(
-        F.monotonically_increasing_id().alias("response_id"),
-        F.lit(year).alias("feed_year"),
-        F.to_timestamp_ntz(F.lit(format_stamp(fetched_at)), F.lit("yyyyMMdd_HHmmss")).alias("fetched_at"),
-        F.lit(url or path).alias("api_url"),
-        F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+    return spark.read.text(files.literal(path), wholetext=True).selectExpr(
+        "monotonically_increasing_id() AS response_id",
+        f"{year:d} AS feed_year",
+        f"to_timestamp_ntz('{format_stamp(fetched_at)}', 'yyyyMMdd_HHmmss') AS fetched_at",
+        f"{text_sql(url or path)} AS api_url",
+        "200 AS http_status",
+        "value AS body",
     )
 
 
-def json_records(body: Column, fields: Sequence[str]) -> Column:
-    """The text fields of each object in a JSON array, or null if the body is anything else.
+def _with_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``records``, the text fields of each object in the body, or null if the response is unusable.
 
     ``from_json`` stops at the closing bracket and overlooks what follows. The body is therefore read as
     the first element of a pair, whose second element, a digest of the body, is reached only if it is clean.
     """
-    record = StructType([StructField(name, StringType()) for name in fields])
-    digest = F.md5(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(","), F.to_json(F.array(F.struct(digest.alias(fields[0])))), F.lit("]"))
-    pair = F.from_json(wrapped, ArrayType(ArrayType(record)), _STRICT_JSON)
-    records, trailer = F.get(pair, 0), F.get(F.get(pair, 1), 0)
-    return F.when((F.size(pair) == 2) & (trailer[fields[0]] == digest) & F.forall(records, F.isnotnull), records)
-
-
-def _with_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return responses.withColumn("records", F.when(F.col("http_status") < 400, json_records(F.col("body"), fields)))
+    record = ", ".join(f"{quoted(name)} string" for name in fields)
+    trailer = f"to_json(array(named_struct({text_sql(fields[0])}, md5(body))))"
+    pair_type = text_sql(f"array<array<struct<{record}>>>")
+    pair = f"from_json('[' || body || ',' || {trailer} || ']', {pair_type}, {_STRICT_JSON})"
+    is_clean = f"""
+        size(_pair) = 2 AND get(get(_pair, 1), 0).{quoted(fields[0])} = md5(body)
+        AND forall(get(_pair, 0), record -> record IS NOT NULL)
+    """
+    paired = responses.selectExpr("*", f"IF(http_status < 400, {pair}, NULL) AS _pair")
+    return paired.selectExpr("*", f"IF({is_clean}, get(_pair, 0), NULL) AS records").drop("_pair")
 
 
 def usable_responses(responses: DataFrame, fields: Sequence[str] = HOLIDAY_FIELDS) -> DataFrame:
     """The usable responses, each with its array of ``records``."""
-    return _with_records(responses, fields).where(F.col("records").isNotNull()).drop("body")
+    return _with_records(responses, fields).where("records IS NOT NULL").drop("body")
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that can't be used, each with its ``reason``."""
-    reason = F.when(F.col("http_status") < 400, "malformed_body").otherwise("http_error")
-    failed = _with_records(responses, HOLIDAY_FIELDS).where(F.col("records").isNull())
-    return failed.drop("records").withColumn("reason", reason)
+    failed = _with_records(responses, HOLIDAY_FIELDS).where("records IS NULL").drop("records")
+    return failed.selectExpr("*", "IF(http_status < 400, 'malformed_body', 'http_error') AS reason")
 
 
 def newest_per_year(responses: DataFrame, fields: Sequence[str] = HOLIDAY_FIELDS) -> DataFrame:
     """The last usable response of each year."""
-    newest_first = [F.desc("fetched_at"), F.desc("response_id")]
-    return first_per_key(usable_responses(responses, fields), ["feed_year"], newest_first)
+    return first_per_key(usable_responses(responses, fields), "feed_year", "fetched_at DESC, response_id DESC")
 
 
 def feed_records(usable: DataFrame) -> DataFrame:
     """One untouched row per array element of usable responses, with its position and lineage."""
-    elements = usable.select("*", F.posexplode("records").alias("position", "record"))
+    elements = usable.selectExpr("*", "posexplode(records) AS (position, record)")
     return elements.select(
         "feed_year",
-        (F.col("position") + 1).alias("record_no"),
+        F.expr("position + 1 AS record_no"),
         "record.*",
-        F.col("api_url").alias(API_URL),
-        stamp(F.col("fetched_at")).alias(INGESTION_TS),
+        F.expr(f"api_url AS {API_URL}"),
+        stamp("fetched_at").alias(INGESTION_TS),
     )
+
+
+def no_records(spark: SparkSession) -> DataFrame:
+    """What ``feed_records`` gives without any response."""
+    texts = dict.fromkeys([*HOLIDAY_FIELDS, API_URL, INGESTION_TS], "string")
+    return literal_rows(spark, [], {"feed_year": "int", "record_no": "int", **texts})

@@ -10,7 +10,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,15 +45,18 @@ class Written(NamedTuple):
     row_count: int
 
 
+WRITTEN_COLUMNS = {"layer": "string", "table_name": "string", "path": "string", "row_count": "bigint"}
+
+
 def audit(spark: SparkSession, writes: Iterable[Written]) -> DataFrame:
     """The writes of a run as a table."""
-    return literal_rows(spark, writes, "layer string, table_name string, path string, row_count bigint")
+    return literal_rows(spark, writes, WRITTEN_COLUMNS)
 
 
 def write_table(rows: DataFrame, layer: str, table: str, path: str) -> Written:
     """Replace the Parquet table at ``path``. The write itself counts the rows, so there is no second pass."""
     counter = Observation()
-    files.overwriting(rows.observe(counter, F.count("*").alias("rows"))).parquet(path)
+    files.overwriting(rows.observe(counter, F.expr("count(*) AS rows"))).parquet(path)
     written = Written(layer, table, path, counter.get["rows"])
     log.info("%s.%s -> %s (%d rows)", *written)
     return written
@@ -90,6 +93,9 @@ class Lake:
             raise MissingTableError(f"No {layer} table {table} at {self.path(layer, table)}")
         return rows
 
+    def read_all(self, layer: str, tables: Collection[str]) -> dict[str, DataFrame]:
+        return dict(zip(tables, concurrently(self.spark, lambda table: self.read(layer, table), tables)))
+
     def replace(self, layer: str, table: str, rows: DataFrame) -> Written:
         return write_table(rows, layer, table, self.path(layer, table))
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.scratch import materialize, temporary_folder
+from cartlake.operators.sizing import is_among
+from cartlake.scratch import materialize, materialize_measuring, temporary_folder
 from cartlake.sources import files
 from cartlake.sources.partitioned import replace_partitions, write_partitioned
 
@@ -48,8 +49,10 @@ class MergeTable:
 
         stored = self.read()
         with temporary_folder(self.spark) as folder:
-            winners = materialize(self._newer_than(stored, materialize(changes, folder)), folder)
-            touched = [row[0] for row in winners.select(F.explode("_partitions")).distinct().collect()]
+            winners, found = materialize_measuring(
+                self._newer_than(stored, materialize(changes, folder)), folder, moves="collect_set(_partitions)"
+            )
+            touched = list({partition for move in found.moves for partition in move})
             if not touched:
                 return []
             staged = self._contents(stored, winners.drop("_partitions"), touched)
@@ -77,9 +80,7 @@ class MergeTable:
 
     def _contents(self, stored: DataFrame, winners: DataFrame, touched: list[str | None]) -> DataFrame:
         """The touched partitions after the merge. Replaced rows stay, flagged, to show which ones emptied."""
-        partition = F.col(self.partition)
-        named = partition.isin([value for value in touched if value is not None])
-        old = stored.where(named | partition.isNull() if None in touched else named)
+        old = stored.where(is_among(self.partition, touched))
         flagged = old.join(winners.select(self.key, F.lit(True).alias("_replaced")), self.key, "left")
         return flagged.select(*stored.columns, "_replaced").unionByName(winners, allowMissingColumns=True)
 

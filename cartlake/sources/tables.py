@@ -3,93 +3,164 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.functions.text import trimmed
 from cartlake.operators.cleaning import clean, standardize
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.frames import with_keys
+from cartlake.operators.joins import lookup
+from cartlake.operators.sizing import hot_keys, is_small
 from cartlake.schemas import TABLE_KEYS, TIME_COLUMNS
+from cartlake.session import concurrently
 from cartlake.sources import files, holiday_feed
-from cartlake.sources.lake import SILVER, Lake
+from cartlake.sources.lake import SILVER, Lake, Written
+
+HOLIDAYS = "holidays"
 
 
 class Tables(ABC):
-    """What reports and models read."""
+    """What reports and models read. Each table's files are listed once, when it is first asked for."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._opened: dict[str, DataFrame] = {}
+        self._hot: dict[tuple[str, str], list] = {}
+
+    def stored(self, table: str) -> DataFrame:
+        """A table as its files hold it."""
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
+
+    def open_all(self, tables: Iterable[str]) -> None:
+        """Open several tables side by side, and fail now if one is absent."""
+        concurrently(self.spark, self.stored, tables)
+
+    def hot_keys(self, table: str, key: str) -> list:
+        """The values of a cleaned column that have too many rows for one task."""
+        if (table, key) not in self._hot:
+            self._hot[table, key] = [] if is_small(self.stored(table)) else hot_keys(self.standardized(table), key)
+        return self._hot[table, key]
+
+    def entities(self, table: str) -> DataFrame:
+        """The first row of each non-null order, customer, product or seller id."""
+        (key,) = TABLE_KEYS[table]
+        return first_per_key(with_keys(self.standardized(table), key), key)
+
+    def cleaned_by(self, table: str, key: str) -> DataFrame:
+        """``cleaned``, for a job that goes on to group the rows by ``key``."""
+        return self.cleaned(table)
+
+    def cleaned_among(self, table: str, ids: DataFrame, spread_by: str) -> DataFrame:
+        """The cleaned rows that carry one of the distinct ``ids``, a table of one key column."""
+        (key,) = ids.columns
+        return lookup(self.cleaned(table), ids, key, spread_by, "inner")
+
+    @abstractmethod
+    def has(self, table: str) -> bool:
+        """Whether a table is there at all."""
 
     @abstractmethod
     def cleaned(self, table: str) -> DataFrame:
         """Rows as Silver holds them: repeats dropped, text trimmed and times read."""
 
     @abstractmethod
-    def holidays(self) -> DataFrame:
-        """The untouched records of each year's newest usable holiday response."""
-
     def standardized(self, table: str) -> DataFrame:
         """Cleaned rows that may still repeat. Jobs that repeats can't affect save a shuffle with these."""
-        return self.cleaned(table)
 
-    def entities(self, table: str) -> DataFrame:
-        """The first row of each non-null order, customer, product or seller id."""
-        keys = TABLE_KEYS[table]
-        return first_per_key(with_keys(self.standardized(table), *keys), keys)
+    @abstractmethod
+    def holidays(self) -> DataFrame:
+        """The untouched records of each year's newest usable holiday response."""
+
+    @abstractmethod
+    def _open(self, table: str) -> DataFrame: ...
 
 
 class Export(Tables):
     """A raw export held as ``raw_<table>.parquet``, cleaned as it is read."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self._opened: dict[str, DataFrame] = {}
-
-    def _open(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(files.literal(f"{self.folder}/{name}"))
-        return self._opened[name]
-
-    @staticmethod
-    def file_name(table: str) -> str:
-        return f"raw_{table}.parquet"
+    _OTHER_FILES = {HOLIDAYS: "holiday_responses.parquet", "shop_files": "csv_exports.parquet"}
 
-    def has(self, table: str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/{self.file_name(table)}")
+    def __init__(self, spark: SparkSession, folder: str, tables: Iterable[str] = ()):
+        super().__init__(spark)
+        self.folder = folder
+        self.open_all(tables)
 
-    def raw(self, table: str) -> DataFrame:
-        return self._open(self.file_name(table))
+    @classmethod
+    def file_name(cls, table: str) -> str:
+        return cls._OTHER_FILES.get(table, f"raw_{table}.parquet")
 
     def holiday_responses(self) -> DataFrame:
-        return self._open("holiday_responses.parquet")
+        return self.stored(HOLIDAYS)
 
     def shop_files(self) -> DataFrame:
         """The archive of files that shops have dropped, one row with the whole text per file."""
-        return self._open("csv_exports.parquet")
+        return self.stored("shop_files")
+
+    def has(self, table: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{self.file_name(table)}")
 
     def cleaned(self, table: str) -> DataFrame:
-        return clean(self.raw(table), TIME_COLUMNS.get(table, ()))
+        return clean(self.stored(table), TIME_COLUMNS.get(table, ()))
+
+    def cleaned_by(self, table: str, key: str) -> DataFrame:
+        """One shuffle serves both the cleaning and the grouping, unless a key is too hot to be brought together."""
+        if self.hot_keys(table, key):
+            return self.cleaned(table)
+        return clean(self.stored(table), TIME_COLUMNS.get(table, ()), grouped_by=key)
+
+    def cleaned_among(self, table: str, ids: DataFrame, spread_by: str) -> DataFrame:
+        """The rows are picked first, so that only they are shuffled to find their repeats."""
+        (key,) = ids.columns
+        picked = lookup(self.stored(table).withColumn("_id", trimmed(key)), ids.toDF("_id"), "_id", spread_by, "inner")
+        return clean(picked.drop("_id"), TIME_COLUMNS.get(table, ()))
 
     def standardized(self, table: str) -> DataFrame:
-        return standardize(self.raw(table), TIME_COLUMNS.get(table, ()))
+        return standardize(self.stored(table), TIME_COLUMNS.get(table, ()))
 
     def holidays(self) -> DataFrame:
         return holiday_feed.feed_records(holiday_feed.newest_per_year(self.holiday_responses()))
 
+    def _open(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(files.literal(f"{self.folder}/{self.file_name(table)}"))
+
 
 class SilverTables(Tables):
     """The stored Silver layer of a lake."""
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, tables: Iterable[str] = ()):
+        super().__init__(lake.spark)
         self.lake = lake
+        self.open_all(tables)
+
+    def has(self, table: str) -> bool:
+        return files.exists(self.spark, self.lake.path(SILVER, table))
 
     def cleaned(self, table: str) -> DataFrame:
-        return self.lake.read(SILVER, table)
+        return self.stored(table)
+
+    def standardized(self, table: str) -> DataFrame:
+        return self.stored(table)
 
     def holidays(self) -> DataFrame:
-        return self.lake.spark.read.parquet(files.literal(self.lake.feed_path("holidays")))
+        return self.stored(HOLIDAYS)
+
+    def _open(self, table: str) -> DataFrame:
+        if table == HOLIDAYS:
+            return self.spark.read.parquet(files.literal(self.lake.feed_path(HOLIDAYS)))
+        return self.lake.read(SILVER, table)
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The Silver layer if ``folder`` is the root of a lake, else the raw export in it."""
+def open_tables(spark: SparkSession, folder: str, *tables: str) -> Tables:
+    """The Silver layer if ``folder`` is the root of a lake, else the raw export in it, with ``tables`` opened."""
     if files.exists(spark, f"{folder}/{SILVER}"):
-        return SilverTables(Lake(spark, folder))
-    return Export(spark, folder)
+        return SilverTables(Lake(spark, folder), tables)
+    return Export(spark, folder, tables)
+
+
+def store_silver(lake: Lake, export: Export, tables: Iterable[str]) -> list[Written]:
+    """Clean tables of an export straight into Silver, for a job that starts there."""
+    return concurrently(lake.spark, lambda table: lake.replace(SILVER, table, export.cleaned(table)), tables)

@@ -1,6 +1,3 @@
-SELECT trim(review_id, padding) AS review_id, trim(order_id, padding) AS order_id, review_score,
-       trim(review_comment_title, padding) AS review_comment_title,
-       trim(review_comment_message, padding) AS review_comment_message,
-       (SELECT moment FROM read_times WHERE text = review.review_creation_date) AS review_creation_date,
-       (SELECT moment FROM read_times WHERE text = review.review_answer_timestamp) AS review_answer_timestamp
-FROM (SELECT DISTINCT * FROM raw_reviews) AS review JOIN text_rules ON true
+SELECT trim(COLUMNS('_id$'), $padding), review_score, trim(COLUMNS('^review_comment'), $padding),
+       try_cast(regexp_extract(trim(COLUMNS('_(timestamp|date)$'), $padding), $time_form) AS TIMESTAMP)
+FROM (SELECT DISTINCT * FROM raw_reviews)

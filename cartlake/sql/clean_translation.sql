@@ -1 +1 @@
-SELECT trim(COLUMNS('^product_'), padding) FROM (SELECT DISTINCT * FROM raw_category_translation) JOIN text_rules ON true
+SELECT trim(COLUMNS('^product_'), $padding) FROM (SELECT DISTINCT * FROM raw_category_translation)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.operators.cleaning import standardize
 from cartlake.operators.frames import with_keys
 from cartlake.plans import star
-from cartlake.reports.fulfilment import LOW_SCORE
+from cartlake.reports.orders import LOW_SCORE
 from cartlake.schemas import DELIVERED_AT, ESTIMATED_AT, ORDER_TIMES, REVIEW_TIMES
 from cartlake.sources.lake import GOLD, Lake
 from cartlake.streaming.plumbing import UNTIL_CAUGHT_UP, Trigger, append_to

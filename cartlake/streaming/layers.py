@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.functions.times import stamp, utc_now
+from cartlake.functions.times import stamp_now
 from cartlake.operators.cleaning import clean
 from cartlake.schemas import INGESTION_TS, SOURCE_FILE
 from cartlake.sources.lake import BRONZE, QUARANTINE, SILVER, Lake
@@ -17,7 +17,7 @@ def land_stream(lake: Lake, table: str, rows: DataFrame, trigger: Trigger = UNTI
     """Append arriving rows, untouched, to Bronze ``streams/<table>`` with their file and time of landing."""
     # Spark gives the name in URL encoding, but leaves a plus sign as it is.
     file_name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
-    traced = rows.withColumns({SOURCE_FILE: file_name, INGESTION_TS: stamp(utc_now())})
+    traced = rows.withColumns({SOURCE_FILE: file_name, INGESTION_TS: stamp_now()})
     return append_to(traced, lake, BRONZE, f"streams/{table}", trigger)
 
 

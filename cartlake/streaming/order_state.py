@@ -18,7 +18,7 @@ from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, Trigg
 
 def order_states(lake: Lake) -> LiveTable:
     """The Silver table ``order_state``. A batch holds the new state of each order that it touched."""
-    return LiveTable(lake, SILVER, "order_state", lambda states: first_per_key(states, ["order_id"], [F.desc(BATCH)]))
+    return LiveTable(lake, SILVER, "order_state", lambda states: first_per_key(states, "order_id", f"{BATCH} DESC"))
 
 
 def track_order_states(lake: Lake, updates: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.schemas import EXPORT_SCHEMAS, LINE_NO
@@ -76,7 +75,7 @@ class LiveTable:
 
     def store(self, changes: DataFrame, batch: int) -> None:
         """Record one batch's changes."""
-        files.overwriting(changes.withColumn(BATCH, F.lit(batch).cast("bigint"))).parquet(self._folder("changes", batch))
+        files.overwriting(changes.selectExpr("*", f"{batch}L AS {BATCH}")).parquet(self._folder("changes", batch))
         if (batch + 1) % self.compact_every == 0 and not self._is_complete("through", batch):
             files.overwriting(self._combined()).parquet(self._folder("through", batch))
 

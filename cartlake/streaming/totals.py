@@ -2,6 +2,7 @@
 
 The stream itself only drops repeats. Each batch of new rows is then summed by join key and looked up as
 an ordinary batch job, because a join inside the stream would send a hot order or customer to one task.
+The two columns that are looked up are stored when the stream starts, so no batch cleans them again.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.functions.money import money_total
+from cartlake.functions.money import money_total, rounded_total
 from cartlake.functions.times import hour_start, year_month
 from cartlake.operators.cleaning import clean, standardize
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
 from cartlake.schemas import PURCHASED_AT
+from cartlake.scratch import materialize
 from cartlake.sources.lake import GOLD, Lake
 from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, Trigger
 
@@ -23,7 +25,9 @@ from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, Trigg
 def _monthly_table(lake: Lake) -> LiveTable:
     def add_up(changes: DataFrame) -> DataFrame:
         return changes.groupBy("ano_mes").agg(
-            money_total("receita").alias("receita"), F.sum("payment_count").alias("payment_count"), F.max(BATCH).alias(BATCH)
+            money_total("receita").alias("receita"),
+            F.sum("payment_count").alias("payment_count"),
+            F.max(BATCH).alias(BATCH),
         )
 
     return LiveTable(lake, GOLD, "live_monthly_revenue", add_up)
@@ -33,10 +37,11 @@ def track_monthly_revenue(
     lake: Lake, payments: DataFrame, orders: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Add each distinct payment to its order's purchase month. ``orders`` is a standing table, one row per id."""
-    months = orders.select("order_id", year_month(PURCHASED_AT).alias("ano_mes"))
+    months = materialize(orders.select("order_id", year_month(PURCHASED_AT).alias("ano_mes")))
 
     def by_month(batch: DataFrame) -> DataFrame:
-        per_order = batch.groupBy("order_id").agg(money_total("payment_value").alias("paid"), F.count("*").alias("rows"))
+        paid = rounded_total("payment_value").alias("paid")
+        per_order = batch.groupBy("order_id").agg(paid, F.count("*").alias("rows"))
         dated = per_order.join(months, "order_id").groupBy("ano_mes")
         return dated.agg(money_total("paid").alias("receita"), F.sum("rows").alias("payment_count"))
 
@@ -60,12 +65,12 @@ def track_hourly_orders(
     lake: Lake, orders: DataFrame, customers: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Count each distinct purchase in its own hour, however late it comes. ``customers`` has one row per id."""
-    states = customers.select("customer_id", "customer_state")
+    states = materialize(customers.select("customer_id", "customer_state"))
     purchases = standardize(orders.select("order_id", "customer_id", PURCHASED_AT), [PURCHASED_AT])
 
     def by_hour(batch: DataFrame) -> DataFrame:
         per_customer = batch.groupBy("customer_id", hour_start(PURCHASED_AT).alias("hour_start")).count()
-        placed = lookup(per_customer, states, "customer_id", spread_by="hour_start")
+        placed = lookup(per_customer, states, "customer_id", spread_by="hour_start", origin=batch)
         return placed.groupBy("hour_start", "customer_state").agg(F.sum("count").alias("order_count"))
 
     return _hourly_table(lake).maintain(with_keys(purchases, "order_id", PURCHASED_AT).distinct(), trigger, by_hour)

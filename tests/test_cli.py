@@ -48,7 +48,7 @@ def test_updates_and_streams_continue_a_loaded_lake(spark, loaded, tmp_path):
     assert main(["update", "--lake", loaded.root, "--updates", f"{tmp_path}/raw_order_updates.parquet"]) == 0
     assert_rows(loaded.read(GOLD, star.FACT).where("entregue_com_atraso").select("order_id"), [("o2",), ("o5",)])
 
-    later.raw("payments").write.parquet(f"{tmp_path}/arrivals/payments")
+    later.stored("payments").write.parquet(f"{tmp_path}/arrivals/payments")
     assert main(["stream", "monthly-revenue", "--lake", loaded.root, "--input", f"{tmp_path}/arrivals"]) == 0
     assert_rows(totals.live_monthly_revenue(loaded), [("2018-06", 12.5, 1)])
 

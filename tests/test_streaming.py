@@ -38,7 +38,7 @@ def waves(spark, export, lake, tmp_path):
         folders = {table: str(tmp_path / table) for table in tables}
         for wave in range(3):
             for seed, (table, folder) in enumerate(folders.items()):
-                export.raw(table).randomSplit([1.0] * 3, seed)[wave].repartition(2).write.parquet(folder, "append")
+                export.stored(table).randomSplit([1.0] * 3, seed)[wave].repartition(2).write.parquet(folder, "append")
             for query in start(*[arriving(spark, folder, table) for table, folder in folders.items()]):
                 query.awaitTermination()
             yield spark.read.parquet(folders[tables[0]])
