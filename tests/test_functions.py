@@ -1,7 +1,8 @@
 """Column expressions at the edges where the obvious Spark call gives another answer."""
 
+import random
 from datetime import date, datetime, timedelta, timezone
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,16 +18,16 @@ def evaluate(spark, expression, rows, schema):
 
 
 def test_trimming_removes_exactly_unicode_white_space(spark):
-    padded = [f"{character}a{character}b{character}" for character in text.WHITESPACE + "​﻿\x00"]
+    padded = [f"{character}a{character}b{character}" for character in text.WHITESPACE + "\u200b\ufeff\x00"]
     assert len(text.WHITESPACE) == 29
     assert evaluate(spark, text.trimmed("t"), zip(padded), "t string") == [value.strip() for value in padded]
 
 
 def test_names_normalize_alike_in_python_and_spark(spark):
-    names = ["A - b", "\tORDER ID ", "Observação-LOJA", "", "a.b"]
+    names = ["A - b", "\tORDER ID\u00a0", "Observação-LOJA", "", "a.b"]
     expected = ["a___b", "order_id", "observação_loja", "", "a.b"]
     assert list(map(text.normalize_name, names)) == expected
-    assert evaluate(spark, text.normalized_name("t"), zip(names), "t string") == expected
+    assert evaluate(spark, F.expr(text.normalized_name_sql("t")), zip(names), "t string") == expected
 
 
 def test_only_the_two_forms_of_a_real_moment_are_times(spark):
@@ -36,7 +37,7 @@ def test_only_the_two_forms_of_a_real_moment_are_times(spark):
         "1582-10-10": datetime(1582, 10, 10),
         "9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
     }
-    parsed = evaluate(spark, times.parsed_time("t"), zip([*good, *BAD_TIMES]), "t string")
+    parsed = evaluate(spark, F.expr(times.parsed_time_sql("t")), zip([*good, *BAD_TIMES]), "t string")
     assert parsed == [*good.values(), *[None] * len(BAD_TIMES)]
 
 
@@ -50,13 +51,14 @@ def test_days_are_whole_periods_of_24_hours(spark, start, hours, days):
 
 
 def test_labels_ignore_the_gap_that_summer_time_leaves(spark):
-    labels = F.struct(times.stamp(F.col("t")), times.hour_start("t"), times.year_month("t"))
+    labels = F.struct(times.stamp("t"), times.hour_start("t"), times.year_month("t"))
     [found] = evaluate(spark, labels, [(datetime(2018, 11, 4, 0, 30, 5),)], "t timestamp_ntz")
     assert tuple(found) == ("20181104_003005", datetime(2018, 11, 4), "2018-11")
 
 
 def test_now_is_in_utc(spark):
-    now = spark.range(1).select(times.utc_now()).first()[0].replace(tzinfo=timezone.utc)
+    (stamp,) = spark.range(1).select(times.stamp_now()).first()
+    now = datetime.strptime(stamp, "%Y%m%d_%H%M%S").replace(tzinfo=timezone.utc)
     assert abs(now - datetime.now(timezone.utc)) < timedelta(minutes=5)
 
 
@@ -67,8 +69,17 @@ def test_the_weekday_count_rises_on_monday_to_friday(spark):
 
 
 def test_amounts_are_rounded_before_they_are_summed(spark):
-    assert evaluate(spark, money.money_total("m"), zip([0.125, 0.125, -0.375, None]), "m double") == [Decimal("-0.12")]
-    assert evaluate(spark, money.money_total("m"), [(None,)], "m double") == [0]
+    total = money.rounded_total("m")
+    assert evaluate(spark, total, zip([0.125, 0.125, -0.375, None]), "m double") == [Decimal("-0.12")]
+    assert evaluate(spark, total, [(None,)], "m double") == [0]
+
+
+def test_cents_are_those_of_the_amount_as_it_is_written(spark):
+    pick = random.Random(1)
+    amounts = [1.005, -2.675, 0.1 + 0.2, 1e13, 99999999999999.9, 5e-324]
+    amounts += [round(pick.uniform(-1, 1) * 10 ** pick.randint(0, 13), pick.randint(0, 4)) for _ in range(3000)]
+    expected = [int((Decimal(repr(amount)) * 100).to_integral_value(ROUND_HALF_UP)) for amount in amounts]
+    assert evaluate(spark, F.expr(money.cents_sql("m")), zip(amounts), "m double") == expected
 
 
 def test_ratios_take_exact_halves_away_from_zero(spark):

@@ -15,18 +15,20 @@ from cartlake import scratch
 from cartlake.operators.components import connected_components
 from cartlake.operators.cooccurrence import repeated_pairs
 from cartlake.operators.geometric_median import geometric_medians
-from cartlake.operators.joins import fits_broadcast, lookup, salted_join
-from cartlake.operators.running import medians, running_totals
+from cartlake.operators.joins import lookup, salted_join
+from cartlake.operators.running import Slicing, medians, running_totals
+from cartlake.operators.sizing import hot_keys, is_small
 from tests.support import assert_rows, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_salted_join_equals_a_plain_one(spark, how):
+@pytest.mark.parametrize("hot", [[1, None], [None], [7, 45]], ids=["right guess", "null only", "wrong guess"])
+def test_a_salted_join_equals_a_plain_one(spark, how, hot):
     rows = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id % 50 END AS key")
     table = spark.createDataFrame([(key, -key) for key in range(40)] + [(1, 5), (None, 6)], "key bigint, v int")
-    assert_rows(salted_join(rows, table, "key", "id", how), rows_of(rows.join(table, "key", how)))
+    assert_rows(salted_join(rows, table, "key", "id", hot, how), rows_of(rows.join(table, "key", how)))
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
@@ -38,15 +40,22 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark, hot_key):
         assert max(row[1] for row in tasks.collect()) < 60_000 / 10
 
 
+def test_hot_keys_are_those_that_would_overfill_a_partition(spark):
+    rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS skewed", "id AS even")
+    assert set(hot_keys(rows, "skewed")) == {-1, None}
+    assert hot_keys(rows, "even") == []
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark):
-    stored = scratch.materialize(spark.range(10_000))
+    stored, of_unknown_size = scratch.materialize(spark.range(10_000)), spark.createDataFrame([(1,)], "id int")
     for threshold, fits in (("1m", True), ("1k", False), ("-1", False)):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-            assert fits_broadcast(stored.distinct()) == fits
-            assert not fits_broadcast(spark.range(10))
+            assert is_small(stored.distinct()) == is_small(stored.where("id = 1")) == fits
+            assert not is_small(of_unknown_size)
 
 
-def test_running_totals_cross_slices_and_restart_with_each_group(spark):
+@pytest.mark.parametrize("slice_by", [Slicing.RANGES, Slicing.NONE, "-n DIV 300"])
+def test_running_totals_cross_slices_and_restart_with_each_group(spark, slice_by):
     pick = random.Random(3)
     rows = [(pick.choice(["hot", "hot", "hot", "b", None]), n, pick.randint(-5, 9)) for n in range(2000)]
     expected = []
@@ -55,15 +64,16 @@ def test_running_totals_cross_slices_and_restart_with_each_group(spark):
         sums = list(accumulate(row[2] for row in own))
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(own, sums)]
     table = spark.createDataFrame(rows, "g string, n int, v int")
-    assert_rows(running_totals(table, [F.desc("n")], {"so_far": F.col("v")}, within=["g"]), expected)
+    assert_rows(running_totals(table, [F.desc("n")], {"so_far": "v"}, ["g"], slice_by), expected)
 
 
-def test_medians_are_exact_with_ties_and_nulls(spark):
+@pytest.mark.parametrize("hot", [[], [0, 2, 1500]])
+def test_medians_are_exact_with_ties_and_nulls(spark, hot):
     pick = random.Random(4)
     groups = {size: [float(pick.randint(0, 1 + size // 3)) for _ in range(size)] for size in (1, 2, 3, 10, 1500)}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]] + [(0, None)]
-    expected = [(size, size, statistics.median(values)) for size, values in groups.items()] + [(0, 0, None)]
-    assert_rows(medians(spark.createDataFrame(rows, "g int, v double"), ["g"], "v"), expected)
+    expected = [(size, size + 1, statistics.median(values)) for size, values in groups.items()] + [(0, 1, None)]
+    assert_rows(medians(spark.createDataFrame(rows, "g int, v double"), "g", ["v"], hot), expected)
 
 
 @pytest.mark.parametrize("tile_size", [3, 1024])
