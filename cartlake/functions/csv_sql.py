@@ -77,6 +77,12 @@ def is_whole_record(text: str) -> str:
     return rf"({text}) RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\r?\z'"
 
 
+def is_full_line(line: str, width: int) -> str:
+    """Whether a line reads as a record of exactly ``width`` fields, and couldn't close a quote opened earlier."""
+    closes_a_quote = r'(?:[^"]++|"")*+"(?:,|\r?\z)'
+    return rf"{line} RLIKE r'\A(?!{closes_a_quote}|\r?\z){_FIELD}(?:,{_FIELD}){{{width - 1}}}+\r?\z'"
+
+
 def present(field: str) -> str:
     """The field, or null if it is a missing marker."""
     is_short = f"octet_length({field}) <= {max(map(len, MISSING_MARKERS))}"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.times import format_stamp
 from cartlake.schemas import EXPORT_SCHEMAS, INGESTION_TS, SOURCE_FILE
+from cartlake.scratch import temporary_folder
 from cartlake.session import concurrently, side_by_side
 from cartlake.sources import csv_files, files, holiday_feed
 from cartlake.sources.lake import BRONZE, QUARANTINE, Lake, MissingTableError, Written
@@ -49,8 +50,9 @@ def land_csv_folder(
     def land(entry: files.Entry) -> Written:
         stem = entry.name.removesuffix(csv_files.SUFFIX)
         table = (table_names or {}).get(stem, stem)
-        rows = csv_files.read_csv_table(lake.spark, entry.path, schemas.get(table))
-        return land_table(lake, table, rows, entry.name, run_time)
+        with temporary_folder(lake.spark) as scratch_folder:
+            rows = csv_files.read_csv_table(lake.spark, entry.path, schemas.get(table), scratch_folder)
+            return land_table(lake, table, rows, entry.name, run_time)
 
     return concurrently(lake.spark, land, csv_files.find_csv_tables(lake.spark, folder))
 

@@ -26,6 +26,8 @@ SUFFIX = ".csv"
 _HEADER_LINES = 64
 _ROWS_PER_SPLIT = 2**33
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+# A file that is checked as one text takes several times its size in memory, so it may fill only part of a split.
+_WHOLE_FILES_PER_SPLIT = 4
 _INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
 # Reading line by line, Spark ends a record at a lone carriage return and skips a line of blanks.
 _MISREAD_LINE = r"\r(?!\z)|\A[\x00- ]++\z"
@@ -39,15 +41,20 @@ def find_csv_tables(spark: SparkSession, folder: str) -> list[files.Entry]:
     return tables
 
 
-def read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, scratch_folder: str | None = None
+) -> DataFrame:
     """Read one table with missing markers as null, and with a ``line_no`` that keeps the record order.
 
     ``types`` maps normalized column names to Spark types. Other columns are inferred, which costs a pass
     over the table and drops leading zeros. Reading fails on faulty quotes, on a record longer than the
     header and on a value that doesn't fit its declared type, rather than lose a field.
+
+    Large files with quoted line breaks need intermediate tables. They go to ``scratch_folder``, which must last
+    for as long as the result is read.
     """
     table = _CsvTable(spark, path)
-    text = table.read_text()
+    text = table.read_text(scratch_folder)
     declared = {LINE_NO: "bigint", **(types or {})}
     kinds = {name: declared.get(normalize_name(name)) for name in table.names}
     kinds |= _infer_types(text, [name for name, kind in kinds.items() if kind is None])
@@ -69,7 +76,7 @@ def _typed_sql(name: str, kind: str) -> str:
         return csv_sql.present(field)
     if kind in _INTEGER_TYPES:
         # Dataframe libraries write the integers of a column with gaps as "7.0".
-        readable = rf"IF(endswith({field}, '0') AND contains({field}, '.'), regexp_replace({field}, r'\.0+\z', ''), {field})"
+        readable = rf"IF(contains({field}, '.'), regexp_replace({field}, r'\.0+\z', ''), {field})"
     misfit = f"raise_error({text_sql(f'Column {name} is not {kind}: ')} || {field})"
     return f"IF({csv_sql.present(field)} IS NULL, NULL, coalesce(try_cast({readable} AS {kind}), {misfit}))"
 
@@ -81,7 +88,8 @@ class _CsvTable:
         self.spark = spark
         self.path = path
         self.parts = self._list_parts()
-        self.header, self.line_end = self._read_header()
+        self.header, self.header_line = self._read_header()
+        self.line_end = "\r\n" if self.header_line.endswith("\r") else "\n"
         self.names = _storable_names(self.header)
         self.is_numbered = LINE_NO in map(normalize_name, self.names)
 
@@ -92,25 +100,27 @@ class _CsvTable:
         return sorted(parts.coalesce(self.spark.sparkContext.defaultParallelism).collect())
 
     def _read_header(self) -> tuple[list[str], str]:
+        """The header's fields, and the line on which it ends."""
         if self.parts:
             lines = [row.value for row in self._lines(self.parts[0].path).head(_HEADER_LINES)]
             reader = csv.reader(line + "\n" for line in lines)
             for record in filter(None, reader):
-                return record, "\r\n" if lines[reader.line_num - 1].endswith("\r") else "\n"
+                return record, lines[reader.line_num - 1]
         raise ValueError(f"CSV table {self.path} has no header")
 
     def _lines(self, path: str) -> DataFrame:
         return self.spark.read.text(files.literal(path), lineSep="\n")
 
-    def read_text(self) -> DataFrame:
+    def read_text(self, scratch_folder: str | None) -> DataFrame:
         """Every record's fields as text, and its ``_position`` unless the table numbers its own lines.
 
-        Spark's CSV reader needs no shuffle, but it can't split a file that has quoted line breaks, knows
-        only one line ending, and lets an unclosed quote swallow the rest of a file. It gets the tables that
-        a first pass finds free of those troubles. Others are put together from their lines.
+        Spark's CSV reader is the quickest, but it can't split a file that has quoted line breaks, knows only
+        one line ending, and lets an unclosed quote swallow the rest of a file. It gets the tables that a first
+        pass finds free of those troubles. Others are put together from their lines.
         """
         width = len(self.names)
-        in_splits = max(part.length for part in self.parts) > size_setting(self.spark, _SPLIT_SIZE)
+        largest = max(part.length for part in self.parts)
+        in_splits = largest * _WHOLE_FILES_PER_SPLIT > size_setting(self.spark, _SPLIT_SIZE)
         if in_splits:
             is_sound = csv_sql.is_well_formed("(value || char(10))", width)
             suspect = f"value NOT IN ('', char(13)) AND (NOT {is_sound} OR value RLIKE r'{_MISREAD_LINE}')"
@@ -118,7 +128,7 @@ class _CsvTable:
         else:
             whole_files = self.spark.read.text(files.literal(self.path), wholetext=True)
             troubles = whole_files.where(f"NOT {csv_sql.is_well_formed('value', width, self.line_end)}")
-        return self._scan(multi_line=not in_splits) if troubles.count() == 0 else self._assemble()
+        return self._assemble(scratch_folder) if troubles.limit(1).count() else self._scan(multi_line=not in_splits)
 
     def _scan(self, multi_line: bool) -> DataFrame:
         rows = self.spark.read.csv(
@@ -132,8 +142,16 @@ class _CsvTable:
         )
         return rows if self.is_numbered else self._with_position(rows)
 
-    def _assemble(self) -> DataFrame:
-        records = assemble_records(self._with_position(self._lines(self.path)))
+    def _assemble(self, scratch_folder: str | None) -> DataFrame:
+        looks_whole = (F.col("value") != self.header_line) & F.expr(csv_sql.is_full_line("value", len(self.names)))
+        whole, joined = assemble_records(self._with_position(self._lines(self.path)), looks_whole, scratch_folder)
+        records = whole.unionByName(self._checked_body(joined))
+        split = records.selectExpr(f"{csv_sql.written_fields('value')} AS fields", "_position")
+        fields = [f"{csv_sql.unquoted(f'get(fields, {at})')} AS {quoted(name)}" for at, name in enumerate(self.names)]
+        return split.selectExpr(*fields, "_position")
+
+    def _checked_body(self, records: DataFrame) -> DataFrame:
+        """The records without the files' headers. Reading fails at the first one that is faulty."""
         fault = f"""
             CASE WHEN NOT {csv_sql.is_whole_record("value")} THEN 'an unclosed quote or text after a closing quote'
                  WHEN is_header AND {csv_sql.fields("value")} != array({", ".join(map(text_sql, self.header))})
@@ -141,9 +159,7 @@ class _CsvTable:
                  WHEN {csv_sql.field_count("value")} > {len(self.names)} THEN 'a record longer than the header' END
         """
         failure = f"raise_error(format_string('%s has %s: %.200s', {text_sql(self.path)}, {fault}, value))"
-        body = records.where(f"IF({fault} IS NULL, NOT is_header, {failure})")
-        fields = [f"{csv_sql.unquoted(f'get(fields, {at})')} AS {quoted(name)}" for at, name in enumerate(self.names)]
-        return body.selectExpr(f"{csv_sql.written_fields('value')} AS fields", "_position").selectExpr(*fields, "_position")
+        return records.where(f"IF({fault} IS NULL, NOT is_header, {failure})").drop("is_header")
 
     def _with_position(self, scanned: DataFrame) -> DataFrame:
         """Add ``_file``, ``_split`` and a ``_position`` that rises through the table, without a shuffle.

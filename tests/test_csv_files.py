@@ -3,11 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartlake.functions.csv_sql import is_full_line
 from cartlake.sources.csv_files import read_csv_table
+from cartlake.sources.csv_lines import assemble_records
 from tests.made_up import ODD_FIELDS, csv_text
 from tests.plain_csv import read_records, values_of
-from tests.support import plan_of, rows_of, settings
+from tests.support import assert_rows, plan_of, rows_of, settings
 
 HEADER = ["id", "b", "c"]
 AS_TEXT = dict.fromkeys(HEADER, "string")
@@ -59,6 +62,29 @@ def test_a_large_file_is_not_read_by_one_task(spark, tmp_path):
         assert "Scan csv" not in plan_of(read_csv_table(spark, str(broken), AS_TEXT))
 
 
+def test_only_the_lines_of_broken_records_are_put_together(spark):
+    texts = ["id,b,c", "1,2,3", '4,"x', "5,6,7", 'y",8', '9,"a,b",c\r', "", "10"]
+    numbered = [(text, "t.csv", 0, position) for position, text in enumerate(texts)]
+    lines = spark.createDataFrame(numbered, "value string, _file string, _split bigint, _position bigint")
+    whole, joined = assemble_records(lines, F.expr(is_full_line("value", 3)))
+    assert_rows(whole.select("_position", "value"), [(1, "1,2,3"), (5, '9,"a,b",c')])
+    assert_rows(joined, [(0, True, "id,b,c"), (2, False, '4,"x\n5,6,7\ny",8'), (7, False, "10")])
+    assert "hashpartitioning" not in plan_of(whole)
+
+
+def test_quoted_lines_that_look_like_records_stay_in_their_field(spark, tmp_path, splitting):
+    pasted_tables = ["\n" + "a,b,c\n" * lines + "id,b,c\nd,e,f" for lines in (0, 1, 3, 400)]
+    text = csv_text([HEADER, *made_up_records([*pasted_tables, "x", "y"], count=40)])
+    assert read_in_order(spark, write(tmp_path / "t.csv", text)) == values_of(read_records(text))
+
+
+def test_files_may_quote_the_same_header_differently(spark, tmp_path, splitting):
+    records = made_up_records(ODD_FIELDS)
+    write(tmp_path / "a.csv", csv_text([HEADER, *records[:100]]))
+    write(tmp_path / "b.csv", csv_text([HEADER, *records[100:]], quote_all=True))
+    assert read_in_order(spark, tmp_path) == values_of([HEADER, *records])
+
+
 def test_stray_quotes_in_unquoted_fields_open_nothing(spark, tmp_path, splitting):
     text = "id,b,c\n" + '1,5" disk,x\n2,"two\nlines",y\n3,7" disk,"a\nb"\n' * 40
     assert read_in_order(spark, write(tmp_path / "t.csv", text)) == values_of(read_records(text))
