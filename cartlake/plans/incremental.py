@@ -15,7 +15,7 @@ from cartlake.functions.times import year_month
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.frames import with_keys
 from cartlake.plans import gold, star
-from cartlake.schemas import LINE_NO, ORDER_COLUMNS, PURCHASED_AT
+from cartlake.schemas import LINE_NO, ORDER_COLUMNS, ORDER_TIMES, PURCHASED_AT
 from cartlake.scratch import materialize, temporary_folder
 from cartlake.sources.lake import GOLD, SILVER, Lake
 from cartlake.sources.merge_table import MergeTable
@@ -47,11 +47,10 @@ def arrival_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
             yield updates.where(F.col(LINE_NO).between(start, min(start + size - 1, last)))
 
 
-def _as_exported(orders: DataFrame) -> DataFrame:
-    """Give orders that no update has touched the version of the export."""
-    if "exported_at" in orders.columns:
-        return orders
-    return orders.withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
+def _with_all_times(orders: DataFrame) -> DataFrame:
+    """Add absent times as null. A null ``exported_at`` marks an order that no update has touched."""
+    absent = [name for name in (*ORDER_TIMES, "exported_at") if name not in orders.columns]
+    return orders.withColumns(dict.fromkeys(absent, F.lit(None).cast("timestamp_ntz")))
 
 
 def _bookkeeping() -> list[Column | str]:
@@ -67,7 +66,7 @@ class CurrentOrders:
 
     def create(self, orders: DataFrame) -> None:
         """Start from the orders of a full export, one row per id."""
-        self.table.create(_as_exported(orders).select(*ORDER_COLUMNS, *_bookkeeping()))
+        self.table.create(_with_all_times(orders).select(*ORDER_COLUMNS, *_bookkeeping()))
 
     def apply(self, updates: DataFrame) -> list[str | None]:
         """Merge one batch of standardized updates, and return the months that it rewrote."""
@@ -86,7 +85,7 @@ class CurrentFact:
 
     def create(self) -> None:
         """Start from a full build."""
-        orders = _as_exported(first_per_key(self.tables.standardized("orders"), "order_id"))
+        orders = _with_all_times(first_per_key(self.tables.standardized("orders"), "order_id"))
         self.table.create(self._fact_rows(orders, gold.order_rollups(self.tables)))
 
     def apply(self, updates: DataFrame) -> list[str | None]:
