@@ -1,4 +1,4 @@
-"""The command line: the whole load, each of its stages, order updates, streams and any job by name."""
+"""The command line: the whole load, each of its stages, releases, order updates, streams and any job by name."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from cartlake.jobs import all_jobs
 from cartlake.operators.cleaning import standardize
 from cartlake.plans import bronze, gold, incremental, silver, views
 from cartlake.plans.refresh import RefreshError, refresh
+from cartlake.plans.releases import Releases, release_load
 from cartlake.quality import gate
 from cartlake.schemas import ORDER_TIMES
 from cartlake.session import build_session
@@ -39,6 +40,22 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     refresh(spark, args.input, _holiday_responses(spark, args), args.lake, args.run_time, dict(args.table))
 
 
+def _release(spark: SparkSession, args: Arguments) -> None:
+    """Run the whole load unseen, and publish it as the lake's next release if it passes the gate."""
+    releases, responses = Releases(spark, args.lake), _holiday_responses(spark, args)
+    log.info("Published release %d", release_load(releases, args.input, responses, args.run_time, dict(args.table)))
+
+
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """List the tables of every release, with their rows and changed columns."""
+    _deliver(Releases(spark, args.lake).history().orderBy("release_no", "layer", "table_name"), args)
+
+
+def _rollback(spark: SparkSession, args: Arguments) -> None:
+    """Publish an earlier release again."""
+    log.info("Published release %d", Releases(spark, args.lake).roll_back(args.release))
+
+
 def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Land the CSV tables and the holiday feed."""
     lake, responses = Lake(spark, args.lake), _holiday_responses(spark, args)
@@ -61,14 +78,20 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
     gold.replace_gold(Lake(spark, args.lake))
 
 
+def _as_readers_see_it(spark: SparkSession, args: Arguments) -> Lake:
+    """The chosen or newest release of a lake that has releases, and otherwise the lake itself."""
+    release = Releases(spark, args.lake).open(args.release)
+    return release if release.number else Lake(spark, args.lake)
+
+
 def _views(spark: SparkSession, args: Arguments) -> None:
     """Publish the dashboard's views in a database of the session's catalog."""
-    log.info("Published %s", ", ".join(views.publish_views(Lake(spark, args.lake), args.database)))
+    log.info("Published %s", ", ".join(views.publish_views(_as_readers_see_it(spark, args), args.database)))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Answer a Spark SQL query over the dashboard's views."""
-    views.publish_views(Lake(spark, args.lake))
+    views.publish_views(_as_readers_see_it(spark, args))
     _deliver(spark.sql(args.query), args)
 
 
@@ -88,17 +111,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         return arriving(spark, f"{args.input}/{table}", table)
 
     starters = {
-        "items": lambda: [layers.land_stream(lake, "order_items", rows("order_items"), trigger)],
+        "items": lambda: layers.land_stream(lake, "order_items", rows("order_items"), trigger),
         "payments": lambda: layers.clean_payments(lake, rows("payments"), trigger),
-        "order-state": lambda: [order_state.track_order_states(lake, rows("order_updates"), trigger)],
-        "monthly-revenue": lambda: [totals.track_monthly_revenue(lake, rows("payments"), standing("orders"), trigger)],
-        "hourly-orders": lambda: [totals.track_hourly_orders(lake, rows("orders"), standing("customers"), trigger)],
-        "complaints": lambda: [complaints.match_complaints(lake, rows("orders"), rows("reviews"), trigger)],
+        "order-state": lambda: order_state.track_order_states(lake, rows("order_updates"), trigger),
+        "monthly-revenue": lambda: totals.track_monthly_revenue(lake, rows("payments"), standing("orders"), trigger),
+        "hourly-orders": lambda: totals.track_hourly_orders(lake, rows("orders"), standing("customers"), trigger),
+        "complaints": lambda: complaints.match_complaints(lake, rows("orders"), rows("reviews"), trigger),
     }
-    queries = starters[args.stream]()
-    # Each is polled in turn, so that the failure of one isn't hidden by another that runs on.
-    while not all([query.awaitTermination(1) for query in queries]):
-        continue
+    starters[args.stream]().awaitTermination()
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
@@ -139,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="new folder for the whole result as Parquet; without it, rows are shown")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
+    version = argparse.ArgumentParser(add_help=False)
+    version.add_argument("--release", type=int, help="which release of a versioned lake; by default the newest")
+
     parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -152,8 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     command("silver", _silver, lake)
     command("gate", _gate, lake)
     command("gold", _gold, lake)
-    command("views", _views, lake).add_argument("--database", default="default")
-    command("sql", _sql, lake, result).add_argument("query")
+    command("views", _views, lake, version).add_argument("--database", default="default")
+    command("sql", _sql, lake, version, result).add_argument("query")
+    command("release", _release, lake, inputs)
+    command("history", _history, lake, result)
+    command("rollback", _rollback, lake).add_argument("release", type=int)
     command("update", _update, lake).add_argument("--updates", required=True, help="Parquet table of changed orders")
     stream = command("stream", _stream, lake)
     stream.add_argument("stream", choices=STREAMS)

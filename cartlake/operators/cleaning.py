@@ -15,7 +15,6 @@ _GROUP_KEY = "_group_key"
 
 
 def _nan_rules(rows: DataFrame) -> dict[str, str]:
-    """Null is to be the only missing value. Spark would sum NaN and sort it above every number."""
     return {name: f"nanvl({quoted(name)}, NULL)" for name, kind in rows.dtypes if kind in ("double", "float")}
 
 
@@ -28,6 +27,11 @@ def _trim_rules(rows: DataFrame) -> dict[str, str]:
     return {name: trimmed_sql(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
 
 
+def nan_as_null(rows: DataFrame) -> DataFrame:
+    """Make null the only missing number. Spark would sum NaN and sort it above every other."""
+    return replace_columns(rows, _nan_rules(rows))
+
+
 def parse_times(rows: DataFrame, time_columns: Collection[str]) -> DataFrame:
     """Read the listed columns as timestamps. A bad value becomes null, and an absent column is skipped."""
     return replace_columns(rows, _time_rules(rows, time_columns))
@@ -54,7 +58,7 @@ def clean(rows: DataFrame, time_columns: Collection[str] = (), grouped_by: str |
     each value's rows together, so that grouping or joining by it afterwards needs no second one.
     """
     named = normalize_names(rows)
-    comparable = replace_columns(named, _nan_rules(named))
+    comparable = nan_as_null(named)
     rules = _trim_rules(named) | _time_rules(named, time_columns)
     if grouped_by is None:
         return replace_columns(drop_repeats(comparable), rules)

@@ -19,6 +19,7 @@ from cartlake.operators.dedup import first_per_key
 from cartlake.operators.frames import literal_rows, with_keys
 from cartlake.plans import bronze, gold, star
 from cartlake.plans.incremental import NEWEST_FIRST
+from cartlake.plans.refresh import run_stages
 from cartlake.schemas import EXPORT_SCHEMAS, ORDER_TIMES, TIME_COLUMNS
 from cartlake.session import concurrently
 from cartlake.sources import files
@@ -51,8 +52,13 @@ class Release(Lake):
         return known.path if known else super().path(layer, table)
 
     def replace(self, layer: str, table: str, rows: DataFrame) -> Written:
-        written = Lake(self.spark, self.root).replace(layer, table, rows)
-        self.tables[layer, table] = TableVersion(*written, rows.columns)
+        return self._enlist(Lake(self.spark, self.root).replace(layer, table, rows), rows)
+
+    def add_snapshot(self, table: str, stamp: str, rows: DataFrame) -> Written:
+        return self._enlist(super().add_snapshot(table, stamp, rows), rows)
+
+    def _enlist(self, written: Written, rows: DataFrame) -> Written:
+        self.tables[written.layer, written.table_name] = TableVersion(*written, rows.columns)
         return written
 
 
@@ -126,8 +132,21 @@ class Releases:
         return f"{self.root}/release={number}"
 
 
+def release_load(
+    releases: Releases,
+    input_folder: str,
+    holiday_responses: DataFrame,
+    run_time: datetime | None = None,
+    table_names: Mapping[str, str] | None = None,
+) -> int:
+    """Run the whole load unseen and then publish it. If the gate or a stage fails, readers keep the last release."""
+    release = releases.open()
+    run_stages(release, input_folder, holiday_responses, run_time, table_names)
+    return releases.publish(release)
+
+
 def release_export(releases: Releases, raw_tables: Mapping[str, DataFrame], run_time: datetime) -> int:
-    """Publish a full export in all three layers."""
+    """Publish a full Parquet export in all three layers, without the gate."""
     release = releases.open()
 
     def load(table: str) -> None:

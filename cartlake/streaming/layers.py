@@ -1,4 +1,4 @@
-"""Filling Bronze and Silver from streams."""
+"""Filling Bronze and Silver from streams. Their tables lie under ``streams``, where no full load replaces them."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.times import stamp_now
-from cartlake.operators.cleaning import clean
+from cartlake.operators.cleaning import nan_as_null, trim_text
 from cartlake.schemas import INGESTION_TS, SOURCE_FILE
 from cartlake.sources.lake import BRONZE, QUARANTINE, SILVER, Lake
-from cartlake.streaming.plumbing import UNTIL_CAUGHT_UP, Trigger, append_to
+from cartlake.streaming.plumbing import UNTIL_CAUGHT_UP, BatchFolders, Trigger, append_to, first_arrivals, on_each_batch
+
+PAYMENTS = "streams/payments"
 
 
 def land_stream(lake: Lake, table: str, rows: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -26,13 +28,17 @@ def landed(lake: Lake, table: str) -> DataFrame:
     return lake.read(BRONZE, f"streams/{table}")
 
 
-def clean_payments(lake: Lake, payments: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-    """Append each distinct payment once to Silver ``payments``, or to quarantine ``payments`` if it is negative.
+def streamed_payments(lake: Lake, layer: str = SILVER) -> BatchFolders:
+    """The payments that ``clean_payments`` has accepted or, in the quarantine layer, set aside."""
+    return BatchFolders(lake.spark, lake.path(layer, PAYMENTS))
+
 
-    The two queries divide the rows before they look for repeats, so no row is remembered twice.
-    """
+def clean_payments(lake: Lake, payments: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Append each distinct payment once to Silver ``streams/payments``, or to quarantine if it is negative."""
     is_negative = F.coalesce(F.col("payment_value") < 0, F.lit(False))
-    return [
-        append_to(clean(payments.where(~is_negative)), lake, SILVER, "payments", trigger),
-        append_to(clean(payments.where(is_negative)), lake, QUARANTINE, "payments", trigger),
-    ]
+
+    def divide(rows: DataFrame, batch: int) -> None:
+        streamed_payments(lake, QUARANTINE).write(rows.where(is_negative), batch)
+        streamed_payments(lake, SILVER).write(rows.where(~is_negative), batch)
+
+    return on_each_batch(trim_text(first_arrivals(nan_as_null(payments))), lake, SILVER, PAYMENTS, trigger, divide)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.schemas import EXPORT_SCHEMAS, LINE_NO
@@ -33,6 +34,17 @@ def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the batch that first brings it, for use with ``on_each_batch``.
+
+    A stream's ``distinct`` shuffles every copy of a row to the same task. An aggregation merges the copies
+    before the shuffle, and a row is new for as long as only one batch has seen it.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def _writer(rows: DataFrame, lake: Lake, layer: str, table: str, trigger: Trigger) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", lake.path("_progress", f"{layer}/{table}")).trigger(**trigger)
 
@@ -42,6 +54,52 @@ def append_to(rows: DataFrame, lake: Lake, layer: str, table: str, trigger: Trig
     return _writer(rows, lake, layer, table, trigger).format("parquet").start(lake.path(layer, table))
 
 
+def on_each_batch(
+    stream: DataFrame, lake: Lake, layer: str, table: str, trigger: Trigger, store: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Hand ``store`` the rows that each batch updates, and its number. After a stop, the last batch may come again."""
+
+    def store_computed(batch: DataFrame, number: int) -> None:
+        # Spark commits a batch's state only if all of it is read, which a join may skip or do twice.
+        batch.persist().count()
+        try:
+            store(batch, number)
+        finally:
+            batch.unpersist()
+
+    return _writer(stream, lake, layer, table, trigger).outputMode("update").foreachBatch(store_computed).start()
+
+
+@dataclass(frozen=True)
+class BatchFolders:
+    """One Parquet folder per batch. A replayed batch replaces its own, and readers get only finished ones."""
+
+    spark: SparkSession
+    path: str
+    kind: str = "batch"
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        files.overwriting(rows).parquet(self._folder(batch))
+
+    def is_finished(self, batch: int) -> bool:
+        return files.is_complete(self.spark, self._folder(batch))
+
+    def finished(self) -> list[int]:
+        """The finished batches in order. A stream starts none before the last is stored, so only that can be open."""
+        batches = sorted(map(int, files.partition_values(self.spark, self.path, self.kind)))
+        return batches[:-1] if batches and not self.is_finished(batches[-1]) else batches
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all finished ones."""
+        folders = [files.literal(self._folder(batch)) for batch in (self.finished() if batches is None else batches)]
+        if not folders:
+            raise MissingTableError(f"No batch has reached {self.path} yet")
+        return self.spark.read.parquet(*folders)
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/{self.kind}={batch}"
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table whose rows change, kept as one folder of changes per batch and combined on reading.
@@ -58,47 +116,32 @@ class LiveTable:
     compact_every: int = 32
 
     def maintain(
-        self, stream: DataFrame, trigger: Trigger, summarize: Callable[[DataFrame], DataFrame] | None = None
+        self, stream: DataFrame, trigger: Trigger, summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> StreamingQuery:
         """Store the rows that each batch of ``stream`` updates, or what ``summarize`` makes of them."""
-
-        def store_summary(batch: DataFrame, number: int) -> None:
-            # Spark commits a batch's state only if all of it is read, which a join may skip or do twice.
-            batch.persist().count()
-            try:
-                self.store(summarize(batch), number)
-            finally:
-                batch.unpersist()
-
-        writer = _writer(stream, self.lake, self.layer, self.table, trigger).outputMode("update")
-        return writer.foreachBatch(store_summary if summarize else self.store).start()
+        return on_each_batch(
+            stream, self.lake, self.layer, self.table, trigger, lambda rows, batch: self.store(summarize(rows), batch)
+        )
 
     def store(self, changes: DataFrame, batch: int) -> None:
         """Record one batch's changes."""
-        files.overwriting(changes.selectExpr("*", f"{batch}L AS {BATCH}")).parquet(self._folder("changes", batch))
-        if (batch + 1) % self.compact_every == 0 and not self._is_complete("through", batch):
-            files.overwriting(self._combined()).parquet(self._folder("through", batch))
+        self._folders("changes").write(changes.withColumn(BATCH, F.lit(batch).cast("bigint")), batch)
+        compacted = self._folders("through")
+        if (batch + 1) % self.compact_every == 0 and not compacted.is_finished(batch):
+            compacted.write(self._combined(), batch)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         return self._combined().drop(BATCH)
 
     def _combined(self) -> DataFrame:
-        compacted = next((batch for batch in self._newest_first("through") if self._is_complete("through", batch)), -1)
-        later = [batch for batch in self._newest_first("changes") if batch > compacted]
-        folders = [self._folder("changes", batch) for batch in later if self._is_complete("changes", batch)]
-        if compacted >= 0:
-            folders.append(self._folder("through", compacted))
-        if not folders:
-            raise MissingTableError(f"No batch has reached {self.layer} table {self.table} yet")
-        return self.combine(self.lake.spark.read.parquet(*map(files.literal, folders)))
-
-    def _folder(self, kind: str, batch: int) -> str:
-        return f"{self.lake.path(self.layer, self.table)}/{kind}={batch}"
-
-    def _is_complete(self, kind: str, batch: int) -> bool:
-        return files.is_complete(self.lake.spark, self._folder(kind, batch))
-
-    def _newest_first(self, kind: str) -> list[int]:
-        batches = files.partition_values(self.lake.spark, self.lake.path(self.layer, self.table), kind)
-        return sorted(map(int, batches), reverse=True)
+        changes, compacted = self._folders("changes"), self._folders("through")
+        through = max(compacted.finished(), default=None)
+        if through is None:
+            return self.combine(changes.read())
+        later = [batch for batch in changes.finished() if batch > through]
+        base = compacted.read([through])
+        return self.combine(base.unionByName(changes.read(later))) if later else base
+
+    def _folders(self, kind: str) -> BatchFolders:
+        return BatchFolders(self.lake.spark, self.lake.path(self.layer, self.table), kind)

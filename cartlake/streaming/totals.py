@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.money import money_total, rounded_total
 from cartlake.functions.times import hour_start, year_month
-from cartlake.operators.cleaning import clean, standardize
+from cartlake.operators.cleaning import nan_as_null, standardize, trim_text
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
 from cartlake.schemas import PURCHASED_AT
 from cartlake.scratch import materialize
 from cartlake.sources.lake import GOLD, Lake
-from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, Trigger
+from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, Trigger, first_arrivals
 
 
 def _monthly_table(lake: Lake) -> LiveTable:
@@ -45,7 +45,8 @@ def track_monthly_revenue(
         dated = per_order.join(months, "order_id").groupBy("ano_mes")
         return dated.agg(money_total("paid").alias("receita"), F.sum("rows").alias("payment_count"))
 
-    return _monthly_table(lake).maintain(clean(with_keys(payments, "order_id")), trigger, by_month)
+    new_payments = first_arrivals(nan_as_null(with_keys(payments, "order_id"))).select("order_id", "payment_value")
+    return _monthly_table(lake).maintain(trim_text(new_payments), trigger, by_month)
 
 
 def live_monthly_revenue(lake: Lake) -> DataFrame:
@@ -73,7 +74,8 @@ def track_hourly_orders(
         placed = lookup(per_customer, states, "customer_id", spread_by="hour_start", origin=batch)
         return placed.groupBy("hour_start", "customer_state").agg(F.sum("count").alias("order_count"))
 
-    return _hourly_table(lake).maintain(with_keys(purchases, "order_id", PURCHASED_AT).distinct(), trigger, by_hour)
+    new_purchases = first_arrivals(with_keys(purchases, "order_id", PURCHASED_AT)).drop("order_id")
+    return _hourly_table(lake).maintain(new_purchases, trigger, by_hour)
 
 
 def live_hourly_orders(lake: Lake) -> DataFrame:

@@ -6,12 +6,12 @@ import pytest
 
 from cartlake.cli import main
 from cartlake.plans import star
-from cartlake.sources.lake import GOLD
+from cartlake.sources.lake import GOLD, SILVER
 from cartlake.sources.tables import Export
-from cartlake.streaming import totals
+from cartlake.streaming import layers, totals
 from tests.five_orders import write_files
 from tests.made_up import write_export
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def inputs(folder):
@@ -37,6 +37,28 @@ def test_a_failed_gate_is_reported_and_sets_the_exit_status(lake, tmp_path, capl
     assert "non_negative failed on payments.payment_value: observed 1" in caplog.text
 
 
+def test_readers_see_only_releases_that_passed_the_gate(spark, lake, tmp_path, capsys):
+    def release(name, **changes):
+        return main(["release", "--lake", lake.root, *inputs(write_files(tmp_path / name, **changes))])
+
+    def revenue(*options):
+        assert main(["sql", "--lake", lake.root, *options, "SELECT sum(receita) FROM vw_receita_mensal"]) == 0
+        return float(capsys.readouterr().out.split("|")[-2])
+
+    assert release("first") == 0
+    assert release("faulty", payments="o5,boleto,1,-1\n") == 1
+    assert revenue() == 170
+    assert release("second", payments="o5,boleto,1,7\n") == 0
+    assert (revenue(), revenue("--release", "1")) == (177, 170)
+    assert main(["rollback", "--lake", lake.root, "1"]) == 0
+    assert revenue() == 170
+
+    assert main(["history", "--lake", lake.root, "--output", f"{tmp_path}/history"]) == 0
+    payments = spark.read.parquet(f"{tmp_path}/history").where("table_name = 'payments'")
+    expected = [(layer, *numbers) for layer in ("bronze", "silver") for numbers in ((1, 1), (2, 2), (3, 1))]
+    assert_rows(payments.select("layer", "release_no", "written_in"), expected)
+
+
 def test_a_report_runs_on_the_lakes_silver_tables(spark, loaded, tmp_path):
     assert main(["run", "business_day_delivery", "--data", loaded.root, "--output", f"{tmp_path}/out"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("o1", 1, 1), ("o2", 5, 4), ("o4", 0, 0)])
@@ -52,6 +74,11 @@ def test_updates_and_streams_continue_a_loaded_lake(spark, loaded, tmp_path):
     assert main(["stream", "monthly-revenue", "--lake", loaded.root, "--input", f"{tmp_path}/arrivals"]) == 0
     assert_rows(totals.live_monthly_revenue(loaded), [("2018-06", 12.5, 1)])
 
+    loaded_payments = rows_of(loaded.read(SILVER, "payments"))
+    assert main(["stream", "payments", "--lake", loaded.root, "--input", f"{tmp_path}/arrivals"]) == 0
+    assert_rows(layers.streamed_payments(loaded).read(), [("o5", 1, "card", 1, 12.5)])
+    assert_rows(loaded.read(SILVER, "payments"), loaded_payments)
+
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0

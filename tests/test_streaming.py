@@ -1,6 +1,7 @@
 """Streams give the batch answer after every wave of files, across restarts and replayed batches."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,10 +13,10 @@ from cartlake.operators.cleaning import clean
 from cartlake.plans import star
 from cartlake.plans.incremental import winning_updates
 from cartlake.schemas import DELIVERED_AT, ESTIMATED_AT, ORDER_TIMES, PURCHASED_AT
-from cartlake.sources.lake import GOLD, QUARANTINE, SILVER, MissingTableError
+from cartlake.sources.lake import GOLD, QUARANTINE, MissingTableError
 from cartlake.sources.tables import Export
 from cartlake.streaming import complaints, layers, order_state, totals
-from cartlake.streaming.plumbing import BATCH, LiveTable, arriving
+from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, arriving, first_arrivals, on_each_batch
 from tests.support import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster", "foreign_session")
@@ -39,17 +40,18 @@ def waves(spark, export, lake, tmp_path):
         for wave in range(3):
             for seed, (table, folder) in enumerate(folders.items()):
                 export.stored(table).randomSplit([1.0] * 3, seed)[wave].repartition(2).write.parquet(folder, "append")
-            for query in start(*[arriving(spark, folder, table) for table, folder in folders.items()]):
-                query.awaitTermination()
+            start(*[arriving(spark, folder, table) for table, folder in folders.items()]).awaitTermination()
             yield spark.read.parquet(folders[tables[0]])
-            for record in Path(lake.root).glob(f"_progress/*/*/commits/*{wave}*"):
+            records = list(Path(lake.root).glob(f"_progress/**/commits/*{wave}*"))
+            assert records
+            for record in records:
                 record.unlink()
 
     return deliver
 
 
 def test_every_item_lands_once_with_lineage(lake, waves):
-    for arrived in waves(["order_items"], lambda items: [layers.land_stream(lake, "order_items", items)]):
+    for arrived in waves(["order_items"], lambda items: layers.land_stream(lake, "order_items", items)):
         landed = layers.landed(lake, "order_items")
         assert_rows(landed.drop("_ingestion_ts"), rows_of(arrived.select("*", "_metadata.file_name")))
         assert all(re.fullmatch(r"\d{8}_\d{6}", stamp) for (stamp,) in rows_of(landed.select("_ingestion_ts")))
@@ -58,12 +60,25 @@ def test_every_item_lands_once_with_lineage(lake, waves):
 def test_payments_are_cleaned_across_batches_and_negatives_set_aside(lake, waves):
     for arrived in waves(["payments"], lambda payments: layers.clean_payments(lake, payments)):
         cleaned = rows_of(clean(arrived))
-        assert_rows(lake.read(SILVER, "payments"), [row for row in cleaned if (row[-1] or 0) >= 0])
-        assert_rows(lake.read(QUARANTINE, "payments"), [row for row in cleaned if (row[-1] or 0) < 0])
+        assert_rows(layers.streamed_payments(lake).read(), [row for row in cleaned if (row[-1] or 0) >= 0])
+        assert_rows(layers.streamed_payments(lake, QUARANTINE).read(), [row for row in cleaned if (row[-1] or 0) < 0])
+
+
+def test_a_row_is_new_only_in_the_batch_that_first_brings_it(spark, lake, tmp_path):
+    folder, batches = str(tmp_path / "arrivals"), []
+
+    def remember(rows, _):
+        batches.append(Counter(row.n for row in rows.collect()))
+
+    for values in ([1] * 5000 + [2, None], [1, None, 3, 3], [2, 3]):
+        spark.createDataFrame(zip(values), "n int").write.parquet(folder, "append")
+        new_rows = first_arrivals(spark.readStream.schema("n int").parquet(folder))
+        on_each_batch(new_rows, lake, GOLD, "numbers", UNTIL_CAUGHT_UP, remember).awaitTermination()
+    assert batches == [Counter([1, 2, None]), Counter([3]), Counter()]
 
 
 def test_an_older_update_never_overrides_a_newer_one(lake, waves):
-    for arrived in waves(["order_updates"], lambda updates: [order_state.track_order_states(lake, updates)]):
+    for arrived in waves(["order_updates"], lambda updates: order_state.track_order_states(lake, updates)):
         updates = clean(arrived, ORDER_TIMES)
         first_seen = updates.groupBy("order_id").agg(F.min("exported_at").alias("first"))
         expected = winning_updates(updates).join(first_seen, "order_id").select(
@@ -74,7 +89,7 @@ def test_an_older_update_never_overrides_a_newer_one(lake, waves):
 
 def test_monthly_revenue_is_current_after_every_wave(lake, export, waves):
     orders = export.entities("orders")
-    for arrived in waves(["payments"], lambda payments: [totals.track_monthly_revenue(lake, payments, orders)]):
+    for arrived in waves(["payments"], lambda payments: totals.track_monthly_revenue(lake, payments, orders)):
         months = clean(arrived).join(orders, "order_id").groupBy(year_month(PURCHASED_AT))
         expected = months.agg(money_total("payment_value").cast("double"), F.count("*"))
         assert_rows(totals.live_monthly_revenue(lake), rows_of(expected))
@@ -82,7 +97,7 @@ def test_monthly_revenue_is_current_after_every_wave(lake, export, waves):
 
 def test_late_purchases_count_in_their_own_hour(lake, export, waves):
     customers = export.entities("customers")
-    for arrived in waves(["orders"], lambda orders: [totals.track_hourly_orders(lake, orders, customers)]):
+    for arrived in waves(["orders"], lambda orders: totals.track_hourly_orders(lake, orders, customers)):
         purchases = clean(arrived, ORDER_TIMES).select("order_id", "customer_id", PURCHASED_AT).distinct()
         placed = purchases.dropna(subset=["order_id", PURCHASED_AT]).join(customers, "customer_id", "left")
         hour = F.expr(f"CAST(left(string({PURCHASED_AT}), 13) || ':00:00' AS timestamp_ntz)")
@@ -90,7 +105,7 @@ def test_late_purchases_count_in_their_own_hour(lake, export, waves):
 
 
 def test_complaints_match_once_whichever_side_comes_first(lake, export, waves):
-    list(waves(["orders", "reviews"], lambda orders, reviews: [complaints.match_complaints(lake, orders, reviews)]))
+    list(waves(["orders", "reviews"], lambda orders, reviews: complaints.match_complaints(lake, orders, reviews)))
     pairs = export.cleaned("orders").where(star.is_late()).join(export.cleaned("reviews"), "order_id")
     in_time = f"review_creation_date BETWEEN {ESTIMATED_AT} AND {DELIVERED_AT} + INTERVAL 30 DAYS"
     columns = ("order_id", DELIVERED_AT, ESTIMATED_AT, "review_id", "review_score", "review_creation_date")
