@@ -29,7 +29,7 @@ def forecast_orders(orders: DataFrame, start: date = FORECAST_START, horizon: in
     """
     first_day = f"DATE '{start.isoformat()}'"
     day = F.expr(f"datediff(date({PURCHASED_AT}), {first_day}) AS day")
-    daily = with_keys(orders, PURCHASED_AT).groupBy("customer_state", day).agg(F.expr("count(*) AS orders"))
+    daily = with_keys(orders, PURCHASED_AT).groupBy("customer_state", day).agg(F.count("*").alias("orders"))
     recent_orders = f"sum(IF(day BETWEEN {-7 * FITTED_WEEKS} AND -1, orders, 0))"
     counts, overall = materialize_measuring(daily, recent=f"zeroifnull({recent_orders})", first="zeroifnull(min(day))")
 
@@ -57,7 +57,7 @@ def _marketplace_forecast(counts: DataFrame, first_order: int, horizon: int) ->
     zeros = counts.sparkSession.range(first_fitted, 0, numPartitions=1).selectExpr("int(id) AS day", "0L AS orders")
     fitted = counts.where(f"day BETWEEN {first_fitted} AND -1").select(*zeros.columns).union(zeros)
     by_weekday = fitted.selectExpr("*", "pmod(day, 7) AS weekday").groupBy("weekday", "day")
-    totals = by_weekday.agg(F.expr("sum(orders) AS orders"))
+    totals = by_weekday.agg(F.sum("orders").alias("orders"))
     same_weekday = "OVER (PARTITION BY weekday)"
     ordinary = totals.selectExpr("*", f"median(orders) {same_weekday} AS typical").selectExpr(
         "weekday", "day", "least(orders, 1.25 * typical + 3 * sqrt(typical + 1)) AS orders"

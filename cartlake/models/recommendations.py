@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlake.models import TRAINING_CUTOFF
 from cartlake.models.learning import is_before
-from cartlake.operators.cooccurrence import repeated_pairs
+from cartlake.operators.cooccurrence import basket_members, repeated_pairs
 from cartlake.operators.dedup import top_per_key
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
@@ -37,12 +37,12 @@ def _popularity(owned: DataFrame) -> DataFrame:
     buyers = owned.agg(F.count_distinct(BUYER)).scalar()
     ranked = running_totals(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"], {"place": "1"})
     share = (F.col("count") / buyers).alias("popularity")
-    return materialize(ranked.select(F.expr("product_id AS offered"), "place", share))
+    return materialize(ranked.select(F.col("product_id").alias("offered"), "place", share))
 
 
 def association_rules(purchases: DataFrame) -> DataFrame:
     """For each ``product_id``: the products ``offered`` with it in repeated orders, and the rule's ``score``."""
-    pairs = repeated_pairs(purchases.selectExpr("order_id AS basket", "product_id AS item"))
+    pairs = repeated_pairs(basket_members(purchases, "order_id", "product_id"))
     directed = pairs.selectExpr(
         "shared", "stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b) AS (product_id, offered, baskets)"
     )
@@ -76,7 +76,7 @@ def recommend(orders: DataFrame, items: DataFrame, cutoff: date = TRAINING_CUTOF
     summed = evidence.groupBy(BUYER, "offered").agg(
         # Summed as whole numbers, so that ties don't depend on the order in which the rules arrive.
         F.expr("zeroifnull(sum(bigint(score * 1e7))) / 1e7 + max(popularity) AS score"),
-        F.expr("max(place) AS place"),
+        F.max("place").alias("place"),
         F.expr("count(is_owned) > 0 AS is_owned"),
     )
     best = top_per_key(summed.where("NOT is_owned"), BUYER, "score DESC, place", k)

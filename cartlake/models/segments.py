@@ -37,7 +37,7 @@ def _centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]
     """
     cell = [F.expr(f"floor({axis} * {CELLS_PER_DEVIATION})") for axis in points.columns]
     centre_of_mass = ", ".join(f"avg({axis})" for axis in points.columns)
-    cells = points.groupBy(*cell).agg(F.expr(f"array({centre_of_mass}) AS point"), F.expr("count(*) AS buyers"))
+    cells = points.groupBy(*cell).agg(F.expr(f"array({centre_of_mass}) AS point"), F.count("*").alias("buyers"))
     with temporary_folder(points.sparkSession) as folder:
         stored = materialize(cells.select("point", "buyers"), folder)
         weighted = stored.select(array_to_vector("point").alias("features"), "buyers")

@@ -11,64 +11,82 @@ ones. What is left of a basket is cut into tiles, so that no task gets more than
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
+from cartlake.operators.frames import with_keys
+from cartlake.operators.joins import lookup, salted_join
+from cartlake.operators.sizing import hot_keys
 from cartlake.scratch import materialize
 
 TILE_SIZE = 1024
 
 
+def basket_members(lines: DataFrame, basket: str, item: str) -> DataFrame:
+    """Each non-null ``basket`` and ``item`` once, with the basket's ``size``. It is stored, to be read many times."""
+    known = with_keys(lines, basket, item).select(basket, item).toDF("basket", "item")
+    hot = hot_keys(known, "basket")
+    if not hot:
+        gathered = known.repartition("basket").distinct()
+        return materialize(gathered.withColumn("size", F.count("*").over(Window.partitionBy("basket"))))
+    members = known.distinct()
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return materialize(salted_join(members, sizes, "basket", "item", hot, "inner"))
+
+
+def basket_count(members: DataFrame) -> DataFrame:
+    """The number of baskets in ``basket_members``. Their sizes tell it without a shuffle of their ids."""
+    return members.groupBy("size").count().selectExpr("sum(count DIV size)")
+
+
 def repeated_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """From distinct, non-null ``basket`` and ``item`` rows: the pairs that share two or more baskets.
+    """From ``basket_members``: the pairs of items that share two or more baskets.
 
     Returns ``item_a`` below ``item_b``, their ``shared`` baskets, and ``baskets_a`` and ``baskets_b``, the
-    number of baskets that hold each. ``members`` is read several times, so pass a stored table.
+    number of baskets that hold each.
+
+    A shared basket in which two items didn't meet is one item's largest. It can only be the smaller of their
+    two largest, and it is shared if the other item is in it too.
     """
-    pairs = _meetings(materialize(_prefixes(members)), tile_size)
-    missed = members.select(F.col("basket").alias("missed_basket"), F.col("item").alias("missed_item"))
-    completed = pairs.join(missed.withColumn("missed", F.lit(1)), missed.columns, "left")
-    shared = (F.col("meetings") + F.zeroifnull("missed")).alias("shared")
+    pairs = _meetings(_prefixes(members), tile_size)
+    missed_item = F.when(F.col("a_sat_out"), F.col("item_b")).otherwise(F.col("item_a"))
+    completed = pairs.withColumn("item", missed_item).join(members, ["basket", "item"], "left")
+    shared = F.expr("meetings + int(size IS NOT NULL) AS shared")
     return completed.select("item_a", "item_b", shared, "baskets_a", "baskets_b").where("shared >= 2")
 
 
-def _with_basket_size(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return lookup(members, sizes, "basket", spread_by="item", how="inner")
-
-
 def _prefixes(members: DataFrame) -> DataFrame:
     """Each item's memberships except that in its ``largest`` basket, with its number of ``baskets``."""
-    items = _with_basket_size(members).groupBy("item").agg(
+    items = members.groupBy("item").agg(
         F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
     )
-    recurring = lookup(members, items.where("baskets > 1"), "item", spread_by="basket", how="inner")
+    recurring = lookup(members.where("size > 1"), items.where("baskets > 1"), "item", spread_by="basket", how="inner")
     return recurring.where("basket != largest.basket")
 
 
-def _meetings(prefixes: DataFrame, tile_size: int) -> DataFrame:
-    """How often two items meet in their prefixes, and the membership that would add one more basket.
+def _tiles(prefixes: DataFrame, tile_size: int) -> DataFrame:
+    """Deal each basket's items into bands of about ``tile_size``, and list the ``members`` of every two bands."""
+    banded = prefixes.selectExpr(
+        "*", f"(size - 1) DIV {tile_size} AS last_band", "pmod(xxhash64(item), last_band + 1) AS band"
+    )
+    copied = banded.selectExpr("*", "explode(sequence(0, last_band)) AS other_band")
+    low_band, high_band = F.least("band", "other_band"), F.greatest("band", "other_band")
+    tiles = copied.groupBy("basket", low_band.alias("low_band"), high_band.alias("high_band"))
+    return tiles.agg(F.collect_list(F.struct("item", "band", "baskets", "largest")).alias("members"))
 
-    A shared basket outside a prefix is one item's largest. It can only be the smaller of the two largest,
-    and it is shared if the other item is in it too.
-    """
-    banded = _with_basket_size(prefixes).where("size > 1").selectExpr(
-        "basket",
-        "struct(item, baskets, largest) AS member",
-        f"(size - 1) DIV {tile_size} AS last_band",
-        "pmod(xxhash64(item), last_band + 1) AS band",
+
+def _meetings(prefixes: DataFrame, tile_size: int) -> DataFrame:
+    """How often two items meet, the ``basket`` that they can have missed, and whether the first sat it out."""
+    firsts = _tiles(prefixes, tile_size).withColumn("a", F.explode("members"))
+    met = firsts.withColumn("b", F.explode("members")).where(
+        "a.item < b.item AND (low_band = high_band OR a.band != b.band)"
     )
-    rows = banded.selectExpr("basket", "member AS x", "band AS tile_x", "explode(sequence(band, last_band)) AS tile_y")
-    columns = banded.selectExpr("basket", "member AS y", "band AS tile_y", "explode(sequence(0, band)) AS tile_x")
-    tiles = rows.hint("merge").join(columns, ["basket", "tile_x", "tile_y"])
-    met = tiles.where("tile_x < tile_y OR x.item < y.item")
     candidates = met.selectExpr(
-        "least(x.item, y.item) AS item_a",
-        "greatest(x.item, y.item) AS item_b",
-        "IF(x.item < y.item, x.baskets, y.baskets) AS baskets_a",
-        "IF(x.item < y.item, y.baskets, x.baskets) AS baskets_b",
-        "least(x.largest, y.largest).basket AS missed_basket",
-        "IF(x.largest = y.largest, item_a, IF(x.largest < y.largest, y.item, x.item)) AS missed_item",
+        "a.item AS item_a",
+        "b.item AS item_b",
+        "a.baskets AS baskets_a",
+        "b.baskets AS baskets_b",
+        "a.largest < b.largest AS a_sat_out",
+        "IF(a_sat_out, a.largest.basket, b.largest.basket) AS basket",
     )
     return candidates.groupBy(*candidates.columns).agg(F.count("*").alias("meetings"))

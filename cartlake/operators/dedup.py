@@ -18,7 +18,7 @@ def drop_repeats(rows: DataFrame, position: str = LINE_NO) -> DataFrame:
     compared = [quoted(name) for name in rows.columns if name != position]
     if position not in rows.columns or not compared:
         return rows.distinct()
-    firsts = rows.groupBy(*compared).agg(F.expr(f"min({position}) AS {position}"))
+    firsts = rows.groupBy(*compared).agg(F.min(position).alias(position))
     return firsts.selectExpr(*map(quoted, rows.columns))
 
 

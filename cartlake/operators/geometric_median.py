@@ -72,10 +72,10 @@ def _measure(tried: DataFrame, group: str) -> DataFrame:
         f"IF(distance > {_NEGLIGIBLE}, nearness / (distance * distance), 0) AS bend",
     )
     sums = offsets.groupBy(group, "bound", "hub_x", "hub_y").agg(
-        F.expr("sum(weight) AS total_weight"),
+        F.sum("weight").alias("total_weight"),
         F.expr("sum(weight * distance) / sum(weight) AS mean_distance"),
         F.expr("sum(IF(nearness = 0, weight, 0)) AS weight_at_hub"),
-        F.expr("sum(nearness) AS nearness"),
+        F.sum("nearness").alias("nearness"),
         F.expr("sum(nearness * dx) AS pull_x"),
         F.expr("sum(nearness * dy) AS pull_y"),
         F.expr("sum(bend * dy * dy) AS curve_xx"),

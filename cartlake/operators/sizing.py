@@ -34,7 +34,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
         return []
     partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.selectExpr(f"{key} AS value").sample(SAMPLED_SHARE, seed=0)
-    counts = sample.rollup("value").agg(F.expr("count(*) AS hits"), F.expr("grouping(value) AS is_total"))
+    counts = sample.rollup("value").agg(F.count("*").alias("hits"), F.grouping("value").alias("is_total"))
     largest = counts.orderBy(F.desc("hits"), F.desc("is_total")).take(partitions)
     return [row.value for row in largest[1:] if row.hits * partitions > largest[0].hits]
 

@@ -78,7 +78,7 @@ def star_coverage(gold: Mapping[str, DataFrame]) -> DataFrame:
         own = gold[table].selectExpr(f"{key} AS key", "true AS is_own")
         pointing = gold[star.FACT].selectExpr(f"{pointer} AS key", "false AS is_own")
         keys = own.unionByName(pointing).groupBy("key").agg(
-            F.expr("count_if(is_own) AS own_rows"), F.expr("count_if(NOT is_own) AS orders")
+            F.count_if("is_own").alias("own_rows"), F.expr("count_if(NOT is_own) AS orders")
         )
         is_key = "key IS NOT NULL AND own_rows > 0"
         return keys.selectExpr(

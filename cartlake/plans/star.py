@@ -45,7 +45,7 @@ def items_per_order(items: DataFrame) -> DataFrame:
     return with_keys(items, "order_id").groupBy("order_id").agg(
         first_non_null("product_id"),
         first_non_null("seller_id"),
-        F.expr("count(order_item_id) AS qtd_itens"),
+        F.count("order_item_id").alias("qtd_itens"),
         rounded_total("price").alias("valor_produtos"),
         rounded_total("freight_value").alias("valor_frete"),
     )
@@ -55,14 +55,14 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
     """An order's amount paid, its largest number of instalments and its payment methods."""
     return with_keys(payments, "order_id").groupBy("order_id").agg(
         rounded_total("payment_value").alias("payment_value"),
-        F.expr("max(payment_installments) AS payment_installments"),
+        F.max("payment_installments").alias("payment_installments"),
         joined_labels("payment_type").alias("payment_types"),
     )
 
 
 def reviews_per_order(reviews: DataFrame) -> DataFrame:
     """An order's mean review score."""
-    return with_keys(reviews, "order_id").groupBy("order_id").agg(F.expr("avg(review_score) AS review_score"))
+    return with_keys(reviews, "order_id").groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
 
 
 def join_rollups(orders: DataFrame, *rollups: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def build_products(products: DataFrame, translation: DataFrame | None = None) ->
 
 def purchase_dates(orders: DataFrame) -> DataFrame:
     """Each date with a purchase, once. The null is dropped after the repeats, so each time is read only once."""
-    dates = orders.groupBy(F.expr(f"date({PURCHASED_AT}) AS data")).agg(F.expr(f"count({PURCHASED_AT}) AS purchases"))
+    dates = orders.groupBy(F.to_date(PURCHASED_AT).alias("data")).agg(F.count(PURCHASED_AT).alias("purchases"))
     return dates.where("purchases > 0").drop("purchases")
 
 

@@ -24,6 +24,7 @@ def publish_views(lake: Lake, database: str | None = None) -> list[str]:
     def named(view: str) -> str:
         return f"{quoted(database)}.{view}" if database else view
 
+    # The names under which dashboards query the indicators.
     indicator_views = {
         "vw_receita_mensal": indicators.REVENUE_BY_MONTH,
         "vw_top_categorias": indicators.revenue_by_category_sql(lake.read(GOLD, star.PRODUCTS).columns),

@@ -47,6 +47,7 @@ class Rules:
         return checks
 
 
+# The tables, keys and amounts that the star relies on, in the order in which they are checked.
 MARKETPLACE_RULES = Rules(
     required_tables=("orders", "customers", "order_items", "payments", "products"),
     unique_keys=(("orders", "order_id"), ("customers", "customer_id"), ("products", "product_id")),

@@ -88,7 +88,7 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame], *statis
 def key_profile(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row on how far ``keys`` are from identifying a row. Null equals null within a key."""
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS copies")).selectExpr(
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).selectExpr(
         "zeroifnull(sum(copies)) AS row_count",
         "zeroifnull(sum(copies - 1)) AS surplus_rows",
         "count_if(copies > 1) AS repeated_keys",
@@ -115,13 +115,13 @@ def orphan_profile(tables: Tables, links: Sequence[ForeignKey]) -> DataFrame:
         return rows.selectExpr(stack, f"{is_child} AS is_child")
 
     values = union_all(concurrently(tables.spark, stacked, roles)).groupBy("link", "value").agg(
-        F.expr("count_if(is_child) AS children"), F.expr("value IS NOT NULL AND every(is_child) AS is_orphan")
+        F.count_if("is_child").alias("children"), F.expr("value IS NOT NULL AND every(is_child) AS is_orphan")
     )
     counts = values.groupBy("link").agg(
-        F.expr("sum(children) AS child_rows"),
+        F.sum("children").alias("child_rows"),
         F.expr("sum(children) FILTER (WHERE value IS NULL) AS null_rows"),
         F.expr("sum(children) FILTER (WHERE is_orphan) AS orphan_rows"),
-        F.expr("count_if(is_orphan) AS orphan_keys"),
+        F.count_if("is_orphan").alias("orphan_keys"),
     )
     names = [(number, link.child, link.pointer) for number, link in enumerate(links)]
     named = literal_rows(tables.spark, names, {"link": "int", "table_name": "string", "column_name": "string"})

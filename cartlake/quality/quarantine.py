@@ -36,7 +36,7 @@ def judge_orders(raw_orders: DataFrame, customers: DataFrame, folder: str | None
     are usually few enough to broadcast, and only their stored size can show that.
     """
     sent = _with_ids(raw_orders)
-    copies = sent.groupBy("_order").agg(F.expr(f"min({LINE_NO}) AS first_line"), F.expr("count(*) AS copies"))
+    copies = sent.groupBy("_order").agg(F.min(LINE_NO).alias("first_line"), F.count("*").alias("copies"))
     repeated = materialize(copies.where("copies > 1").drop("copies"), folder)
     known = customers.selectExpr("customer_id AS _customer", "true AS is_known").distinct()
 

@@ -1,13 +1,15 @@
-"""Comparing what orders cost with what was paid for them."""
+"""Comparing payments with what the orders cost, and with what the dashboard reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlake.functions.money import money
+from cartlake.functions.money import cents_sql, money, money_or_zero
+from cartlake.operators.cleaning import nan_as_null, trim_text
 from cartlake.operators.frames import with_keys
 from cartlake.plans import gold, star
-from cartlake.sources.tables import open_tables
+from cartlake.sources.tables import Export, open_tables
 
 _FINDING = """
     CASE WHEN amount_due IS NULL THEN 'no_items'
@@ -16,11 +18,16 @@ _FINDING = """
          WHEN difference < 0 THEN 'underpaid' END
 """
 
+_OUTCOME = "CASE WHEN order_id IS NULL THEN 'missing_order_id' WHEN is_known THEN 'in_revenue' ELSE 'unknown_order' END"
+
+
+def _order_ids(orders: DataFrame) -> DataFrame:
+    return with_keys(orders, "order_id").select("order_id").distinct()
+
 
 def reconcile(orders: DataFrame, items_per_order: DataFrame, payments_per_order: DataFrame) -> DataFrame:
     """The orders that lack items or payments, or whose two totals differ by a cent or more."""
-    order_ids = with_keys(orders, "order_id").select("order_id").distinct()
-    totals = star.join_rollups(order_ids, items_per_order, payments_per_order).select(
+    totals = star.join_rollups(_order_ids(orders), items_per_order, payments_per_order).select(
         "order_id",
         money("valor_produtos + valor_frete").alias("amount_due"),
         money("payment_value").alias("amount_paid"),
@@ -29,6 +36,33 @@ def reconcile(orders: DataFrame, items_per_order: DataFrame, payments_per_order:
     return with_keys(compared.selectExpr("*", f"{_FINDING} AS finding"), "finding")
 
 
+def trace_payments(raw_payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """The number and amount of exported payment rows with each ``outcome``. Every row has exactly one.
+
+    That is ``repeated_row``, ``missing_order_id``, ``unknown_order``, or else ``in_revenue``.
+    """
+    distinct = nan_as_null(raw_payments).groupBy(*raw_payments.columns).agg((F.count("*") - 1).alias("repeats"))
+    amounts = trim_text(distinct).withColumn("cents", F.expr(cents_sql("payment_value")))
+    per_order = amounts.groupBy("order_id").agg(
+        F.count("*").alias("kept"),
+        F.sum("cents").alias("kept_cents"),
+        F.sum("repeats").alias("repeats"),
+        F.sum(F.col("repeats") * F.col("cents")).alias("repeated_cents"),
+    )
+    traced = star.join_rollups(per_order, _order_ids(orders).withColumn("is_known", F.lit(True))).selectExpr(
+        f"stack(2, {_OUTCOME}, kept, kept_cents, 'repeated_row', repeats, repeated_cents) AS (outcome, rows, cents)"
+    )
+    return traced.where("rows > 0").groupBy("outcome").agg(
+        F.sum("rows").alias("payment_count"), money_or_zero("sum(cents) * 0.01").alias("amount")
+    )
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the dashboard's revenue differs from the total of the exported payments, to the cent."""
+    export = Export(spark, data_dir, ["payments", "orders"])
+    return trace_payments(export.stored("payments"), export.standardized("orders"))
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose payments differ from their item prices plus freight."""
     tables = open_tables(spark, data_dir, "orders", "order_items", "payments")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.text import LABEL_SEPARATOR
 from cartlake.operators.components import connected_components
-from cartlake.operators.cooccurrence import repeated_pairs
+from cartlake.operators.cooccurrence import basket_count, basket_members, repeated_pairs
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
 from cartlake.plans import star
 from cartlake.reports.orders import with_product
-from cartlake.scratch import materialize, materialize_measuring
+from cartlake.scratch import materialize_measuring
 from cartlake.sources.tables import open_tables
 
 MIN_LINK_OVERLAP = Fraction(5, 100)
@@ -24,16 +24,10 @@ MIN_SET_BASKETS = 5
 MIN_SET_SUPPORT = Fraction(2, 1000)
 
 
-def basket_members(items: DataFrame) -> DataFrame:
-    """Each order as a ``basket`` with each of its products as an ``item``, once and stored."""
-    members = items.selectExpr("order_id AS basket", "product_id AS item")
-    return materialize(with_keys(members, "basket", "item").distinct())
-
-
 def product_pairs(items: DataFrame) -> DataFrame:
     """The pairs of products in two or more baskets, with their ``lift`` over independent purchases."""
-    members = basket_members(items)
-    baskets = members.agg(F.count_distinct("basket").cast("double")).scalar()
+    members = basket_members(items, "order_id", "product_id")
+    baskets = basket_count(members).scalar().cast("double")
     pairs = repeated_pairs(members).toDF("product_a", "product_b", "orders_both", "orders_a", "orders_b")
     return pairs.withColumn("lift", F.col("orders_both") * baskets / F.expr("double(orders_a) * orders_b"))
 
@@ -44,7 +38,7 @@ def product_families(items: DataFrame, min_overlap: Fraction = MIN_LINK_OVERLAP)
     Two products are linked if they share two or more baskets, and those are at least ``min_overlap`` of
     the baskets that hold either. A family is all that a chain of links can reach.
     """
-    members = basket_members(items)
+    members = basket_members(items, "order_id", "product_id")
     either = F.expr("baskets_a + baskets_b - shared")
     links = repeated_pairs(members).where(F.col("shared") * min_overlap.denominator >= either * min_overlap.numerator)
     followers = connected_components(links, "item_a", "item_b").toDF("product_id", "group_id")
@@ -63,7 +57,7 @@ def category_sets(
     A basket holds each category once, so it stays small however many lines its order has.
     """
     orders = with_keys(items, "order_id", star.CATEGORY).groupBy("order_id")
-    contents = orders.agg(F.expr(f"collect_set({star.CATEGORY}) AS items")).select("items")
+    contents = orders.agg(F.collect_set(star.CATEGORY).alias("items")).select("items")
     baskets, (total,) = materialize_measuring(contents, total="count(*)")
     needed = max(min_baskets, math.ceil(total * min_support))
     # FPGrowth rounds its share back up to a count; half a basket less keeps that from overshooting.

@@ -30,7 +30,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     """
     months = orders.groupBy(BUYER).agg(F.expr(f"collect_set(trunc(date({PURCHASED_AT}), 'month')) AS months"))
     active = months.selectExpr("array_min(months) AS cohort", "explode(months) AS month")
-    counts = active.groupBy("cohort", "month").agg(F.expr("count(*) AS active_buyers"))
+    counts = active.groupBy("cohort", "month").agg(F.count("*").alias("active_buyers"))
     sized = counts.select(
         year_month("cohort").alias("cohort_month"),
         F.expr("12 * (year(month) - year(cohort)) + month(month) - month(cohort) AS months_since"),
@@ -45,7 +45,7 @@ def buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir, "orders", "payments", "customers")
     totals = with_buyer(paid_orders(tables), tables).groupBy(BUYER).agg(
         F.expr(f"unix_date(date(max({PURCHASED_AT}))) AS last_day"),
-        F.expr("count(*) AS order_count"),
+        F.count("*").alias("order_count"),
         money_total("payment_value").alias("spend"),
     )
     buyers, latest = materialize_measuring(totals, day="zeroifnull(max(last_day))")

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import text_sql
 from cartlake.functions.times import SECONDS_PER_DAY, elapsed_seconds_sql
 from cartlake.operators.calendar import on_every_day
 from cartlake.operators.frames import with_keys
 from cartlake.operators.running import fraction_up, order_statistics, running_totals, whole_number_slices
 from cartlake.reports.orders import LOW_SCORE, scored_orders, with_customer
 from cartlake.schemas import APPROVED_AT, DELIVERED_AT, ESTIMATED_AT, HANDED_OVER_AT, PURCHASED_AT
+from cartlake.scratch import materialize_measuring
 from cartlake.sources.tables import open_tables
 
 STAGES = {
@@ -36,14 +36,19 @@ def stage_times(orders: DataFrame) -> DataFrame:
     return statistics.withColumnsRenamed({"value_count": "order_count", "null_count": "negative_count"})
 
 
+def _expected(orders: DataFrame) -> DataFrame:
+    """The dated orders that have been delivered or still may be."""
+    is_given_up = F.coalesce(F.col("order_status").isin(*NEVER_DELIVERED), F.lit(False))
+    return with_keys(orders, PURCHASED_AT).where(~is_given_up)
+
+
 def backlog(orders: DataFrame) -> DataFrame:
     """Open and overdue orders at the end of each day from the first purchase to the last.
 
     An order is not copied to every day on which it is open. It adds one to a count when it opens or falls
     overdue and takes one off when it is delivered, and a running total over the days does the rest.
     """
-    is_expected = f"order_status IS NULL OR order_status NOT IN ({', '.join(map(text_sql, NEVER_DELIVERED))})"
-    dates = with_keys(orders, PURCHASED_AT).where(is_expected).selectExpr(
+    dates = _expected(orders).selectExpr(
         f"date({PURCHASED_AT}) AS purchased",
         f"IF({ESTIMATED_AT} IS NULL, NULL, date(greatest({PURCHASED_AT}, {ESTIMATED_AT}))) AS due",
         f"date({DELIVERED_AT}) AS delivered",
@@ -56,20 +61,44 @@ def backlog(orders: DataFrame) -> DataFrame:
             delivered, 0, -{opens}, -{falls_overdue}
         ) AS (report_date, purchases, opened, overdue)"""
     )
-    changes = events.groupBy("report_date").agg(*[F.expr(f"sum({name}) AS {name}") for name in events.columns[1:]])
+    changes = events.groupBy("report_date").agg(*[F.sum(name).alias(name) for name in events.columns[1:]])
     days = on_every_day(changes, "report_date", spanning="purchases > 0")
     counts = {"open_orders": "opened", "overdue_orders": "overdue"}
     return running_totals(days, ["report_date"], counts, slice_by="year(report_date)").select("report_date", *counts)
 
 
+def delivered_shares(orders: DataFrame) -> DataFrame:
+    """Per state and calendar day of waiting with a delivery: the Kaplan-Meier share of orders delivered by then.
+
+    An undelivered order counts as waiting up to the latest purchase date, and says nothing about later days.
+    Orders are counted per day first, so the calendar bounds a state's window.
+    """
+    purchased, delivered = F.unix_date(F.to_date(PURCHASED_AT)), F.unix_date(F.to_date(DELIVERED_AT))
+    took, open_since = (delivered - purchased).alias("took"), F.when(delivered.isNull(), purchased).alias("open_since")
+    outcomes = _expected(orders).groupBy("customer_state", took, open_since).agg(
+        F.count("*").alias("orders"), F.max(purchased).alias("latest")
+    )
+    stored, last = materialize_measuring(outcomes.where("coalesce(took, 0) >= 0"), day="zeroifnull(max(latest))")
+
+    days_waited = F.coalesce("took", last.day - F.col("open_since")).alias("days_waited")
+    steps = stored.groupBy("customer_state", days_waited).agg(
+        F.sum("orders").alias("orders"), F.expr("sum(IF(took IS NULL, 0, orders)) AS delivered_orders")
+    )
+    state = Window.partitionBy("customer_state")
+    waiting = F.sum("orders").over(state.orderBy(F.desc("days_waited"))).alias("waiting_orders")
+    at_risk = steps.select("customer_state", "days_waited", waiting, "delivered_orders")
+    kept_waiting = F.product(1 - F.col("delivered_orders") / F.col("waiting_orders")).over(state.orderBy("days_waited"))
+    return at_risk.where("delivered_orders > 0").withColumn("delivered_share", 1 - kept_waiting)
+
+
 def scores_by_lateness(scored: DataFrame) -> DataFrame:
     """Orders and their scores per day of lateness, rounded up, so that exactly the late ones are above 0."""
     days_late = F.expr(f"ceil({elapsed_seconds_sql(ESTIMATED_AT, DELIVERED_AT)} / {SECONDS_PER_DAY}) AS days_late")
     return with_keys(scored, DELIVERED_AT, ESTIMATED_AT).groupBy(days_late).agg(
-        F.expr("count(*) AS order_count"),
-        F.expr("count(review_score) AS scored_orders"),
+        F.count("*").alias("order_count"),
+        F.count("review_score").alias("scored_orders"),
         F.expr(f"count_if(review_score <= {LOW_SCORE}) AS low_score_orders"),
-        F.expr("avg(review_score) AS mean_score"),
+        F.avg("review_score").alias("mean_score"),
     )
 
 
@@ -84,6 +113,15 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog(open_tables(spark, data_dir).entities("orders"))
 
 
+def delivery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each state's orders delivered within each number of days.
+
+    The dashboard's mean covers only finished deliveries, and so flatters a state whose slow orders are still out.
+    """
+    tables = open_tables(spark, data_dir, "orders", "customers")
+    return delivered_shares(with_customer(tables.entities("orders"), tables, "customer_state"))
+
+
 def review_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall with each day that a delivery is late."""
     return scores_by_lateness(scored_orders(open_tables(spark, data_dir, "orders", "reviews")))

@@ -41,7 +41,7 @@ def revenue_effect(paid: DataFrame, holidays: DataFrame) -> DataFrame:
         money_or_zero("revenue").alias("revenue"),
         F.expr(f"try_divide(double({ordinary_revenue}), {ordinary_days}) AS baseline_revenue"),
     )
-    return with_keys(compared, "holiday_names").selectExpr("*", "try_divide(revenue, baseline_revenue) AS revenue_ratio")
+    return with_keys(compared, "holiday_names").withColumn("revenue_ratio", F.try_divide("revenue", "baseline_revenue"))
 
 
 def _days_off(holidays: DataFrame) -> Column:

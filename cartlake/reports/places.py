@@ -36,7 +36,7 @@ def prefix_locations(tables: Tables) -> DataFrame:
 
 def prefix_cities(points: DataFrame) -> DataFrame:
     """Each prefix's most frequent city, the first in code-point order on a tie; null if it has none."""
-    counts = points.groupBy(PREFIX, "city").agg(F.expr("count(city) AS mentions"))
+    counts = points.groupBy(PREFIX, "city").agg(F.count("city").alias("mentions"))
     return first_per_key(counts, PREFIX, "mentions DESC, city").drop("mentions")
 
 
@@ -65,7 +65,7 @@ def distance_bands(orders: DataFrame) -> DataFrame:
     """Delivered orders, mean delivery days and late orders per band of 100 km; null for an unknown distance."""
     band = F.expr(f"int(floor(distance_km / {BAND_KM}) * {BAND_KM}) AS band_km")
     return with_keys(orders, PURCHASED_AT, DELIVERED_AT).groupBy(band).agg(
-        F.expr("count(*) AS order_count"),
+        F.count("*").alias("order_count"),
         F.avg(star.delivery_days()).alias("mean_delivery_days"),
         F.count_if(star.is_late()).alias("late_orders"),
     )
@@ -77,8 +77,8 @@ def place_hubs(orders: DataFrame, customers: DataFrame, locations: DataFrame) ->
     Orders are counted per account and then per prefix, so neither a busy account nor a crowded prefix skews a join.
     """
     accounts = orders.groupBy("customer_id").count().join(customers.hint("merge"), "customer_id")
-    demand = accounts.groupBy("customer_state", F.expr(f"customer_{PREFIX} AS {PREFIX}")).agg(
-        F.expr("sum(count) AS weight")
+    demand = accounts.groupBy("customer_state", F.col(f"customer_{PREFIX}").alias(PREFIX)).agg(
+        F.sum("count").alias("weight")
     )
     points = demand.join(locations, PREFIX).selectExpr("customer_state", "lng AS x", "lat AS y", "weight")
     return geometric_medians(points, "customer_state").selectExpr(

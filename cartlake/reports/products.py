@@ -19,7 +19,7 @@ from cartlake.sources.tables import Tables, open_tables
 def product_sales(items: DataFrame) -> DataFrame:
     """``units`` and item ``revenue`` of each product that was sold."""
     sold = with_keys(items, "product_id").groupBy("product_id")
-    return sold.agg(F.expr("count(*) AS units"), rounded_total("price").alias("revenue"))
+    return sold.agg(F.count("*").alias("units"), rounded_total("price").alias("revenue"))
 
 
 def best_per_category(items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -49,13 +49,13 @@ def allocate_to_categories(paid: DataFrame, items: DataFrame) -> DataFrame:
     Items are summed per category first, so from then on an order has no more rows than there are
     categories. Orders without items fall to the null category, and no revenue is lost.
     """
-    parts = with_keys(items, "order_id").groupBy("order_id", F.expr(f"{star.CATEGORY} AS category")).agg(
-        F.expr(f"sum(IF(price > 0, {cents_sql('price')}, 0)) AS price"), F.expr("count(*) AS units")
+    parts = with_keys(items, "order_id").groupBy("order_id", F.col(star.CATEGORY).alias("category")).agg(
+        F.expr(f"sum(IF(price > 0, {cents_sql('price')}, 0)) AS price"), F.count("*").alias("units")
     )
     by_price, by_units = (f"try_divide({by}, sum({by}) OVER (PARTITION BY order_id))" for by in ("price", "units"))
     shares = parts.selectExpr("order_id", "category", f"coalesce({by_price}, {by_units}) AS share")
     return paid.join(shares.hint("merge"), "order_id", "left").groupBy("category").agg(
-        F.expr("sum(zeroifnull(payment_value) * coalesce(share, 1D)) AS revenue"), F.expr("count(*) AS order_count")
+        F.expr("sum(zeroifnull(payment_value) * coalesce(share, 1D)) AS revenue"), F.count("*").alias("order_count")
     )
 
 
@@ -78,12 +78,12 @@ def scorecard(tables: Tables) -> DataFrame:
     outcomes = scored_orders(tables).select("order_id", DELIVERED_AT, star.is_late().alias("is_late"), "review_score")
     parts = seller_orders(tables, outcomes, "count(*) AS units", f"sum({cents_sql('price')}) AS cents")
     cards = parts.groupBy("seller_id").agg(
-        F.expr("sum(units) AS units"),
+        F.sum("units").alias("units"),
         money("zeroifnull(sum(cents)) * 0.01").alias("revenue"),
-        F.expr("count(*) AS order_count"),
-        F.expr(f"count({DELIVERED_AT}) AS delivered_orders"),
-        F.expr("count_if(is_late) AS late_orders"),
-        F.expr("avg(review_score) AS mean_review"),
+        F.count("*").alias("order_count"),
+        F.count(DELIVERED_AT).alias("delivered_orders"),
+        F.count_if("is_late").alias("late_orders"),
+        F.avg("review_score").alias("mean_review"),
     )
     return with_seller_state(cards, tables)
 

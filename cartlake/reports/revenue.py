@@ -23,15 +23,15 @@ def cube_of(orders: DataFrame) -> DataFrame:
     status. The finest cells are summed first, so that the cube copies those eight times and not the orders.
     """
     cells = orders.withColumn("purchase_month", year_month(PURCHASED_AT)).groupBy(*CUBE_ATTRIBUTES).agg(
-        F.expr("count(*) AS orders"),
+        F.count("*").alias("orders"),
         money_total("payment_value").alias("amount"),
         F.count_if(star.is_late()).alias("late"),
     )
     cube = cells.cube(*CUBE_ATTRIBUTES).agg(
         F.expr("int(grouping_id()) AS rolled_up"),
-        F.expr("sum(orders) AS order_count"),
+        F.sum("orders").alias("order_count"),
         money_total("amount").alias("revenue"),
-        F.expr("sum(late) AS late_orders"),
+        F.sum("late").alias("late_orders"),
     )
     return cube.select("rolled_up", *CUBE_ATTRIBUTES, "order_count", "revenue", "late_orders")
 
@@ -58,15 +58,15 @@ def method_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     An order reaches the join as one row per method, however many payments it has.
     """
     per_order = payments.groupBy("order_id", "payment_type").agg(
-        F.expr("count(*) AS payments"),
+        F.count("*").alias("payments"),
         rounded_total("payment_value").alias("amount"),
-        F.expr("sum(payment_installments) AS installments"),
-        F.expr("count(payment_installments) AS plans"),
+        F.sum(F.col("payment_installments").cast("double")).alias("installments"),
+        F.count("payment_installments").alias("plans"),
     )
     months = orders.select("order_id", year_month(PURCHASED_AT).alias("purchase_month"))
     mix = per_order.join(months.hint("merge"), "order_id").groupBy("purchase_month", "payment_type").agg(
-        F.expr("sum(payments) AS payment_count"),
-        F.expr("count(*) AS order_count"),
+        F.sum("payments").alias("payment_count"),
+        F.count("*").alias("order_count"),
         money_total("amount").alias("amount"),
         F.expr("try_divide(sum(installments), sum(plans)) AS mean_installments"),
     )

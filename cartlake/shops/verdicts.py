@@ -39,9 +39,9 @@ def _measure_files(archive: DataFrame) -> DataFrame:
     padded = f"transform(fields, field -> {value_of('field')}) || array_repeat(string(NULL), width - size(fields))"
     distinct = records.selectExpr(*file_columns, "position", f"IF(record_no > 0, {padded}, NULL) AS record").distinct()
     value = F.expr(f"{trimmed_sql('get(record, position)')} AS value")
-    values = distinct.groupBy(*file_columns, "position", value).agg(F.expr("count(record) AS records"))
+    values = distinct.groupBy(*file_columns, "position", value).agg(F.count("record").alias("records"))
     return values.groupBy(*file_columns, "position").agg(
-        F.expr("sum(records) AS records"),
+        F.sum("records").alias("records"),
         F.expr("sum(greatest(records - 1, 0)) AS surplus"),
         F.expr(f"sum(records) FILTER (WHERE {csv_sql.as_number('value')} < 0) AS negatives"),
     )

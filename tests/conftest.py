@@ -2,15 +2,34 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cartlake.check_sql import check_sql
+from cartlake.jobs import Job
 from cartlake.session import build_session
 from cartlake.sources.lake import Lake
 from tests.made_up import messy_tables, write_export
-from tests.support import settings
+from tests.support import assert_matches_sql, assert_scalable_plan, settings
+
+# These make small tables take the paths of large ones: nothing is broadcast, and no partitions are merged.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "7",
+}
+
+# No result may depend on these. This time zone skips the hour after midnight in spring.
+FOREIGN = {
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+CONCURRENT_COMPARISONS = 6
 
 
 @pytest.fixture(scope="session")
@@ -25,25 +44,13 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing is broadcast, and no partitions are merged."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "7",
-    }
-    with settings(spark, large):
+    with settings(spark, LIKE_A_CLUSTER):
         yield
 
 
 @pytest.fixture
 def foreign_session(spark: SparkSession) -> Iterator[None]:
-    """Settings that no result may depend on. This time zone skips the hour after midnight in spring."""
-    foreign = {
-        "spark.sql.session.timeZone": "America/Sao_Paulo",
-        "spark.sql.ansi.enabled": "false",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    }
-    with settings(spark, foreign):
+    with settings(spark, FOREIGN):
         yield
 
 
@@ -79,3 +86,25 @@ def any_export(request: pytest.FixtureRequest) -> str:
         request.getfixturevalue("like_a_cluster")
         request.getfixturevalue("foreign_session")
     return request.getfixturevalue(f"{request.param}_export")
+
+
+@pytest.fixture(scope="module")
+def sql_comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[Job, str], Future]]:
+    """For each selected ``job`` and ``kind`` of export in a module: the comparison of its result with its SQL.
+
+    A job on small tables leaves most cores idle, so they run side by side, each in a session of its own.
+    """
+
+    def compare(job: Job, kind: str, export: str) -> None:
+        session = spark.newSession()
+        with settings(session, LIKE_A_CLUSTER | FOREIGN if kind == "messy" else {}):
+            result = job(session, export)
+            assert_scalable_plan(result)
+            assert_matches_sql(result, check_sql(job), export)
+
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in own_tests if request.fixturename in test.fixturenames]
+    exports = {(case["job"], case["kind"]): request.getfixturevalue(f"{case['kind']}_export") for case in cases}
+    pool = ThreadPoolExecutor(CONCURRENT_COMPARISONS)
+    yield {case: pool.submit(compare, *case, export) for case, export in exports.items()}
+    pool.shutdown(cancel_futures=True)

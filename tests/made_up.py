@@ -86,7 +86,8 @@ class _Dirt(random.Random):
         return self.text(self.choices(forms, [85, 8, 5, 2])[0])
 
     def amount(self) -> float | None:
-        return self.choices([self.randrange(1, 9000) / 100, 10.0, 0.0, -2.5, float("nan"), None], [60, 20, 5, 4, 4, 7])[0]
+        amounts = [self.randrange(1, 9000) / 100, 10.0, 0.0, -2.5, float("nan"), None]
+        return self.choices(amounts, [60, 20, 5, 4, 4, 7])[0]
 
     def number(self, low: int, high: int) -> int | None:
         return None if self.random() < 0.1 else self.randint(low, high)
@@ -177,7 +178,11 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     def point() -> tuple:
         prefix, *names = dirt.place()
         usual = [dirt.randint(-300, 0) / 10 for _ in range(2)]
-        return (prefix, *[dirt.choices([value, 90.0, -181.0, float("nan"), None], [90, 2, 3, 2, 3])[0] for value in usual], *names)
+        degrees = [dirt.choices([value, 90.0, -181.0, float("nan"), None], [90, 2, 3, 2, 3])[0] for value in usual]
+        return (prefix, *degrees, *names)
+
+    def product() -> tuple:
+        return (dirt.id("p", 42), dirt.id("k", 14), *[dirt.number(-1, 40) for _ in range(7)])
 
     def update() -> tuple:
         return (datetime(2019, 1, dirt.randint(1, 4), 3), *dirt.order(300))
@@ -189,7 +194,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "payments": dirt.table(450, payment),
         "reviews": dirt.table(450, review),
         "customers": dirt.table(200, lambda: (dirt.id("c", 65), dirt.id("u", 50), *dirt.place())),
-        "products": dirt.table(130, lambda: (dirt.id("p", 42), dirt.id("k", 14), *[dirt.number(-1, 40) for _ in range(7)])),
+        "products": dirt.table(130, product),
         "sellers": dirt.table(50, lambda: (dirt.id("v", 12), *dirt.place())),
         "geolocation": dirt.table(150, point),
         "category_translation": dirt.table(12, lambda: (dirt.id("k", 14), dirt.id("e", 12))) + [(None, "unknown")],

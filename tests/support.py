@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -58,9 +57,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """The physical plan. ``explain`` only prints it, and threads can't each capture their own output."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scalable_plan(result: DataFrame) -> None:

@@ -15,6 +15,7 @@ from tests.support import assert_rows, plan_of, rows_of, settings
 HEADER = ["id", "b", "c"]
 AS_TEXT = dict.fromkeys(HEADER, "string")
 ONE_LINE_FIELDS = [field for field in ODD_FIELDS if "\n" not in field]
+FIELDS_WITH_BREAKS = ODD_FIELDS + ["\n\n", '"\n"', "\r", ',"\r\n']
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700"}
 
 
@@ -38,7 +39,7 @@ def write(path, text):
     return path
 
 
-@pytest.mark.parametrize("fields", [ODD_FIELDS + ["\n\n", '"\n"', "\r", ',"\r\n'], ONE_LINE_FIELDS], ids=["breaks", "flat"])
+@pytest.mark.parametrize("fields", [FIELDS_WITH_BREAKS, ONE_LINE_FIELDS], ids=["breaks", "flat"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r\n\r\n"])
 @pytest.mark.parametrize("quote_all", [False, True])
 def test_odd_fields_survive_in_file_order(spark, tmp_path, splitting, fields, line_end, quote_all):

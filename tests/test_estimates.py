@@ -20,7 +20,8 @@ def test_distinct_buyers_merge_across_months_and_states(spark, any_export):
     orders = with_buyer(export.entities("orders"), export, "customer_state")
     groups = defaultdict(list)
     for month, state, buyer in rows_of(orders.select(year_month(PURCHASED_AT), "customer_state", BUYER)):
-        for group in (("month_state", month, state), ("month", month, None), ("state", None, state), ("all", None, None)):
+        grains = (("month_state", month, state), ("month", month, None), ("state", None, state), ("all", None, None))
+        for group in grains:
             groups[group].append(buyer)
 
     found = rows_of(estimates.approx_distinct_buyers(spark, any_export))

@@ -15,8 +15,9 @@ SCHEMA = "response_id bigint, fetched_at timestamp_ntz, api_url string, feed_yea
 # Made-up bodies, most of them broken on purpose.
 USABLE = ["[]", " [ {} ]\n", '[{"date": 5, "name": {"pt": "x"}, "extra": [1]}]', '[{"name": "a", "name": "b"}]']
 MALFORMED = [
-    None, "", " ", "null", "{}", '"[]"', "[", '[{"date": "x"}', "[{},]", "[1]", '[{}, "x"]', '[{}, ""]', "[null]", "[[]]",
-    "[{'date': 'x'}]", '[{"n": NaN}]', "[] x", "[][]", "[],[]", "[{}]]", "[],[{}]]", "<html></html>",
+    None, "", " ", "null", "{}", '"[]"', "[", '[{"date": "x"}', "[{},]", "[1]", '[{}, "x"]', '[{}, ""]',
+    "[null]", "[[]]", "[{'date': 'x'}]", '[{"n": NaN}]', "[] x", "[][]", "[],[]", "[{}]]", "[],[{}]]",
+    "<html></html>",
 ]
 
 

@@ -56,7 +56,8 @@ def test_a_repeated_or_outdated_batch_writes_nothing(fact, export):
     updates = export.standardized("order_updates")
     fact.apply(updates)
     before = data_files(fact.table.path)
-    outdated = updates.withColumns({"exported_at": F.expr("exported_at - INTERVAL 1 DAY"), "order_status": F.lit("old")})
+    a_day_earlier = F.expr("exported_at - INTERVAL 1 DAY")
+    outdated = updates.withColumns({"exported_at": a_day_earlier, "order_status": F.lit("old")})
     assert fact.apply(updates) == fact.apply(outdated) == []
     assert data_files(fact.table.path) == before
 

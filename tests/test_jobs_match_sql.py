@@ -4,16 +4,15 @@ import pytest
 
 from cartlake.check_sql import check_sql
 from cartlake.jobs import all_jobs
-from tests.support import assert_matches_sql, assert_scalable_plan, rows_of
+from tests.support import rows_of
 
 JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if check_sql(job)])
-def test_job_matches_its_sql(spark, any_export, name):
-    result = JOBS[name](spark, any_export)
-    assert_scalable_plan(result)
-    assert_matches_sql(result, check_sql(JOBS[name]), any_export)
+@pytest.mark.parametrize("job", [job for job in JOBS.values() if check_sql(job)])
+@pytest.mark.parametrize("kind", ["small", "messy", "empty"])
+def test_job_matches_its_sql(sql_comparisons, job, kind):
+    sql_comparisons[job, kind].result()
 
 
 @pytest.mark.parametrize(

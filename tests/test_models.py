@@ -46,7 +46,8 @@ def test_every_later_delivery_is_scored(spark, any_export):
     late = delivery.late_delivery_model(spark, any_export).where("late_probability BETWEEN 0 AND 1")
     assert_rows(late.select("order_id"), rows_of(delivered.where(F.isnotnull(ESTIMATED_AT)).select("order_id")))
     days = delivery.delivery_days_model(spark, any_export).where("predicted_days BETWEEN 0 AND 1e12")
-    assert_rows(days.select("order_id"), rows_of(delivered.where(f"{DELIVERED_AT} >= {PURCHASED_AT}").select("order_id")))
+    plausible = delivered.where(f"{DELIVERED_AT} >= {PURCHASED_AT}")
+    assert_rows(days.select("order_id"), rows_of(plausible.select("order_id")))
 
 
 def test_what_happens_after_a_purchase_does_not_change_its_prediction(spark, small_export):
@@ -56,9 +57,8 @@ def test_what_happens_after_a_purchase_does_not_change_its_prediction(spark, sma
         time: F.when(is_scored, F.expr(f"{time} + INTERVAL 40 DAYS")).otherwise(F.col(time))
         for time in (APPROVED_AT, HANDED_OVER_AT, DELIVERED_AT)
     }
-    before, after = (
-        dict(rows_of(delivery.predict_lateness(version).drop("is_late"))) for version in (orders, orders.withColumns(delays))
-    )
+    versions = (orders, orders.withColumns(delays))
+    before, after = (dict(rows_of(delivery.predict_lateness(version).drop("is_late"))) for version in versions)
     assert after == pytest.approx(before, abs=1e-6)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake import scratch
 from cartlake.operators.components import connected_components
-from cartlake.operators.cooccurrence import repeated_pairs
+from cartlake.operators.cooccurrence import basket_count, basket_members, repeated_pairs
 from cartlake.operators.geometric_median import geometric_medians
 from cartlake.operators.joins import lookup, salted_join
 from cartlake.operators.running import Slicing, medians, running_totals
@@ -77,12 +77,16 @@ def test_medians_are_exact_with_ties_and_nulls(spark, hot):
 
 
 @pytest.mark.parametrize("tile_size", [3, 1024])
-def test_repeated_pairs_equal_those_of_all_pairs(spark, tile_size):
+@pytest.mark.parametrize("hot", [[], [0, 2]])
+def test_repeated_pairs_equal_those_of_all_pairs(spark, monkeypatch, tile_size, hot):
     pick = random.Random(5)
     baskets = [{0, *pick.sample(range(90), size)} for size in [60, 60, 40, *pick.choices(range(1, 6), k=150)]]
     counts = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    members = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    lines = [(n, item) for n, basket in enumerate(baskets) for item in basket] * 2 + [(None, 1), (1, None)]
+    monkeypatch.setattr("cartlake.operators.cooccurrence.hot_keys", lambda *_: hot)
+    members = basket_members(spark.createDataFrame(lines, "cart int, sku int"), "cart", "sku")
+    assert rows_of(basket_count(members)) == [(len(baskets),)]
     expected = [(a, b, both, counts[a], counts[b]) for (a, b), both in shared.items() if both >= 2]
     assert_rows(repeated_pairs(members, tile_size), expected)
 
@@ -91,7 +95,7 @@ def test_bulk_baskets_with_billions_of_pairs_cost_only_their_repeated_ones(spark
     items = spark.range(200_000)
     two_bulk_baskets = items.selectExpr("-1 - id DIV 100000 AS basket", "id AS item")
     small_baskets = items.selectExpr("id DIV 2 AS basket", "id AS item")
-    pairs = repeated_pairs(scratch.materialize(two_bulk_baskets.union(small_baskets)))
+    pairs = repeated_pairs(basket_members(two_bulk_baskets.union(small_baskets), "basket", "item"))
     assert_rows(pairs.groupBy(F.expr("item_b - item_a"), "shared").count(), [(1, 2, 100_000)])
 
 
