@@ -18,7 +18,7 @@ from cartlake.functions.text import quoted
 from cartlake.plans import gold, star
 from cartlake.sources import files
 from cartlake.sources.lake import GOLD, Lake
-from cartlake.sources.tables import Export, SilverTables, Tables, open_tables, store_silver
+from cartlake.sources.tables import SilverTables, Tables, open_tables
 
 ENGLISH_CATEGORY = "product_category_name_english"
 TOP_CATEGORIES = 10
@@ -118,9 +118,8 @@ def category_fact(tables: Tables) -> DataFrame:
     return star.build_fact(tables.standardized("orders"), first_products, gold.order_rollup(tables, "payments"))
 
 
-def revenue_by_category(tables: Tables) -> DataFrame:
-    """Revenue and orders per category, built from only the parts of the star that it needs."""
-    products = gold.translated_products(tables)
+def revenue_by_category(tables: Tables, products: DataFrame) -> DataFrame:
+    """Revenue and orders per category of a product dimension, built from only the parts of the fact that it needs."""
     return evaluate(revenue_by_category_sql(products.columns), category_fact(tables), products=products)
 
 
@@ -133,7 +132,8 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders of every product category, largest first."""
-    return revenue_by_category(open_tables(spark, data_dir, *CATEGORY_INPUTS))
+    tables = open_tables(spark, data_dir, *CATEGORY_INPUTS)
+    return revenue_by_category(tables, gold.translated_products(tables))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +142,10 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_revenue_untranslated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per original category name, from a Silver layer that has no translation table."""
-    lake = Lake(spark)
-    store_silver(lake, Export(spark, data_dir), CATEGORY_INPUTS)
-    return revenue_by_category(SilverTables(lake, CATEGORY_INPUTS))
+    """Revenue per original category name, with the products of a Silver layer that has no translation table."""
+    tables, lake = open_tables(spark, data_dir, *CATEGORY_INPUTS), Lake(spark)
+    lake.replace(SILVER, "products", tables.cleaned("products"))
+    return revenue_by_category(tables, gold.translated_products(SilverTables(lake)))
 
 
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

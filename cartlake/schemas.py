@@ -91,6 +91,9 @@ TIME_COLUMNS = {
     "dim_feriados": ("date",),
 }
 
+# Silver keeps the rows of each value of these columns in one file, so that they are summed before a shuffle.
+STORED_BY = {"order_items": "order_id"}
+
 # Columns that should identify one row of each table.
 TABLE_KEYS = {
     "orders": ("order_id",),

@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.functions.csv_sql import as_integer
 from cartlake.functions.text import text_sql
 from cartlake.operators.cleaning import trim_text
 from cartlake.operators.frames import replace_columns
+from cartlake.operators.sizing import spread_over_cores
 from cartlake.schemas import EXPORT_SCHEMAS
 from cartlake.shops.archive import all_records, position_of, table_files, value_of
 from cartlake.sources.lake import QUARANTINE, Lake
@@ -25,7 +27,7 @@ _IS_KEYED = "array_contains(names, 'product_id')"
 
 def files_of(archive: DataFrame, table: str) -> DataFrame:
     """The well-formed files of one table."""
-    return table_files(archive.where(f"file_name = {text_sql(f'{table}.csv')}"))
+    return table_files(spread_over_cores(archive.where(F.col("file_name") == f"{table}.csv"), "file_id"))
 
 
 def read_columns(files: DataFrame, names: Sequence[str], **per_file: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import csv_sql
 from cartlake.functions.text import normalize_name, quoted, text_sql
+from cartlake.operators.joins import lookup
 from cartlake.schemas import LINE_NO
 from cartlake.session import size_setting
 from cartlake.sources import files
@@ -178,7 +179,7 @@ class _CsvTable:
         if len(self.parts) > 1:
             starts = accumulate((part.length // smallest_split + 1 for part in self.parts[:-1]), initial=0)
             listing = pa.table({"_file": [part.file_name for part in self.parts], "_start": list(starts)})
-            located = located.join(F.broadcast(self.spark.createDataFrame(listing)), "_file", "left")
+            located = lookup(located, self.spark.createDataFrame(listing), "_file", spread_by="_row")
             located = located.withColumn("_split", F.expr("_start + _split"))
         return located.selectExpr("*", f"_split * {_ROWS_PER_SPLIT} + _row AS _position").drop("_start", "_row")
 

@@ -13,7 +13,7 @@ from cartlake.operators.dedup import first_per_key
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
 from cartlake.operators.sizing import hot_keys, is_small
-from cartlake.schemas import TABLE_KEYS, TIME_COLUMNS
+from cartlake.schemas import STORED_BY, TABLE_KEYS, TIME_COLUMNS
 from cartlake.session import concurrently
 from cartlake.sources import files, holiday_feed
 from cartlake.sources.lake import SILVER, Lake, Written
@@ -163,4 +163,9 @@ def open_tables(spark: SparkSession, folder: str, *tables: str) -> Tables:
 
 def store_silver(lake: Lake, export: Export, tables: Iterable[str]) -> list[Written]:
     """Clean tables of an export straight into Silver, for a job that starts there."""
-    return concurrently(lake.spark, lambda table: lake.replace(SILVER, table, export.cleaned(table)), tables)
+
+    def store(table: str) -> Written:
+        rows = export.cleaned_by(table, STORED_BY[table]) if table in STORED_BY else export.cleaned(table)
+        return lake.replace(SILVER, table, rows)
+
+    return concurrently(lake.spark, store, tables)

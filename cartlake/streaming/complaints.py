@@ -17,7 +17,8 @@ from cartlake.streaming.plumbing import UNTIL_CAUGHT_UP, Trigger, append_to
 MATCHES = "late_delivery_complaints"
 DAYS_TO_COMPLAIN = 30
 
-_PERIOD_DAYS = 64
+# Shorter periods divide a hot order further, and file each delivery more often. A stream's state depends on it.
+_PERIOD_DAYS = 16
 
 
 def _period(time: Column) -> Column:

@@ -55,6 +55,14 @@ def test_the_files_of_a_table_follow_in_name_order_whatever_their_size(spark, tm
     assert read_in_order(spark, tmp_path) == values_of([HEADER, *records])
 
 
+def test_files_keep_their_order_when_their_list_is_too_long_to_broadcast(spark, tmp_path, like_a_cluster):
+    records = made_up_records(ODD_FIELDS)
+    for number in range(3):
+        write(tmp_path / f"{number}.csv", csv_text([HEADER, *records[100 * number : 100 * (number + 1)]]))
+    assert "Broadcast" not in plan_of(read_csv_table(spark, str(tmp_path), AS_TEXT))
+    assert read_in_order(spark, tmp_path) == values_of([HEADER, *records])
+
+
 def test_a_large_file_is_not_read_by_one_task(spark, tmp_path):
     flat = write(tmp_path / "flat.csv", csv_text([HEADER, *made_up_records(ONE_LINE_FIELDS)]))
     broken = write(tmp_path / "broken.csv", csv_text([HEADER, *made_up_records(ODD_FIELDS)]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartlake import scratch
 from cartlake.operators.components import connected_components
 from cartlake.operators.cooccurrence import basket_count, basket_members, repeated_pairs
+from cartlake.operators.frames import normalize_names
 from cartlake.operators.geometric_median import geometric_medians
 from cartlake.operators.joins import lookup, salted_join
 from cartlake.operators.running import Slicing, medians, running_totals
@@ -23,6 +24,11 @@ from tests.support import assert_rows, rows_of, settings
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
+def test_the_leftmost_of_colliding_names_keeps_it(spark):
+    rows = spark.range(1).selectExpr("1", "2", "3", "4").toDF("Order ID", "order-id", "order_id_2", " a.b ")
+    assert normalize_names(rows).columns == ["order_id", "order_id_3", "order_id_2", "a.b"]
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("hot", [[1, None], [None], [7, 45]], ids=["right guess", "null only", "wrong guess"])
 def test_a_salted_join_equals_a_plain_one(spark, how, hot):
