@@ -14,12 +14,13 @@ from cartlake.jobs import all_jobs
 from cartlake.operators.cleaning import standardize
 from cartlake.plans import bronze, gold, incremental, silver, views
 from cartlake.plans.refresh import RefreshError, refresh
-from cartlake.plans.releases import Releases, release_load
+from cartlake.plans.releases import release_load
 from cartlake.quality import gate
 from cartlake.schemas import ORDER_TIMES
 from cartlake.session import build_session
 from cartlake.sources.holiday_feed import saved_response
 from cartlake.sources.lake import Lake
+from cartlake.sources.releases import Releases, open_lake
 from cartlake.sources.tables import SilverTables
 from cartlake.streaming import complaints, layers, order_state, totals
 from cartlake.streaming.plumbing import UNTIL_CAUGHT_UP, arriving
@@ -78,20 +79,15 @@ def _gold(spark: SparkSession, args: Arguments) -> None:
     gold.replace_gold(Lake(spark, args.lake))
 
 
-def _as_readers_see_it(spark: SparkSession, args: Arguments) -> Lake:
-    """The chosen or newest release of a lake that has releases, and otherwise the lake itself."""
-    release = Releases(spark, args.lake).open(args.release)
-    return release if release.number else Lake(spark, args.lake)
-
-
 def _views(spark: SparkSession, args: Arguments) -> None:
     """Publish the dashboard's views in a database of the session's catalog."""
-    log.info("Published %s", ", ".join(views.publish_views(_as_readers_see_it(spark, args), args.database)))
+    published = views.publish_views(open_lake(spark, args.lake, args.release), args.database)
+    log.info("Published %s", ", ".join(published))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Answer a Spark SQL query over the dashboard's views."""
-    views.publish_views(_as_readers_see_it(spark, args))
+    views.publish_views(open_lake(spark, args.lake, args.release))
     _deliver(spark.sql(args.query), args)
 
 

@@ -7,9 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.reports.buyers import buyer_profiles
+from cartlake.reports.buyers import PROFILE_INPUTS, buyer_profiles
 from cartlake.scratch import materialize, temporary_folder
 from cartlake.session import concurrently
+from cartlake.sources.tables import open_tables
 
 MEASURES = ("recency_days", "order_count", "spend")
 
@@ -66,4 +67,4 @@ def segment_buyers(profiles: DataFrame, segments: int = 5, starts: int = 3) -> D
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of buyers with similar recency, frequency and spend."""
-    return segment_buyers(buyer_profiles(spark, data_dir))
+    return segment_buyers(buyer_profiles(open_tables(spark, data_dir, *PROFILE_INPUTS)))

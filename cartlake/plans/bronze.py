@@ -16,7 +16,7 @@ from cartlake.session import concurrently, side_by_side
 from cartlake.sources import csv_files, files, holiday_feed
 from cartlake.sources.lake import BRONZE, QUARANTINE, Lake, MissingTableError, Written
 from cartlake.sources.partitioned import partition_path, replace_partitions
-from cartlake.sources.tables import HOLIDAYS, Export, SilverTables
+from cartlake.sources.tables import HOLIDAYS, Export
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +121,7 @@ def stored_holidays(lake: Lake) -> DataFrame:
     """The stored records of all years together; none if no year is stored."""
     if not files.partition_values(lake.spark, lake.feed_path(HOLIDAYS), "feed_year"):
         return holiday_feed.no_records(lake.spark)
-    records = SilverTables(lake).holidays()
+    records = lake.read_feed(HOLIDAYS)
     return records.select("feed_year", *records.drop("feed_year").columns)
 
 

@@ -1,135 +1,23 @@
-"""Publishing the three layers together as numbered releases that can be read later and rolled back.
-
-Tables stay plain Parquet folders that are written once. A release is one more small Parquet table, its
-manifest, which says where each of its tables lies. It is written last, so readers see all of a release or
-none of it, and neither an unchanged table nor a rollback copies any data.
-"""
+"""Loads that publish their tables all at once, as a release of a versioned lake."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import datetime, timezone
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.cleaning import clean
 from cartlake.operators.dedup import first_per_key
-from cartlake.operators.frames import literal_rows, with_keys
+from cartlake.operators.frames import with_keys
 from cartlake.plans import bronze, gold, star
 from cartlake.plans.incremental import NEWEST_FIRST
 from cartlake.plans.refresh import run_stages
 from cartlake.schemas import EXPORT_SCHEMAS, ORDER_TIMES, TIME_COLUMNS
 from cartlake.session import concurrently
-from cartlake.sources import files
-from cartlake.sources.lake import BRONZE, GOLD, SILVER, WRITTEN_COLUMNS, Lake, MissingTableError, Written
-from cartlake.sources.tables import Export, SilverTables
-
-_MANIFEST_COLUMNS = {**WRITTEN_COLUMNS, "columns": "array<string>"}
-
-
-class TableVersion(NamedTuple):
-    """One row of a manifest."""
-
-    layer: str
-    table_name: str
-    path: str
-    row_count: int
-    columns: list[str]
-
-
-class Release(Lake):
-    """The lake as one release shows it. Writes go to a fresh folder and stay unseen until they are published."""
-
-    def __init__(self, spark: SparkSession, root: str, number: int, tables: Iterable[TableVersion]):
-        super().__init__(spark, f"{root}/data/{uuid.uuid4().hex}")
-        self.number = number
-        self.tables = {(table.layer, table.table_name): table for table in tables}
-
-    def path(self, layer: str, table: str) -> str:
-        known = self.tables.get((layer, table))
-        return known.path if known else super().path(layer, table)
-
-    def replace(self, layer: str, table: str, rows: DataFrame) -> Written:
-        return self._enlist(Lake(self.spark, self.root).replace(layer, table, rows), rows)
-
-    def add_snapshot(self, table: str, stamp: str, rows: DataFrame) -> Written:
-        return self._enlist(super().add_snapshot(table, stamp, rows), rows)
-
-    def _enlist(self, written: Written, rows: DataFrame) -> Written:
-        self.tables[written.layer, written.table_name] = TableVersion(*written, rows.columns)
-        return written
-
-
-class Releases:
-    """The numbered releases under one root folder. One publisher at a time is assumed."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = Lake(spark, root).root
-
-    def numbers(self) -> list[int]:
-        """The published releases, oldest first."""
-        return [number for number in self._attempts() if files.is_complete(self.spark, self._path(number))]
-
-    def open(self, number: int | None = None) -> Release:
-        """A release, by default the newest. Before the first one, that is an empty release 0."""
-        published = self.numbers()
-        if number is None and not published:
-            return Release(self.spark, self.root, 0, [])
-        number = published[-1] if number is None else number
-        if number not in published:
-            raise MissingTableError(f"No release {number} in {self.root}")
-        tables = self._manifests([number]).select(*_MANIFEST_COLUMNS).collect()
-        return Release(self.spark, self.root, number, [TableVersion(*table) for table in tables])
-
-    def publish(self, release: Release) -> int:
-        """Make an opened release and its writes the newest. It fails if another was published meanwhile."""
-        newest = max(self.numbers(), default=0)
-        if release.number != newest:
-            raise RuntimeError(f"Release {newest} was published after release {release.number} was opened")
-        return self._record(release)
-
-    def roll_back(self, number: int) -> int:
-        """Publish an earlier release again under a new number, so that the history stays whole."""
-        return self._record(self.open(number))
-
-    def read_as_current(self, layer: str, table: str, number: int) -> DataFrame:
-        """An older release's table, with the columns added since as null and with types widened to match."""
-        current = self.open().read(layer, table)
-        return current.limit(0).unionByName(self.open(number).read(layer, table), allowMissingColumns=True)
-
-    def history(self) -> DataFrame:
-        """Per release and table: its rows, the release that wrote this copy, and how its columns changed."""
-        before = "lag(columns, 1, columns) OVER (PARTITION BY layer, table_name ORDER BY release)"
-        return self._manifests(self.numbers()).selectExpr(
-            "release AS release_no",
-            "layer",
-            "table_name",
-            "min(release) OVER (PARTITION BY layer, table_name, path) AS written_in",
-            "row_count",
-            "size(columns) AS column_count",
-            f"array_join(array_except(columns, {before}), ', ') AS columns_added",
-            f"array_join(array_except({before}, columns), ', ') AS columns_removed",
-        )
-
-    def _manifests(self, numbers: Iterable[int]) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in {**_MANIFEST_COLUMNS, "release": "int"}.items())
-        folders = [files.literal(self._path(number)) for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
-
-    def _record(self, release: Release) -> int:
-        number = max(self._attempts(), default=0) + 1
-        manifest = literal_rows(self.spark, release.tables.values(), _MANIFEST_COLUMNS)
-        files.overwriting(manifest).mode("error").parquet(self._path(number))
-        return number
-
-    def _attempts(self) -> list[int]:
-        return sorted(map(int, files.partition_values(self.spark, self.root, "release")))
-
-    def _path(self, number: int) -> str:
-        return f"{self.root}/release={number}"
+from cartlake.sources.lake import BRONZE, GOLD, SILVER
+from cartlake.sources.releases import Releases
+from cartlake.sources.tables import HOLIDAYS, Export, SilverTables
 
 
 def release_load(
@@ -142,6 +30,7 @@ def release_load(
     """Run the whole load unseen and then publish it. If the gate or a stage fails, readers keep the last release."""
     release = releases.open()
     run_stages(release, input_folder, holiday_responses, run_time, table_names)
+    release.enlist_feed(HOLIDAYS)
     return releases.publish(release)
 
 

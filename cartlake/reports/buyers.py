@@ -11,8 +11,9 @@ from cartlake.operators.running import fraction_up, order_statistics, whole_numb
 from cartlake.reports.orders import BUYER, paid_orders, with_buyer
 from cartlake.schemas import PURCHASED_AT
 from cartlake.scratch import materialize_measuring
-from cartlake.sources.tables import open_tables
+from cartlake.sources.tables import Tables, open_tables
 
+PROFILE_INPUTS = ("orders", "payments", "customers")
 SCORE_LEVELS = 5
 
 # What each score is based on, as a whole number of which more is better.
@@ -40,9 +41,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     return sized.selectExpr("*", "active_buyers / cohort_size AS retention")
 
 
-def buyer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_profiles(tables: Tables) -> DataFrame:
     """Each buyer's days since their last purchase, counted back from the latest of all, their orders and spend."""
-    tables = open_tables(spark, data_dir, "orders", "payments", "customers")
     totals = with_buyer(paid_orders(tables), tables).groupBy(BUYER).agg(
         F.expr(f"unix_date(date(max({PURCHASED_AT}))) AS last_day"),
         F.count("*").alias("order_count"),
@@ -78,4 +78,4 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return value_scores(buyer_profiles(spark, data_dir))
+    return value_scores(buyer_profiles(open_tables(spark, data_dir, *PROFILE_INPUTS)))

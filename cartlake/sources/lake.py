@@ -93,6 +93,10 @@ class Lake:
             raise MissingTableError(f"No {layer} table {table} at {self.path(layer, table)}")
         return rows
 
+    def read_feed(self, feed: str) -> DataFrame:
+        """All stored years of a feed."""
+        return self.spark.read.parquet(files.literal(self.feed_path(feed)))
+
     def read_all(self, layer: str, tables: Collection[str]) -> dict[str, DataFrame]:
         return dict(zip(tables, concurrently(self.spark, lambda table: self.read(layer, table), tables)))
 

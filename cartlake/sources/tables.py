@@ -17,6 +17,7 @@ from cartlake.schemas import STORED_BY, TABLE_KEYS, TIME_COLUMNS
 from cartlake.session import concurrently
 from cartlake.sources import files, holiday_feed
 from cartlake.sources.lake import SILVER, Lake, Written
+from cartlake.sources.releases import Release, open_lake
 
 HOLIDAYS = "holidays"
 
@@ -149,15 +150,14 @@ class SilverTables(Tables):
         return self.stored(HOLIDAYS)
 
     def _open(self, table: str) -> DataFrame:
-        if table == HOLIDAYS:
-            return self.spark.read.parquet(files.literal(self.lake.feed_path(HOLIDAYS)))
-        return self.lake.read(SILVER, table)
+        return self.lake.read_feed(table) if table == HOLIDAYS else self.lake.read(SILVER, table)
 
 
 def open_tables(spark: SparkSession, folder: str, *tables: str) -> Tables:
     """The Silver layer if ``folder`` is the root of a lake, else the raw export in it, with ``tables`` opened."""
-    if files.exists(spark, f"{folder}/{SILVER}"):
-        return SilverTables(Lake(spark, folder), tables)
+    lake = open_lake(spark, folder)
+    if isinstance(lake, Release) or files.exists(spark, f"{folder}/{SILVER}"):
+        return SilverTables(lake, tables)
     return Export(spark, folder, tables)
 
 

@@ -59,8 +59,10 @@ def test_readers_see_only_releases_that_passed_the_gate(spark, lake, tmp_path, c
     assert_rows(payments.select("layer", "release_no", "written_in"), expected)
 
 
-def test_a_report_runs_on_the_lakes_silver_tables(spark, loaded, tmp_path):
-    assert main(["run", "business_day_delivery", "--data", loaded.root, "--output", f"{tmp_path}/out"]) == 0
+@pytest.mark.parametrize("load", ["refresh", "release"])
+def test_a_report_runs_on_the_lakes_silver_tables(spark, lake, tmp_path, load):
+    assert main([load, "--lake", lake.root, *inputs(write_files(tmp_path / "in"))]) == 0
+    assert main(["run", "business_day_delivery", "--data", lake.root, "--output", f"{tmp_path}/out"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("o1", 1, 1), ("o2", 5, 4), ("o4", 0, 0)])
 
 

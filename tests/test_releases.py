@@ -6,8 +6,9 @@ import pytest
 
 from cartlake.check_sql import check_sql
 from cartlake.plans import gold, incremental, star
-from cartlake.plans.releases import Releases, versioned_lake_tables
+from cartlake.plans.releases import versioned_lake_tables
 from cartlake.sources.lake import GOLD, SILVER, MissingTableError
+from cartlake.sources.releases import Releases
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -34,7 +35,7 @@ def test_the_drill_publishes_updates_and_takes_them_back(spark, any_export, tmp_
 def test_writes_stay_unseen_until_they_are_published_in_full(spark, releases):
     draft = releases.open()
     draft.replace(SILVER, "stock", spark.sql("SELECT 'b' AS sku, 2 AS units"))
-    Path(releases.root, "release=2").mkdir()
+    Path(releases.root, "releases/release=2").mkdir()
     assert_rows(releases.open().read(SILVER, "stock"), [("a", 1)])
     with pytest.raises(MissingTableError):
         releases.open(2)
