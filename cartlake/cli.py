@@ -17,6 +17,7 @@ from cartlake.plans.refresh import RefreshError, refresh
 from cartlake.plans.releases import release_load
 from cartlake.quality import gate
 from cartlake.schemas import ORDER_TIMES
+from cartlake.scratch import scratch_scope
 from cartlake.session import build_session
 from cartlake.sources.holiday_feed import saved_response
 from cartlake.sources.lake import Lake
@@ -184,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, result)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="root of a lake, or folder of a raw Parquet export")
-    run.add_argument("--lake", help="where a job that stores tables puts them; by default a new scratch lake")
+    run.add_argument("--lake", help="where a job that stores tables puts them; without it, they are not kept")
     commands.add_parser("jobs", help="List the jobs that 'run' knows.").set_defaults(action=None)
     return parser
 
@@ -202,8 +203,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.action(SparkSession.getActiveSession() or build_session(), args)
+        with scratch_scope(spark):
+            args.action(spark, args)
     except (RefreshError, gate.GateError, bronze.UnusableFeedError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

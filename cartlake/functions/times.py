@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import always_trimmed_sql
+from cartlake.functions.text import always_trimmed_sql, text_sql
 
 SECONDS_PER_DAY = 86_400
 
@@ -25,6 +25,19 @@ def parsed_time_sql(text: str) -> str:
     return f"try_cast(CASE {sound} END AS timestamp_ntz)"
 
 
+def patterned_time_sql(text: str, pattern: str) -> str:
+    """Read padded or bare text in a Spark datetime pattern without a zone, such as ``dd/MM/yyyy``; else null.
+
+    Only the parser for zoned times has a variant that never fails, so the text is read as UTC.
+    """
+    in_utc = f"try_to_timestamp({always_trimmed_sql(text)} || ' Z', {text_sql(f'{pattern} X')})"
+    return _utc_clock_sql(in_utc)
+
+
+def _utc_clock_sql(instant: str) -> str:
+    return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL 1 MICROSECOND"
+
+
 def is_after(later: str, earlier: str) -> Column:
     """Whether one time is strictly after another; false if either is missing."""
     return F.expr(f"coalesce({later} > {earlier}, false)")
@@ -75,4 +88,4 @@ def stamp(moment: str) -> Column:
 
 def stamp_now() -> Column:
     """The stamp of the start of the current query or micro-batch."""
-    return stamp("TIMESTAMP_NTZ '1970-01-01' + unix_seconds(current_timestamp()) * INTERVAL 1 SECOND")
+    return stamp(_utc_clock_sql("current_timestamp()"))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from cartlake.functions.text import quoted, trimmed, trimmed_sql
-from cartlake.functions.times import parsed_time_sql
+from cartlake.functions.times import parsed_time_sql, patterned_time_sql
 from cartlake.operators.dedup import drop_repeats
 from cartlake.operators.frames import normalize_names, replace_columns
 
+# The columns to read as times. A mapping may give each a Spark datetime pattern, or None for the usual forms.
+TimeColumns = Collection[str] | Mapping[str, str | None]
+
 _GROUP_KEY = "_group_key"
 
 
@@ -18,9 +21,14 @@ def _nan_rules(rows: DataFrame) -> dict[str, str]:
     return {name: f"nanvl({quoted(name)}, NULL)" for name, kind in rows.dtypes if kind in ("double", "float")}
 
 
-def _time_rules(rows: DataFrame, time_columns: Collection[str]) -> dict[str, str]:
-    unread = [name for name, kind in rows.dtypes if name in time_columns and kind != "timestamp_ntz"]
-    return {name: parsed_time_sql(f"string({quoted(name)})") for name in unread}
+def _time_rules(rows: DataFrame, time_columns: TimeColumns) -> dict[str, str]:
+    patterns = time_columns if isinstance(time_columns, Mapping) else dict.fromkeys(time_columns)
+
+    def rule(name: str) -> str:
+        text = f"string({quoted(name)})"
+        return patterned_time_sql(text, patterns[name]) if patterns[name] else parsed_time_sql(text)
+
+    return {name: rule(name) for name, kind in rows.dtypes if name in patterns and kind != "timestamp_ntz"}
 
 
 def _trim_rules(rows: DataFrame) -> dict[str, str]:
@@ -32,7 +40,7 @@ def nan_as_null(rows: DataFrame) -> DataFrame:
     return replace_columns(rows, _nan_rules(rows))
 
 
-def parse_times(rows: DataFrame, time_columns: Collection[str]) -> DataFrame:
+def parse_times(rows: DataFrame, time_columns: TimeColumns) -> DataFrame:
     """Read the listed columns as timestamps. A bad value becomes null, and an absent column is skipped."""
     return replace_columns(rows, _time_rules(rows, time_columns))
 
@@ -42,13 +50,13 @@ def trim_text(rows: DataFrame) -> DataFrame:
     return replace_columns(rows, _trim_rules(rows))
 
 
-def standardize(rows: DataFrame, time_columns: Collection[str] = ()) -> DataFrame:
+def standardize(rows: DataFrame, time_columns: TimeColumns = ()) -> DataFrame:
     """The row-by-row part of cleaning, which needs no shuffle."""
     named = normalize_names(rows)
     return replace_columns(named, _nan_rules(named) | _trim_rules(named) | _time_rules(named, time_columns))
 
 
-def clean(rows: DataFrame, time_columns: Collection[str] = (), grouped_by: str | None = None) -> DataFrame:
+def clean(rows: DataFrame, time_columns: TimeColumns = (), grouped_by: str | None = None) -> DataFrame:
     """Normalize names, drop repeated rows, read times and trim text.
 
     Repeats are judged on the untouched values. Rows that differ only in padding therefore both stay,

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cartlake.sources import files
 
+_SCOPE_FOLDER = "spark.cartlake.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -26,8 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_path(spark: SparkSession, parent: str | None = None) -> str:
-    """An unused path in ``parent``, by default the shared folder."""
-    return f"{parent or shared_folder(spark)}/cartlake-{uuid.uuid4().hex}"
+    """An unused path in ``parent``, by default in the shared folder."""
+    folder = parent or spark.conf.get(_SCOPE_FOLDER, "") or shared_folder(spark)
+    return f"{folder}/cartlake-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -58,3 +61,15 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         filesystem.delete(made, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the session's intermediate tables in one ``temporary_folder``. Results must be used before the exit."""
+    outer = spark.conf.get(_SCOPE_FOLDER, "")
+    with temporary_folder(spark) as folder:
+        spark.conf.set(_SCOPE_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE_FOLDER, outer)

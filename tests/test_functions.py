@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.functions import geo, money, text, times
+from cartlake.operators.cleaning import parse_times
 from tests.made_up import BAD_TIMES
 
 pytestmark = pytest.mark.usefixtures("foreign_session")
@@ -41,6 +42,14 @@ def test_only_the_two_forms_of_a_real_moment_are_times(spark):
     assert parsed == [*good.values(), *[None] * len(BAD_TIMES)]
 
 
+def test_a_time_column_can_have_a_pattern_of_its_own(spark):
+    texts = [" 04/11/2018 00:30\t", "30/02/2018 10:00", "04/11/2018 00:30 or so", "4/11/2018 0:30", "2018-11-04", None]
+    rows = spark.createDataFrame(zip(texts, texts), "own string, usual string")
+    parsed = parse_times(rows, {"own": "dd/MM/yyyy HH:mm", "usual": None, "absent": "yyyy"}).collect()
+    assert [row.own for row in parsed] == [datetime(2018, 11, 4, 0, 30), *[None] * 5]
+    assert [row.usual for row in parsed] == [*[None] * 4, datetime(2018, 11, 4), None]
+
+
 @pytest.mark.parametrize(
     ("start", "hours", "days"),
     [(datetime(2018, 1, 1, 23), 2, 0), (datetime(2018, 1, 1, 23), -1, -1), (datetime(2018, 11, 3, 12), 24, 1)],

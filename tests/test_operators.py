@@ -19,6 +19,7 @@ from cartlake.operators.geometric_median import geometric_medians
 from cartlake.operators.joins import lookup, salted_join
 from cartlake.operators.running import Slicing, medians, running_totals
 from cartlake.operators.sizing import hot_keys, is_small
+from cartlake.sources import files
 from tests.support import assert_rows, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -170,3 +171,12 @@ def test_a_temporary_folder_takes_only_its_own_tables_along(spark):
         kept = scratch.materialize(scratch.materialize(spark.range(3), folder))
     assert not Path(folder.removeprefix("file:")).exists()
     assert kept.count() == 3
+
+
+def test_a_scratch_scope_removes_what_was_stored_inside_it_and_nothing_else(spark):
+    before = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(spark.range(2)).inputFiles()
+    after = scratch.materialize(spark.range(3))
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert (before.count(), after.count()) == (1, 3)
