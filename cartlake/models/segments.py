@@ -44,7 +44,8 @@ def _centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]
         weighted = stored.select(array_to_vector("point").alias("features"), "buyers")
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=100, tol=0.01).fit(weighted)
+            # The default solver fails where there are fewer distinct points than segments.
+            return KMeans(k=segments, seed=seed, weightCol="buyers", maxIter=100, tol=0.01, solver="row").fit(weighted)
 
         tightest = min(concurrently(points.sparkSession, fit, range(starts)), key=lambda run: run.summary.trainingCost)
     return sorted(centre.tolist() for centre in tightest.clusterCenters())

@@ -30,8 +30,12 @@ _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 # A file that is checked as one text takes several times its size in memory, so it may fill only part of a split.
 _WHOLE_FILES_PER_SPLIT = 4
 _INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
-# Reading line by line, Spark ends a record at a lone carriage return and skips a line of blanks.
-_MISREAD_LINE = r"\r(?!\z)|\A[\x00- ]++\z"
+# Reading line by line, Spark ends a record at a lone carriage return, skips a line of blanks and drops a
+# byte-order mark at the start of any line.
+_MISREAD_LINE = r"\r(?!\z)|\A(?:[\x00- ]++\z|\uFEFF)"
+# Spark's parser drops a quoted NUL. ``from_csv`` also drops a leading byte-order mark and stops at U+FFFF.
+_MISREAD_TEXT = "contains(value, char(0))"
+_MISREAD_BY_FROM_CSV = f"{_MISREAD_TEXT} OR startswith(value, '\ufeff') OR contains(value, '\uffff')"
 
 
 def find_csv_tables(spark: SparkSession, folder: str) -> list[files.Entry]:
@@ -92,6 +96,7 @@ class _CsvTable:
         self.header, self.header_line = self._read_header()
         self.line_end = "\r\n" if self.header_line.endswith("\r") else "\n"
         self.names = _storable_names(self.header)
+        self.schema = ", ".join(f"{quoted(name)} string" for name in self.names)
         self.is_numbered = LINE_NO in map(normalize_name, self.names)
 
     def _list_parts(self) -> list:
@@ -123,18 +128,18 @@ class _CsvTable:
         largest = max(part.length for part in self.parts)
         in_splits = largest * _WHOLE_FILES_PER_SPLIT > size_setting(self.spark, _SPLIT_SIZE)
         if in_splits:
-            is_sound = csv_sql.is_well_formed("(value || char(10))", width)
-            suspect = f"value NOT IN ('', char(13)) AND (NOT {is_sound} OR value RLIKE r'{_MISREAD_LINE}')"
-            troubles = self._lines(self.path).where(suspect)
+            is_sound = csv_sql.is_well_formed("(value || char(10))", width) + f" AND value NOT RLIKE r'{_MISREAD_LINE}'"
+            texts = self._lines(self.path).where("value NOT IN ('', char(13))")
         else:
-            whole_files = self.spark.read.text(files.literal(self.path), wholetext=True)
-            troubles = whole_files.where(f"NOT {csv_sql.is_well_formed('value', width, self.line_end)}")
+            is_sound = csv_sql.is_well_formed("value", width, self.line_end)
+            texts = self.spark.read.text(files.literal(self.path), wholetext=True)
+        troubles = texts.where(f"NOT ({is_sound}) OR {_MISREAD_TEXT}")
         return self._assemble(scratch_folder) if troubles.limit(1).count() else self._scan(multi_line=not in_splits)
 
     def _scan(self, multi_line: bool) -> DataFrame:
         rows = self.spark.read.csv(
             files.literal(self.path),
-            schema=", ".join(f"{quoted(name)} string" for name in self.names),
+            schema=self.schema,
             header=True,
             enforceSchema=self.names != self.header,
             multiLine=multi_line,
@@ -144,15 +149,14 @@ class _CsvTable:
         return rows if self.is_numbered else self._with_position(rows)
 
     def _assemble(self, scratch_folder: str | None) -> DataFrame:
-        looks_whole = (F.col("value") != self.header_line) & F.expr(csv_sql.is_full_line("value", len(self.names)))
+        is_ordinary = (F.col("value") != self.header_line) & ~F.expr(_MISREAD_BY_FROM_CSV)
+        looks_whole = is_ordinary & F.expr(csv_sql.is_full_line("value", len(self.names)))
         whole, joined = assemble_records(self._with_position(self._lines(self.path)), looks_whole, scratch_folder)
-        records = whole.unionByName(self._checked_body(joined))
-        split = records.selectExpr(f"{csv_sql.written_fields('value')} AS fields", "_position")
-        fields = [f"{csv_sql.unquoted(f'get(fields, {at})')} AS {quoted(name)}" for at, name in enumerate(self.names)]
-        return split.selectExpr(*fields, "_position")
+        parsed = whole.withColumn("fields", F.from_csv("value", self.schema, {"escape": '"'}))
+        return parsed.select("fields.*", "_position").union(self._checked_fields(joined))
 
-    def _checked_body(self, records: DataFrame) -> DataFrame:
-        """The records without the files' headers. Reading fails at the first one that is faulty."""
+    def _checked_fields(self, records: DataFrame) -> DataFrame:
+        """The fields of all records but the files' headers. Reading fails at the first record that is faulty."""
         fault = f"""
             CASE WHEN NOT {csv_sql.is_whole_record("value")} THEN 'an unclosed quote or text after a closing quote'
                  WHEN is_header AND {csv_sql.fields("value")} != array({", ".join(map(text_sql, self.header))})
@@ -160,7 +164,10 @@ class _CsvTable:
                  WHEN {csv_sql.field_count("value")} > {len(self.names)} THEN 'a record longer than the header' END
         """
         failure = f"raise_error(format_string('%s has %s: %.200s', {text_sql(self.path)}, {fault}, value))"
-        return records.where(f"IF({fault} IS NULL, NOT is_header, {failure})").drop("is_header")
+        body = records.where(f"IF({fault} IS NULL, NOT is_header, {failure})")
+        split = body.selectExpr(f"{csv_sql.written_fields('value')} AS fields", "_position")
+        fields = [f"{csv_sql.unquoted(f'get(fields, {at})')} AS {quoted(name)}" for at, name in enumerate(self.names)]
+        return split.selectExpr(*fields, "_position")
 
     def _with_position(self, scanned: DataFrame) -> DataFrame:
         """Add ``_file``, ``_split`` and a ``_position`` that rises through the table, without a shuffle.

@@ -1,6 +1,7 @@
 """CSV tables come back field for field and in order, whether they are read whole or in splits."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,13 @@ def test_quoted_lines_that_look_like_records_stay_in_their_field(spark, tmp_path
     assert read_in_order(spark, write(tmp_path / "t.csv", text)) == values_of(read_records(text))
 
 
+@pytest.mark.parametrize("further", [[], ["a\nb"], ["\x00", 'a\x00,\x00"']], ids=["flat", "line break", "NUL"])
+def test_characters_that_parsers_use_as_markers_are_ordinary_text(spark, tmp_path, splitting, further):
+    markers = ["a\uffffb", "\uffff,", "#", " ", "\ufeff", "\u2028", "\x85", *further]
+    text = csv_text([HEADER, *product(markers, ["a middle field"], markers)])
+    assert read_in_order(spark, write(tmp_path / "t.csv", text)) == values_of(read_records(text))
+
+
 def test_files_may_quote_the_same_header_differently(spark, tmp_path, splitting):
     records = made_up_records(ODD_FIELDS)
     write(tmp_path / "a.csv", csv_text([HEADER, *records[:100]]))
