@@ -60,5 +60,5 @@ def joined_labels(label: str) -> Column:
 
 def labels_where(conditions: Mapping[str, str]) -> Column:
     """The labels whose SQL condition holds, in the given order, as one text that is empty if none does."""
-    labels = ", ".join(f"IF({holds}, {text_sql(label)}, NULL)" for label, holds in conditions.items())
-    return F.expr(f"concat_ws('{LABEL_SEPARATOR}', {labels})")
+    labels = "".join(f", IF({holds}, {text_sql(label)}, NULL)" for label, holds in conditions.items())
+    return F.expr(f"concat_ws('{LABEL_SEPARATOR}'{labels})")

@@ -58,9 +58,14 @@ def with_keys(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+def union_all(frames: Iterable[DataFrame], fill_columns: bool = False) -> DataFrame:
+    """Stack tables by column name. With ``fill_columns``, a column that a table lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_columns), frames)
+
+
+def shaped_like(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with just the columns and types of ``model``; null where they lack one."""
+    return model.limit(0).unionByName(rows, allowMissingColumns=True).to(model.schema)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], columns: Mapping[str, str]) -> DataFrame:

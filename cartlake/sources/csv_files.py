@@ -1,38 +1,45 @@
 """Reading CSV tables faithfully and in parallel.
 
-A table is a file ``<name>.csv``, or a folder of that name whose files all start with the same header and
-follow each other in name order.
+A table is a file ``<name>.csv``, or a folder of that name whose files follow each other in the order of their paths.
+All must start with the same header, once its names are normalized.
+
+Spark's CSV reader is the quickest, but it can't split a file that has quoted line breaks, knows only one line
+ending, and lets an unclosed quote swallow the rest of a file. It gets the small files that a first pass finds
+faultless. All others are read line by line, and only that reader reports faults, so a file's size decides how
+it is read but never what comes of it.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions import csv_sql
-from cartlake.functions.text import normalize_name, quoted, text_sql
+from cartlake.functions.text import labels_where, normalize_name, normalized_name_sql, quoted, text_sql
+from cartlake.functions.times import parsed_time_sql
+from cartlake.operators.frames import union_all
 from cartlake.operators.joins import lookup
+from cartlake.operators.running import Slicing, running_totals
 from cartlake.schemas import LINE_NO
+from cartlake.scratch import materialize
 from cartlake.session import size_setting
 from cartlake.sources import files
 from cartlake.sources.csv_lines import assemble_records
 
 SUFFIX = ".csv"
+BAD_COLUMNS, BAD_VALUE = "_bad_columns", "_bad_value"
 
-_HEADER_LINES = 64
 _ROWS_PER_SPLIT = 2**33
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 # A file that is checked as one text takes several times its size in memory, so it may fill only part of a split.
 _WHOLE_FILES_PER_SPLIT = 4
+# So many paths fit any task and any plan. With more troubled files than this, all files are read line by line.
+_FEW_FILES = 1000
 _INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
-# Reading line by line, Spark ends a record at a lone carriage return, skips a line of blanks and drops a
-# byte-order mark at the start of any line.
-_MISREAD_LINE = r"\r(?!\z)|\A(?:[\x00- ]++\z|\uFEFF)"
 # Spark's parser drops a quoted NUL. ``from_csv`` also drops a leading byte-order mark and stops at U+FFFF.
 _MISREAD_TEXT = "contains(value, char(0))"
 _MISREAD_BY_FROM_CSV = f"{_MISREAD_TEXT} OR startswith(value, '\ufeff') OR contains(value, '\uffff')"
@@ -46,25 +53,67 @@ def find_csv_tables(spark: SparkSession, folder: str) -> list[files.Entry]:
     return tables
 
 
-def read_csv_table(
+@dataclass(frozen=True)
+class CsvRecords:
+    """A table's fields as untouched ``text``, with its ``line_no``, and the type that each field should have."""
+
+    text: DataFrame
+    types: Mapping[str, str]
+
+    def typed(self) -> DataFrame:
+        """The records with missing markers as null. Reading fails on a value that doesn't fit its type."""
+
+        def value(name: str) -> str:
+            kind, field = self.types.get(name), quoted(name)
+            if kind in (None, "string"):
+                return csv_sql.present(field) if kind else field
+            failure = f"raise_error({text_sql(f'Column {name} is not {kind}: ')} || {field})"
+            return f"IF({csv_sql.present(field)} IS NULL, NULL, coalesce({_converted_sql(field, kind)}, {failure}))"
+
+        return self.text.selectExpr(*[f"{value(name)} AS {quoted(name)}" for name in self.text.columns])
+
+    def is_misfit(self) -> Column:
+        """Whether a record has a value that doesn't fit its type."""
+        return F.expr(" OR ".join(["false", *self._misfit_conditions().values()]))
+
+    def misfits(self) -> DataFrame:
+        """Those records as text, with the names of their unfit columns and the first such value."""
+        conditions = self._misfit_conditions()
+        values = [F.when(F.expr(condition), F.col(quoted(name))) for name, condition in conditions.items()]
+        reasons = {BAD_COLUMNS: labels_where(conditions), BAD_VALUE: F.coalesce(*values, F.lit(""))}
+        return self.text.where(self.is_misfit()).withColumns(reasons)
+
+    def _misfit_conditions(self) -> dict[str, str]:
+        return {
+            name: f"{csv_sql.present(quoted(name))} IS NOT NULL AND {_converted_sql(quoted(name), kind)} IS NULL"
+            for name, kind in self.types.items()
+            if kind != "string"
+        }
+
+
+def read_csv_records(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None, scratch_folder: str | None = None
-) -> DataFrame:
-    """Read one table with missing markers as null, and with a ``line_no`` that keeps the record order.
+) -> CsvRecords:
+    """Read one table, with a ``line_no`` that keeps the record order.
 
-    ``types`` maps normalized column names to Spark types. Other columns are inferred, which costs a pass
-    over the table and drops leading zeros. Reading fails on faulty quotes, on a record longer than the
-    header and on a value that doesn't fit its declared type, rather than lose a field.
+    ``types`` maps normalized column names to Spark types. Other columns are inferred, which costs a pass over the
+    table and drops leading zeros. Reading fails on faulty quotes, on files with different headers and on a record
+    longer than the header, rather than lose a field.
 
-    Large files with quoted line breaks need intermediate tables. They go to ``scratch_folder``, which must last
-    for as long as the result is read.
+    Small intermediate tables go to ``scratch_folder``, which must last for as long as the result is read.
     """
-    table = _CsvTable(spark, path)
-    text = table.read_text(scratch_folder)
+    table = _CsvTable(spark, path, scratch_folder)
+    text = table.read_text()
     declared = {LINE_NO: "bigint", **(types or {})}
     kinds = {name: declared.get(normalize_name(name)) for name in table.names}
-    kinds |= _infer_types(text, [name for name, kind in kinds.items() if kind is None])
-    columns = [f"{_typed_sql(name, kind)} AS {quoted(name)}" for name, kind in kinds.items()]
-    return text.selectExpr(*columns, *([] if table.is_numbered else [f"_position AS {LINE_NO}"]))
+    return CsvRecords(text, kinds | _infer_types(text, [name for name, kind in kinds.items() if kind is None]))
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, scratch_folder: str | None = None
+) -> DataFrame:
+    """``read_csv_records`` with every value in its type."""
+    return read_csv_records(spark, path, types, scratch_folder).typed()
 
 
 def _infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
@@ -75,120 +124,152 @@ def _infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     return dict(zip(names, kinds)) if record_count else dict.fromkeys(names, "string")
 
 
-def _typed_sql(name: str, kind: str) -> str:
-    field = readable = quoted(name)
-    if kind == "string":
-        return csv_sql.present(field)
+def _converted_sql(field: str, kind: str) -> str:
+    """A field in a type other than text, or null if it doesn't fit."""
+    if kind == "timestamp_ntz":
+        return parsed_time_sql(field)
     if kind in _INTEGER_TYPES:
         # Dataframe libraries write the integers of a column with gaps as "7.0".
-        readable = rf"IF(contains({field}, '.'), regexp_replace({field}, r'\.0+\z', ''), {field})"
-    misfit = f"raise_error({text_sql(f'Column {name} is not {kind}: ')} || {field})"
-    return f"IF({csv_sql.present(field)} IS NULL, NULL, coalesce(try_cast({readable} AS {kind}), {misfit}))"
+        field = rf"IF(contains({field}, '.'), regexp_replace({field}, r'\.0+\z', ''), {field})"
+    return f"try_cast({field} AS {kind})"
 
 
 class _CsvTable:
-    """The files and header of one table."""
+    """The files and header of one table. A condition on ``_metadata`` picks among the files before any is opened."""
+
+    def __init__(self, spark: SparkSession, path: str, scratch_folder: str | None):
+        self.spark, self.path, self.scratch_folder = spark, path, scratch_folder
+        split_sizes = [size_setting(spark, key) for key in (_SPLIT_SIZE, "spark.sql.files.openCostInBytes")]
+        self.small_file, self.smallest_split = split_sizes[0] // _WHOLE_FILES_PER_SPLIT, max(1, min(split_sizes))
+
+        listed = self._reader().load(files.literal(path), "binaryFile").where("length > 0")
+        self.listing = listed.selectExpr("path", "length", "_metadata.file_path AS _file").coalesce(
+            spark.sparkContext.defaultParallelism
+        )
+        self.first_file, self.file_count, self.smallest, self.largest = self.listing.selectExpr(
+            "min(path)", "count(*)", "min(length)", "max(length)"
+        ).first()
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.parts = self._list_parts()
         self.header, self.header_line = self._read_header()
         self.line_end = "\r\n" if self.header_line.endswith("\r") else "\n"
         self.names = _storable_names(self.header)
         self.schema = ", ".join(f"{quoted(name)} string" for name in self.names)
-        self.is_numbered = LINE_NO in map(normalize_name, self.names)
 
-    def _list_parts(self) -> list:
-        """One short row per file, in name order: less than the listing that Spark holds for any scan."""
-        listing = self.spark.read.format("binaryFile").load(files.literal(self.path)).where("length > 0")
-        parts = listing.selectExpr("path", "_metadata.file_name", "length")
-        return sorted(parts.coalesce(self.spark.sparkContext.defaultParallelism).collect())
+    def read_text(self) -> DataFrame:
+        """Every record's fields as text, and its ``line_no`` unless the table numbers its own lines."""
+        is_small = F.col("_metadata.file_size") <= self.small_file
+        troubled = self._troubled_files(is_small) if self.smallest <= self.small_file else []
+        if self.smallest > self.small_file or len(troubled) in (self.file_count, _FEW_FILES):
+            parts = [self._read_by_line(F.lit(True))]
+        elif self.largest <= self.small_file and not troubled:
+            parts = [self._read_whole(F.lit(True))]
+        else:
+            is_easy = is_small & ~F.col("_metadata.file_path").isin(troubled)
+            parts = [self._read_whole(is_easy), self._read_by_line(~is_easy)]
+        records, columns = union_all(parts), list(map(quoted, self.names))
+        if LINE_NO in map(normalize_name, self.names):
+            return records.select(columns)
+        return self._in_table_order(records).selectExpr(*columns, f"_position AS {LINE_NO}")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("recursiveFileLookup", True)
 
     def _read_header(self) -> tuple[list[str], str]:
-        """The header's fields, and the line on which it ends."""
-        if self.parts:
-            lines = [row.value for row in self._lines(self.parts[0].path).head(_HEADER_LINES)]
-            reader = csv.reader(line + "\n" for line in lines)
-            for record in filter(None, reader):
-                return record, lines[reader.line_num - 1]
-        raise ValueError(f"CSV table {self.path} has no header")
-
-    def _lines(self, path: str) -> DataFrame:
-        return self.spark.read.text(files.literal(path), lineSep="\n")
-
-    def read_text(self, scratch_folder: str | None) -> DataFrame:
-        """Every record's fields as text, and its ``_position`` unless the table numbers its own lines.
-
-        Spark's CSV reader is the quickest, but it can't split a file that has quoted line breaks, knows only
-        one line ending, and lets an unclosed quote swallow the rest of a file. It gets the tables that a first
-        pass finds free of those troubles. Others are put together from their lines.
-        """
-        width = len(self.names)
-        largest = max(part.length for part in self.parts)
-        in_splits = largest * _WHOLE_FILES_PER_SPLIT > size_setting(self.spark, _SPLIT_SIZE)
-        if in_splits:
-            is_sound = csv_sql.is_well_formed("(value || char(10))", width) + f" AND value NOT RLIKE r'{_MISREAD_LINE}'"
-            texts = self._lines(self.path).where("value NOT IN ('', char(13))")
-        else:
-            is_sound = csv_sql.is_well_formed("value", width, self.line_end)
-            texts = self.spark.read.text(files.literal(self.path), wholetext=True)
-        troubles = texts.where(f"NOT ({is_sound}) OR {_MISREAD_TEXT}")
-        return self._assemble(scratch_folder) if troubles.limit(1).count() else self._scan(multi_line=not in_splits)
-
-    def _scan(self, multi_line: bool) -> DataFrame:
-        rows = self.spark.read.csv(
-            files.literal(self.path),
-            schema=self.schema,
-            header=True,
-            enforceSchema=self.names != self.header,
-            multiLine=multi_line,
-            lineSep=self.line_end if multi_line else None,
-            escape='"',
+        """The first file's first record, and the line on which it ends. Lines are fetched until it does."""
+        line = ""
+
+        def leading_lines() -> Iterator[str]:
+            nonlocal line
+            lines, fetched = self.spark.read.text(files.literal(self.first_file), lineSep="\n"), 0
+            while portion := lines.head(16 * fetched + 1)[fetched:]:
+                fetched += len(portion)
+                for (line,) in portion:
+                    yield line + "\n"
+
+        try:
+            header = self.file_count and next(filter(None, csv.reader(leading_lines())), None)
+        except csv.Error as error:
+            raise ValueError(f"CSV table {self.path} has no header that can be read") from error
+        if not header:
+            raise ValueError(f"CSV table {self.path} has no header")
+        return header, line
+
+    def _is_the_header(self, record: str) -> str:
+        """The rule for every file's first record."""
+        own, expected = csv_sql.fields(record), f"array({', '.join(map(text_sql, self.header))})"
+        return " = ".join(f"transform({fields}, name -> {normalized_name_sql('name')})" for fields in (own, expected))
+
+    def _troubled_files(self, among: Column) -> list[str]:
+        """Up to ``_FEW_FILES`` of the files that Spark's reader might get wrong."""
+        is_sound = csv_sql.is_well_formed("value", len(self.names), self.line_end)
+        is_easy = f"{is_sound} AND NOT {_MISREAD_TEXT} AND {self._is_the_header(csv_sql.first_record('value'))}"
+        texts = self._reader().text(files.literal(self.path), wholetext=True).where(among)
+        troubled = texts.where(f"NOT ({is_easy})").select("_metadata.file_path")
+        return [path for (path,) in troubled.orderBy("file_path").take(_FEW_FILES)]
+
+    def _read_whole(self, among: Column) -> DataFrame:
+        rows = self._reader().csv(
+            files.literal(self.path), schema=self.schema, header=True, multiLine=True, lineSep=self.line_end, escape='"'
         )
-        return rows if self.is_numbered else self._with_position(rows)
+        return self._located(rows.where(among)).drop("_split")
 
-    def _assemble(self, scratch_folder: str | None) -> DataFrame:
+    def _read_by_line(self, among: Column) -> DataFrame:
+        lines = self._located(self._reader().text(files.literal(self.path), lineSep="\n").where(among))
         is_ordinary = (F.col("value") != self.header_line) & ~F.expr(_MISREAD_BY_FROM_CSV)
         looks_whole = is_ordinary & F.expr(csv_sql.is_full_line("value", len(self.names)))
-        whole, joined = assemble_records(self._with_position(self._lines(self.path)), looks_whole, scratch_folder)
+        whole, joined = assemble_records(_with_fixed_splits(lines), looks_whole, self.scratch_folder)
         parsed = whole.withColumn("fields", F.from_csv("value", self.schema, {"escape": '"'}))
-        return parsed.select("fields.*", "_position").union(self._checked_fields(joined))
+        return parsed.select("fields.*", "_file", "_position").union(self._checked_fields(joined))
 
     def _checked_fields(self, records: DataFrame) -> DataFrame:
         """The fields of all records but the files' headers. Reading fails at the first record that is faulty."""
         fault = f"""
             CASE WHEN NOT {csv_sql.is_whole_record("value")} THEN 'an unclosed quote or text after a closing quote'
-                 WHEN is_header AND {csv_sql.fields("value")} != array({", ".join(map(text_sql, self.header))})
-                     THEN 'files with different headers'
+                 WHEN is_header AND NOT {self._is_the_header("value")} THEN 'another header than the first file'
                  WHEN {csv_sql.field_count("value")} > {len(self.names)} THEN 'a record longer than the header' END
         """
-        failure = f"raise_error(format_string('%s has %s: %.200s', {text_sql(self.path)}, {fault}, value))"
+        failure = f"raise_error(format_string('%s has %s: %.200s', _file, {fault}, value))"
         body = records.where(f"IF({fault} IS NULL, NOT is_header, {failure})")
-        split = body.selectExpr(f"{csv_sql.written_fields('value')} AS fields", "_position")
+        split = body.selectExpr(f"{csv_sql.written_fields('value')} AS fields", "_file", "_position")
         fields = [f"{csv_sql.unquoted(f'get(fields, {at})')} AS {quoted(name)}" for at, name in enumerate(self.names)]
-        return split.selectExpr(*fields, "_position")
+        return split.selectExpr(*fields, "_file", "_position")
 
-    def _with_position(self, scanned: DataFrame) -> DataFrame:
-        """Add ``_file``, ``_split`` and a ``_position`` that rises through the table, without a shuffle.
+    def _located(self, scanned: DataFrame) -> DataFrame:
+        """Add each row's ``_file``, the byte at which its ``_split`` starts, and its ``_position`` in the file.
 
-        Spark deals file splits to tasks by size, so a task's row counter only orders the rows of one
-        split. The split's place in the table goes in front of it.
+        Spark deals file splits to tasks by size, so a task's row counter only orders the rows of one split.
         """
-        settings = (_SPLIT_SIZE, "spark.sql.files.openCostInBytes")
-        smallest_split = max(1, min(size_setting(self.spark, key) for key in settings))
-        located = scanned.selectExpr(
+        split_number = f"_metadata.file_block_start DIV {self.smallest_split}"
+        return scanned.selectExpr(
             "*",
-            "_metadata.file_name AS _file",
-            f"_metadata.file_block_start DIV {smallest_split} AS _split",
-            f"monotonically_increasing_id() % {_ROWS_PER_SPLIT} AS _row",
+            "_metadata.file_path AS _file",
+            "_metadata.file_block_start AS _split",
+            f"{split_number} * {_ROWS_PER_SPLIT} + monotonically_increasing_id() % {_ROWS_PER_SPLIT} AS _position",
         )
-        if len(self.parts) > 1:
-            starts = accumulate((part.length // smallest_split + 1 for part in self.parts[:-1]), initial=0)
-            listing = pa.table({"_file": [part.file_name for part in self.parts], "_start": list(starts)})
-            located = lookup(located, self.spark.createDataFrame(listing), "_file", spread_by="_row")
-            located = located.withColumn("_split", F.expr("_start + _split"))
-        return located.selectExpr("*", f"_split * {_ROWS_PER_SPLIT} + _row AS _position").drop("_start", "_row")
+
+    def _in_table_order(self, records: DataFrame) -> DataFrame:
+        """Move each file's positions behind those of the files before it.
+
+        The files are known by a hash of their path, so that the list can be broadcast for half a million of them.
+        """
+        if self.file_count == 1:
+            return records
+        splits = f"length DIV {self.smallest_split} + 1"
+        slicing = Slicing.RANGES if self.file_count > _FEW_FILES else Slicing.NONE
+        totals = running_totals(self.listing, ["path"], {"through": splits}, slice_by=slicing)
+        starts = totals.selectExpr("xxhash64(_file) AS _file", f"(through - ({splits})) * {_ROWS_PER_SPLIT} AS _start")
+        hashed = records.withColumn("_file", F.xxhash64("_file"))
+        started = lookup(hashed, materialize(starts, self.scratch_folder), "_file", spread_by="_position")
+        return started.withColumn("_position", F.expr("_start + _position"))
+
+
+def _with_fixed_splits(scanned: DataFrame) -> DataFrame:
+    """A scan that cuts its files at the same places each time that it runs, without storing them.
+
+    Spark chooses the cuts anew for each query, by the cores that it has then, which would renumber the lines.
+    """
+    spark, rows = scanned.sparkSession, scanned._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
 
 
 def _storable_names(header: Sequence[str]) -> list[str]:

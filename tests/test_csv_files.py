@@ -3,15 +3,17 @@
 import random
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.functions.csv_sql import is_full_line
+from cartlake.sources import csv_lines
 from cartlake.sources.csv_files import read_csv_table
 from cartlake.sources.csv_lines import assemble_records
 from tests.made_up import ODD_FIELDS, csv_text
 from tests.plain_csv import read_records, values_of
-from tests.support import assert_rows, plan_of, rows_of, settings
+from tests.support import assert_rows, data_files, plan_of, rows_of, settings
 
 HEADER = ["id", "b", "c"]
 AS_TEXT = dict.fromkeys(HEADER, "string")
@@ -78,7 +80,7 @@ def test_only_the_lines_of_broken_records_are_put_together(spark):
     lines = spark.createDataFrame(numbered, "value string, _file string, _split bigint, _position bigint")
     whole, joined = assemble_records(lines, F.expr(is_full_line("value", 3)))
     assert_rows(whole.select("_position", "value"), [(1, "1,2,3"), (5, '9,"a,b",c')])
-    assert_rows(joined, [(0, True, "id,b,c"), (2, False, '4,"x\n5,6,7\ny",8'), (7, False, "10")])
+    assert_rows(joined.drop("_file"), [(0, True, "id,b,c"), (2, False, '4,"x\n5,6,7\ny",8'), (7, False, "10")])
     assert "hashpartitioning" not in plan_of(whole)
 
 
@@ -160,7 +162,7 @@ def test_faulty_records_fail_the_read_instead_of_losing_fields(spark, tmp_path,
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, splitting):
     write(tmp_path / "a.csv", "id,b,c\n" + '1,"x\ny",3\n' * 100)
     write(tmp_path / "b.csv", "id,c,b\n1,2,3\n")
-    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="another header"):
         read_in_order(spark, tmp_path)
 
 
@@ -173,3 +175,47 @@ def test_a_file_without_a_header_is_refused(spark, tmp_path, text):
 def test_line_endings_may_change_within_a_file(spark, tmp_path, splitting):
     text = "id,b,c\r\n" + '1,2,3\n4,5,6\r\n\r\n7,8,"9\r"\n' * 60
     assert read_in_order(spark, write(tmp_path / "t.csv", text)) == values_of(read_records(text))
+
+
+def test_swapped_columns_are_noticed_beside_a_blank_name(spark, tmp_path, splitting):
+    write(tmp_path / "a.csv", ",price,freight,n\n" + '1,2,3,"x\ny"\n' * 100)
+    write(tmp_path / "b.csv", ",freight,price,n\n1,3,2,x\n")
+    with pytest.raises(Exception, match="b.csv has another header"):
+        read_in_order(spark, tmp_path)
+
+
+def test_headers_need_to_agree_only_once_they_are_normalized(spark, tmp_path, splitting):
+    write(tmp_path / "a.csv", "id,b,c\n" + '1,"x\ny",3\n' * 100)
+    write(tmp_path / "b.csv", "ID, B,C\n" + "4,5,6\n" * 200)
+    assert read_in_order(spark, tmp_path) == [("1", "x\ny", "3")] * 100 + [("4", "5", "6")] * 200
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_the_header_may_come_late_and_span_lines(spark, tmp_path, splitting, line_end):
+    text = line_end * 1000 + csv_text([["id", "b", "c" + "\n" * 100], ["1", "2", "3"]], line_end)
+    assert read_in_order(spark, write(tmp_path / "t.csv", text)) == [("1", "2", "3")]
+
+
+def test_parts_of_the_same_name_in_subfolders_each_count_once(spark, tmp_path, splitting):
+    records = made_up_records(ODD_FIELDS)
+    for day in range(3):
+        (tmp_path / f"day={day}").mkdir()
+        write(tmp_path / f"day={day}" / "part.csv", csv_text([HEADER, *records[100 * day : 100 * (day + 1)]]))
+    assert read_in_order(spark, tmp_path) == values_of([HEADER, *records])
+
+
+def test_only_the_lines_of_broken_records_are_stored(spark, tmp_path, splitting):
+    (tmp_path / "t.csv").mkdir()
+    write(tmp_path / "t.csv" / "a.csv", "id,b,c\n" + "1,sound,3\n" * 500)
+    write(tmp_path / "t.csv" / "b.csv", "id,b,c\n" + "1,sound,3\r\n" * 500 + '2,"x\ny",3\n')
+    write(tmp_path / "t.csv" / "c.csv", "id,b,c\n1,sound,3\n")
+    table = read_csv_table(spark, str(tmp_path / "t.csv"), AS_TEXT, str(tmp_path / "scratch"))
+    assert table.count() == 1002 and "Scan csv" in plan_of(table)
+    assert not any("sound" in str(pq.read_table(path).to_pydict()) for path in data_files(tmp_path / "scratch"))
+
+
+def test_a_stray_quote_does_not_gather_a_whole_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "_LONGEST_RECORD", 2000)
+    path = write(tmp_path / "t.csv", 'id,b,c\n1,"stray\n' + "1,2,3\n" * 1000 + 'closed by chance",3\n')
+    with settings(spark, TINY_SPLITS), pytest.raises(Exception, match="unclosed quote"):
+        read_in_order(spark, path)
