@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import cents_sql, money, rounded_ratio_sql, rounded_total
+from cartlake.functions.money import cents_sql, money, rounded_ratio_sql, rounded_total, total_of_cents_sql
 from cartlake.functions.text import joined_labels
 from cartlake.operators.dedup import first_non_null
 from cartlake.plans import star
@@ -71,7 +71,7 @@ def longest_plan_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount paid in each number of instalments; null where no amount is known."""
     payments = open_tables(spark, data_dir).cleaned("payments")
-    amount = money(f"sum({cents_sql('payment_value')}) * 0.01").alias("amount")
+    amount = money(total_of_cents_sql(cents_sql("payment_value"))).alias("amount")
     return payments.groupBy("payment_installments").agg(amount)
 
 

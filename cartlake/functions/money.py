@@ -6,11 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+LARGEST_AMOUNT = 1e16
+
+_TOO_LARGE = f"raise_error('An amount does not fit {MONEY}')"
+
+
+def money_sql(amount: str) -> str:
+    """An amount rounded to cents, halves away from zero. One that is too large is an error in any ANSI mode."""
+    return f"coalesce(try_cast({amount} AS {MONEY}), IF(abs(double({amount})) < double('inf'), {_TOO_LARGE}, NULL))"
 
 
 def money(amount: str) -> Column:
-    """An amount rounded to cents, halves away from zero."""
-    return F.expr(f"CAST({amount} AS {MONEY})")
+    return F.expr(money_sql(amount))
 
 
 def money_or_zero(amount: str) -> Column:
@@ -25,12 +32,17 @@ def cents_sql(amount: str) -> str:
     """
     nearest = f"rint({amount} * 100)"
     is_whole = f"abs({amount}) < 1e13 AND {nearest} / 100 = {amount}"
-    return f"IF({is_whole}, bigint({nearest}), bigint(CAST({amount} AS {MONEY}) * 100))"
+    return f"IF({is_whole}, bigint({nearest}), bigint({money_sql(amount)} * 100))"
+
+
+def total_of_cents_sql(cents: str) -> str:
+    """Aggregate: the amount that whole cents add up to. A plain sum would wrap around with ANSI mode off."""
+    return f"coalesce(try_sum({cents}), IF(count({cents}) > 0, {_TOO_LARGE}, NULL)) * 0.01"
 
 
 def rounded_total(amount: str) -> Column:
     """Aggregate: the exact sum of floating-point amounts, each rounded to cents; 0 if all are missing."""
-    return money_or_zero(f"sum({cents_sql(amount)}) * 0.01")
+    return money_or_zero(total_of_cents_sql(cents_sql(amount)))
 
 
 def money_total(amount: str) -> Column:

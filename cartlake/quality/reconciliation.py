@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import cents_sql, money, money_or_zero
+from cartlake.functions.money import cents_sql, money, money_or_zero, total_of_cents_sql
 from cartlake.operators.cleaning import nan_as_null, trim_text
 from cartlake.operators.frames import with_keys
 from cartlake.plans import gold, star
@@ -53,7 +53,7 @@ def trace_payments(raw_payments: DataFrame, orders: DataFrame) -> DataFrame:
         f"stack(2, {_OUTCOME}, kept, kept_cents, 'repeated_row', repeats, repeated_cents) AS (outcome, rows, cents)"
     )
     return traced.where("rows > 0").groupBy("outcome").agg(
-        F.sum("rows").alias("payment_count"), money_or_zero("sum(cents) * 0.01").alias("amount")
+        F.sum("rows").alias("payment_count"), money_or_zero(total_of_cents_sql("cents")).alias("amount")
     )
 
 

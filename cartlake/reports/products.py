@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import cents_sql, money, rounded_total
+from cartlake.functions.money import cents_sql, money, rounded_total, total_of_cents_sql
 from cartlake.operators.dedup import top_per_key
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
@@ -76,10 +76,10 @@ def with_seller_state(per_seller: DataFrame, tables: Tables) -> DataFrame:
 def scorecard(tables: Tables) -> DataFrame:
     """Sales, deliveries and reviews per seller. An order counts once for each seller that took part in it."""
     outcomes = scored_orders(tables).select("order_id", DELIVERED_AT, star.is_late().alias("is_late"), "review_score")
-    parts = seller_orders(tables, outcomes, "count(*) AS units", f"sum({cents_sql('price')}) AS cents")
+    parts = seller_orders(tables, outcomes, "count(*) AS units", f"{total_of_cents_sql(cents_sql('price'))} AS sold")
     cards = parts.groupBy("seller_id").agg(
         F.sum("units").alias("units"),
-        money("zeroifnull(sum(cents)) * 0.01").alias("revenue"),
+        money("zeroifnull(sum(sold))").alias("revenue"),
         F.count("*").alias("order_count"),
         F.count(DELIVERED_AT).alias("delivered_orders"),
         F.count_if("is_late").alias("late_orders"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.functions import geo, money, text, times
 from cartlake.operators.cleaning import parse_times
 from tests.made_up import BAD_TIMES
+from tests.support import settings
 
 pytestmark = pytest.mark.usefixtures("foreign_session")
 
@@ -83,6 +84,13 @@ def test_amounts_are_rounded_before_they_are_summed(spark):
     assert evaluate(spark, total, [(None,)], "m double") == [0]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("amounts", [[1.0, 1e17], [9e15] * 2, [9.223372036854776e15] * 20])
+def test_an_amount_or_total_that_is_too_large_is_never_left_out(spark, ansi, amounts):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="does not fit"):
+        evaluate(spark, money.rounded_total("m"), zip(amounts), "m double")
+
+
 def test_cents_are_those_of_the_amount_as_it_is_written(spark):
     pick = random.Random(1)
     amounts = [1.005, -2.675, 0.1 + 0.2, 1e13, 99999999999999.9, 5e-324]
