@@ -1,7 +1,8 @@
 """Forecasting daily orders per customer state.
 
 Most states have too few orders to show a pattern of their own. The whole marketplace is therefore
-forecast as a straight trend times a weekday profile, and each state gets its recent share of that.
+forecast as a straight trend times a weekday profile, and each state gets its share of that. Every past day
+takes part in all three, and counts half as much with each quarter of a year.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from cartlake.sources.tables import open_tables
 
 FORECAST_START = date(2018, 12, 4)
 HORIZON_DAYS = 28
-FITTED_WEEKS = 26
+HALF_LIFE_DAYS = 91
+
+# How much a past day counts. The floor keeps the oldest from rounding to nothing.
+_WEIGHT = f"greatest(power(2, day / {HALF_LIFE_DAYS}), 1e-100)"
+_NEARBY_WEEKS = "ROWS BETWEEN 8 PRECEDING AND 8 FOLLOWING"
 
 
 def forecast_orders(orders: DataFrame, start: date = FORECAST_START, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -30,7 +35,7 @@ def forecast_orders(orders: DataFrame, start: date = FORECAST_START, horizon: in
     first_day = f"DATE '{start.isoformat()}'"
     day = F.expr(f"datediff(date({PURCHASED_AT}), {first_day}) AS day")
     daily = with_keys(orders, PURCHASED_AT).groupBy("customer_state", day).agg(F.count("*").alias("orders"))
-    recent_orders = f"sum(IF(day BETWEEN {-7 * FITTED_WEEKS} AND -1, orders, 0))"
+    recent_orders = f"sum(IF(day < 0, orders * {_WEIGHT}, 0))"
     counts, overall = materialize_measuring(daily, recent=f"zeroifnull({recent_orders})", first="zeroifnull(min(day))")
 
     actuals = ", ".join(f"sum(IF(day = {ahead}, orders, 0))" for ahead in range(horizon))
@@ -49,27 +54,29 @@ def forecast_orders(orders: DataFrame, start: date = FORECAST_START, horizon: in
 
 
 def _marketplace_forecast(counts: DataFrame, first_order: int, horizon: int) -> DataFrame:
-    """The ``expected`` orders of all states together on each ``day`` ahead.
+    """The ``expected`` orders of all states together on each ``day`` ahead, by weighted least squares.
 
-    A sale day says little about ordinary ones, so a day counts no higher than well above its weekday's median.
+    A sale day says little about ordinary ones, so a day counts no higher than well above the median of its weekday
+    in the weeks around it.
     """
-    first_fitted = min(max(first_order, -7 * FITTED_WEEKS), -7)
-    zeros = counts.sparkSession.range(first_fitted, 0, numPartitions=1).selectExpr("int(id) AS day", "0L AS orders")
-    fitted = counts.where(f"day BETWEEN {first_fitted} AND -1").select(*zeros.columns).union(zeros)
-    by_weekday = fitted.selectExpr("*", "pmod(day, 7) AS weekday").groupBy("weekday", "day")
-    totals = by_weekday.agg(F.sum("orders").alias("orders"))
-    same_weekday = "OVER (PARTITION BY weekday)"
-    ordinary = totals.selectExpr("*", f"median(orders) {same_weekday} AS typical").selectExpr(
-        "weekday", "day", "least(orders, 1.25 * typical + 3 * sqrt(typical + 1)) AS orders"
+    all_days = counts.sparkSession.range(min(first_order, -7), 0, numPartitions=1)
+    past = counts.where("day < 0").select("day", "orders").union(all_days.selectExpr("int(id)", "0L"))
+    totals = past.groupBy(F.expr("pmod(day, 7) AS weekday"), "day").agg(F.sum("orders").alias("orders"))
+    nearby = f"OVER (PARTITION BY weekday ORDER BY day {_NEARBY_WEEKS})"
+    ordinary = totals.selectExpr("*", f"percentile(orders, 0.5) {nearby} AS typical").selectExpr(
+        "weekday", "day", f"{_WEIGHT} AS weight", "least(orders, 1.25 * typical + 3 * sqrt(typical + 1)) AS orders"
     )
-    profiled = ordinary.selectExpr("*", f"avg(orders) {same_weekday} AS usual")
-    model = profiled.withColumn("level", F.try_divide("orders", "usual")).agg(
-        F.expr("coalesce(regr_intercept(level, day), 1) AS level"),
-        F.expr("coalesce(regr_slope(level, day), 0) AS growth"),
+    same_weekday = "OVER (PARTITION BY weekday)"
+    profiled = ordinary.selectExpr("*", f"sum(weight * orders) {same_weekday} / sum(weight) {same_weekday} AS usual")
+
+    terms = {"day": "day", "level": "level", "square": "double(day) * day", "product": "day * level"}
+    means = profiled.withColumn("level", F.expr("coalesce(try_divide(orders, usual), 1)")).agg(
+        *[F.expr(f"sum(weight * {term}) / sum(weight) AS mean_{name}") for name, term in terms.items()],
         F.array(*[F.expr(f"max(IF(weekday = {weekday}, usual, 0))") for weekday in range(7)]).alias("profile"),
     )
-    ahead = model.selectExpr("*", f"explode(sequence(0, {horizon - 1})) AS day")
-    return ahead.selectExpr("day", "profile[day % 7] * (level + growth * day) AS expected")
+    growth = "(mean_product - mean_day * mean_level) / (mean_square - mean_day * mean_day)"
+    ahead = means.selectExpr("*", f"explode(sequence(0, {horizon - 1})) AS day")
+    return ahead.selectExpr("day", f"profile[day % 7] * (mean_level + {growth} * (day - mean_day)) AS expected")
 
 
 def daily_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

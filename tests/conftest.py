@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cartlake.check_sql import check_sql
 from cartlake.jobs import Job
@@ -60,13 +60,20 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 
 @pytest.fixture(scope="session")
-def small_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_export() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def small_export(data_folder: Path) -> str:
+    return str(data_folder / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_export(data_folder: Path) -> str:
+    return str(data_folder / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -89,7 +96,23 @@ def any_export(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture(scope="module")
-def sql_comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[Job, str], Future]]:
+def checked_writes() -> Iterator[None]:
+    """Check the plan of every table that is stored, intermediate ones too. A result's plan shows only their scans."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def sql_comparisons(
+    request: pytest.FixtureRequest, spark: SparkSession, checked_writes: None
+) -> Iterator[dict[tuple[Job, str], Future]]:
     """For each selected ``job`` and ``kind`` of export in a module: the comparison of its result with its SQL.
 
     A job on small tables leaves most cores idle, so they run side by side, each in a session of its own.

@@ -15,6 +15,8 @@ from cartlake.schemas import APPROVED_AT, DELIVERED_AT, ESTIMATED_AT, HANDED_OVE
 from cartlake.sources.tables import Export
 from tests.support import assert_rows, assert_scalable_plan, rows_of
 
+pytestmark = pytest.mark.usefixtures("checked_writes")
+
 
 def frame(result) -> pd.DataFrame:
     assert_scalable_plan(result)
@@ -132,6 +134,13 @@ def test_the_forecast_covers_each_known_state_and_ignores_what_came_later(spark,
     assert_rows(forecast.forecast_orders(orders), [(*row[:2], actuals[row[:2]], row[3]) for row in blind])
 
 
+def test_a_state_with_only_old_orders_still_gets_a_share(spark):
+    old_and_new = "IF(id < 300, 'new', 'old') AS customer_state"
+    orders = spark.range(1, 600).selectExpr(old_and_new, f"DATE '2018-12-04' - int(id) AS {PURCHASED_AT}")
+    expected = dict(rows_of(forecast.forecast_orders(orders).groupBy("customer_state").avg("forecast_orders")))
+    assert 0 < expected["old"] < expected["new"] and sum(expected.values()) == pytest.approx(1)
+
+
 def purchase_histories(spark, folder):
     """Each buyer's products before the cutoff, and from it on."""
     export = Export(spark, folder)

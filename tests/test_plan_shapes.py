@@ -7,6 +7,7 @@ import pytest
 
 from cartlake.plans import bronze, gold, indicators, silver
 from cartlake.reports import products, revenue
+from cartlake.scratch import materialize
 from cartlake.sources.lake import GOLD, SILVER
 from cartlake.sources.tables import Export
 from tests.support import plan_of
@@ -64,3 +65,8 @@ def test_top_lists_are_cut_before_they_are_brought_together(spark, small_export)
 @pytest.mark.parametrize("job", [indicators.category_revenue, revenue.revenue_cube, products.seller_scorecard])
 def test_no_table_beyond_the_threshold_is_broadcast(spark, small_export, job):
     assert "Broadcast" not in plan_of(job(spark, small_export))
+
+
+def test_a_plan_that_cannot_scale_is_noticed_behind_a_stored_table(spark, checked_writes):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
