@@ -1,4 +1,4 @@
-"""The command line: the whole load, each of its stages, releases, order updates, streams and any job by name."""
+"""The command line: the whole load, each of its stages, releases, batches, streams and any job by name."""
 
 from __future__ import annotations
 
@@ -6,23 +6,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.jobs import all_jobs
 from cartlake.operators.cleaning import standardize
 from cartlake.plans import bronze, gold, incremental, silver, views
+from cartlake.plans.late_rows import add_late_rows
 from cartlake.plans.refresh import RefreshError, refresh
 from cartlake.plans.releases import release_load
+from cartlake.plans.settings import LoadSettings
 from cartlake.quality import gate
-from cartlake.schemas import ORDER_TIMES
 from cartlake.scratch import scratch_scope
 from cartlake.session import build_session
+from cartlake.sources import files
+from cartlake.sources.compaction import TARGET_BYTES, CompactableTable
 from cartlake.sources.holiday_feed import saved_response
 from cartlake.sources.lake import Lake
 from cartlake.sources.releases import Releases, open_lake
-from cartlake.sources.tables import SilverTables
 from cartlake.streaming import complaints, layers, order_state, totals
 from cartlake.streaming.plumbing import UNTIL_CAUGHT_UP, arriving
 
@@ -33,19 +37,27 @@ Arguments = argparse.Namespace
 STREAMS = ("items", "payments", "order-state", "monthly-revenue", "hourly-orders", "complaints")
 
 
-def _holiday_responses(spark: SparkSession, args: Arguments) -> DataFrame:
-    return saved_response(spark, args.holidays, args.year, args.run_time, args.holidays_url)
+class UsageError(Exception):
+    """A command can't do what it was asked in this session."""
+
+
+def _holiday_responses(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return args.holidays and saved_response(spark, args.holidays, args.year, args.run_time, args.holidays_url)
+
+
+def _load_settings(args: Arguments) -> LoadSettings:
+    return replace(args.settings, table_names={**args.settings.table_names, **dict(args.table)})
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Run Bronze, Silver, the quality gate and Gold."""
-    refresh(spark, args.input, _holiday_responses(spark, args), args.lake, args.run_time, dict(args.table))
+    refresh(spark, args.input, _holiday_responses(spark, args), args.lake, args.run_time, _load_settings(args))
 
 
 def _release(spark: SparkSession, args: Arguments) -> None:
     """Run the whole load unseen, and publish it as the lake's next release if it passes the gate."""
     releases, responses = Releases(spark, args.lake), _holiday_responses(spark, args)
-    log.info("Published release %d", release_load(releases, args.input, responses, args.run_time, dict(args.table)))
+    log.info("Published release %d", release_load(releases, args.input, responses, args.run_time, _load_settings(args)))
 
 
 def _history(spark: SparkSession, args: Arguments) -> None:
@@ -61,47 +73,70 @@ def _rollback(spark: SparkSession, args: Arguments) -> None:
 def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Land the CSV tables and the holiday feed."""
     lake, responses = Lake(spark, args.lake), _holiday_responses(spark, args)
-    bronze.require_feed(bronze.land_inputs(lake, args.input, responses, args.run_time, dict(args.table)))
+    writes = bronze.land_inputs(lake, args.input, responses, args.run_time, _load_settings(args))
+    if responses is not None:
+        bronze.require_feed(writes)
 
 
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Replace Silver with the cleaned newest snapshots."""
-    silver.promote(Lake(spark, args.lake))
+    silver.promote(Lake(spark, args.lake), args.settings)
 
 
 def _gate(spark: SparkSession, args: Arguments) -> None:
     """Check Silver, and exit with status 1 on the first failure."""
-    gate.enforce(Lake(spark, args.lake))
+    gate.enforce(Lake(spark, args.lake), args.settings.rules)
     log.info("Silver passed all checks")
 
 
 def _gold(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the star schema from Silver."""
-    gold.replace_gold(Lake(spark, args.lake))
+    """Rebuild the star schema from Silver, if that passes the gate."""
+    _gate(spark, args)
+    gold.serve_silver(Lake(spark, args.lake))
 
 
 def _views(spark: SparkSession, args: Arguments) -> None:
-    """Publish the dashboard's views in a database of the session's catalog."""
-    published = views.publish_views(open_lake(spark, args.lake, args.release), args.database)
-    log.info("Published %s", ", ".join(published))
+    """Store the definitions of the dashboard's views in the lake, and optionally in a database of the catalog."""
+    built_in = spark.conf.get("spark.sql.catalog.spark_catalog", "builtin") == "builtin"
+    if args.database and built_in and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        raise UsageError("--database needs a catalog that outlasts this command, and the session's is in memory")
+    log.info("Published %s", ", ".join(views.publish_views(Lake(spark, args.lake), args.database)))
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Answer a Spark SQL query over the dashboard's views."""
-    views.publish_views(open_lake(spark, args.lake, args.release))
+    """Answer a Spark SQL query over the lake's published views, or the standard ones if it has none."""
+    lake = open_lake(spark, args.lake, args.release)
+    views.create_views(lake, views.stored_definitions(Lake(spark, args.lake)) or views.view_definitions(lake))
     _deliver(spark.sql(args.query), args)
 
 
+def _traced(spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.parquet(files.literal(path))
+    return bronze.with_lineage(rows, path.rstrip("/").rpartition("/")[2], datetime.now(timezone.utc))
+
+
 def _update(spark: SparkSession, args: Arguments) -> None:
-    """Merge a batch of changed orders into Silver and Gold."""
-    updates = standardize(spark.read.parquet(args.updates), ORDER_TIMES)
-    log.info("Rewrote the months %s", incremental.apply_updates(Lake(spark, args.lake), updates))
+    """Merge a batch of changed orders into Silver and Gold, if both pass the gate."""
+    updates = standardize(_traced(spark, args.updates), args.settings.times_of("orders"))
+    log.info("Rewrote the months %s", incremental.apply_updates(Lake(spark, args.lake), updates, args.settings.rules))
+
+
+def _append(spark: SparkSession, args: Arguments) -> None:
+    """Add the Parquet tables order_items, payments and reviews in INPUT to Silver and Gold, if they pass the gate."""
+    tables = [entry for entry in files.entries(spark, args.input) if entry.name in gold.ROLLUPS]
+    if not tables:
+        raise FileNotFoundError(f"{args.input} holds none of {', '.join(gold.ROLLUPS)}")
+    add_late_rows(Lake(spark, args.lake), {table.name: _traced(spark, table.path) for table in tables}, args.settings)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a partitioned Parquet table."""
+    CompactableTable(spark, args.table, args.by).compact(args.megabytes * 2**20)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Process the Parquet files that arrive in INPUT/<table>."""
     lake = Lake(spark, args.lake)
-    standing = SilverTables(lake).entities
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
 
     def rows(table: str) -> DataFrame:
@@ -111,8 +146,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         "items": lambda: layers.land_stream(lake, "order_items", rows("order_items"), trigger),
         "payments": lambda: layers.clean_payments(lake, rows("payments"), trigger),
         "order-state": lambda: order_state.track_order_states(lake, rows("order_updates"), trigger),
-        "monthly-revenue": lambda: totals.track_monthly_revenue(lake, rows("payments"), standing("orders"), trigger),
-        "hourly-orders": lambda: totals.track_hourly_orders(lake, rows("orders"), standing("customers"), trigger),
+        "monthly-revenue": lambda: totals.track_monthly_revenue(lake, rows("payments"), trigger=trigger),
+        "hourly-orders": lambda: totals.track_hourly_orders(lake, rows("orders"), trigger=trigger),
         "complaints": lambda: complaints.match_complaints(lake, rows("orders"), rows("reviews"), trigger),
     }
     starters[args.stream]().awaitTermination()
@@ -138,14 +173,26 @@ def _renaming(text: str) -> tuple[str, str]:
     return stem, table
 
 
+def _settings_file(path: str) -> LoadSettings:
+    try:
+        return LoadSettings.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the lake")
 
+    load = argparse.ArgumentParser(add_help=False, parents=[lake])
+    load.add_argument(
+        "--settings", type=_settings_file, default=LoadSettings(), help="JSON file of schemas, time forms and rules"
+    )
+
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--input", required=True, help="folder of CSV tables")
-    inputs.add_argument("--holidays", required=True, help="JSON file with one year's answer of the holiday feed")
-    inputs.add_argument("--year", required=True, type=int, help="the year of that answer")
+    inputs.add_argument("--holidays", help="JSON file with one year's answer of the holiday feed")
+    inputs.add_argument("--year", type=int, help="the year of that answer")
     inputs.add_argument("--holidays-url", help="where the answer came from, for lineage")
     inputs.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(timezone.utc))
     inputs.add_argument(
@@ -167,17 +214,22 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("refresh", _refresh, lake, inputs)
-    command("bronze", _bronze, lake, inputs)
-    command("silver", _silver, lake)
-    command("gate", _gate, lake)
-    command("gold", _gold, lake)
-    command("views", _views, lake, version).add_argument("--database", default="default")
+    command("refresh", _refresh, load, inputs)
+    command("bronze", _bronze, load, inputs)
+    command("silver", _silver, load)
+    command("gate", _gate, load)
+    command("gold", _gold, load)
+    command("views", _views, lake).add_argument("--database", help="database of a lasting catalog")
     command("sql", _sql, lake, version, result).add_argument("query")
-    command("release", _release, lake, inputs)
+    command("release", _release, load, inputs)
     command("history", _history, lake, result)
     command("rollback", _rollback, lake).add_argument("release", type=int)
-    command("update", _update, lake).add_argument("--updates", required=True, help="Parquet table of changed orders")
+    command("update", _update, load).add_argument("--updates", required=True, help="Parquet table of changed orders")
+    command("append", _append, load).add_argument("--input", required=True)
+    compact = command("compact", _compact)
+    compact.add_argument("table", help="folder of the table")
+    compact.add_argument("--by", default=incremental.MONTH, help="the column that it is partitioned by")
+    compact.add_argument("--megabytes", type=int, default=TARGET_BYTES // 2**20, help="file size to aim for")
     stream = command("stream", _stream, lake)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--input", required=True)
@@ -200,6 +252,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.action is _run and args.lake and "lake_root" not in inspect.signature(all_jobs()[args.job]).parameters:
         parser.error(f"{args.job} stores no table, so it takes no --lake")
+    if getattr(args, "holidays", None) and args.year is None:
+        parser.error("--holidays needs --year")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -207,7 +261,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.action(spark, args)
-    except (RefreshError, gate.GateError, bronze.UnusableFeedError, FileNotFoundError) as error:
+    except (RefreshError, gate.GateError, bronze.UnusableFeedError, FileNotFoundError, UsageError) as error:
         log.error("%s", error)
         return 1
     return 0

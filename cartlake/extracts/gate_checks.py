@@ -1,17 +1,18 @@
-"""One kind of gate check at a time, on the Silver tables that an export would give."""
+"""One kind of gate check at a time, on the Silver tables that an export would give. Nothing is stored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.quality import gate
-from cartlake.sources.lake import Lake
-from cartlake.sources.tables import Export
+from cartlake.sources.tables import open_tables
 
 
 def _preview(spark: SparkSession, data_dir: str, check_name: str) -> DataFrame:
     checks = [check for check in gate.MARKETPLACE_RULES.checks() if check.check_name == check_name]
-    return gate.check_export(Lake(spark), Export(spark, data_dir), checks).drop("check_no")
+    tables = open_tables(spark, data_dir)
+    cleaned = {name: tables.cleaned(name) for name in {check.table_name for check in checks} if tables.has(name)}
+    return gate.run_checks(spark, cleaned, checks).drop("check_no")
 
 
 def table_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import format_stamp
+from cartlake.plans.settings import LoadSettings
 from cartlake.schemas import EXPORT_SCHEMAS, INGESTION_TS, SOURCE_FILE
 from cartlake.scratch import temporary_folder
 from cartlake.session import concurrently, side_by_side
@@ -36,25 +39,34 @@ def land_table(lake: Lake, table: str, rows: DataFrame, source_file: str, run_ti
 
 
 def land_csv_folder(
-    lake: Lake,
-    folder: str,
-    run_time: datetime,
-    schemas: Mapping[str, Mapping[str, str]] = EXPORT_SCHEMAS,
-    table_names: Mapping[str, str] | None = None,
+    lake: Lake, folder: str, run_time: datetime, settings: LoadSettings = LoadSettings()
 ) -> list[Written]:
-    """Add a snapshot of every CSV table in a folder, all with the same stamp.
+    """Add a snapshot of every CSV table in a folder, all with the same stamp."""
 
-    A table is named after its file, unless ``table_names`` maps that name, without ``.csv``, to another.
-    """
-
-    def land(entry: files.Entry) -> Written:
+    def land(entry: files.Entry) -> list[Written]:
         stem = entry.name.removesuffix(csv_files.SUFFIX)
-        table = (table_names or {}).get(stem, stem)
+        table = settings.table_names.get(stem, stem)
         with temporary_folder(lake.spark) as scratch_folder:
-            rows = csv_files.read_csv_table(lake.spark, entry.path, schemas.get(table), scratch_folder)
-            return land_table(lake, table, rows, entry.name, run_time)
+            records = csv_files.read_csv_records(lake.spark, entry.path, settings.schemas.get(table), scratch_folder)
+            if settings.quarantine_misfits:
+                return _land_what_fits(lake, table, records, entry.name, run_time)
+            return [land_table(lake, table, records.typed(), entry.name, run_time)]
 
-    return concurrently(lake.spark, land, csv_files.find_csv_tables(lake.spark, folder))
+    return list(chain(*concurrently(lake.spark, land, csv_files.find_csv_tables(lake.spark, folder))))
+
+
+def _land_what_fits(
+    lake: Lake, table: str, records: csv_files.CsvRecords, source_file: str, run_time: datetime
+) -> list[Written]:
+    """Add a snapshot to Bronze, and one of the misfits to quarantine. Files without misfits are read once."""
+    seen = Observation()
+    fitting = records.text.observe(seen, F.count_if(records.is_misfit()).alias("misfits")).where(~records.is_misfit())
+    landed = land_table(lake, table, replace(records, text=fitting).typed(), source_file, run_time)
+    misfits = with_lineage(records.misfits().where(F.lit(seen.get["misfits"] > 0)), source_file, run_time)
+    set_aside = lake.add_snapshot(table, format_stamp(run_time), misfits, QUARANTINE)
+    if set_aside.row_count:
+        log.warning("%d records of %s don't fit their types; see %s", set_aside.row_count, source_file, set_aside.path)
+    return [landed, set_aside]
 
 
 def land_export(lake: Lake, export: Export, run_time: datetime) -> list[Written]:
@@ -66,9 +78,7 @@ def land_export(lake: Lake, export: Export, run_time: datetime) -> list[Written]
     )
 
 
-def land_holidays(
-    lake: Lake, responses: DataFrame, fields: Sequence[str] = holiday_feed.HOLIDAY_FIELDS
-) -> list[Written]:
+def land_holidays(lake: Lake, responses: DataFrame) -> list[Written]:
     """Replace each year that has a usable response, even with an empty one, and report one write per year.
 
     Failed responses change nothing. They go to the quarantine table ``holiday_responses`` with a reason.
@@ -81,7 +91,7 @@ def land_holidays(
             log.warning("%d holiday responses are unusable; see %s", failed.row_count, failed.path)
 
     def replace_years() -> list[Written]:
-        newest = holiday_feed.newest_per_year(responses, fields)
+        newest = holiday_feed.newest_per_year(responses)
         sizes = sorted(newest.selectExpr("feed_year", "size(records)").collect())
         emptied = [year for year, size in sizes if size == 0]
         replace_partitions(holiday_feed.feed_records(newest), path, "feed_year", emptied)
@@ -91,13 +101,13 @@ def land_holidays(
 
 
 def land_inputs(
-    lake: Lake, folder: str, responses: DataFrame, run_time: datetime, table_names: Mapping[str, str] | None = None
+    lake: Lake, folder: str, responses: DataFrame | None, run_time: datetime, settings: LoadSettings = LoadSettings()
 ) -> list[Written]:
-    """The Bronze stage of a load: a folder's CSV tables and the answers of the holiday feed."""
+    """The Bronze stage of a load: a folder's CSV tables and, if there are any, the answers of the holiday feed."""
     tables, years = side_by_side(
         lake.spark,
-        lambda: land_csv_folder(lake, folder, run_time, table_names=table_names),
-        lambda: land_holidays(lake, responses),
+        lambda: land_csv_folder(lake, folder, run_time, settings),
+        lambda: [] if responses is None else land_holidays(lake, responses),
     )
     return tables + years
 
@@ -110,23 +120,19 @@ def require_feed(writes: Iterable[Written]) -> None:
 
 def latest_holidays(lake: Lake) -> DataFrame:
     """The stored records of the highest year alone."""
-    path = lake.feed_path(HOLIDAYS)
-    years = files.partition_values(lake.spark, path, "feed_year")
+    years = lake.feed_years(HOLIDAYS)
     if not years:
-        raise MissingTableError(f"No year of the holiday feed is stored in {path}")
-    return lake.spark.read.parquet(files.literal(partition_path(path, "feed_year", max(years, key=int))))
+        raise MissingTableError(f"No year of the holiday feed is stored in {lake.root}")
+    return lake.spark.read.parquet(files.literal(years[max(years)]))
 
 
 def stored_holidays(lake: Lake) -> DataFrame:
     """The stored records of all years together; none if no year is stored."""
-    if not files.partition_values(lake.spark, lake.feed_path(HOLIDAYS), "feed_year"):
-        return holiday_feed.no_records(lake.spark)
-    records = lake.read_feed(HOLIDAYS)
-    return records.select("feed_year", *records.drop("feed_year").columns)
+    return lake.read_feed(HOLIDAYS) if lake.feed_years(HOLIDAYS) else holiday_feed.no_records(lake.spark)
 
 
 def bronze_holiday_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Land an export's saved holiday responses and return the stored feed, all years together."""
+    """Land an export's saved holiday responses and return the usual fields of the stored feed, all years together."""
     lake = Lake(spark, lake_root)
     land_holidays(lake, Export(spark, data_dir).holiday_responses())
-    return stored_holidays(lake)
+    return stored_holidays(lake).drop(holiday_feed.OTHER_FIELDS)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.frames import union_all
 from cartlake.plans import star
+from cartlake.quality import gate
 from cartlake.session import concurrently
-from cartlake.sources.lake import GOLD, Lake, Written
+from cartlake.sources import files
+from cartlake.sources.lake import GOLD, SILVER, Lake, Written
 from cartlake.sources.tables import Export, SilverTables, Tables, open_tables, store_silver
 
 TRANSLATION = "category_translation"
@@ -32,6 +34,9 @@ STAR_KEYS = {
     star.DATES: ("data", "data_pedido"),
 }
 
+# Lies in each Silver table that has passed the gate and reached Gold. Replacing the table removes it.
+_SERVED = "_SERVED"
+
 
 def order_rollup(tables: Tables, child: str) -> DataFrame:
     """Items, payments or reviews, reduced to one row per order."""
@@ -71,6 +76,32 @@ def replace_gold(lake: Lake) -> list[Written]:
     return lake.replace_all(GOLD, build_star(SilverTables(lake, STAR_INPUTS)))
 
 
+def serve_silver(lake: Lake) -> list[Written]:
+    """``replace_gold`` from a Silver that has just passed the gate, and remember that."""
+    writes = replace_gold(lake)
+    mark_as_served(lake)
+    return writes
+
+
+def mark_as_served(lake: Lake) -> None:
+    for table in STAR_INPUTS:
+        files.touch(lake.spark, f"{lake.path(SILVER, table)}/{_SERVED}")
+
+
+def serves_silver(lake: Lake) -> bool:
+    """Whether Gold is whole and shows the stored Silver. After a load that the gate has stopped, it doesn't."""
+    is_marked = all(files.exists(lake.spark, f"{lake.path(SILVER, table)}/{_SERVED}") for table in STAR_INPUTS)
+    return is_marked and files.is_complete(lake.spark, lake.path(GOLD, star.FACT))
+
+
+def star_inputs(spark: SparkSession, folder: str, *names: str) -> Tables:
+    """``open_tables`` for a job that writes Gold. A lake's Silver must have passed the gate, or pass it now."""
+    tables = open_tables(spark, folder, *names)
+    if isinstance(tables, SilverTables) and not serves_silver(tables.lake):
+        gate.enforce(tables.lake)
+    return tables
+
+
 def star_coverage(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Per Gold table: its rows, its distinct keys and the orders that find their key in it."""
 
@@ -101,26 +132,26 @@ def gold_star_build(spark: SparkSession, data_dir: str, lake_root: str | None =
 
 def order_fact(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace ``fato_pedidos``: one row per order with its items, payments, reviews and delivery."""
-    return Lake(spark, lake_root).store(GOLD, star.FACT, full_fact(open_tables(spark, data_dir, *FACT_INPUTS)))
+    return Lake(spark, lake_root).store(GOLD, star.FACT, full_fact(star_inputs(spark, data_dir, *FACT_INPUTS)))
 
 
 def customer_dimension(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace ``dim_cliente``: one row per customer account."""
-    customers = star.build_customers(open_tables(spark, data_dir).standardized("customers"))
+    customers = star.build_customers(star_inputs(spark, data_dir).standardized("customers"))
     return Lake(spark, lake_root).store(GOLD, star.CUSTOMERS, customers)
 
 
 def product_dimension(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace ``dim_produto``: products with their English category names."""
-    return Lake(spark, lake_root).store(GOLD, star.PRODUCTS, translated_products(open_tables(spark, data_dir)))
+    return Lake(spark, lake_root).store(GOLD, star.PRODUCTS, translated_products(star_inputs(spark, data_dir)))
 
 
 def date_dimension(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace ``dim_tempo``: the purchase dates that occur, oldest first."""
-    dates = star.build_dates(open_tables(spark, data_dir).standardized("orders"))
+    dates = star.build_dates(star_inputs(spark, data_dir).standardized("orders"))
     return Lake(spark, lake_root).store(GOLD, star.DATES, dates).orderBy("data")
 
 
 def seller_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per seller, so that the fact's ``seller_id`` has a dimension too."""
-    return star.build_sellers(open_tables(spark, data_dir).cleaned_by("sellers", "seller_id"))
+    return star.build_sellers(star_inputs(spark, data_dir).cleaned_by("sellers", "seller_id"))

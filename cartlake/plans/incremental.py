@@ -1,12 +1,12 @@
 """Keeping Silver orders and the Gold fact current from batches of changed orders, without a reload.
 
-Both tables are stored by purchase month. Changes mostly concern recent orders, so a batch rewrites a few
+Both tables are stored by purchase month. Changes mostly concern recent orders, so a batch reads and rewrites a few
 months and leaves the rest of the history alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import year_month
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.frames import with_keys
+from cartlake.operators.sizing import is_among
 from cartlake.plans import gold, star
+from cartlake.quality import gate
 from cartlake.schemas import LINE_NO, ORDER_COLUMNS, ORDER_TIMES, PURCHASED_AT
 from cartlake.scratch import materialize, temporary_folder
+from cartlake.sources import files
 from cartlake.sources.lake import GOLD, SILVER, Lake
-from cartlake.sources.merge_table import MergeTable
+from cartlake.sources.merge_table import MergeTable, Partitions
 from cartlake.sources.tables import SilverTables, Tables, open_tables
 
 MONTH = "purchase_month"
 NEWEST_FIRST = f"exported_at DESC NULLS LAST, {LINE_NO}"
 
 # A column of each child table that varies among the rows of one order.
-_VARIES_WITHIN_ORDER = {"order_items": LINE_NO, "payments": "payment_value", "reviews": "review_id"}
+VARIES_WITHIN_ORDER = {"order_items": LINE_NO, "payments": "payment_value", "reviews": "review_id"}
 
 
 def update_version() -> Column:
@@ -47,15 +50,11 @@ def arrival_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
             yield updates.where(F.col(LINE_NO).between(start, min(start + size - 1, last)))
 
 
-def _with_all_times(orders: DataFrame) -> DataFrame:
-    """Add absent times as null. A null ``exported_at`` marks an order that no update has touched."""
+def _with_bookkeeping(orders: DataFrame) -> DataFrame:
+    """Add the month, and absent times as null. A null ``exported_at`` marks an order that no update has touched."""
     absent = [name for name in (*ORDER_TIMES, "exported_at") if name not in orders.columns]
-    return orders.withColumns(dict.fromkeys(absent, F.lit(None).cast("timestamp_ntz")))
-
-
-def _bookkeeping() -> list[Column | str]:
-    """What a stored row needs beyond its own columns: its version and its partition."""
-    return ["exported_at", LINE_NO, year_month(PURCHASED_AT).alias(MONTH)]
+    timed = orders.withColumns(dict.fromkeys(absent, F.lit(None).cast("timestamp_ntz")))
+    return timed.withColumn(MONTH, year_month(PURCHASED_AT))
 
 
 class CurrentOrders:
@@ -65,61 +64,102 @@ class CurrentOrders:
         self.table = MergeTable(lake.spark, lake.path(SILVER, "orders"), "order_id", MONTH, update_version())
 
     def create(self, orders: DataFrame) -> None:
-        """Start from the orders of a full export, one row per id."""
-        self.table.create(_with_all_times(orders).select(*ORDER_COLUMNS, *_bookkeeping()))
+        """Start from the orders of a full export, one row per id, with all their columns."""
+        self.table.create(_with_bookkeeping(orders))
 
-    def apply(self, updates: DataFrame) -> list[str | None]:
+    def apply(self, updates: DataFrame) -> Partitions:
         """Merge one batch of standardized updates, and return the months that it rewrote."""
-        return self.table.merge(winning_updates(updates).select(*ORDER_COLUMNS, *_bookkeeping()))
+        return self.table.merge(_with_bookkeeping(winning_updates(updates)))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*ORDER_COLUMNS, "exported_at")
 
 
 class CurrentFact:
-    """The Gold table ``fato_pedidos``, equal to a full rebuild over the newest version of each order."""
+    """The Gold table ``fato_pedidos``, equal to a full rebuild over the newest version of each order.
+
+    If the lake has a date dimension, that follows the fact.
+    """
 
     def __init__(self, lake: Lake, tables: Tables):
-        self.table = MergeTable(lake.spark, lake.path(GOLD, star.FACT), "order_id", MONTH, update_version())
-        self.tables = tables
-
-    def create(self) -> None:
-        """Start from a full build."""
-        orders = _with_all_times(first_per_key(self.tables.standardized("orders"), "order_id"))
-        self.table.create(self._fact_rows(orders, gold.order_rollups(self.tables)))
-
-    def apply(self, updates: DataFrame) -> list[str | None]:
-        """Rebuild the rows of one batch's orders, and return the months that it rewrote."""
-        changed = with_keys(updates, "order_id").select("order_id").distinct()
-        rollups = [
-            per_order(self.tables.cleaned_among(child, changed, _VARIES_WITHIN_ORDER[child]))
-            for child, per_order in gold.ROLLUPS.items()
-        ]
-        return self.table.merge(self._fact_rows(winning_updates(updates), rollups))
+        self.lake, self.tables = lake, tables
+        path = lake.path(GOLD, star.FACT)
+        self.table = MergeTable(lake.spark, path, "order_id", MONTH, update_version(), self._replace_dates)
+
+    def create(self, rollups: Iterable[DataFrame] | None = None) -> None:
+        """Start from all orders, with the given rollups or else with those of the child tables."""
+        orders = first_per_key(self.tables.standardized("orders"), "order_id")
+        joined = star.join_rollups(self._own_columns(orders), *(rollups or gold.order_rollups(self.tables)))
+        self.table.create(joined.select(*star.FACT_COLUMNS, "exported_at", LINE_NO, MONTH))
+
+    def apply(self, updates: DataFrame) -> Partitions:
+        """Merge one batch, and return the months that it rewrote. Child tables are read only for new orders."""
+
+        def with_rollups(new: DataFrame) -> DataFrame:
+            return star.join_rollups(new, *self._rollups(gold.ROLLUPS, new.select("order_id")))
+
+        return self.table.merge(self._own_columns(winning_updates(updates)), with_rollups)
+
+    def recount(self, children: Iterable[str], order_ids: DataFrame) -> Partitions:
+        """Work out anew what some child tables add up to for the distinct ``order_ids``."""
+        return self.table.amend(star.join_rollups(order_ids, *self._rollups(children, order_ids)))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*star.FACT_COLUMNS)
 
-    @staticmethod
-    def _fact_rows(orders: DataFrame, rollups: list[DataFrame]) -> DataFrame:
-        joined = star.join_rollups(star.with_order_measures(orders), *rollups)
-        return joined.select(*star.FACT_COLUMNS, *_bookkeeping())
-
+    def _rollups(self, children: Iterable[str], order_ids: DataFrame) -> list[DataFrame]:
+        return [
+            gold.ROLLUPS[child](self.tables.cleaned_among(child, order_ids, VARIES_WITHIN_ORDER[child]))
+            for child in children
+        ]
 
-def apply_updates(lake: Lake, updates: DataFrame) -> list[str | None]:
-    """Merge standardized updates into a refreshed lake's orders, dates and fact. Returns the rewritten months.
+    @staticmethod
+    def _own_columns(orders: DataFrame) -> DataFrame:
+        """What an order's own row gives to its fact row."""
+        own = [name for name in star.FACT_COLUMNS if name not in star.ROLLUP_COLUMNS]
+        return star.with_order_measures(_with_bookkeeping(orders)).select(*own, "exported_at", LINE_NO, MONTH)
+
+    def _replace_dates(self, months: Partitions) -> None:
+        """Find the dates of some months again, or of all if the last attempt broke off."""
+        spark, path = self.lake.spark, self.lake.path(GOLD, star.DATES)
+        if not files.exists(spark, path):
+            return
+        days = self.table.read().selectExpr(f"data_pedido AS {PURCHASED_AT}", MONTH)
+        if files.is_complete(spark, path):
+            untouched = self.lake.read(GOLD, star.DATES).where(~is_among("ano_mes", months)).select("data", "ano_mes")
+            days = days.where(is_among(MONTH, months)).union(untouched)
+        with temporary_folder(spark) as folder:
+            self.lake.replace(GOLD, star.DATES, materialize(star.build_dates(days), folder))
+
+
+def prepare_for_batches(lake: Lake, rules: gate.Rules) -> None:
+    """Make sure that a batch builds on what the dashboard shows, and not on a load that the gate has stopped.
 
     The first batch after a full refresh also lays orders and fact out by month, which rewrites them once.
     """
+    if not gold.serves_silver(lake):
+        gate.enforce(lake, rules)
+        gold.serve_silver(lake)
     orders, fact = CurrentOrders(lake), CurrentFact(lake, SilverTables(lake))
-    if not orders.table.exists():
-        with temporary_folder(lake.spark) as folder:
+    with temporary_folder(lake.spark) as folder:
+        if not orders.table.exists():
             orders.create(materialize(first_per_key(lake.read(SILVER, "orders"), "order_id"), folder))
-    if not fact.table.exists():
-        fact.create()
-    orders.apply(updates)
-    lake.replace(GOLD, star.DATES, star.build_dates(orders.read()))
-    return fact.apply(updates)
+        if not fact.table.exists():
+            fact.create([materialize(lake.read(GOLD, star.FACT).select("order_id", *star.ROLLUP_COLUMNS), folder)])
+    gold.mark_as_served(lake)
+
+
+def apply_updates(lake: Lake, updates: DataFrame, rules: gate.Rules = gate.MARKETPLACE_RULES) -> Partitions:
+    """Merge standardized updates into a refreshed lake's orders, fact and dates. Returns the rewritten months.
+
+    If the batch or the stored Silver fails the gate, nothing is changed.
+    """
+    with temporary_folder(lake.spark) as folder:
+        newest = materialize(winning_updates(updates), folder)
+        gate.enforce_on_batch(lake.spark, {"orders": newest}, rules)
+        prepare_for_batches(lake, rules)
+        CurrentOrders(lake).apply(newest)
+        return CurrentFact(lake, SilverTables(lake)).apply(newest)
 
 
 def order_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2) -> DataFrame:
@@ -134,7 +174,7 @@ def order_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 
 def order_fact_incremental(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the order fact by purchase month, apply the order updates to it and return it."""
-    tables = open_tables(spark, data_dir, *gold.FACT_INPUTS, "order_updates")
+    tables = gold.star_inputs(spark, data_dir, *gold.FACT_INPUTS, "order_updates")
     fact = CurrentFact(Lake(spark, lake_root), tables)
     fact.create()
     fact.apply(tables.standardized("order_updates"))

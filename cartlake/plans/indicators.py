@@ -5,6 +5,9 @@ alike. The fact has one row per order, so counting its ids counts distinct order
 key before it meets a dimension, so a best-selling product or a busy account reaches the join as one row.
 Both sides of such a join grow with the data, so they are merged rather than broadcast.
 No indicator filters on status: payments for cancelled orders count as revenue.
+
+Given a lake, a job reads only its Gold tables, and so never shows a load that the gate has stopped. Given a raw
+export, it builds just those parts of the star that it needs.
 """
 
 from __future__ import annotations
@@ -15,15 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.money import rounded_ratio_sql
 from cartlake.functions.text import quoted
+from cartlake.operators.frames import select_existing
 from cartlake.plans import gold, star
 from cartlake.sources import files
 from cartlake.sources.lake import GOLD, SILVER, Lake
-from cartlake.sources.tables import SilverTables, Tables, open_tables
+from cartlake.sources.tables import Export, SilverTables, Tables, find_lake
 
 ENGLISH_CATEGORY = "product_category_name_english"
 TOP_CATEGORIES = 10
 CATEGORY_INPUTS = ("orders", "order_items", "payments", "products")
 
+# The Gold table that each placeholder of an indicator stands for.
+ROLES = {"fact": star.FACT, "customers": star.CUSTOMERS, "products": star.PRODUCTS}
+
 REVENUE_BY_MONTH = f"""
     WITH months AS (
         SELECT trunc(data_pedido, 'month') AS month_start, sum(payment_value) AS amount, count(order_id) AS orders
@@ -108,8 +115,10 @@ def by_path(lake: Lake, table: str) -> str:
 
 def evaluate_stored(indicator: str, lake: Lake) -> DataFrame:
     """Run an indicator straight on a lake's Gold files, with no view or catalog entry."""
-    tables = {"fact": star.FACT, "customers": star.CUSTOMERS, "products": star.PRODUCTS}
-    return lake.spark.sql(indicator.format(**{role: by_path(lake, table) for role, table in tables.items()}))
+    needed = {role: table for role, table in ROLES.items() if f"{{{role}}}" in indicator}
+    for table in needed.values():
+        lake.require(GOLD, table)
+    return lake.spark.sql(indicator.format(**{role: by_path(lake, table) for role, table in needed.items()}))
 
 
 def category_fact(tables: Tables) -> DataFrame:
@@ -125,14 +134,18 @@ def revenue_by_category(tables: Tables, products: DataFrame) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and average ticket per purchase month, oldest first. Unpaid orders count as orders."""
-    tables = open_tables(spark, data_dir, "orders", "payments")
+    if lake := find_lake(spark, data_dir):
+        return evaluate_stored(REVENUE_BY_MONTH, lake)
+    tables = Export(spark, data_dir, ["orders", "payments"])
     fact = star.build_fact(tables.standardized("orders"), gold.order_rollup(tables, "payments"))
     return evaluate(REVENUE_BY_MONTH, fact)
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders of every product category, largest first."""
-    tables = open_tables(spark, data_dir, *CATEGORY_INPUTS)
+    if lake := find_lake(spark, data_dir):
+        return evaluate_stored(revenue_by_category_sql(lake.read(GOLD, star.PRODUCTS).columns), lake)
+    tables = Export(spark, data_dir, CATEGORY_INPUTS)
     return revenue_by_category(tables, gold.translated_products(tables))
 
 
@@ -143,32 +156,42 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_untranslated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per original category name, with the products of a Silver layer that has no translation table."""
-    tables, lake = open_tables(spark, data_dir, *CATEGORY_INPUTS), Lake(spark)
+    if lake := find_lake(spark, data_dir):
+        products = select_existing(lake.read(GOLD, star.PRODUCTS), ["product_id", star.CATEGORY]).distinct()
+        return evaluate(revenue_by_category_sql(products.columns), lake.read(GOLD, star.FACT), products=products)
+    tables, lake = Export(spark, data_dir, CATEGORY_INPUTS), Lake(spark)
     lake.replace(SILVER, "products", tables.cleaned("products"))
     return revenue_by_category(tables, gold.translated_products(SilverTables(lake)))
 
 
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivery days and delivered orders per customer state, slowest first."""
-    tables = open_tables(spark, data_dir, "orders", "customers")
+    if lake := find_lake(spark, data_dir):
+        return evaluate_stored(DELIVERY_BY_STATE, lake)
+    tables = Export(spark, data_dir, ["orders", "customers"])
     customers = star.build_customers(tables.standardized("customers"))
     return evaluate(DELIVERY_BY_STATE, star.build_fact(tables.standardized("orders")), customers=customers)
 
 
 def late_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders were late, out of how many, and the percentage. Undelivered orders are in the total."""
-    return evaluate(LATE_ORDERS, star.build_fact(open_tables(spark, data_dir).standardized("orders")))
+    if lake := find_lake(spark, data_dir):
+        return evaluate_stored(LATE_ORDERS, lake)
+    return evaluate(LATE_ORDERS, star.build_fact(Export(spark, data_dir).standardized("orders")))
 
 
 def late_order_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-order percentage alone, queried by the path of stored order facts."""
-    lake = Lake(spark)
-    lake.replace(GOLD, star.FACT, star.build_fact(open_tables(spark, data_dir).standardized("orders")))
+    if not (lake := find_lake(spark, data_dir)):
+        lake = Lake(spark)
+        lake.replace(GOLD, star.FACT, star.build_fact(Export(spark, data_dir).standardized("orders")))
     return evaluate_stored(LATE_ORDERS, lake).select("percentual_pedidos_atrasados")
 
 
 def review_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders at each mean review score, lowest first, so that 4.5 is a row of its own."""
-    tables = open_tables(spark, data_dir, "orders", "reviews")
+    if lake := find_lake(spark, data_dir):
+        return evaluate_stored(ORDERS_BY_SCORE, lake)
+    tables = Export(spark, data_dir, ["orders", "reviews"])
     fact = star.build_fact(tables.standardized("orders"), gold.order_rollup(tables, "reviews"))
     return evaluate(ORDERS_BY_SCORE, fact)

@@ -13,6 +13,7 @@ from cartlake.operators.frames import with_keys
 from cartlake.plans import bronze, gold, star
 from cartlake.plans.incremental import NEWEST_FIRST
 from cartlake.plans.refresh import run_stages
+from cartlake.plans.settings import LoadSettings
 from cartlake.schemas import EXPORT_SCHEMAS, ORDER_TIMES, TIME_COLUMNS
 from cartlake.session import concurrently
 from cartlake.sources.lake import BRONZE, GOLD, SILVER
@@ -23,13 +24,13 @@ from cartlake.sources.tables import HOLIDAYS, Export, SilverTables
 def release_load(
     releases: Releases,
     input_folder: str,
-    holiday_responses: DataFrame,
+    holiday_responses: DataFrame | None,
     run_time: datetime | None = None,
-    table_names: Mapping[str, str] | None = None,
+    settings: LoadSettings = LoadSettings(),
 ) -> int:
     """Run the whole load unseen and then publish it. If the gate or a stage fails, readers keep the last release."""
     release = releases.open()
-    run_stages(release, input_folder, holiday_responses, run_time, table_names)
+    run_stages(release, input_folder, holiday_responses, run_time, settings)
     release.enlist_feed(HOLIDAYS)
     return releases.publish(release)
 

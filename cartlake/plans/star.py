@@ -22,6 +22,12 @@ CATEGORY = "product_category_name"
 CUSTOMER_COLUMNS = tuple(EXPORT_SCHEMAS["customers"])
 PRODUCT_COLUMNS = tuple(EXPORT_SCHEMAS["products"])
 
+# Columns of the order fact that come from items, payments and reviews.
+ROLLUP_COLUMNS = (
+    "product_id", "seller_id", "qtd_itens", "valor_produtos", "valor_frete",
+    "payment_value", "payment_installments", "payment_types", "review_score",
+)
+
 # Columns of the order fact, in the order that dashboards expect.
 FACT_COLUMNS = (
     "order_id", "customer_id", "product_id", "seller_id", "data_pedido", "order_status",

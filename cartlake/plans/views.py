@@ -1,44 +1,84 @@
-"""Named SQL views for dashboards."""
+"""Named SQL views for dashboards. Their definitions are kept in the lake, so they need no catalog and no server.
+
+A view is SQL text over a path, so it shows the new files after a refresh; one made from a DataFrame would keep the
+old listing. Definitions name tables by placeholders, so they also hold for a later release or a moved lake.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.text import quoted, text_sql
-from cartlake.operators.frames import union_all
-from cartlake.plans import gold, indicators, star
+from cartlake.operators.frames import literal_rows, union_all
+from cartlake.plans import gold, incremental, indicators, star
 from cartlake.session import concurrently
-from cartlake.sources.lake import GOLD, Lake
-from cartlake.sources.tables import open_tables
-
-
-def publish_views(lake: Lake, database: str | None = None) -> list[str]:
-    """Create or replace four views of the Gold tables and five indicator views on top. Returns their names.
-
-    With ``database`` they go to the catalog, otherwise they last for the session. A view is SQL text over a
-    path, so it shows the new files after a refresh; one made from a DataFrame would keep the old listing.
-    """
-
-    def named(view: str) -> str:
-        return f"{quoted(database)}.{view}" if database else view
-
-    # The names under which dashboards query the indicators.
-    indicator_views = {
+from cartlake.sources.lake import GOLD, Lake, MissingTableError
+from cartlake.sources.releases import open_lake
+
+CATALOG, VIEWS = "catalog", "views"
+
+# For each indicator view, which of its columns are a label, a review score and a measure.
+_FIGURES = {
+    "vw_receita_mensal": ("ano_mes", "NULL", "receita"),
+    "vw_top_categorias": ("categoria", "NULL", "receita"),
+    "vw_entrega_por_estado": ("estado", "NULL", "tempo_medio_entrega_dias"),
+    "vw_pedidos_atrasados": ("NULL", "NULL", "percentual_pedidos_atrasados"),
+    "vw_reviews": ("NULL", "review_score", "NULL"),
+}
+
+
+def view_definitions(lake: Lake) -> dict[str, str]:
+    """Four views of the Gold tables and five indicator views on top, under the names that dashboards query."""
+    tables = {table: "SELECT * FROM {files}" for table in gold.STAR_KEYS}
+    return tables | {
+        # An updated fact also holds each row's version and month.
+        star.FACT: f"SELECT {', '.join(star.FACT_COLUMNS)} FROM {{files}}",
         "vw_receita_mensal": indicators.REVENUE_BY_MONTH,
         "vw_top_categorias": indicators.revenue_by_category_sql(lake.read(GOLD, star.PRODUCTS).columns),
         "vw_entrega_por_estado": indicators.DELIVERY_BY_STATE,
         "vw_pedidos_atrasados": indicators.LATE_ORDERS,
         "vw_reviews": indicators.ORDERS_BY_SCORE,
     }
-    roles = {"fact": named(star.FACT), "customers": named(star.CUSTOMERS), "products": named(star.PRODUCTS)}
-    table_views = {named(table): f"SELECT * FROM {indicators.by_path(lake, table)}" for table in gold.STAR_KEYS}
-    views_on_top = {named(view): indicator.format(**roles) for view, indicator in indicator_views.items()}
-    create = f"CREATE OR REPLACE {'' if database else 'TEMPORARY '}VIEW"
-    for views in (table_views, views_on_top):
-        concurrently(lake.spark, lake.spark.sql, [f"{create} {name} AS {query}" for name, query in views.items()])
-    return [*table_views, *views_on_top]
+
+
+def create_views(lake: Lake, definitions: Mapping[str, str], database: str | None = None) -> list[str]:
+    """Create or replace views for the session, or in a ``database`` of its catalog. Returns their names."""
+
+    def named(view: str) -> str:
+        return f"{quoted(database)}.{view}" if database else view
+
+    def create(view: str) -> None:
+        roles = {role: named(table) for role, table in indicators.ROLES.items()}
+        query = definitions[view].format(files=indicators.by_path(lake, view), **roles)
+        lake.spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY '}VIEW {named(view)} AS {query}")
+
+    concurrently(lake.spark, create, [view for view in definitions if view in gold.STAR_KEYS])
+    concurrently(lake.spark, create, [view for view in definitions if view not in gold.STAR_KEYS])
+    return list(map(named, definitions))
+
+
+def publish_views(lake: Lake, database: str | None = None) -> list[str]:
+    """Replace the view definitions that the lake holds, and ``create_views`` from them."""
+    current = open_lake(lake.spark, lake.root)
+    definitions = view_definitions(current)
+    lake.replace(CATALOG, VIEWS, literal_rows(lake.spark, definitions.items(), {"name": "string", "query": "string"}))
+    return create_views(current, definitions, database)
+
+
+def stored_definitions(lake: Lake) -> dict[str, str]:
+    """What ``publish_views`` has last stored; nothing if it never ran."""
+    stored = lake.read_optional(CATALOG, VIEWS)
+    return {} if stored is None else dict(stored.collect())
+
+
+def open_views(spark: SparkSession, lake_root: str, release: int | None = None) -> list[str]:
+    """Let a session query a lake's published views by name. Returns those names."""
+    definitions = stored_definitions(Lake(spark, lake_root))
+    if not definitions:
+        raise MissingTableError(f"No views have been published in {lake_root}")
+    return create_views(open_lake(spark, lake_root, release), definitions)
 
 
 def view_sizes(spark: SparkSession, views: Iterable[str]) -> DataFrame:
@@ -52,12 +92,36 @@ def view_sizes(spark: SparkSession, views: Iterable[str]) -> DataFrame:
     return union_all(concurrently(spark, size, views))
 
 
+def indicator_figures(spark: SparkSession) -> DataFrame:
+    """Every row of the five indicator views, in one table."""
+    return union_all(
+        spark.table(view).selectExpr(
+            f"'{view}' AS view_name",
+            f"string({label}) AS label",
+            f"double({score}) AS review_score",
+            f"double({measure}) AS measure",
+            "total_pedidos",
+        )
+        for view, (label, score, measure) in _FIGURES.items()
+    )
+
+
 def publish_star(lake: Lake, data_dir: str) -> list[str]:
     """Store the star of an export or of a lake's Silver layer, and publish the views over it."""
-    lake.replace_all(GOLD, gold.build_star(open_tables(lake.spark, data_dir, *gold.STAR_INPUTS)))
+    lake.replace_all(GOLD, gold.build_star(gold.star_inputs(lake.spark, data_dir, *gold.STAR_INPUTS)))
     return publish_views(lake)
 
 
 def dashboard_views(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the star, publish the nine dashboard views over it and report what each one shows."""
     return view_sizes(spark, publish_star(Lake(spark, lake_root), data_dir))
+
+
+def stored_view_catalog(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish the views, bring the fact up to date, and store as ``dashboard_figures`` what a new session sees."""
+    lake = Lake(spark, lake_root)
+    publish_star(lake, data_dir)
+    incremental.order_fact_incremental(spark, data_dir, lake.root)
+    later_session = spark.newSession()
+    open_views(later_session, lake.root)
+    return lake.store(GOLD, "dashboard_figures", indicator_figures(later_session))

@@ -20,6 +20,7 @@ MIN_ROWS = "min_rows"
 COLUMN_EXISTS = "column_exists"
 UNIQUE_KEY = "unique_key"
 NON_NEGATIVE = "non_negative"
+NOT_NULL = "not_null"
 
 
 class Check(NamedTuple):
@@ -37,11 +38,13 @@ class Rules:
     required_tables: Sequence[str] = ()
     unique_keys: Sequence[tuple[str, str]] = ()
     non_negative: Sequence[tuple[str, str]] = ()
+    not_null: Sequence[tuple[str, str]] = ()
 
     def checks(self) -> list[Check]:
         """All checks in the order in which failures are reported. A column is looked for before it is judged."""
         checks = [Check(name, table) for name in (TABLE_EXISTS, MIN_ROWS) for table in self.required_tables]
-        for name, columns in ((UNIQUE_KEY, self.unique_keys), (NON_NEGATIVE, self.non_negative)):
+        on_columns = {UNIQUE_KEY: self.unique_keys, NON_NEGATIVE: self.non_negative, NOT_NULL: self.not_null}
+        for name, columns in on_columns.items():
             for place in columns:
                 checks += [Check(COLUMN_EXISTS, *place), Check(name, *place)]
         return checks
@@ -83,7 +86,8 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame | None], chec
     def outcomes(table: str) -> DataFrame:
         rows = tables.get(table)
         own = [_outcome(number, check, rows) for number, check in enumerate(checks, 1) if check.table_name == table]
-        source = spark.range(0) if rows is None else rows
+        kinds = {check.check_name for check in checks if check.table_name == table}
+        source = spark.range(0) if rows is None or kinds <= {TABLE_EXISTS, COLUMN_EXISTS} else rows
         return source.agg(F.expr(f"array({', '.join(own)}) AS outcomes")).selectExpr("inline(outcomes)")
 
     return union_all(map(outcomes, dict.fromkeys(check.table_name for check in checks)))
@@ -91,7 +95,7 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame | None], chec
 
 def _outcome(number: int, check: Check, rows: DataFrame | None) -> str:
     observed = f"bigint({_observation(check, rows)})"
-    passed = f"{observed} = 0" if check.check_name in (UNIQUE_KEY, NON_NEGATIVE) else f"{observed} >= 1"
+    passed = f"{observed} = 0" if check.check_name in (UNIQUE_KEY, NON_NEGATIVE, NOT_NULL) else f"{observed} >= 1"
     names = ", ".join(f"{text_sql(value)} AS {field}" for field, value in check._asdict().items())
     return f"struct({number} AS check_no, {names}, {observed} AS observed, coalesce({passed}, false) AS passed)"
 
@@ -110,6 +114,8 @@ def _observation(check: Check, rows: DataFrame | None) -> str:
         return f"count(*) - count(DISTINCT {value}) - int(count({value}) < count(*))"
     if check.check_name == NON_NEGATIVE and has_column:
         return f"count_if(try_cast({value} AS double) < 0)"
+    if check.check_name == NOT_NULL and has_column:
+        return f"count_if({value} IS NULL)"
     return "NULL"
 
 
@@ -122,19 +128,26 @@ def report(lake: Lake, checks: Sequence[Check] = tuple(MARKETPLACE_RULES.checks(
 
 def enforce(lake: Lake, rules: Rules = MARKETPLACE_RULES) -> None:
     """Raise the first failure in check order, if there is one."""
-    checks = rules.checks()
-    for outcome in sorted(report(lake, checks).collect(), key=lambda row: row.check_no):
+    if checks := rules.checks():
+        _raise_first_failure(report(lake, checks), checks)
+
+
+def enforce_on_batch(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Rules = MARKETPLACE_RULES) -> None:
+    """``enforce`` for cleaned rows that are about to be merged, with the checks that judge each row by itself."""
+    kinds = (COLUMN_EXISTS, NON_NEGATIVE, NOT_NULL)
+    if checks := [check for check in rules.checks() if check.table_name in tables and check.check_name in kinds]:
+        _raise_first_failure(run_checks(spark, tables, checks), checks)
+
+
+def _raise_first_failure(outcomes: DataFrame, checks: Sequence[Check]) -> None:
+    for outcome in sorted(outcomes.collect(), key=lambda row: row.check_no):
         if not outcome.passed:
             error = AbsentTableError if outcome.check_name == TABLE_EXISTS else FailedCheckError
             raise error(checks[outcome.check_no - 1], outcome.observed)
 
 
-def check_export(lake: Lake, export: Export, checks: Sequence[Check]) -> DataFrame:
-    """Store those checked tables that an export has in Silver, and report the checks on them."""
-    store_silver(lake, export, filter(export.has, {check.table_name for check in checks}))
-    return report(lake, checks)
-
-
 def quality_gate(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the tables of an export that the gate requires in Silver, and report every check on them."""
-    return check_export(Lake(spark, lake_root), Export(spark, data_dir), MARKETPLACE_RULES.checks())
+    lake, export = Lake(spark, lake_root), Export(spark, data_dir)
+    store_silver(lake, export, filter(export.has, MARKETPLACE_RULES.required_tables))
+    return report(lake)

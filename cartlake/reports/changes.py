@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from cartlake.functions.text import labels_where
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.frames import with_keys
+from cartlake.operators.running import running_totals
+from cartlake.operators.sizing import hot_keys, is_among
 from cartlake.plans.incremental import winning_updates
 from cartlake.schemas import LINE_NO, ORDER_COLUMNS
+from cartlake.scratch import materialize
 from cartlake.sources.tables import open_tables
 
+_OBSERVATION = ("order_id", "order_status", "exported_at")
+
 
 def compare_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Each updated order as ``added``, ``changed`` or ``unchanged``, with the columns that differ."""
@@ -33,25 +38,49 @@ def compare_versions(orders: DataFrame, updates: DataFrame) -> DataFrame:
 def status_periods(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per run of an order's observations with the same status, with the period in which it held.
 
-    The export counts as a batch without a time, before all others. An order is reduced to one row per
-    batch first, which bounds its window however often it was sent.
+    The export counts as a batch without a time, before all others. An order is reduced to one row per batch
+    first. A hot one may still have very many, so it is numbered in slices and gets no window.
     """
     observed = ("order_id", "order_status", LINE_NO)
     sent = orders.select(*observed).unionByName(updates.select(*observed, "exported_at"), allowMissingColumns=True)
     observations = first_per_key(with_keys(sent, "order_id"), "order_id, exported_at")
+    hot = hot_keys(with_keys(updates, "order_id"), "order_id")
+    versions = _versions(observations.where(~is_among("order_id", hot)))
+    if hot:
+        versions = versions.unionByName(_hot_versions(observations.where(is_among("order_id", hot))))
+    return versions.selectExpr(
+        "order_id",
+        "int(version_no)",
+        "order_status",
+        "exported_at AS valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
+    )
+
+
+def _versions(observations: DataFrame) -> DataFrame:
+    """The observations that change an order's status, numbered, with the time of the next one."""
     in_time = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("exported_at"))
     status = F.struct("order_status")
     continues = status.eqNullSafe(F.lag(status).over(in_time))
     starts = observations.withColumn("continues", continues).where("NOT continues")
-    valid_to = F.lead("exported_at").over(in_time)
-    return starts.select(
-        "order_id",
-        F.row_number().over(in_time).alias("version_no"),
-        "order_status",
-        F.col("exported_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-    )
+    placed = {"version_no": F.row_number().over(in_time), "valid_to": F.lead("exported_at").over(in_time)}
+    return starts.select(*_OBSERVATION).withColumns(placed)
+
+
+def _hot_versions(observations: DataFrame) -> DataFrame:
+    """``_versions``, with each row finding its neighbour by a join on its number."""
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        counted = running_totals(rows, [F.asc_nulls_first("exported_at")], {"version_no": "1"}, ["order_id"])
+        return materialize(counted.select(*_OBSERVATION, "version_no"))
+
+    all_rows, place = numbered(observations), ["order_id", "version_no"]
+    earlier = all_rows.selectExpr("order_id", "version_no + 1 AS version_no", "struct(order_status) AS before")
+    changed = all_rows.join(earlier, place, "left").where("before IS DISTINCT FROM struct(order_status)")
+    starts = numbered(changed.select(*_OBSERVATION))
+    later = starts.selectExpr("order_id", "version_no - 1 AS version_no", "exported_at AS valid_to")
+    return starts.join(later, place, "left")
 
 
 def order_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

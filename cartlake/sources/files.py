@@ -41,6 +41,18 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(hadoop_path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, hadoop_source = resolve(spark, source)
+    if not filesystem.rename(hadoop_source, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a pattern such as ``*/_SUCCESS``, hidden ones included."""
+    filesystem, hadoop_pattern = resolve(spark, f"{literal(folder)}/{pattern}")
+    return [status.getPath().toString() for status in filesystem.globStatus(hadoop_pattern) or []]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -6,7 +6,6 @@ It is usable if its status is below 400 and its body is a well-formed JSON array
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,9 @@ from cartlake.sources import files
 
 HOLIDAY_FIELDS = ("date", "name", "type")
 
+# A map of whatever else a record holds. Keys may differ only in case, and need not be few, so they get no columns.
+OTHER_FIELDS = "other_fields"
+
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -38,38 +40,44 @@ def saved_response(
     )
 
 
-def _with_records(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``records``, the text fields of each object in the body, or null if the response is unusable.
+def _with_objects(responses: DataFrame) -> DataFrame:
+    """Add the body's ``objects`` as maps from key to text, or null if the response is unusable.
 
     ``from_json`` stops at the closing bracket and overlooks what follows. The body is therefore read as
     the first element of a pair, whose second element, a digest of the body, is reached only if it is clean.
     """
-    record = ", ".join(f"{quoted(name)} string" for name in fields)
-    trailer = f"to_json(array(named_struct({text_sql(fields[0])}, md5(body))))"
-    pair_type = text_sql(f"array<array<struct<{record}>>>")
-    pair = f"from_json('[' || body || ',' || {trailer} || ']', {pair_type}, {_STRICT_JSON})"
-    is_clean = f"""
-        size(_pair) = 2 AND get(get(_pair, 1), 0).{quoted(fields[0])} = md5(body)
+    trailer = "to_json(array(map('digest', md5(body))))"
+    pair = f"from_json('[' || body || ',' || {trailer} || ']', 'array<array<map<string, string>>>', {_STRICT_JSON})"
+    is_clean = """
+        size(_pair) = 2 AND get(get(_pair, 1), 0)['digest'] = md5(body)
         AND forall(get(_pair, 0), record -> record IS NOT NULL)
     """
     paired = responses.selectExpr("*", f"IF(http_status < 400, {pair}, NULL) AS _pair")
-    return paired.selectExpr("*", f"IF({is_clean}, get(_pair, 0), NULL) AS records").drop("_pair")
+    return paired.selectExpr("*", f"IF({is_clean}, get(_pair, 0), NULL) AS objects").drop("_pair")
+
 
+def usable_responses(responses: DataFrame) -> DataFrame:
+    """The usable responses, each with its array of ``records``.
 
-def usable_responses(responses: DataFrame, fields: Sequence[str] = HOLIDAY_FIELDS) -> DataFrame:
-    """The usable responses, each with its array of ``records``."""
-    return _with_records(responses, fields).where("records IS NOT NULL").drop("body")
+    A string keeps its text, and any other value becomes its compact JSON. Of a key that comes twice, the last counts.
+    """
+    is_last = "NOT array_contains(slice(map_keys(fields), at + 2, size(fields)), entry.key)"
+    distinct = f"transform(objects, fields -> map_from_entries(filter(map_entries(fields), (entry, at) -> {is_last})))"
+    known = ", ".join(f"fields[{text_sql(name)}] AS {quoted(name)}" for name in HOLIDAY_FIELDS)
+    others = f"map_filter(fields, (key, value) -> key NOT IN {HOLIDAY_FIELDS}) AS {OTHER_FIELDS}"
+    records = f"transform({distinct}, fields -> struct({known}, {others})) AS records"
+    return _with_objects(responses).where("objects IS NOT NULL").selectExpr("* EXCEPT (body, objects)", records)
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that can't be used, each with its ``reason``."""
-    failed = _with_records(responses, HOLIDAY_FIELDS).where("records IS NULL").drop("records")
+    failed = _with_objects(responses).where("objects IS NULL").drop("objects")
     return failed.selectExpr("*", "IF(http_status < 400, 'malformed_body', 'http_error') AS reason")
 
 
-def newest_per_year(responses: DataFrame, fields: Sequence[str] = HOLIDAY_FIELDS) -> DataFrame:
+def newest_per_year(responses: DataFrame) -> DataFrame:
     """The last usable response of each year."""
-    return first_per_key(usable_responses(responses, fields), "feed_year", "fetched_at DESC, response_id DESC")
+    return first_per_key(usable_responses(responses), "feed_year", "fetched_at DESC, response_id DESC")
 
 
 def feed_records(usable: DataFrame) -> DataFrame:
@@ -84,7 +92,15 @@ def feed_records(usable: DataFrame) -> DataFrame:
     )
 
 
+def field_values(records: DataFrame) -> DataFrame:
+    """One row for each field of ``feed_records`` that has a value."""
+    known = ", ".join(f"{text_sql(name)}, {quoted(name)}" for name in HOLIDAY_FIELDS)
+    fields = f"explode(map_concat(map({known}), coalesce({OTHER_FIELDS}, map()))) AS (field_name, field_value)"
+    return records.selectExpr("feed_year", "record_no", fields).where("field_value IS NOT NULL")
+
+
 def no_records(spark: SparkSession) -> DataFrame:
     """What ``feed_records`` gives without any response."""
-    texts = dict.fromkeys([*HOLIDAY_FIELDS, API_URL, INGESTION_TS], "string")
-    return literal_rows(spark, [], {"feed_year": "int", "record_no": "int", **texts})
+    fields = {**dict.fromkeys(HOLIDAY_FIELDS, "string"), OTHER_FIELDS: "map<string, string>"}
+    lineage = {API_URL: "string", INGESTION_TS: "string"}
+    return literal_rows(spark, [], {"feed_year": "int", "record_no": "int", **fields, **lineage})

@@ -2,9 +2,10 @@
 
 ::
 
-    bronze/tables/<table>/snapshot=<stamp>/    one full copy per run, all kept
-    bronze/feeds/<feed>/feed_year=<year>/      one replaceable copy per year
-    silver/<table>/   gold/<table>/   quarantine/<table>/
+    bronze/tables/<table>/snapshot=<stamp>/       one full copy per run, all kept
+    bronze/feeds/<feed>/feed_year=<year>/         one replaceable copy per year
+    quarantine/tables/<table>/snapshot=<stamp>/   the records that a run could not land
+    silver/<table>/   gold/<table>/   quarantine/<table>/   catalog/views/
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import scratch
-from cartlake.operators.frames import literal_rows
+from cartlake.operators.frames import literal_rows, union_all
 from cartlake.session import concurrently
 from cartlake.sources import files
 
@@ -75,27 +76,45 @@ class Lake:
     def feed_path(self, feed: str) -> str:
         return self.path(BRONZE, f"feeds/{feed}")
 
-    def snapshot_path(self, table: str, stamp: str) -> str:
-        return self.path(BRONZE, f"tables/{table}/snapshot={stamp}")
+    def feed_years(self, feed: str) -> dict[int, str]:
+        """Where each stored year of a feed lies."""
+        path = self.feed_path(feed)
+        return {int(year): f"{path}/feed_year={year}" for year in files.partition_values(self.spark, path, "feed_year")}
 
-    def read_optional(self, layer: str, table: str) -> DataFrame | None:
-        """The table, or ``None`` if it is absent. A table that is there but unreadable is still an error."""
+    def snapshot_path(self, table: str, stamp: str, layer: str = BRONZE) -> str:
+        return self.path(layer, f"tables/{table}/snapshot={stamp}")
+
+    def has(self, layer: str, table: str) -> bool:
+        """Whether a table is there. One that is there but unreadable is an error."""
         path = self.path(layer, table)
         if files.is_complete(self.spark, path) or files.exists(self.spark, f"{path}/{_STREAM_LOG}"):
-            return self.spark.read.parquet(files.literal(path))
+            return True
         if files.exists(self.spark, path):
             raise IncompleteTableError(f"The last write to {path} did not finish; run its stage again")
-        return None
+        return False
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        rows = self.read_optional(layer, table)
-        if rows is None:
+    def require(self, layer: str, table: str) -> None:
+        if not self.has(layer, table):
             raise MissingTableError(f"No {layer} table {table} at {self.path(layer, table)}")
-        return rows
+
+    def read_optional(self, layer: str, table: str) -> DataFrame | None:
+        """The table, or ``None`` if it is absent."""
+        return self.spark.read.parquet(files.literal(self.path(layer, table))) if self.has(layer, table) else None
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        self.require(layer, table)
+        return self.spark.read.parquet(files.literal(self.path(layer, table)))
 
     def read_feed(self, feed: str) -> DataFrame:
         """All stored years of a feed."""
-        return self.spark.read.parquet(files.literal(self.feed_path(feed)))
+        years = self.feed_years(feed)
+        if not years:
+            raise MissingTableError(f"No year of the feed {feed} is stored in {self.root}")
+
+        def read(year: int) -> DataFrame:
+            return self.spark.read.parquet(files.literal(years[year])).selectExpr(f"{year} AS feed_year", "*")
+
+        return union_all(concurrently(self.spark, read, years), fill_columns=True)
 
     def read_all(self, layer: str, tables: Collection[str]) -> dict[str, DataFrame]:
         return dict(zip(tables, concurrently(self.spark, lambda table: self.read(layer, table), tables)))
@@ -111,12 +130,12 @@ class Lake:
         written = self.replace(layer, table, rows)
         return self.spark.read.schema(rows.schema).parquet(files.literal(written.path))
 
-    def add_snapshot(self, table: str, stamp: str, rows: DataFrame) -> Written:
-        """Add a full Bronze copy of a table. Older ones stay, and the same stamp replaces its own.
+    def add_snapshot(self, table: str, stamp: str, rows: DataFrame, layer: str = BRONZE) -> Written:
+        """Add a run's copy of a table. Older ones stay, and the same stamp replaces its own.
 
         The folder is written directly: ``partitionBy`` would leave no trace of an empty snapshot.
         """
-        return write_table(rows, BRONZE, table, self.snapshot_path(table, stamp))
+        return write_table(rows, layer, table, self.snapshot_path(table, stamp, layer))
 
     def bronze_tables(self) -> list[str]:
         return [entry.name for entry in files.entries(self.spark, self.path(BRONZE, "tables")) if entry.is_folder]

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.text import quoted
+from cartlake.operators.frames import shaped_like
 from cartlake.operators.sizing import is_among
 from cartlake.scratch import materialize, materialize_measuring, temporary_folder
 from cartlake.sources import files
 from cartlake.sources.partitioned import replace_partitions, write_partitioned
 
+Partitions = list[str | None]
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -20,7 +25,7 @@ class MergeTable:
     A change replaces the stored row only if its ``version`` is higher, so batches may come in any order
     and any number of times. A merge rewrites only the partitions that a changed row leaves or enters.
     Their new contents are staged in full first, and a merge that stops halfway is finished by the next.
-    One writer at a time is assumed.
+    ``after_rewrite`` is told those partitions as part of the merge. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -28,6 +33,7 @@ class MergeTable:
     key: str
     partition: str
     version: Column
+    after_rewrite: Callable[[Partitions], None] = lambda partitions: None
 
     def exists(self) -> bool:
         """Whether a complete table in this partitioned layout is stored."""
@@ -42,23 +48,28 @@ class MergeTable:
         stored = self.spark.read.parquet(files.literal(self.path))
         return stored.withColumn(self.partition, F.col(self.partition).cast("string"))
 
-    def merge(self, changes: DataFrame) -> list[str | None]:
-        """Insert or replace ``changes``, which has one row per non-null key. Returns the rewritten partitions."""
-        if files.is_complete(self.spark, self._stage) and not files.exists(self.spark, self._published):
-            self._publish(self.spark.read.parquet(files.literal(self._stage)))
+    def merge(self, changes: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda new: new) -> Partitions:
+        """Insert or update ``changes``, which has one row per non-null key. Returns the rewritten partitions.
 
+        A stored row keeps the columns that ``changes`` lacks. ``complete`` may add them to new keys, if any come.
+        """
+        self._finish_last_merge()
         stored = self.read()
         with temporary_folder(self.spark) as folder:
-            winners, found = materialize_measuring(
-                self._newer_than(stored, materialize(changes, folder)), folder, moves="collect_set(_partitions)"
-            )
-            touched = list({partition for move in found.moves for partition in move})
-            if not touched:
-                return []
-            staged = self._contents(stored, winners.drop("_partitions"), touched)
-            files.overwriting(staged).parquet(self._stage)
-        self._publish(self.spark.read.schema(staged.schema).parquet(files.literal(self._stage)))
-        return touched
+            paired, new_keys = self._paired(changes, stored, folder)
+            winners = self._updated(paired.where(self.version > F.col("_old_version")), stored)
+            if new_keys:
+                inserted = shaped_like(stored, complete(paired.where("_old IS NULL")))
+                winners = winners.unionByName(inserted.withColumn("_partitions", F.array(self.partition)))
+            return self._rewrite(stored, winners, folder)
+
+    def amend(self, values: DataFrame) -> Partitions:
+        """Set some columns of the stored rows with these keys, whatever their version. Unknown keys are ignored."""
+        self._finish_last_merge()
+        stored = self.read()
+        with temporary_folder(self.spark) as folder:
+            paired = self._with_old(materialize(values, folder), stored).where("_old IS NOT NULL")
+            return self._rewrite(stored, self._updated(paired, stored), folder)
 
     @property
     def _stage(self) -> str:
@@ -68,25 +79,55 @@ class MergeTable:
     def _published(self) -> str:
         return f"{self._stage}/_PUBLISHED"
 
-    def _newer_than(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The changes that take effect, each with the ``_partitions`` that it leaves or enters."""
-        old = stored.join(changes, self.key, "left_semi").select(
-            self.key, self.version.alias("_old_version"), F.array(self.partition).alias("_old_partition")
-        )
-        compared = changes.join(old, self.key, "left")
-        newer = compared.where(F.col("_old_partition").isNull() | (self.version > F.col("_old_version")))
-        partitions = F.concat(F.array(self.partition), F.coalesce("_old_partition", F.array()))
-        return newer.select(*stored.columns, partitions.alias("_partitions"))
-
-    def _contents(self, stored: DataFrame, winners: DataFrame, touched: list[str | None]) -> DataFrame:
-        """The touched partitions after the merge. Replaced rows stay, flagged, to show which ones emptied."""
-        old = stored.where(is_among(self.partition, touched))
-        flagged = old.join(winners.select(self.key, F.lit(True).alias("_replaced")), self.key, "left")
-        return flagged.select(*stored.columns, "_replaced").unionByName(winners, allowMissingColumns=True)
+    def _finish_last_merge(self) -> None:
+        if files.is_complete(self.spark, self._stage) and not files.exists(self.spark, self._published):
+            self._publish(self.spark.read.parquet(files.literal(self._stage)))
+
+    def _with_old(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """Add the stored row of each key as ``_old``, and its version."""
+        old = stored.join(changes, self.key, "left_semi")
+        described = old.select(self.key, F.struct("*").alias("_old"), self.version.alias("_old_version"))
+        return changes.join(described, self.key, "left")
+
+    def _paired(self, changes: DataFrame, stored: DataFrame, folder: str) -> tuple[DataFrame, int]:
+        """``_with_old``, and the number of new keys.
+
+        A row seldom moves, so other partitions than those of the changes are opened only for keys not found there.
+        """
+        unmatched = "count_if(_old IS NULL)"
+        changes, named = materialize_measuring(changes, folder, partitions=f"collect_set(array({self.partition}))")
+        is_named = is_among(self.partition, [partition for (partition,) in named.partitions])
+        near, found = materialize_measuring(self._with_old(changes, stored.where(is_named)), folder, missed=unmatched)
+        if not found.missed:
+            return near, 0
+        sought = near.where("_old IS NULL").drop("_old", "_old_version")
+        homes = stored.where(~is_named).join(sought, self.key, "left_semi").select(self.partition).distinct()
+        elsewhere = stored.where(is_among(self.partition, [partition for (partition,) in homes.collect()]))
+        far, found = materialize_measuring(self._with_old(sought, elsewhere), folder, missed=unmatched)
+        return near.where("_old IS NOT NULL").unionByName(far), found.missed
+
+    def _updated(self, paired: DataFrame, stored: DataFrame) -> DataFrame:
+        """Stored rows with the changed columns, each with the ``_partitions`` that it leaves and enters."""
+        sources = {name: quoted(name) if name in paired.columns else f"_old.{quoted(name)}" for name in stored.columns}
+        columns = [F.expr(sources[field.name]).cast(field.dataType).alias(field.name) for field in stored.schema]
+        return paired.select(*columns, F.array(sources[self.partition], f"_old.{self.partition}").alias("_partitions"))
+
+    def _rewrite(self, stored: DataFrame, winners: DataFrame, folder: str) -> Partitions:
+        """Stage and publish the touched partitions. Replaced rows are staged too, to show which ones emptied."""
+        winners, found = materialize_measuring(winners, folder, moves="collect_set(_partitions)")
+        touched = list({partition for move in found.moves for partition in move})
+        if touched:
+            old = stored.where(is_among(self.partition, touched))
+            flagged = old.join(winners.select(self.key, F.lit(True).alias("_replaced")), self.key, "left")
+            staged = winners.drop("_partitions").unionByName(flagged, allowMissingColumns=True)
+            files.overwriting(staged).parquet(self._stage)
+            self._publish(self.spark.read.schema(staged.schema).parquet(files.literal(self._stage)))
+        return touched
 
     def _publish(self, staged: DataFrame) -> None:
         is_live = F.col("_replaced").isNull()
-        emptied = staged.groupBy(self.partition).agg(F.max(is_live).alias("has_rows")).where("NOT has_rows")
-        live = staged.where(is_live).drop("_replaced")
-        replace_partitions(live, self.path, self.partition, [row[0] for row in emptied.collect()])
+        has_rows = dict(staged.groupBy(self.partition).agg(F.max(is_live)).collect())
+        emptied = [partition for partition in has_rows if not has_rows[partition]]
+        replace_partitions(staged.where(is_live).drop("_replaced"), self.path, self.partition, emptied)
+        self.after_rewrite(list(has_rows))
         files.touch(self.spark, self._published)

@@ -49,16 +49,20 @@ class Release(Lake):
     def replace(self, layer: str, table: str, rows: DataFrame) -> Written:
         return self._enlist(Lake(self.spark, self.root).replace(layer, table, rows), rows)
 
-    def add_snapshot(self, table: str, stamp: str, rows: DataFrame) -> Written:
-        return self._enlist(super().add_snapshot(table, stamp, rows), rows)
+    def add_snapshot(self, table: str, stamp: str, rows: DataFrame, layer: str = BRONZE) -> Written:
+        return self._enlist(super().add_snapshot(table, stamp, rows, layer), rows)
 
-    def read_feed(self, feed: str) -> DataFrame:
-        return self.spark.read.parquet(files.literal(self.path(BRONZE, feed)))
+    def feed_years(self, feed: str) -> dict[int, str]:
+        """The years that earlier releases brought, and over them those that have landed in this draft."""
+        listed = {name: version.path for (layer, name), version in list(self.tables.items()) if layer == BRONZE}
+        earlier = {int(name.rpartition("/")[2]): path for name, path in listed.items() if name.startswith(f"{feed}/")}
+        return earlier | super().feed_years(feed)
 
     def enlist_feed(self, feed: str) -> None:
-        """Make the years of a feed that have landed in this draft a table of the release."""
-        records = super().read_feed(feed)
-        self._enlist(Written(BRONZE, feed, self.feed_path(feed), records.count()), records)
+        """Make each year of a feed that has landed in this draft a table ``<feed>/<year>`` of the release."""
+        for year, path in super().feed_years(feed).items():
+            records = self.spark.read.parquet(files.literal(path))
+            self._enlist(Written(BRONZE, f"{feed}/{year}", path, records.count()), records)
 
     def _enlist(self, written: Written, rows: DataFrame) -> Written:
         self.tables[written.layer, written.table_name] = TableVersion(*written, rows.columns)

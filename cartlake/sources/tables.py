@@ -16,7 +16,7 @@ from cartlake.operators.sizing import hot_keys, is_small
 from cartlake.schemas import STORED_BY, TABLE_KEYS, TIME_COLUMNS
 from cartlake.session import concurrently
 from cartlake.sources import files, holiday_feed
-from cartlake.sources.lake import SILVER, Lake, Written
+from cartlake.sources.lake import GOLD, SILVER, Lake, Written
 from cartlake.sources.releases import Release, open_lake
 
 HOLIDAYS = "holidays"
@@ -153,12 +153,17 @@ class SilverTables(Tables):
         return self.lake.read_feed(table) if table == HOLIDAYS else self.lake.read(SILVER, table)
 
 
+def find_lake(spark: SparkSession, folder: str) -> Lake | None:
+    """What readers see in ``folder`` if it is the root of a lake."""
+    lake = open_lake(spark, folder)
+    has_layer = any(files.exists(spark, f"{folder}/{layer}") for layer in (SILVER, GOLD))
+    return lake if isinstance(lake, Release) or has_layer else None
+
+
 def open_tables(spark: SparkSession, folder: str, *tables: str) -> Tables:
     """The Silver layer if ``folder`` is the root of a lake, else the raw export in it, with ``tables`` opened."""
-    lake = open_lake(spark, folder)
-    if isinstance(lake, Release) or files.exists(spark, f"{folder}/{SILVER}"):
-        return SilverTables(lake, tables)
-    return Export(spark, folder, tables)
+    lake = find_lake(spark, folder)
+    return SilverTables(lake, tables) if lake else Export(spark, folder, tables)
 
 
 def store_silver(lake: Lake, export: Export, tables: Iterable[str]) -> list[Written]:

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from cartlake.cli import main
-from cartlake.plans import star
+from cartlake.plans import star, views
 from cartlake.sources.lake import GOLD, SILVER
 from cartlake.sources.tables import Export
 from cartlake.streaming import layers, totals
@@ -35,6 +35,7 @@ def test_a_failed_gate_is_reported_and_sets_the_exit_status(lake, tmp_path, capl
     faulty = write_files(tmp_path / "in", payments="o5,boleto,1,-1\n")
     assert main(["refresh", "--lake", lake.root, *inputs(faulty)]) == 1
     assert "non_negative failed on payments.payment_value: observed 1" in caplog.text
+    assert main(["gold", "--lake", lake.root]) == 1
 
 
 def test_readers_see_only_releases_that_passed_the_gate(spark, lake, tmp_path, capsys):
@@ -82,6 +83,13 @@ def test_updates_and_streams_continue_a_loaded_lake(spark, loaded, tmp_path):
     assert_rows(loaded.read(SILVER, "payments"), loaded_payments)
 
 
+def test_views_are_stored_in_the_lake_and_never_in_a_catalog_that_ends_with_the_command(loaded, caplog):
+    assert main(["views", "--lake", loaded.root, "--database", "default"]) == 1
+    assert "in memory" in caplog.text
+    assert main(["views", "--lake", loaded.root]) == 0
+    assert len(views.open_views(loaded.spark.newSession(), loaded.root)) == 9
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["jobs"]) == 0
     assert "late deliveries and review score" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartlake.extracts import gate_checks
 from cartlake.quality import gate
 from cartlake.sources.lake import SILVER
 from tests.support import assert_rows
@@ -53,3 +54,9 @@ def test_the_report_has_every_check_even_without_a_column(lake):
             (6, "non_negative", "stock", "units", 0, True),
         ],
     )
+
+
+@pytest.mark.parametrize("job", [gate_checks.table_checks, gate_checks.column_checks])
+def test_checks_for_tables_and_columns_read_and_write_no_rows(spark, small_export, job):
+    outcomes = job(spark, small_export)
+    assert not outcomes.inputFiles() and all(row.passed for row in outcomes.collect())

@@ -53,3 +53,12 @@ def test_promotion_without_a_stored_year_is_an_error(spark, lake):
     assert bronze.land_holidays(lake, responses(spark, (2018, 404, None))) == []
     with pytest.raises(MissingTableError):
         silver.promote_holidays(lake)
+
+
+def test_every_field_reaches_bronze_under_its_own_key(spark, lake):
+    first = '[{"name": "a", "name": " b ", "Name": "c", "_api_url": 7, "at": {"x": [1, true]}, "none": null}, {}]'
+    bronze.land_holidays(lake, responses(spark, (2017, 200, first)))
+    bronze.land_holidays(lake, responses(spark, (2018, 200, '[{}, {"region": "north"}]')))
+    fields = [("name", " b "), ("Name", "c"), ("_api_url", "7"), ("at", '{"x":[1,true]}')]
+    expected = [(2017, 1, *field) for field in fields] + [(2018, 2, "region", "north")]
+    assert_rows(holiday_feed.field_values(bronze.stored_holidays(lake)), expected)

@@ -1,6 +1,6 @@
 """Merging order updates: any batching, any order, any number of times, and after a stop."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from cartlake.check_sql import check_sql
 from cartlake.plans import gold, incremental, star
 from cartlake.plans.incremental import CurrentFact, CurrentOrders
+from cartlake.quality.gate import Rules
+from cartlake.reports.changes import status_periods
 from cartlake.sources import merge_table
 from cartlake.sources.lake import GOLD
 from cartlake.sources.tables import Export
 from tests.made_up import write_export
-from tests.support import assert_matches_sql, assert_rows, data_files
+from tests.support import assert_matches_sql, assert_rows, data_files, plan_of
 
 MONDAY, TUESDAY = datetime(2019, 1, 7), datetime(2019, 1, 8)
 
@@ -88,9 +90,20 @@ def test_updates_to_a_built_lake_equal_a_rebuild_of_its_gold(spark, lake, messy_
     expected = check_sql(incremental.order_fact_incremental)
     gold.gold_star_build(spark, messy_export, lake.root)
     for batch in incremental.arrival_batches(Export(spark, messy_export).standardized("order_updates"), 2):
-        incremental.apply_updates(lake, batch)
+        incremental.apply_updates(lake, batch, Rules())
     assert_matches_sql(lake.read(GOLD, star.FACT).select(*star.FACT_COLUMNS), expected, messy_export)
     dates = lake.read(GOLD, star.FACT).where("data_pedido IS NOT NULL").selectExpr("data_pedido AS data")
     assert dates.join(lake.read(GOLD, star.DATES), "data", "left_anti").isEmpty()
     gold.replace_gold(lake)
     assert_matches_sql(lake.read(GOLD, star.FACT), expected, messy_export)
+
+
+def test_the_history_of_an_order_with_very_many_batches_is_numbered_in_slices(spark, like_a_cluster):
+    exported_at = f"TIMESTAMP_NTZ '{MONDAY}' + id * INTERVAL 1 SECOND AS exported_at"
+    status = "IF(id DIV 3 % 2 = 0, NULL, 'open') AS order_status"
+    updates = spark.range(6000).selectExpr("'hot' AS order_id", status, "id AS line_no", exported_at)
+    starts = [MONDAY + timedelta(seconds=3 * number) for number in range(2000)]
+    periods = zip(range(1, 2001), [None, "open"] * 1000, starts, [*starts[1:], None])
+    history = status_periods(updates.limit(0), updates)
+    assert "Window" not in plan_of(history)
+    assert_rows(history, [("hot", *period, period[-1] is None) for period in periods])

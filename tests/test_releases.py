@@ -1,14 +1,17 @@
 """Releases are published whole, stay readable, roll back without copying and may gain columns."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from cartlake.check_sql import check_sql
 from cartlake.plans import gold, incremental, star
-from cartlake.plans.releases import versioned_lake_tables
+from cartlake.plans.releases import release_load, versioned_lake_tables
+from cartlake.sources.holiday_feed import saved_response
 from cartlake.sources.lake import GOLD, SILVER, MissingTableError
 from cartlake.sources.releases import Releases
+from tests.five_orders import write_files
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -58,3 +61,14 @@ def test_an_old_release_can_be_read_with_the_current_columns(spark, releases):
     old = releases.read_as_current(SILVER, "stock", 1)
     assert old.dtypes == [("sku", "string"), ("shelf", "string"), ("units", "double")]
     assert_rows(old, [("a", None, 1.0)])
+
+
+def test_a_release_keeps_the_holiday_years_of_earlier_ones(spark, tmp_path):
+    releases, folder = Releases(spark, str(tmp_path / "lake")), write_files(tmp_path / "in")
+    for year in (2018, 2017):
+        (folder / "holidays.json").write_text(f'[{{"date": "{year}-01-01", "region": "north"}}]')
+        release_load(releases, str(folder), saved_response(spark, f"{folder}/holidays.json", year, datetime.now()))
+    feed = releases.open().read_feed("holidays").selectExpr("feed_year", "other_fields.region")
+    assert_rows(feed, [(2017, "north"), (2018, "north")])
+    assert_rows(releases.open().read(SILVER, "dim_feriados").select("date"), [(datetime(2018, 1, 1),)])
+    assert list(releases.open(1).feed_years("holidays")) == [2018]
