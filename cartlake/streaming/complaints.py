@@ -17,8 +17,10 @@ from cartlake.streaming.plumbing import UNTIL_CAUGHT_UP, Trigger, append_to
 MATCHES = "late_delivery_complaints"
 DAYS_TO_COMPLAIN = 30
 
-# Shorter periods divide a hot order further, and file each delivery more often. A stream's state depends on it.
+# Shorter periods and more salts divide a hot order further, and file each delivery more often. A stream's state
+# depends on both.
 _PERIOD_DAYS = 16
+_SALTS = 8
 
 
 def _period(time: Column) -> Column:
@@ -29,7 +31,8 @@ def complaints_about_lateness(orders: DataFrame, reviews: DataFrame) -> DataFram
     """From raw orders and reviews: each low score given from a missed estimate to 30 days after delivery.
 
     A delivery is filed under each period that this span touches, and a review under its own. The period
-    joins along with the order, so the rows of a hot order are divided and meet only those near in time.
+    joins along with the order, so the rows of a hot order meet only those near in time. Within a period, its
+    complaints are spread over several tasks by a salt, and its deliveries are copied to each of them.
     """
     late = with_keys(standardize(orders, ORDER_TIMES), "order_id").where(star.is_late())
     deliveries = late.selectExpr("order_id", f"{DELIVERED_AT} AS delivered_at", f"{ESTIMATED_AT} AS estimated_at")
@@ -41,8 +44,11 @@ def complaints_about_lateness(orders: DataFrame, reviews: DataFrame) -> DataFram
     opens, closes = F.col("estimated_at"), F.expr(f"delivered_at + INTERVAL {DAYS_TO_COMPLAIN} DAYS")
     reviewed = F.col("reviewed_at")
     filed = deliveries.distinct().withColumn("period", F.explode(F.sequence(_period(opens), _period(closes))))
-    matches = filed.join(complaints.distinct().withColumn("period", _period(reviewed)), ["order_id", "period"])
-    return matches.where(reviewed.between(opens, closes)).drop("period")
+    copied = filed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salt = F.pmod(F.hash("review_id", "review_score", reviewed), F.lit(_SALTS))
+    spread = complaints.distinct().withColumns({"period": _period(reviewed), "salt": salt})
+    matches = copied.join(spread, ["order_id", "period", "salt"])
+    return matches.where(reviewed.between(opens, closes)).drop("period", "salt")
 
 
 def match_complaints(

@@ -10,7 +10,7 @@ from cartlake.functions.times import stamp_now
 from cartlake.operators.cleaning import nan_as_null, trim_text
 from cartlake.schemas import INGESTION_TS, SOURCE_FILE
 from cartlake.sources.lake import BRONZE, QUARANTINE, SILVER, Lake
-from cartlake.streaming.plumbing import UNTIL_CAUGHT_UP, BatchFolders, Trigger, append_to, first_arrivals, on_each_batch
+from cartlake.streaming.plumbing import UNTIL_CAUGHT_UP, BatchTable, Trigger, append_to, first_arrivals, on_each_batch
 
 PAYMENTS = "streams/payments"
 
@@ -28,9 +28,9 @@ def landed(lake: Lake, table: str) -> DataFrame:
     return lake.read(BRONZE, f"streams/{table}")
 
 
-def streamed_payments(lake: Lake, layer: str = SILVER) -> BatchFolders:
+def streamed_payments(lake: Lake, layer: str = SILVER) -> BatchTable:
     """The payments that ``clean_payments`` has accepted or, in the quarantine layer, set aside."""
-    return BatchFolders(lake.spark, lake.path(layer, PAYMENTS))
+    return BatchTable(lake, layer, PAYMENTS)
 
 
 def clean_payments(lake: Lake, payments: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -38,7 +38,7 @@ def clean_payments(lake: Lake, payments: DataFrame, trigger: Trigger = UNTIL_CAU
     is_negative = F.coalesce(F.col("payment_value") < 0, F.lit(False))
 
     def divide(rows: DataFrame, batch: int) -> None:
-        streamed_payments(lake, QUARANTINE).write(rows.where(is_negative), batch)
-        streamed_payments(lake, SILVER).write(rows.where(~is_negative), batch)
+        streamed_payments(lake, QUARANTINE).store(rows.where(is_negative), batch)
+        streamed_payments(lake, SILVER).store(rows.where(~is_negative), batch)
 
     return on_each_batch(trim_text(first_arrivals(nan_as_null(payments))), lake, SILVER, PAYMENTS, trigger, divide)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ ARRIVING_SCHEMAS = {
 
 BATCH = "_batch"
 
+_HOLDS = "_HOLDS_BATCH_"
+
 
 def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The raw rows of a table as a stream, from the Parquet files that appear in a folder."""
@@ -71,77 +73,97 @@ def on_each_batch(
 
 
 @dataclass(frozen=True)
-class BatchFolders:
-    """One Parquet folder per batch. A replayed batch replaces its own, and readers get only finished ones."""
+class _Slots:
+    """Parquet folders that each hold the rows of one batch, or of all batches up to one, until they are reused.
+
+    A marker names that batch. It is written last, so readers get only finished folders.
+    """
 
     spark: SparkSession
     path: str
-    kind: str = "batch"
+    kind: str
+
+    def write(self, rows: DataFrame, slot: int, batch: int) -> None:
+        folder = f"{self.path}/{self.kind}={slot}"
+        files.overwriting(rows).parquet(folder)
+        files.touch(self.spark, f"{folder}/{_HOLDS}{batch}")
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        files.overwriting(rows).parquet(self._folder(batch))
+    def finished(self) -> dict[int, str]:
+        """Each folder by the batch that it holds."""
+        markers = files.matching(self.spark, self.path, f"{self.kind}=*/{_HOLDS}*")
+        return {int(batch): folder for folder, _, batch in (marker.rpartition(f"/{_HOLDS}") for marker in markers)}
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A table that a stream appends to. A batch that comes again after a stop is not stored twice.
+
+    Each batch gets a folder, and every ``compact_every`` of them are merged into one. Their folders are then reused in
+    turn, after a pause that lets running readers finish, so superseded files don't pile up.
+    """
+
+    lake: Lake
+    layer: str
+    table: str
+    compact_every: int = field(default=32, kw_only=True)
 
-    def is_finished(self, batch: int) -> bool:
-        return files.is_complete(self.spark, self._folder(batch))
+    def holds(self, batch: int) -> bool:
+        return batch in self._slots("changes").finished()
 
-    def finished(self) -> list[int]:
-        """The finished batches in order. A stream starts none before the last is stored, so only that can be open."""
-        batches = sorted(map(int, files.partition_values(self.spark, self.path, self.kind)))
-        return batches[:-1] if batches and not self.is_finished(batches[-1]) else batches
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Record one batch, after merging those before it if that is due."""
+        generation, place = divmod(batch, self.compact_every)
+        if generation and not place and batch - 1 not in self._slots("through").finished():
+            self._compact(generation, batch - 1)
+        if not self.holds(batch):
+            self._slots("changes").write(rows, batch % (2 * self.compact_every), batch)
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all finished ones."""
-        folders = [files.literal(self._folder(batch)) for batch in (self.finished() if batches is None else batches)]
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        merged = self._slots("through").finished()
+        return self._read([*merged.values(), *self._changes_after(merged)])
+
+    def _compact(self, generation: int, through: int) -> None:
+        merged = self._slots("through")
+        merged.write(self._read(self._changes_after(merged.finished())).hint("rebalance"), generation, through)
+
+    def _changes_after(self, merged: Iterable[int]) -> list[str]:
+        through = max(merged, default=-1)
+        return [folder for batch, folder in self._slots("changes").finished().items() if batch > through]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            raise MissingTableError(f"No batch has reached {self.path} yet")
-        return self.spark.read.parquet(*folders)
+            raise MissingTableError(f"No batch has reached {self.lake.path(self.layer, self.table)} yet")
+        return self.lake.spark.read.parquet(*map(files.literal, folders))
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{self.kind}={batch}"
+    def _slots(self, kind: str) -> _Slots:
+        return _Slots(self.lake.spark, self.lake.path(self.layer, self.table), kind)
 
 
 @dataclass(frozen=True)
-class LiveTable:
-    """A table whose rows change, kept as one folder of changes per batch and combined on reading.
+class LiveTable(BatchTable):
+    """A table whose rows change. A batch writes only what it changes, and the changes are combined on reading.
 
-    A batch writes only what it changes, and replaying it replaces its own folder. ``combine`` reduces any
-    number of changes to one row per key, ``_batch`` included, and must accept its own output. Every
-    ``compact_every`` batches that output is stored, so a reader opens a bounded number of folders.
+    ``combine`` reduces any number of changes to one row per key, ``_batch`` included, and must accept its own output.
+    A compaction stores that output, in two folders by turns.
     """
 
-    lake: Lake
-    layer: str
-    table: str
     combine: Callable[[DataFrame], DataFrame]
-    compact_every: int = 32
-
-    def maintain(
-        self, stream: DataFrame, trigger: Trigger, summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> StreamingQuery:
-        """Store the rows that each batch of ``stream`` updates, or what ``summarize`` makes of them."""
-        return on_each_batch(
-            stream, self.lake, self.layer, self.table, trigger, lambda rows, batch: self.store(summarize(rows), batch)
-        )
-
-    def store(self, changes: DataFrame, batch: int) -> None:
-        """Record one batch's changes."""
-        self._folders("changes").write(changes.withColumn(BATCH, F.lit(batch).cast("bigint")), batch)
-        compacted = self._folders("through")
-        if (batch + 1) % self.compact_every == 0 and not compacted.is_finished(batch):
-            compacted.write(self._combined(), batch)
+
+    def maintain(self, stream: DataFrame, trigger: Trigger) -> StreamingQuery:
+        """Store the rows that each batch of ``stream`` updates."""
+        return on_each_batch(stream, self.lake, self.layer, self.table, trigger, self.store)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        super().store(rows.withColumn(BATCH, F.lit(batch).cast("bigint")), batch)
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
         return self._combined().drop(BATCH)
 
+    def _compact(self, generation: int, through: int) -> None:
+        self._slots("through").write(self._combined(), generation % 2, through)
+
     def _combined(self) -> DataFrame:
-        changes, compacted = self._folders("changes"), self._folders("through")
-        through = max(compacted.finished(), default=None)
-        if through is None:
-            return self.combine(changes.read())
-        later = [batch for batch in changes.finished() if batch > through]
-        base = compacted.read([through])
-        return self.combine(base.unionByName(changes.read(later))) if later else base
-
-    def _folders(self, kind: str) -> BatchFolders:
-        return BatchFolders(self.lake.spark, self.lake.path(self.layer, self.table), kind)
+        merged = self._slots("through").finished()
+        newest = [merged[max(merged)]] if merged else []
+        return self.combine(self._read([*newest, *self._changes_after(merged)]))

@@ -1,83 +1,152 @@
-"""Totals that grow as rows arrive.
+"""Totals that grow as rows arrive, each row under a label that a standing table has for its key.
 
-The stream itself only drops repeats. Each batch of new rows is then summed by join key and looked up as
-an ordinary batch job, because a join inside the stream would send a hot order or customer to one task.
-The two columns that are looked up are stored when the stream starts, so no batch cleans them again.
+The stream itself only drops repeats. Each batch of new rows is then summed by key and looked up as an ordinary
+batch job, because a join inside the stream would send a hot order or customer to one task. The sums of a key that
+the table doesn't know yet stay under that key, and move to their label once a load has brought it.
+
+By default the standing tables are the lake's Gold tables, which hold only what has passed the gate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.functions.money import money_total, rounded_total
+from cartlake.functions.money import money_sql, rounded_total
 from cartlake.functions.times import hour_start, year_month
 from cartlake.operators.cleaning import nan_as_null, standardize, trim_text
-from cartlake.operators.frames import with_keys
+from cartlake.operators.frames import replace_columns, with_keys
 from cartlake.operators.joins import lookup
+from cartlake.plans import star
 from cartlake.schemas import PURCHASED_AT
-from cartlake.scratch import materialize
+from cartlake.scratch import materialize, temporary_folder
+from cartlake.sources import files
 from cartlake.sources.lake import GOLD, Lake
-from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, Trigger, first_arrivals
+from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, Trigger, first_arrivals, on_each_batch
+from cartlake.streaming.standing import BucketedCopy, Standing, version_of
+
+
+@dataclass(frozen=True)
+class _LabelledTotals:
+    """A Gold table of ``sums`` (Spark SQL, the last a count of rows) by ``groups`` and ``label``.
+
+    ``key`` is null except in rows that still wait for their label.
+    """
+
+    lake: Lake
+    table: str
+    key: str
+    label: str
+    groups: Sequence[str]
+    sums: Mapping[str, str]
+    labels: Standing
+
+    def add(self, subtotals: DataFrame, batch: int, copy: BucketedCopy) -> None:
+        """Store a batch's sums by key. Waiting ones are tried again if the standing table has changed."""
+        if self._live().holds(batch):
+            return
+        labels = self.labels()
+        retried = [self._waiting()] if batch and not self._was_tried(labels) else []
+        with temporary_folder(self.lake.spark) as folder:
+            sought = materialize(subtotals.unionByName(*retried) if retried else subtotals, folder)
+            changes = self._labelled(sought, copy.rows_for(labels, sought))
+            for waiting in retried:
+                withdrawn = replace_columns(waiting, {name: f"-{name}" for name in self.sums})
+                changes = changes.unionByName(withdrawn, allowMissingColumns=True)
+            self._live().store(self._added_up(changes.withColumn(BATCH, F.lit(batch))), batch)
+        files.touch(self.lake.spark, self._trial_marker(labels))
+
+    def read(self) -> DataFrame:
+        """The totals, also with the labels that have come since the last batch."""
+        totals, labels = self._live().read(), self.labels()
+        if self._was_tried(labels):
+            return totals
+        return totals.where(F.isnull(self.key)).unionByName(self._labelled(self._waiting(), labels))
+
+    def new_copy(self) -> BucketedCopy:
+        return BucketedCopy(self.lake.path("_lookups", self.table), self.key)
 
+    def _live(self) -> LiveTable:
+        return LiveTable(self.lake, GOLD, self.table, self._added_up)
 
-def _monthly_table(lake: Lake) -> LiveTable:
-    def add_up(changes: DataFrame) -> DataFrame:
-        return changes.groupBy("ano_mes").agg(
-            money_total("receita").alias("receita"),
-            F.sum("payment_count").alias("payment_count"),
-            F.max(BATCH).alias(BATCH),
-        )
+    def _added_up(self, changes: DataFrame) -> DataFrame:
+        sums = [F.expr(f"{total} AS {name}") for name, total in self.sums.items()]
+        totals = changes.groupBy(self.key, self.label, *self.groups).agg(*sums, F.max(BATCH).alias(BATCH))
+        return totals.where(f"{list(self.sums)[-1]} != 0")
 
-    return LiveTable(lake, GOLD, "live_monthly_revenue", add_up)
+    def _waiting(self) -> DataFrame:
+        return with_keys(self._live().read(), self.key).drop(self.label)
+
+    def _labelled(self, subtotals: DataFrame, labels: DataFrame) -> DataFrame:
+        found = lookup(subtotals, labels.withColumn("_known", F.lit(True)), self.key, [self.key, *self.groups][-1])
+        return replace_columns(found, {self.key: f"IF(_known, NULL, {self.key})"}).drop("_known")
+
+    def _was_tried(self, labels: DataFrame) -> bool:
+        return files.exists(self.lake.spark, self._trial_marker(labels))
+
+    def _trial_marker(self, labels: DataFrame) -> str:
+        return f"{self.lake.path(GOLD, self.table)}/_tried/{version_of(labels)}"
+
+
+def _monthly_totals(lake: Lake, orders: Standing | None) -> _LabelledTotals:
+    def months() -> DataFrame:
+        table, purchased = (orders(), PURCHASED_AT) if orders else (lake.read(GOLD, star.FACT), "data_pedido")
+        return table.select("order_id", year_month(purchased).alias("ano_mes"))
+
+    sums = {"receita": money_sql("sum(receita)"), "payment_count": "sum(payment_count)"}
+    return _LabelledTotals(lake, "live_monthly_revenue", "order_id", "ano_mes", [], sums, months)
 
 
 def track_monthly_revenue(
-    lake: Lake, payments: DataFrame, orders: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    lake: Lake, payments: DataFrame, orders: Standing | None = None, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Add each distinct payment to its order's purchase month. ``orders`` is a standing table, one row per id."""
-    months = materialize(orders.select("order_id", year_month(PURCHASED_AT).alias("ano_mes")))
+    """Add each distinct payment to its order's purchase month. ``orders`` opens a table with one row per id."""
+    totals = _monthly_totals(lake, orders)
+    copy = totals.new_copy()
 
-    def by_month(batch: DataFrame) -> DataFrame:
-        paid = rounded_total("payment_value").alias("paid")
-        per_order = batch.groupBy("order_id").agg(paid, F.count("*").alias("rows"))
-        dated = per_order.join(months, "order_id").groupBy("ano_mes")
-        return dated.agg(money_total("paid").alias("receita"), F.sum("rows").alias("payment_count"))
+    def add(rows: DataFrame, batch: int) -> None:
+        paid = rounded_total("payment_value").alias("receita")
+        totals.add(rows.groupBy("order_id").agg(paid, F.count("*").alias("payment_count")), batch, copy)
 
     new_payments = first_arrivals(nan_as_null(with_keys(payments, "order_id"))).select("order_id", "payment_value")
-    return _monthly_table(lake).maintain(trim_text(new_payments), trigger, by_month)
+    return on_each_batch(trim_text(new_payments), lake, GOLD, totals.table, trigger, add)
 
 
-def live_monthly_revenue(lake: Lake) -> DataFrame:
-    """Revenue and payments per purchase month, as of the last finished batch."""
-    return _monthly_table(lake).read().withColumn("receita", F.col("receita").cast("double"))
+def live_monthly_revenue(lake: Lake, orders: Standing | None = None) -> DataFrame:
+    """Revenue and payments per purchase month as of the last finished batch, for the orders that are known by now."""
+    dated = _monthly_totals(lake, orders).read().where("order_id IS NULL").groupBy("ano_mes")
+    return dated.agg(F.sum("receita").cast("double").alias("receita"), F.sum("payment_count").alias("payment_count"))
 
 
-def _hourly_table(lake: Lake) -> LiveTable:
-    def add_up(changes: DataFrame) -> DataFrame:
-        hours = changes.groupBy("hour_start", "customer_state")
-        return hours.agg(F.sum("order_count").alias("order_count"), F.max(BATCH).alias(BATCH))
+def _hourly_totals(lake: Lake, customers: Standing | None) -> _LabelledTotals:
+    def states() -> DataFrame:
+        return (customers() if customers else lake.read(GOLD, star.CUSTOMERS)).select("customer_id", "customer_state")
 
-    return LiveTable(lake, GOLD, "live_hourly_orders", add_up)
+    sums = {"order_count": "sum(order_count)"}
+    return _LabelledTotals(lake, "live_hourly_orders", "customer_id", "customer_state", ["hour_start"], sums, states)
 
 
 def track_hourly_orders(
-    lake: Lake, orders: DataFrame, customers: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+    lake: Lake, orders: DataFrame, customers: Standing | None = None, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Count each distinct purchase in its own hour, however late it comes. ``customers`` has one row per id."""
-    states = materialize(customers.select("customer_id", "customer_state"))
-    purchases = standardize(orders.select("order_id", "customer_id", PURCHASED_AT), [PURCHASED_AT])
+    totals = _hourly_totals(lake, customers)
+    copy = totals.new_copy()
 
-    def by_hour(batch: DataFrame) -> DataFrame:
-        per_customer = batch.groupBy("customer_id", hour_start(PURCHASED_AT).alias("hour_start")).count()
-        placed = lookup(per_customer, states, "customer_id", spread_by="hour_start", origin=batch)
-        return placed.groupBy("hour_start", "customer_state").agg(F.sum("count").alias("order_count"))
+    def add(rows: DataFrame, batch: int) -> None:
+        hours = rows.groupBy("customer_id", hour_start(PURCHASED_AT).alias("hour_start"))
+        totals.add(hours.agg(F.count("*").alias("order_count")), batch, copy)
 
+    purchases = standardize(orders.select("order_id", "customer_id", PURCHASED_AT), [PURCHASED_AT])
     new_purchases = first_arrivals(with_keys(purchases, "order_id", PURCHASED_AT)).drop("order_id")
-    return _hourly_table(lake).maintain(new_purchases, trigger, by_hour)
+    return on_each_batch(new_purchases, lake, GOLD, totals.table, trigger, add)
 
 
-def live_hourly_orders(lake: Lake) -> DataFrame:
-    """Orders per purchase hour and customer state, as of the last finished batch."""
-    return _hourly_table(lake).read()
+def live_hourly_orders(lake: Lake, customers: Standing | None = None) -> DataFrame:
+    """Orders per purchase hour and customer state as of the last finished batch. An unknown customer has no state."""
+    hours = _hourly_totals(lake, customers).read().groupBy("hour_start", "customer_state")
+    return hours.agg(F.sum("order_count").alias("order_count"))

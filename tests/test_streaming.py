@@ -16,10 +16,20 @@ from cartlake.schemas import DELIVERED_AT, ESTIMATED_AT, ORDER_TIMES, PURCHASED_
 from cartlake.sources.lake import GOLD, QUARANTINE, MissingTableError
 from cartlake.sources.tables import Export
 from cartlake.streaming import complaints, layers, order_state, totals
-from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, arriving, first_arrivals, on_each_batch
-from tests.support import assert_rows, rows_of
-
-pytestmark = pytest.mark.usefixtures("like_a_cluster", "foreign_session")
+from cartlake.streaming.plumbing import (
+    BATCH,
+    UNTIL_CAUGHT_UP,
+    BatchTable,
+    LiveTable,
+    arriving,
+    first_arrivals,
+    on_each_batch,
+)
+from cartlake.streaming.standing import BucketedCopy
+from tests.made_up import write_export
+from tests.support import assert_rows, rows_of, settings
+
+pytestmark = pytest.mark.usefixtures("like_a_cluster", "foreign_session", "checked_writes")
 
 
 @pytest.fixture
@@ -89,19 +99,20 @@ def test_an_older_update_never_overrides_a_newer_one(lake, waves):
 
 def test_monthly_revenue_is_current_after_every_wave(lake, export, waves):
     orders = export.entities("orders")
-    for arrived in waves(["payments"], lambda payments: totals.track_monthly_revenue(lake, payments, orders)):
+    for arrived in waves(["payments"], lambda payments: totals.track_monthly_revenue(lake, payments, lambda: orders)):
         months = clean(arrived).join(orders, "order_id").groupBy(year_month(PURCHASED_AT))
         expected = months.agg(money_total("payment_value").cast("double"), F.count("*"))
-        assert_rows(totals.live_monthly_revenue(lake), rows_of(expected))
+        assert_rows(totals.live_monthly_revenue(lake, lambda: orders), rows_of(expected))
 
 
 def test_late_purchases_count_in_their_own_hour(lake, export, waves):
     customers = export.entities("customers")
-    for arrived in waves(["orders"], lambda orders: totals.track_hourly_orders(lake, orders, customers)):
+    for arrived in waves(["orders"], lambda orders: totals.track_hourly_orders(lake, orders, lambda: customers)):
         purchases = clean(arrived, ORDER_TIMES).select("order_id", "customer_id", PURCHASED_AT).distinct()
         placed = purchases.dropna(subset=["order_id", PURCHASED_AT]).join(customers, "customer_id", "left")
         hour = F.expr(f"CAST(left(string({PURCHASED_AT}), 13) || ':00:00' AS timestamp_ntz)")
-        assert_rows(totals.live_hourly_orders(lake), rows_of(placed.groupBy(hour, "customer_state").count()))
+        expected = placed.groupBy(hour, "customer_state").count()
+        assert_rows(totals.live_hourly_orders(lake, lambda: customers), rows_of(expected))
 
 
 def test_complaints_match_once_whichever_side_comes_first(lake, export, waves):
@@ -115,11 +126,65 @@ def test_complaints_match_once_whichever_side_comes_first(lake, export, waves):
 
 
 def test_a_live_table_compacts_and_skips_an_unfinished_batch(spark, lake):
-    table = LiveTable(lake, GOLD, "sum", lambda rows: rows.selectExpr("sum(n) AS n", f"max({BATCH}) AS {BATCH}"), 2)
+    sums = ("sum(n) AS n", f"max({BATCH}) AS {BATCH}")
+    table = LiveTable(lake, GOLD, "sum", lambda rows: rows.selectExpr(*sums), compact_every=2)
     with pytest.raises(MissingTableError):
         table.read()
     for batch in (0, 1, 1, 2, 3, 4, 4):
         table.store(spark.sql(f"SELECT {10**batch}L AS n"), batch)
     Path(lake.path(GOLD, "sum"), "changes=5").mkdir()
     assert rows_of(table.read()) == [(11111,)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"through=3", "changes=4"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"through=0", "changes=0"}
+
+
+def test_an_appended_table_is_compacted_and_its_folders_are_reused(spark, lake):
+    table = BatchTable(lake, GOLD, "numbers", compact_every=2)
+    for batch in (0, 1, 2, 2, 3, 4, 5, 6, 6):
+        table.store(spark.range(batch, batch + 1), batch)
+        assert_rows(table.read(), zip(range(batch + 1)))
+    read_folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert read_folders == {"through=1", "through=2", "through=3", "changes=2"}
+    assert len(list(Path(lake.path(GOLD, "numbers")).glob("changes=*"))) == 4
+
+
+def test_a_running_stream_counts_payments_whose_orders_are_loaded_later(spark, lake, tmp_path):
+    def load(*order_ids):
+        orders = spark.createDataFrame(zip(order_ids), "order_id string")
+        lake.replace(GOLD, star.FACT, orders.selectExpr("*", "DATE '2018-01-05' AS data_pedido"))
+
+    def pay(**amounts):
+        payments = spark.createDataFrame(amounts.items(), "order_id string, payment_value double")
+        payments.coalesce(1).write.parquet(str(tmp_path / "payments"), "append")
+        stream.processAllAvailable()
+
+    (tmp_path / "payments").mkdir()
+    load("a")
+    arrivals = arriving(spark, str(tmp_path / "payments"), "payments")
+    stream = totals.track_monthly_revenue(lake, arrivals, trigger={"processingTime": "0 seconds"})
+    try:
+        pay(a=10.0, b=5.0, never_loaded=100.0)
+        assert_rows(totals.live_monthly_revenue(lake), [("2018-01", 10.0, 1)])
+        load("a", "b", "c")
+        assert_rows(totals.live_monthly_revenue(lake), [("2018-01", 15.0, 2)])
+        pay(c=1.0)
+        assert_rows(totals.live_monthly_revenue(lake), [("2018-01", 16.0, 3)])
+        assert not any(star.FACT in path for path in totals.live_monthly_revenue(lake).inputFiles())
+    finally:
+        stream.stop()
+
+
+def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    spark.range(5000).write.parquet(str(tmp_path / "table"))
+    table, copy = spark.read.parquet(str(tmp_path / "table")), BucketedCopy(str(tmp_path / "copy"), "id")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        found = {row.id for row in copy.rows_for(table, spark.range(7, 9)).collect()}
+    assert {7, 8} <= found and len(found) < 1500
+
+
+def test_the_complaints_about_one_order_on_one_day_are_joined_in_several_tasks(spark, tmp_path):
+    order = ("hot", "c1", "delivered", None, None, None, "2018-01-09", "2018-01-05")
+    reviews = [(f"r{number}", "hot", 1, None, None, "2018-01-10", None) for number in range(400)]
+    export = Export(spark, write_export(tmp_path, orders=[order], reviews=reviews))
+    matches = complaints.complaints_about_lateness(export.stored("orders"), export.stored("reviews"))
+    per_task = Counter(rows_of(matches.select(F.spark_partition_id())))
+    assert per_task.total() == 400 and max(per_task.values()) < 200
