@@ -53,3 +53,8 @@ def all_records(files: DataFrame, *kept: str) -> DataFrame:
 def value_of(field: str) -> str:
     """A field without its quotes; null if it is absent or a missing marker."""
     return csv_sql.present(csv_sql.unquoted(field))
+
+
+def padded_values(width: str) -> str:
+    """A record's values at the header's ``width``. Records that are equal in these count once."""
+    return f"transform(fields, field -> {value_of('field')}) || array_repeat(string(NULL), {width} - size(fields))"

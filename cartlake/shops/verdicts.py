@@ -9,7 +9,7 @@ from cartlake.functions import csv_sql
 from cartlake.functions.text import text_sql, trimmed_sql
 from cartlake.quality import gate
 from cartlake.quality.gate import MARKETPLACE_RULES, Check
-from cartlake.shops.archive import all_records, position_of, table_files, value_of
+from cartlake.shops.archive import all_records, padded_values, position_of, table_files
 from cartlake.sources.tables import Export
 
 EXPORT = ("folder", "landed_at")
@@ -36,7 +36,7 @@ def _measure_files(archive: DataFrame) -> DataFrame:
 
     file_columns = (*EXPORT, "table_name", "file_id")
     records = all_records(files, *file_columns, f"{position_of(checked)} AS position", "size(header) AS width")
-    padded = f"transform(fields, field -> {value_of('field')}) || array_repeat(string(NULL), width - size(fields))"
+    padded = padded_values("width")
     distinct = records.selectExpr(*file_columns, "position", f"IF(record_no > 0, {padded}, NULL) AS record").distinct()
     value = F.expr(f"{trimmed_sql('get(record, position)')} AS value")
     values = distinct.groupBy(*file_columns, "position", value).agg(F.count("record").alias("records"))

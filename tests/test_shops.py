@@ -10,12 +10,14 @@ from typing import NamedTuple
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake.check_sql import check_sql
+from cartlake.plans import gold
 from cartlake.schemas import EXPORT_SCHEMAS
-from cartlake.shops import columns, history, scans, verdicts
+from cartlake.shops import columns, consolidation, history, scans, verdicts
 from cartlake.sources.lake import QUARANTINE
 from tests.made_up import csv_text, write_export
 from tests.plain_csv import read_records, values_of
-from tests.support import assert_rows, assert_scalable_plan
+from tests.support import assert_matches_sql, assert_rows, assert_scalable_plan
 
 DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
 REQUIRED = ("orders", "customers", "order_items", "payments", "products")
@@ -154,14 +156,44 @@ def verdict_on(tables: dict[str, Snapshot]) -> tuple:
     return ("negative_value", "payments", negatives) if negatives else ("passed", None, None)
 
 
-def test_each_export_gets_its_first_failure(spark, any_export, snapshots):
-    exports = {(file["folder"], file["landed_at"]): {} for file in archived(any_export)}
+@pytest.fixture
+def exports(any_export, snapshots) -> dict[tuple, dict[str, Snapshot]]:
+    found = {(file["folder"], file["landed_at"]): {} for file in archived(any_export)}
     for file in snapshots:
-        exports[file.folder, file.landed_at][file.table] = file
+        found[file.folder, file.landed_at][file.table] = file
+    return found
+
+
+def test_each_export_gets_its_first_failure(spark, any_export, exports):
     expected = [(*export, *verdict_on(tables)) for export, tables in exports.items()]
     check(verdicts.export_gate_verdicts(spark, any_export), expected)
 
 
+def as_raw_rows(file: Snapshot) -> list[tuple]:
+    """A file's distinct records, typed, with the export in front of each order id. Padding keeps them distinct."""
+    readers = {"string": lambda text: text, "bigint": integer}
+    readers["double"] = lambda text: float(text) if DECIMAL.fullmatch(text or "") and abs(float(text)) < 1e16 else None
+    rows = []
+    for number, record in enumerate(dict.fromkeys(file.records)):
+        types = EXPORT_SCHEMAS[file.table]
+        row = {name: readers[kind](stripped(file.field(record, name))) for name, kind in types.items()}
+        if row["order_id"] is not None or file.table == "orders":
+            own_id = "" if row["order_id"] is None else f"/{row['order_id']}"
+            row["order_id"] = f"{file.folder}/{file.landed_at}{own_id}" + " " * number
+        rows.append(tuple(row.values()))
+    return rows
+
+
+def test_each_shop_is_served_from_its_newest_accepted_export(spark, any_export, exports, lake, tmp_path):
+    accepted = [key for key, tables in exports.items() if verdict_on(tables)[0] == "passed" and "reviews" in tables]
+    served = [exports[key] for key in dict(sorted(accepted)).items()]
+    together = {name: [row for tables in served for row in as_raw_rows(tables[name])] for name in gold.FACT_INPUTS}
+    fact = consolidation.shop_consolidation(spark, any_export, lake.root)
+    named = fact.selectExpr("concat_ws('/', folder, string(landed_at), order_id) AS order_id", *fact.columns[3:])
+    assert_matches_sql(named, check_sql(gold.order_fact), write_export(tmp_path, **together))
+    assert_rows(lake.read(QUARANTINE, "shop_exports").select("folder", "landed_at"), set(exports) - set(accepted))
+
+
 def test_a_huge_file_with_a_huge_field_is_read_whole(spark, tmp_path):
     message = 'it said "fragile",\r\n' * 50_000
     text = csv_text([["review_id", "review_comment_message"], *[["r", "fine"]] * 100_000, ["last", message]])
