@@ -97,8 +97,8 @@ def _items(messages: DataFrame) -> DataFrame:
 
 
 def _link_key(call_id: str) -> Column:
-    """An id within its conversation. Spark matches structs even where a field is null."""
-    return F.struct("conv_id", F.col(call_id).alias("call_id")).alias("link")
+    """An id within its conversation, which may be the null one."""
+    return F.to_json(F.array(F.col("conv_id").cast("string"), call_id)).alias("link")
 
 
 def _linked(outline: DataFrame, folder: str) -> DataFrame:

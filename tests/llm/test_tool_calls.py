@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from graphlib import TopologicalSorter
 
 from pyspark.sql import functions as F
@@ -113,6 +114,12 @@ def test_odd_rows_and_a_conversation_that_holds_most_of_them(spark, like_a_clust
     assert linked(spark, rows[::-1]).collect() == items
 
 
+def test_an_id_that_every_call_uses(spark, like_a_cluster):
+    rows = [row for turn in range(0, 4000, 2) for row in (calling(turn, call("a")), result(turn + 1, "a"))]
+    problems = Counter(tuple(item.problems) for item in linked(spark, rows).collect())
+    assert problems == {(): 2002, ("repeated_id",): 3998}
+
+
 def test_no_messages_give_no_items(spark):
     assert linked(spark, []).isEmpty()
 
