@@ -100,3 +100,15 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         f"sha2({listed('base')}, 256) AS base_sha256",
         f"{listed('found')} AS spans",
     )
+
+
+JOBS = (
+    repeated_text,
+    benchmark_contamination,
+    personal_data,
+    language_model_scores,
+    languages,
+    secrets,
+    near_duplicates,
+    mixture_rates,
+)

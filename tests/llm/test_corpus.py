@@ -4,35 +4,24 @@ import hashlib
 import re
 import zlib
 from collections import Counter
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from cartlake.llm import queries
+from cartlake.llm.__main__ import main
 from cartlake.llm.tables import read_table
 from cartlake.scratch import materialize
 from tests.llm import test_near_duplicates, test_pii, test_repeats, test_scoring, test_secret_scan
 from tests.support import assert_rows
 
 TABLES = ("documents", "benchmark", "labels")
-QUERIES = [
-    queries.repeated_text,
-    queries.benchmark_contamination,
-    queries.personal_data,
-    queries.language_model_scores,
-    queries.languages,
-    queries.secrets,
-    queries.near_duplicates,
-    queries.mixture_rates,
-    corpus_pipeline.run,
-]
 
 
 @pytest.fixture(scope="module")
-def tiny_export(small_export):
-    return str(Path(small_export).with_name("sf0.001"))
+def tiny_export(data_folder):
+    return str(data_folder / "sf0.001")
 
 
 def column(folder, name="text", table="documents"):
@@ -132,8 +121,13 @@ def test_the_pipeline_takes_nulls_repeats_and_extra_columns(spark, tiny_export,
     assert all(row.text and (row.score, row.row, row.domain) == (1, 3, 4) for row in mixed)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tiny_export, tmp_path, query):
     for table in TABLES:
         pq.write_table(pq.read_table(f"{tiny_export}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_stores_a_result(spark, tiny_export, tmp_path):
+    main(["secrets", "--data", tiny_export, "--output", str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).count() == len(column(tiny_export))
