@@ -13,7 +13,7 @@ from cartlake.llm import queries
 from cartlake.llm.__main__ import main
 from cartlake.llm.tables import read_table
 from cartlake.scratch import materialize
-from tests.llm import test_near_duplicates, test_pii, test_repeats, test_scoring, test_secret_scan
+from tests.llm import brute_force
 from tests.support import assert_rows
 
 TABLES = ("documents", "benchmark", "labels")
@@ -42,27 +42,30 @@ def leaking(folder, texts):
 def test_repeated_text(spark, tiny_export):
     expected = [
         (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, runs, kept in test_repeats.brute_force(column(tiny_export).items(), 400)
+        for doc_id, size, runs, kept in brute_force.repeats(column(tiny_export).items(), 400)
     ]
     assert_rows(queries.repeated_text(spark, tiny_export), expected)
 
 
 def test_near_duplicates(spark, small_export):
-    expected = test_near_duplicates.brute_force(column(small_export).items(), 85)
+    expected = brute_force.near_duplicate_groups(column(small_export).items(), 85)
     assert_rows(queries.near_duplicates(spark, small_export), expected)
 
 
 def test_language_model_scores(spark, tiny_export):
-    expected = test_scoring.brute_force(column(tiny_export).items(), lambda doc: zlib.crc32(b"%d" % doc) % 7 == 2, 4)
+    expected = brute_force.scores(column(tiny_export).items(), lambda doc: zlib.crc32(b"%d" % doc) % 7 == 2, 4)
     assert_rows(queries.language_model_scores(spark, tiny_export), expected)
 
 
-@pytest.mark.parametrize("query, tests", [(queries.personal_data, test_pii), (queries.secrets, test_secret_scan)])
-def test_span_reports(spark, small_export, query, tests):
+@pytest.mark.parametrize(
+    "query, base_spans",
+    [(queries.personal_data, brute_force.personal_data_spans), (queries.secrets, brute_force.secret_spans)],
+)
+def test_span_reports(spark, small_export, query, base_spans):
     texts, rows = column(small_export), query(spark, small_export).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        base = tests.plain_base_spans(texts[row.doc_id])
+        base = base_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in base]
         counts = Counter({name[2:]: count for name, count in row.asDict().items() if name.startswith("n_")})
         assert counts == Counter(kind for kind, _, _ in base)
@@ -100,11 +103,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_export):
         kept.append({row.doc_id: row.text for row in docs.collect()})
     identified, distinct, clean, redacted, mixed = kept
     assert len(identified) > 0.98 * len(column(small_export))
-    assert set(distinct) == {row[0] for row in test_near_duplicates.brute_force(identified.items(), 80) if row[3]}
+    assert set(distinct) == {row[0] for row in brute_force.near_duplicate_groups(identified.items(), 80) if row[3]}
     assert not leaking(small_export, clean) and len(distinct) - len(clean) <= 1.1 * len(leaking(small_export, distinct))
     for doc_id, text in clean.items():
-        assert (redacted[doc_id] != text) == bool(test_pii.plain_base_spans(text))
-        assert not test_pii.plain_base_spans(redacted[doc_id])
+        assert (redacted[doc_id] != text) == bool(brute_force.personal_data_spans(text))
+        assert not brute_force.personal_data_spans(redacted[doc_id])
     assert mixed.items() < redacted.items() and docs.where("n_chars != length(text)").isEmpty()
     in_one_go = corpus_pipeline.run(spark, small_export)
     assert_rows(in_one_go.select("doc_id", "copy"), docs.select("doc_id", "copy").collect())

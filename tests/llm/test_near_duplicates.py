@@ -1,7 +1,5 @@
 import random
-import re
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,27 +7,13 @@ import pytest
 from cartlake.llm import hyperminhash
 from cartlake.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from cartlake.llm.ragged import Ragged
+from tests.llm import brute_force
 from tests.llm.support import corpus, edited, prose, table, with_clashing_columns
 
 
-def brute_force(rows, percent):
-    """Compare the shingles of all pairs."""
-    sets = []
-    for doc_id, text in rows:
-        words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        sets.append((doc_id, {b" ".join(words[at : at + 5]) for at in range(max(1, len(words) - 4)) if words}))
-    groups = {doc_id: doc_id for doc_id, _ in rows}
-    for (one, first), (other, second) in combinations([row for row in sets if row[0] is not None and row[1]], 2):
-        common = len(first & second)
-        if 100 * common >= percent * (len(first) + len(second) - common) and groups[one] != groups[other]:
-            low, high = sorted([groups[one], groups[other]])
-            groups = {doc_id: low if group == high else group for doc_id, group in groups.items()}
-    return Counter((doc_id, len(shingles), groups[doc_id], groups[doc_id] == doc_id) for doc_id, shingles in sets)
-
-
 def assert_like_brute_force(docs, rows, percent, **options):
     found = near_duplicate_groups(docs, Likeness(percent), **options)
-    assert Counter(map(tuple, found.collect())) == brute_force(rows, percent)
+    assert Counter(map(tuple, found.collect())) == brute_force.near_duplicate_groups(rows, percent)
 
 
 def sketched_pairs(size, common, pairs):

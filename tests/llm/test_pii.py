@@ -1,6 +1,5 @@
 """All names, addresses and numbers here are made up for the tests."""
 
-import re
 import time
 
 import numpy as np
@@ -12,6 +11,7 @@ from cartlake.llm.pii import fit_scanner, redact_personal_data
 from cartlake.llm.pii_candidates import candidates
 from cartlake.llm.spans import spans_of
 from cartlake.llm.weak_supervision import estimate_accuracies, vote_posteriors
+from tests.llm import brute_force
 from tests.llm.support import corpus, prose, table, with_clashing_columns
 
 PERSONAL = {
@@ -41,29 +41,6 @@ HARMLESS = [
 FRAGMENTS = [*"aZ@.- +(_\né01", "25", "256", "1.2", "4111", "1111", "x@y.z"]
 
 
-def plain_base_spans(text):
-    """The fixed rules in their simplest form."""
-
-    def digits(value):
-        return [int(digit) for digit in value if digit.isdigit()]
-
-    def is_card(value):
-        number = digits(value)
-        doubled = [sum(divmod(2 * digit, 10)) for digit in number[-2::-2]]
-        return 12 <= len(number) <= 19 and sum(number[::-2] + doubled) % 10 == 0
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
-        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-    }
-    found = []
-    for kind, (form, holds) in rules.items():
-        found += [(kind, *hit.span()) for hit in re.finditer(form, text) if holds(hit[0])]
-    return sorted(found, key=lambda span: span[1])
-
-
 @pytest.fixture(scope="module")
 def scanner(spark):
     return fit_scanner(with_clashing_columns(corpus(spark, [*PERSONAL, *HARMLESS, None, ""] * 3)))
@@ -88,7 +65,7 @@ def test_a_span_without_votes_is_judged_by_others_of_its_shape(spark, announced_
 @settings(deadline=None, database=None, max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=40).map("".join))
 def test_base_spans_follow_the_plain_rules(scanner, text):
-    assert [span[:3] for span in scanner(text) if span.base] == plain_base_spans(text)
+    assert [span[:3] for span in scanner(text) if span.base] == brute_force.personal_data_spans(text)
 
 
 @pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", "(", "Aa", "a[at]", "abcd:"])

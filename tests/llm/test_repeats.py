@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -8,26 +7,14 @@ from hypothesis import strategies as st
 
 from cartlake.llm.repeats import remove_repeats
 from cartlake.llm.suffix_sort import deep_shallow_order
+from tests.llm import brute_force
 from tests.llm.support import corpus, prose, table, with_clashing_columns
 
 
-def brute_force(rows, size):
-    """Count every window of every text."""
-    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    windows = Counter(text[at : at + size] for _, text in texts for at in range(len(text) - size + 1))
-    for doc_id, text in texts:
-        covered = bytearray(len(text))
-        for at in range(len(text) - size + 1):
-            if windows[text[at : at + size]] > 1:
-                covered[at : at + size] = b"\1" * size
-        kept = bytes(byte for byte, gone in zip(text, covered) if not gone)
-        yield doc_id, len(text), tuple(run.span() for run in re.finditer(b"\1+", covered)), kept
-
-
 def assert_like_brute_force(docs, rows, size, **options):
     found = remove_repeats(docs, size, **options).collect()
     actual = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found]
-    assert Counter(actual) == Counter(brute_force(rows, size))
+    assert Counter(actual) == Counter(brute_force.repeats(rows, size))
 
 
 @settings(deadline=None, database=None)

@@ -1,69 +1,27 @@
 import math
-import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.llm import ppm
 from cartlake.llm.scoring import score_documents
+from tests.llm import brute_force
 from tests.llm.support import corpus, prose, table, with_clashing_columns
 from tests.support import assert_rows
 
 
-def steps(text, order):
-    data = ppm.BOUNDARY * order + (text or "").encode().lower() + ppm.BOUNDARY
-    return [(data[at - order : at], data[at]) for at in range(order, len(data))]
-
-
-def trained_trie(texts, order):
-    """Byte by byte, a count goes to each context down to the longest one that knew the byte."""
-    trie = defaultdict(Counter)
-    for context, byte in (step for text in texts for step in steps(text, order)):
-        for dropped in range(order + 1):
-            trie[context[dropped:]][byte] += 1
-            if trie[context[dropped:]][byte] > 1:
-                break
-    return trie
-
-
-def probability(trie, context, byte):
-    chance, excluded = 1.0, set()
-    for dropped in range(len(context) + 1):
-        offered = {other: count for other, count in trie[context[dropped:]].items() if other not in excluded}
-        if byte in offered:
-            return chance * (offered[byte] - 0.5) / sum(offered.values())
-        if offered:
-            chance *= len(offered) / 2 / sum(offered.values())
-        excluded |= set(offered)
-    return chance / (ppm.ALPHABET - len(excluded))
-
-
-def brute_force(rows, is_held_out, order):
-    def tokens(text):
-        return [*re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), None]
-
-    training = [text for doc_id, text in rows if not is_held_out(doc_id)]
-    trie, counts = trained_trie(training, order), Counter(token for text in training for token in tokens(text))
-    total = counts.total()
-    for doc_id, text in rows:
-        own = [counts[token] for token in tokens(text)]
-        base = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
-        score = sum(times * math.log10(probability(trie, *step)) for step, times in Counter(steps(text, order)).items())
-        yield doc_id, is_held_out(doc_id), len(own), sum(map(bool, own)), total, base, score
-
-
 @pytest.mark.parametrize("order, cached_keys", [(0, 2**19), (4, 2**19), (4, 100), (6, 0)])
 def test_scores_equal_a_pointer_trie_whatever_is_cached(spark, order, cached_keys):
     texts = [None, "", "Ünseen bytes 🙂\0", " \t", "A a\nB", prose(1, 100_000), *[prose(seed, 60) for seed in range(20)]]
     rows = [*enumerate(texts), (7, texts[7]), (None, "no id")]
     docs = with_clashing_columns(table(spark, rows))
     scores = score_documents(docs, F.col("doc_id") % 4 == 2, order, cached_keys)
-    assert_rows(scores, brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 4 == 2, order))
+    assert_rows(scores, brute_force.scores(rows, lambda doc_id: doc_id is not None and doc_id % 4 == 2, order))
 
 
 def test_the_bytes_after_any_context_have_a_total_probability_of_one(spark):
-    counts = Counter(context + bytes([byte]) for context, byte in steps(prose(1, 500), 3))
+    counts = Counter(context + bytes([byte]) for context, byte in brute_force.steps(prose(1, 500), 3))
     contexts = [b"pra", b"xra", b"xyz", b"a b"]
     events = {*counts, *(context + bytes([byte]) for context in contexts for byte in range(ppm.ALPHABET))}
     rows = [(int.from_bytes(event, "little"), counts[event]) for event in events]

@@ -1,6 +1,5 @@
 """All credentials here are made up for the tests."""
 
-import re
 import time
 
 import pytest
@@ -8,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartlake.llm.secret_scan import find_secrets, with_secrets
+from tests.llm import brute_force
 from tests.llm.support import prose, table, with_clashing_columns
 
 LITERALS = {
@@ -42,15 +42,6 @@ FRAGMENTS = ["token", "API_key", "apikey", "ſecret", "AKIA", "ABCD1234", "0123a
 HOSTILE = ["a=", 'a="', '"=" ', "a=a+a\n", 'pwd+="x1"\n', "<a>", "a:", "a=`", "{a", "token ", "="]
 
 
-def plain_base_spans(text):
-    """The fixed rules in their simplest form."""
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *hit.span()) for hit in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(hit[2]) >= 6]
-    found += [("access", *hit.span()) for hit in re.finditer("AKIA[A-Z0-9]+", text) if len(hit[0]) >= 20]
-    found += [("hex", *hit.span()) for hit in re.finditer("[0-9a-f]+", text) if len(hit[0]) >= 24]
-    return sorted(found, key=lambda span: span[1])
-
-
 @pytest.mark.parametrize("text", LITERALS)
 def test_literals_are_judged_by_the_names_that_they_reach(text):
     assert [text[span.start : span.end] for span in find_secrets(text) if not span.base] == LITERALS[text]
@@ -59,7 +50,7 @@ def test_literals_are_judged_by_the_names_that_they_reach(text):
 @settings(deadline=None, database=None, max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=5, max_size=40).map("".join))
 def test_base_spans_follow_the_plain_rules(text):
-    assert [span[:3] for span in find_secrets(text) if span.base] == plain_base_spans(text)
+    assert [span[:3] for span in find_secrets(text) if span.base] == brute_force.secret_spans(text)
 
 
 @pytest.mark.parametrize("unit", HOSTILE)
