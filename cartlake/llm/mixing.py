@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # So many of the largest sources get a share of their own when none are named. The others share one.
 MOST_SOURCES = 200
 
+# A domain shows in a few telling words among very many, so the model is kept sparse.
+DOMAIN_TRAINING = Training(epochs=4, learning_rate=10, l1=0.2)
+
 # Keeps a step finite where two domains can hardly be told apart, or a source is all but empty.
 _RIDGE = 1e-5
 
@@ -91,7 +94,7 @@ def word_terms(texts: pa.Array) -> list[Ragged]:
     return [Ragged(words.values.astype(np.uint32), words.bounds)]
 
 
-def fit_domain_model(docs: DataFrame, labels: DataFrame, training: Training = Training(epochs=4)) -> TextClassifier:
+def fit_domain_model(docs: DataFrame, labels: DataFrame, training: Training = DOMAIN_TRAINING) -> TextClassifier:
     """Learn from the texts of ``docs`` the ``domain`` that ``labels`` gives to some values of ``doc_id``."""
     examples = docs.select("doc_id", "text").join(labels.select("doc_id", "domain").dropna().distinct(), "doc_id")
     with workspace(docs.sparkSession) as folder:
