@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.operators.sizing import input_bytes
 from cartlake.session import size_setting
 from cartlake.sources import files
+from cartlake.sources.lake import IncompleteTableError, MissingTableError
 from cartlake.sources.partitioned import write_partitioned
 
 # Opens a table as it is now.
@@ -28,12 +29,18 @@ def version_of(table: DataFrame) -> str:
 class BucketedCopy:
     """A copy of a table with a folder for each bucket of keys, so that a few keys cost only a few small reads."""
 
-    def __init__(self, path: str, key: str):
-        self.path, self.key = path, key
+    def __init__(self, table: Standing, key: str, path: str):
+        self.table, self.key, self.path = table, key, path
         self._version: str | None = None
 
-    def rows_for(self, table: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows of ``table`` in the buckets of ``keys``. The copy is made anew whenever the table has changed."""
+    def refresh(self) -> str:
+        """Copy the table if it has changed, and return the copy's version. While a load replaces it, the copy stays."""
+        try:
+            table = self.table()
+        except (IncompleteTableError, MissingTableError):
+            if self._version is None:
+                raise
+            return self._version
         if (version := version_of(table)) != self._version:
             spark = table.sparkSession
             splits = input_bytes(table) // size_setting(spark, "spark.sql.files.maxPartitionBytes")
@@ -41,6 +48,10 @@ class BucketedCopy:
             write_partitioned(table.withColumn(_BUCKET, self._bucket()), self.path, _BUCKET)
             self._rows = spark.read.schema(f"{table.schema.toDDL()}, {_BUCKET} int").parquet(files.literal(self.path))
             self._version = version
+        return version
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The copied rows in the buckets of ``keys``."""
         touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
         return self._rows.where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
 

@@ -19,13 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.functions.money import money_sql, rounded_total
 from cartlake.functions.times import hour_start, year_month
 from cartlake.operators.cleaning import nan_as_null, standardize, trim_text
-from cartlake.operators.frames import replace_columns, with_keys
+from cartlake.operators.frames import replace_columns, union_all, with_keys
 from cartlake.operators.joins import lookup
 from cartlake.plans import star
 from cartlake.schemas import PURCHASED_AT
 from cartlake.scratch import materialize, temporary_folder
 from cartlake.sources import files
 from cartlake.sources.lake import GOLD, Lake
+from cartlake.sources.releases import open_lake
 from cartlake.streaming.plumbing import BATCH, UNTIL_CAUGHT_UP, LiveTable, Trigger, first_arrivals, on_each_batch
 from cartlake.streaming.standing import BucketedCopy, Standing, version_of
 
@@ -49,26 +50,28 @@ class _LabelledTotals:
         """Store a batch's sums by key. Waiting ones are tried again if the standing table has changed."""
         if self._live().holds(batch):
             return
-        labels = self.labels()
-        retried = [self._waiting()] if batch and not self._was_tried(labels) else []
+        version = copy.refresh()
+        has_changed = version != self._last_tried()
+        retried = [self._waiting()] if batch and has_changed else []
         with temporary_folder(self.lake.spark) as folder:
-            sought = materialize(subtotals.unionByName(*retried) if retried else subtotals, folder)
-            changes = self._labelled(sought, copy.rows_for(labels, sought))
+            sought = materialize(union_all([subtotals, *retried]), folder)
+            changes = self._labelled(sought, copy.rows_for(sought))
             for waiting in retried:
                 withdrawn = replace_columns(waiting, {name: f"-{name}" for name in self.sums})
                 changes = changes.unionByName(withdrawn, allowMissingColumns=True)
             self._live().store(self._added_up(changes.withColumn(BATCH, F.lit(batch))), batch)
-        files.touch(self.lake.spark, self._trial_marker(labels))
+        if has_changed:
+            files.touch(self.lake.spark, f"{self._trials}/{batch:020}-{version}")
 
     def read(self) -> DataFrame:
         """The totals, also with the labels that have come since the last batch."""
         totals, labels = self._live().read(), self.labels()
-        if self._was_tried(labels):
+        if version_of(labels) == self._last_tried():
             return totals
         return totals.where(F.isnull(self.key)).unionByName(self._labelled(self._waiting(), labels))
 
     def new_copy(self) -> BucketedCopy:
-        return BucketedCopy(self.lake.path("_lookups", self.table), self.key)
+        return BucketedCopy(self.labels, self.key, self.lake.path("_lookups", self.table))
 
     def _live(self) -> LiveTable:
         return LiveTable(self.lake, GOLD, self.table, self._added_up)
@@ -85,16 +88,23 @@ class _LabelledTotals:
         found = lookup(subtotals, labels.withColumn("_known", F.lit(True)), self.key, [self.key, *self.groups][-1])
         return replace_columns(found, {self.key: f"IF(_known, NULL, {self.key})"}).drop("_known")
 
-    def _was_tried(self, labels: DataFrame) -> bool:
-        return files.exists(self.lake.spark, self._trial_marker(labels))
+    @property
+    def _trials(self) -> str:
+        return f"{self.lake.path(GOLD, self.table)}/_tried"
 
-    def _trial_marker(self, labels: DataFrame) -> str:
-        return f"{self.lake.path(GOLD, self.table)}/_tried/{version_of(labels)}"
+    def _last_tried(self) -> str | None:
+        """The version of the standing table in which all waiting keys have been looked for."""
+        markers = files.entries(self.lake.spark, self._trials)
+        return markers[-1].name.partition("-")[2] if markers else None
+
+
+def _gold(lake: Lake, table: str) -> DataFrame:
+    return open_lake(lake.spark, lake.root).read(GOLD, table)
 
 
 def _monthly_totals(lake: Lake, orders: Standing | None) -> _LabelledTotals:
     def months() -> DataFrame:
-        table, purchased = (orders(), PURCHASED_AT) if orders else (lake.read(GOLD, star.FACT), "data_pedido")
+        table, purchased = (orders(), PURCHASED_AT) if orders else (_gold(lake, star.FACT), "data_pedido")
         return table.select("order_id", year_month(purchased).alias("ano_mes"))
 
     sums = {"receita": money_sql("sum(receita)"), "payment_count": "sum(payment_count)"}
@@ -124,7 +134,7 @@ def live_monthly_revenue(lake: Lake, orders: Standing | None = None) -> DataFram
 
 def _hourly_totals(lake: Lake, customers: Standing | None) -> _LabelledTotals:
     def states() -> DataFrame:
-        return (customers() if customers else lake.read(GOLD, star.CUSTOMERS)).select("customer_id", "customer_state")
+        return (customers() if customers else _gold(lake, star.CUSTOMERS)).select("customer_id", "customer_state")
 
     sums = {"order_count": "sum(order_count)"}
     return _LabelledTotals(lake, "live_hourly_orders", "customer_id", "customer_state", ["hour_start"], sums, states)

@@ -173,11 +173,14 @@ def test_a_running_stream_counts_payments_whose_orders_are_loaded_later(spark, l
         stream.stop()
 
 
-def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
-    spark.range(5000).write.parquet(str(tmp_path / "table"))
-    table, copy = spark.read.parquet(str(tmp_path / "table")), BucketedCopy(str(tmp_path / "copy"), "id")
+def test_a_batch_reads_only_the_buckets_of_its_keys_even_during_a_load(spark, lake, tmp_path):
+    written = lake.replace(GOLD, "numbers", spark.range(5000))
+    copy = BucketedCopy(lambda: lake.read(GOLD, "numbers"), "id", str(tmp_path / "copy"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = {row.id for row in copy.rows_for(table, spark.range(7, 9)).collect()}
+        version = copy.refresh()
+    Path(written.path, "_SUCCESS").unlink()
+    assert copy.refresh() == version
+    found = {row.id for row in copy.rows_for(spark.range(7, 9)).collect()}
     assert {7, 8} <= found and len(found) < 1500
 
 
