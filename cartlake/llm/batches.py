@@ -26,7 +26,8 @@ ROW_BYTES = 256
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text that Python can decode: null is empty, and a byte that is not UTF-8 is the replacement character."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+    text = F.col(column) if isinstance(column, str) else column
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -87,9 +88,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield pa.concat_batches(held)
 
 
-def summed(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
+def summed(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum, over all batches of ``rows``, of an array of fixed shape. Each task sends its subtotal once."""
 
     def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

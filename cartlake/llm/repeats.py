@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pieces: i
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    texts = docs.selectExpr("doc_id", "binary(coalesce(text, '')) AS text").selectExpr(
+    texts = docs.selectExpr("doc_id", "binary(coalesce(string(text), '')) AS text").selectExpr(
         "*", "xxhash64(doc_id) AS id_hash", "xxhash64(text) AS text_hash"
     )
     blocks = (

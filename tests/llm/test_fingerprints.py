@@ -44,3 +44,8 @@ def test_containment_survives_shifts_and_is_weighted_by_length(spark):
 
 def test_containment_of_empty_texts(spark):
     assert likeness(spark, [(None, ""), ("", "a"), ("a", ""), ("a", "a")]) == [1, 0, 0, 1]
+
+
+def test_an_empty_table_and_a_text_column_without_a_type(spark):
+    assert corpus(spark, []).select(fingerprint("text")).collect() == []
+    assert spark.sql("SELECT int(NULL) AS text").select(fingerprint("text")).first() == ([],)
