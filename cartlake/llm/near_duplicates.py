@@ -71,6 +71,7 @@ class Likeness:
         return [docs["doc_id"], sets.sizes, digests, matrix_to_arrow(bands)]
 
     def shingle_rows(self, docs: pa.RecordBatch) -> list:
+        """Each shingle of each document, with the document's id."""
         sets = self.shingle_sets(docs["text"])
         return [np.repeat(docs["doc_id"].to_numpy(), sets.sizes), sets.values]
 
@@ -202,7 +203,8 @@ class _Linker:
         """
 
         def needed(condition: str) -> str:
-            return f"int(ceil(sum(IF({condition}, n_shingles + {_DOCUMENT_SHINGLES}, 0)) / {self.block_shingles}))"
+            weight = f"least(n_shingles + {_DOCUMENT_SHINGLES}, {self.block_shingles})"
+            return f"int(ceil(sum(IF({condition}, {weight}, 0)) / {self.block_shingles}))"
 
         counts = members.groupBy("circle").agg(
             F.expr(f"{needed('stray')} AS stray_blocks"), F.expr(f"{needed('stray')} + {needed('NOT stray')} AS blocks")
@@ -221,8 +223,7 @@ class _Linker:
 
     def _links_of_strays(self, crowd: DataFrame, components: DataFrame) -> DataFrame:
         """Links between components that the rings of the crowded circles have missed."""
-        sociable = crowd.join(self._loners(crowd), "doc_id", "anti")
-        members = materialize(_with_component(sociable, components), self.folder)
+        members = materialize(_with_component(self._without_loners(crowd), components), self.folder)
         groups = members.groupBy("circle", "node").count()
         largest = materialize(groups.groupBy("circle").agg(F.expr("max_by(node, count) AS largest")), self.folder)
         marked = lookup(members, largest, "circle", spread_by="doc_id").withColumn("stray", F.expr("node != largest"))
@@ -230,14 +231,20 @@ class _Linker:
         met = "sequence(0, IF(stray, blocks, stray_blocks) - 1)"
         return self._links(placed, f"transform({met}, other -> sort_array(array(block, other)))")
 
-    def _loners(self, crowd: DataFrame) -> DataFrame:
-        """The documents that have too many shingles to themselves to be linked with any other of the crowd.
+    def _without_loners(self, crowd: DataFrame) -> DataFrame:
+        """Leave out documents that have too many shingles to themselves to be linked even with their circle's smallest.
 
         Pages that share only a template fill large buckets without being alike. This settles them in linear time.
         """
-        sizes = crowd.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-        texts = self.texts.join(sizes, "doc_id", "semi")
+        crowd = materialize(crowd, self.folder)
+        texts = self.texts.join(crowd, "doc_id", "semi")
         shingles = map_texts(texts, self.likeness.shingle_rows, "doc_id long, shingle long")
         owners = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners"))
-        private = owners.where("owners = 1").groupBy("doc_id").count().join(sizes, "doc_id")
-        return private.where(f"100 * (n_shingles - count) < {self.likeness.percent} * n_shingles").select("doc_id")
+        repeated_ids = texts.groupBy("doc_id").count().where("count > 1")
+        private = owners.where("owners = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+        private = private.join(repeated_ids, "doc_id", "anti")
+        smallest = materialize(crowd.groupBy("circle").agg(F.min("n_shingles").alias("smallest")), self.folder)
+        described = lookup(crowd, smallest, "circle", spread_by="doc_id").join(private, "doc_id", "left")
+        most_in_common, least_union = "(n_shingles - private)", "greatest(n_shingles, smallest + private)"
+        is_loner = f"100 * {most_in_common} < {self.likeness.percent} * {least_union}"
+        return described.where(f"({is_loner}) IS NOT TRUE").select(crowd.columns)
