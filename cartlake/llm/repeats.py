@@ -5,12 +5,13 @@ number of bytes from there. Both depend on the window's bytes alone, so equal wi
 enough to sort the suffixes that start at anchors: about one in 150. A *piece* is the text of all windows that
 share an anchor.
 
-1. Pieces travel as hashes. Equal ones are counted, and one of each kind goes on.
-2. Those whose core occurs in another kind of piece get their text and meet in the core's bucket.
-3. Each bucket is sorted by the deep-shallow method, forwards and backwards from the core. A window is repeated
-   if its piece stays with another in both orders, as far as the window reaches.
+1. Pieces travel as hashes. Equal ones are merged into one of their kind, with a number of copies.
+2. The kinds whose core occurs at least twice get their text and meet in the core's bucket.
+3. Each bucket is sorted by the deep-shallow method, forwards and backwards from the core. A window is repeated if
+   the pieces that stay together in both orders, as far as it reaches, have two copies between them.
 4. The pieces of a bucket that is too large for a task are cut again with a longer core, which splits the bucket.
    Once the core is the whole window, a bucket holds one kind of piece.
+5. What was found for a kind is applied to all its pieces.
 """
 
 from __future__ import annotations
@@ -65,6 +66,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pieces: i
         texts.where(F.length("text") >= min_bytes)
         .selectExpr("*", f"explode(sequence(0L, length(text) - {min_bytes}, {_BLOCK_WINDOWS})) AS offset")
         .selectExpr(*_BLOCK, f"substring(text, int(offset) + 1, {_BLOCK_WINDOWS + min_bytes - 1}) AS text")
+        .selectExpr("*", "1L AS copies")
     )
     with workspace(docs.sparkSession) as folder:
         ranges = _repeated_ranges(blocks, min_bytes, max(1, min_bytes // 4), bucket_pieces, folder)
@@ -84,34 +86,44 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pieces: i
 
 def _repeated_ranges(blocks: DataFrame, window: int, core: int, bucket_pieces: int, folder: str) -> DataFrame:
     """Ranges of ``blocks``, possibly overlapping, that together cover exactly the windows which occur twice."""
-    schema = f"{_RANGE_SCHEMA}, anchor int, core long, digest long"
+    schema = f"{_RANGE_SCHEMA}, anchor int, core long, digest long, copies long"
     pieces = materialize(map_texts(blocks, partial(_pieces, window=window, core=core), schema), folder)
-    example = [F.first(name).alias(name) for name in [*_BLOCK, "start", "end", "anchor"]]
-    kinds = materialize(pieces.groupBy("core", "digest").agg(F.count("*").alias("copies"), *example), folder)
+    members, largest_bucket = _bucket_members(pieces, blocks, folder)
+
+    is_crowded = (F.col("bucket_size") > bucket_pieces) & F.lit(core < window)
+    sort_buckets = partial(_repeated_windows, window=window, core=core)
+    found = map_groups(members.where(~is_crowded), "core", sort_buckets, _RANGE_SCHEMA)
+    if largest_bucket > bucket_pieces and core < window:
+        crowded = members.where(is_crowded).select(blocks.columns)
+        longer_core = window - (window - core) // _NARROWING
+        found = found.union(_repeated_ranges(crowded, window, longer_core, bucket_pieces, folder))
+
+    # All windows of a piece hold its core, so its repeated ones form a single range.
+    per_kind = found.groupBy(F.col("id_hash").alias("own_core"), F.col("text_hash").alias("digest")).agg(
+        F.expr("int(min(offset + start)) AS first"), F.expr("int(max(offset + end)) AS last")
+    )
+    repeated = lookup(pieces, materialize(per_kind, folder), "digest", spread_by="id_hash", how="inner")
+    return repeated.where("core = own_core").selectExpr(*_BLOCK, "start + first AS start", "start + last AS end")
 
-    copied = kinds.where("copies > 1").selectExpr("digest", "core AS copied_core")
-    copies = lookup(pieces, copied, "digest", spread_by="id_hash", how="inner").where("core = copied_core")
 
-    sizes = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    buckets, measured = materialize_measuring(sizes, folder, largest="coalesce(max(kinds), 0)")
-    members = lookup(kinds, buckets, "core", spread_by="digest", how="inner").join(blocks, _BLOCK)
-    members = members.selectExpr(
-        *_ROW,
-        "offset + start AS offset",
+def _bucket_members(pieces: DataFrame, blocks: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Each kind of piece whose core occurs twice, as a block named by core and digest, and the most in one bucket."""
+    example = [F.first(name).alias(name) for name in [*_BLOCK, "start", "end", "anchor"]]
+    kinds = materialize(pieces.groupBy("core", "digest").agg(F.sum("copies").alias("copies"), *example), folder)
+    sizes = kinds.groupBy("core").agg(F.count("*").alias("bucket_size"), F.sum("copies").alias("suffixes"))
+    buckets, measured = materialize_measuring(sizes.where("suffixes > 1"), folder, largest="max(bucket_size)")
+    wanted = lookup(kinds, buckets, "core", spread_by="digest", how="inner")
+    members = wanted.join(blocks.drop("copies"), _BLOCK).selectExpr(
+        "core AS id_hash",
+        "digest AS text_hash",
+        "0L AS offset",
         "substring(text, start + 1, end - start) AS text",
         "anchor - start AS anchor",
         "core",
-        f"kinds > {bucket_pieces} AND {core} < {window} AS is_crowded",
+        "copies",
+        "bucket_size",
     )
-    members = materialize(members, folder)
-    shared = partial(_shared_windows, window=window, core=core)
-    ranges = map_groups(members.where("NOT is_crowded"), "core", shared, _RANGE_SCHEMA)
-    ranges = ranges.union(copies.select(ranges.columns))
-    if measured.largest <= bucket_pieces or core == window:
-        return ranges
-    crowded = members.where("is_crowded").select(*_BLOCK, "text")
-    longer_core = window - (window - core) // _NARROWING
-    return ranges.union(_repeated_ranges(crowded, window, longer_core, bucket_pieces, folder))
+    return materialize(members, folder), measured.largest or 0
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
@@ -157,7 +169,8 @@ def _pieces(blocks: pa.RecordBatch, window: int, core: int) -> list:
     needed[1:-1] = ~(as_before[:-1] & as_before[1:])
     rows = text.rows_at(starts[needed])
     places = [place[needed] - text.bounds[rows] for place in (starts, ends, anchors)]
-    return [*blocks.select(_BLOCK).take(rows).columns, *places, cores[needed], digests[needed]]
+    *block, copies = blocks.select([*_BLOCK, "copies"]).take(rows).columns
+    return [*block, *places, cores[needed], digests[needed], copies]
 
 
 def _prefix_classes(suffixes: list[bytes], depths: np.ndarray) -> np.ndarray:
@@ -167,8 +180,8 @@ def _prefix_classes(suffixes: list[bytes], depths: np.ndarray) -> np.ndarray:
     return np.cumsum(shared < depths[:, None], axis=1, dtype=np.int64).take(np.argsort(order), axis=1)
 
 
-def _shared_windows(pieces: pa.RecordBatch, window: int, core: int) -> list:
-    """The range of each piece that is covered by windows which another piece of its bucket also has."""
+def _repeated_windows(pieces: pa.RecordBatch, window: int, core: int) -> list:
+    """The range of each piece of some whole buckets that is covered by windows which occur twice."""
     texts, anchors = pieces["text"].to_pylist(), pieces["anchor"].to_numpy()
     leads = np.arange(window - core + 1)
     forwards = _prefix_classes([text[at:] for text, at in zip(texts, anchors)], window - leads)
@@ -181,6 +194,9 @@ def _shared_windows(pieces: pa.RecordBatch, window: int, core: int) -> list:
     has_twin = np.pad(equals_next, [(0, 0), (1, 0)]) | np.pad(equals_next, [(0, 0), (0, 1)])
     repeated = np.empty_like(has_twin)
     np.put_along_axis(repeated, ranked & (2**bits - 1), has_twin, axis=1)
+    window_starts = anchors - leads[:, None]
+    is_in_piece = (window_starts >= 0) & (window_starts + window <= [len(text) for text in texts])
+    repeated |= is_in_piece & (pieces["copies"].to_numpy() > 1)
 
     hit = np.flatnonzero(repeated.any(axis=0))
     longest_lead, shortest_lead = leads[-1] - repeated[::-1, hit].argmax(axis=0), repeated[:, hit].argmax(axis=0)
