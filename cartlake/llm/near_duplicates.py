@@ -139,8 +139,11 @@ def near_duplicate_groups(
     with workspace(docs.sparkSession) as folder:
         schema = "doc_id long, n_shingles long, digest string, bands array<long>"
         summaries = materialize(map_texts(texts, likeness.summaries, schema), folder)
-        linkable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        components = _Linker(texts, likeness, block_shingles, folder).components(linkable)
+        distinct, equal = _distinct_sets(summaries.where("n_shingles > 0 AND doc_id IS NOT NULL"), folder)
+        circles = _circles(distinct, folder)
+        # The only shuffle of all texts. The circles grow with the corpus, so they are hashed by partition.
+        candidates = materialize(texts.join(circles.hint("shuffle_hash"), "doc_id", "semi"), folder)
+        components = _Linker(candidates, likeness, block_shingles, folder).components(circles, equal)
         grouped = _with_component(summaries.select("doc_id", "n_shingles"), components)
         return materialize(grouped.selectExpr("* EXCEPT (node)", "node AS component_id", "doc_id <=> node AS kept"))
 
@@ -162,40 +165,42 @@ def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("node", F.coalesce("node", "doc_id"))
 
 
+def _distinct_sets(summaries: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The lowest document with each shingle set, and every document's link to that one."""
+    firsts = summaries.groupBy("digest").agg(F.expr("min_by(struct(doc_id, n_shingles, bands), doc_id) AS first"))
+    distinct = materialize(firsts.select("digest", "first.*"), folder)
+    originals = distinct.selectExpr("digest", "doc_id AS lower")
+    return distinct, lookup(summaries, originals, "digest", spread_by="doc_id").selectExpr("doc_id AS node", "lower")
+
+
+def _circles(docs: DataFrame, folder: str) -> DataFrame:
+    """Each ``circle`` with each of its documents once. A document that is alone in all its buckets has none."""
+    entries = docs.selectExpr("doc_id", "n_shingles", "explode(bands) AS band")
+    buckets = entries.groupBy("band").agg(F.min("doc_id").alias("circle"), F.count("*").alias("size"))
+    shared = materialize(buckets.where("size > 1").drop("size"), folder)
+    return materialize(lookup(entries, shared, "band", spread_by="doc_id", how="inner").drop("band").distinct(), folder)
+
+
 @dataclass(frozen=True)
 class _Linker:
-    """The Spark steps from sketches to components. Each writes its table to ``folder``."""
+    """The steps from circles to components. ``texts`` holds just the documents that are in a circle."""
 
     texts: DataFrame
     likeness: Likeness
     block_shingles: int
     folder: str
 
-    def components(self, summaries: DataFrame) -> DataFrame:
-        firsts = summaries.groupBy("digest").agg(F.expr("min_by(struct(doc_id, n_shingles, bands), doc_id) AS first"))
-        distinct = materialize(firsts.select("digest", "first.*"), self.folder)
-        originals = distinct.selectExpr("digest", "doc_id AS lower")
-        equal = lookup(summaries.selectExpr("digest", "doc_id AS node"), originals, "digest", spread_by="node")
-
-        unlinked = self._circles(distinct).selectExpr("*", "doc_id AS node", "true AS stray")
-        members, most_blocks = self._in_blocks(unlinked)
+    def components(self, circles: DataFrame, known_links: DataFrame) -> DataFrame:
+        members, most_blocks = self._in_blocks(circles.selectExpr("*", "doc_id AS node", "true AS stray"))
         ring = "array_distinct(array(block, (block + 1) % blocks))"
         near = self._links(members, f"IF(blocks = 2, array(0), {ring})")
-        components = connected_components(near.union(equal.select(near.columns)), "node", "lower")
+        components = connected_components(near.union(known_links), "node", "lower")
         if most_blocks <= _COMPLETE_RING:
             return components
         crowd = members.where(f"blocks > {_COMPLETE_RING}").select("circle", "doc_id", "n_shingles")
         missed, found = materialize_measuring(self._links_of_strays(crowd, components), self.folder, links="count(*)")
         return connected_components(missed.union(components), "node", "lower") if found.links else components
 
-    def _circles(self, docs: DataFrame) -> DataFrame:
-        """Each ``circle`` with each of its documents once. A document that is alone in all its buckets has none."""
-        entries = docs.selectExpr("doc_id", "n_shingles", "explode(bands) AS band")
-        buckets = entries.groupBy("band").agg(F.min("doc_id").alias("circle"), F.count("*").alias("size"))
-        shared = materialize(buckets.where("size > 1").drop("size"), self.folder)
-        members = lookup(entries, shared, "band", spread_by="doc_id", how="inner").drop("band").distinct()
-        return materialize(members, self.folder)
-
     def _in_blocks(self, members: DataFrame) -> tuple[DataFrame, int]:
         """Add each member's ``block`` and its circle's number of ``blocks``, and give the highest such number.
 
