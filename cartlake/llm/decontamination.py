@@ -15,7 +15,6 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +26,12 @@ from cartlake.scratch import materialize
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# The rarest of any so many consecutive trigrams of an item is a seed, so eight copied words always hold one.
-_SEED_SPACING = 6
+# Of any six trigrams within 32 words of an item, the rarest is a seed. So a copy that leaves that many intact, as
+# eight words in a row do, is found however often it was made.
+_INTACT_TRIGRAMS, _NEARBY_WORDS = 6, 32
+
+# So few occurrences are rare in any corpus.
+_RARE_COUNT = 10
 
 # How many words of an item beyond its outermost seeds take part in an alignment.
 _REACH = 64
@@ -82,9 +85,9 @@ def find_copies(
     punctuation don't count. Null and empty texts match nothing, null ids are passed on, repeated rows each get their
     copies, other columns are ignored, and an empty table on either side gives no rows.
 
-    A trigram is rare if it exceeds the rarest near it in its item by at most ``rare_share`` of the corpus's trigrams.
-    So an item that has leaked a million times still has seeds. Tasks hold ``block_bytes`` of the benchmark, plus
-    one item, at a time; each further block costs two more scans.
+    A trigram is rare if it makes up at most ``rare_share`` of the corpus's, or is hardly more frequent than five others
+    near it in its item. So an item that has leaked a million times still has seeds. Tasks hold ``block_bytes`` of the
+    benchmark, plus one item, at a time; each further block costs two more scans.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     found = [docs.sparkSession.createDataFrame([], _ALIGNMENT_SCHEMA).limit(0)]
@@ -168,14 +171,14 @@ def _rare_trigrams(texts: DataFrame, items: Ragged, rare_share: float) -> tuple[
     numbers, distinct = pd.factorize(trigrams.values)
     counts, total = _corpus_counts(texts, pd.Index(distinct))
 
-    # Items are laid out with a gap between them, so that no run of trigrams spans two.
+    # Items are laid out with a gap between them, so that no trigram is near one of another item.
     item_of = np.repeat(np.arange(len(items)), trigrams.sizes)
-    at = np.arange(len(numbers)) + _SEED_SPACING * (item_of + 1)
-    laid_out = np.full(len(numbers) + _SEED_SPACING * (len(items) + 2), np.inf)
-    laid_out[at] = np.where(counts > 0, counts, np.inf)[numbers]
-    rarest_of_run = np.nan_to_num(sliding_window_view(laid_out, _SEED_SPACING).min(axis=1), posinf=0)
-    allowed = sliding_window_view(rarest_of_run, _SEED_SPACING).max(axis=1)[at - _SEED_SPACING + 1]
-    is_seed = laid_out[at] <= allowed + rare_share * total
+    at = np.arange(len(numbers)) + _NEARBY_WORDS * (item_of + 1)
+    laid_out = np.full(len(numbers) + _NEARBY_WORDS * (len(items) + 1), -np.inf)
+    laid_out[at] = counts[numbers]
+    about_as_many = laid_out[at] - _RARE_COUNT - rare_share * total
+    peers = sum(laid_out[at + step] >= about_as_many for step in range(-_NEARBY_WORDS, _NEARBY_WORDS + 1))
+    is_seed = (laid_out[at] > 0) & (peers >= np.minimum(trigrams.sizes[item_of], _INTACT_TRIGRAMS))
 
     positions = np.arange(len(numbers)) - trigrams.bounds[item_of]
     seeds = pd.DataFrame({"trigram": trigrams.values, "item": item_of, "position": positions})[is_seed]

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,11 +8,13 @@ from cartlake.llm.decontamination import (
     GAP,
     MATCH,
     MISMATCH,
+    CopyRule,
     contamination_report,
     decontaminate,
     find_copies,
     smith_waterman,
 )
+from cartlake.llm.words import bare_words
 from tests.llm.support import corpus, edited, prose, table, with_clashing_columns
 
 ITEMS = [prose(100 + number, 40) for number in range(5)]
@@ -55,11 +58,30 @@ def test_verbatim_edited_and_partial_copies_are_found_and_others_are_not(spark):
     assert report[0].similarity == report[1].similarity == 1 > report[2].similarity > 0.5
 
 
-def test_an_item_in_a_third_of_all_documents_still_has_seeds(spark):
-    texts = [within(ITEMS[0] if seed % 3 == 0 else "", 2000 + seed) for seed in range(300)]
+def test_an_edited_copy_in_a_third_of_all_documents_still_has_seeds(spark):
+    copy = " ".join(word if place % 4 else "other" for place, word in enumerate(ITEMS[0].split()))
+    texts = [within(copy if seed % 3 == 0 else "", 2000 + seed) for seed in range(300)]
     assert find_copies(corpus(spark, texts), benchmark(spark, ITEMS)).count() == 100
 
 
+def test_a_stock_phrase_of_an_item_is_no_seed(spark):
+    texts = [within("which of the following", 2000 + seed) for seed in range(50)]
+    items, anything_counts = benchmark(spark, [f"which of the following {ITEMS[0]}"]), CopyRule(0, 1, 1)
+    assert find_copies(corpus(spark, texts), items, anything_counts).isEmpty()
+    assert find_copies(corpus(spark, texts[:5]), items, anything_counts).count() == 5
+
+
+def test_seeds_find_nearly_all_that_aligning_whole_texts_finds(spark):
+    items = [prose(100 + number, 15 + number) for number in range(40)]
+    copies = [edited(item, seed, len(item.split()) * (seed % 7) // 16) for seed, item in enumerate(items * 5)]
+    texts = [within(copy, 2000 + seed) for seed, copy in enumerate(copies)]
+    item_words, text_words = bare_words(pa.array(items * 5)), bare_words(pa.array(texts))
+    least = CopyRule().least_scores(item_words.sizes)
+    expected = {doc for doc in range(200) if smith_waterman(item_words[doc], text_words[doc])[0] >= least[doc]}
+    found = {row.doc_id for row in find_copies(corpus(spark, texts), benchmark(spark, items)).collect()}
+    assert found <= expected and len(found) >= 0.99 * len(expected) > 150
+
+
 @pytest.mark.parametrize("block_bytes", [1000, 2**20])
 def test_the_benchmark_may_come_in_blocks(spark, block_bytes):
     copies = find_copies(corpus(spark, ITEMS), benchmark(spark, ITEMS), block_bytes=block_bytes)
