@@ -17,7 +17,9 @@ from cartlake.llm.words import text_bytes
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
-MIN_CONFIDENCE = 0.65
+
+# More likely than not. A higher bar also drops sound documents that quote a passage in another language.
+MIN_CONFIDENCE = 0.5
 
 # Letters and the marks that go with them. Unicode has no letters beyond its first four planes.
 _IS_LETTER = np.array([unicodedata.category(chr(code))[0] in "LM" for code in range(0x40000)])
