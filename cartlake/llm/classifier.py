@@ -1,6 +1,6 @@
 """Sparse multinomial logistic regression on hashed TF-IDF terms, with calibrated probabilities.
 
-Document frequencies are counted over all examples. The weights are fitted on a bounded sample by FTRL-Proximal
+Document frequencies are counted over all texts. The weights are fitted on a bounded sample by FTRL-Proximal
 (McMahan et al., 2013), whose L1 penalty leaves most of them zero. Part of that sample is kept back to choose the
 temperature that scales the scores (Guo et al., 2017).
 """
@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import slices, summed, whole_text
 from cartlake.llm.ragged import Ragged, run_starts
+from cartlake.llm.tables import workspace
+from cartlake.scratch import materialize
 
 FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
@@ -57,13 +59,14 @@ class Vectorizer:
     inverse_frequencies: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, terms: Terms, text_count: int) -> Vectorizer:
+    def fit(cls, docs: DataFrame, terms: Terms) -> Vectorizer:
         def frequencies(batch: pa.RecordBatch) -> np.ndarray:
             distinct = (_term_counts(terms(batch["text"][part]))[0].values for part in slices(batch["text"]))
-            return sum(np.bincount(features, minlength=FEATURES) for features in distinct)
+            return np.append(sum(np.bincount(features, minlength=FEATURES) for features in distinct), len(batch))
 
-        in_texts = summed(texts.select("text"), frequencies, (FEATURES,))
-        return cls(terms, 1 + np.log((1 + text_count) / (1 + in_texts), dtype=np.float32))
+        counts = summed(docs.select(whole_text().alias("text")), frequencies, (FEATURES + 1,))
+        with_feature, all_texts = counts[:-1], counts[-1]
+        return cls(terms, 1 + np.log((1 + all_texts) / (1 + with_feature), dtype=np.float32))
 
     def transform(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The features of each text of a slice, and their values."""
@@ -97,12 +100,34 @@ class TextClassifier:
 def fit_classifier(examples: DataFrame, label: str, terms: Terms, training: Training = Training()) -> TextClassifier:
     """Learn the ``label`` column from ``text``. Rows without a label are left out; without any, there are no labels."""
     labelled = examples.select(F.col(label).cast("string").alias("label"), whole_text().alias("text")).dropna()
-    totals = labelled.groupBy("label").agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes"))
+    return _fit(labelled, F.count("*"), Vectorizer.fit(labelled, terms), training)
+
+
+def fit_classifier_by_id(
+    docs: DataFrame, labels: DataFrame, label: str, terms: Terms, training: Training = Training()
+) -> TextClassifier:
+    """``fit_classifier`` where another table has the ``label`` of some values of ``doc_id``.
+
+    The sample is drawn from that table, so only its ids go to the texts, and no text is shuffled to its label.
+    """
+    known = labels.select("doc_id", F.col(label).cast("string").alias("label")).dropna().distinct()
+    sizes = known.groupBy("label").agg(F.count("*").alias("size")).limit(MOST_LABELS + 1)
+    place_in_label = _uniform("doc_id", "label") * F.col("size")
+    drawn = known.join(F.broadcast(sizes), "label").orderBy(place_in_label).limit(training.sample_texts)
+    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    with workspace(docs.sparkSession) as folder:
+        return _fit(materialize(examples, folder), F.max("size"), Vectorizer.fit(docs, terms), training)
+
+
+def _fit(labelled: DataFrame, label_size: Column, vectorizer: Vectorizer, training: Training) -> TextClassifier:
+    """``label_size`` is an aggregate: how many documents a label's rows stand for."""
+    totals = labelled.groupBy("label").agg(
+        F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes"), label_size.alias("size")
+    )
     classes = sorted(totals.limit(MOST_LABELS + 1).collect())
     if len(classes) > MOST_LABELS:
-        raise ValueError(f"{label} has more than {MOST_LABELS} different values")
-    labels, sizes = [row.label for row in classes], np.array([row.texts for row in classes])
-    vectorizer = Vectorizer.fit(labelled, terms, sizes.sum())
+        raise ValueError(f"There are more than {MOST_LABELS} different labels")
+    labels, sizes = [row.label for row in classes], np.array([row.size for row in classes])
 
     texts, answers = _sample(labelled, classes, training)
     seen, vectors = _compact_vectors(vectorizer, texts)
@@ -171,6 +196,10 @@ def _term_counts(terms: Sequence[Ragged]) -> tuple[Ragged, np.ndarray]:
     return Ragged(features, np.searchsorted(distinct, row_keys)), np.diff(firsts, append=len(keys))
 
 
+def _uniform(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52
+
+
 def _sample(labelled: DataFrame, classes: list[Row], training: Training) -> tuple[pa.Array, np.ndarray]:
     """Texts in random order, and the number of each one's label. The draw depends only on text and label."""
     shares = [
@@ -178,7 +207,7 @@ def _sample(labelled: DataFrame, classes: list[Row], training: Training) -> tupl
         for row in classes
     ]
     answer = F.array_position(F.lit([row.label for row in classes]).cast("array<string>"), F.col("label")) - 1
-    draw = F.pmod(F.xxhash64("text", "label"), F.lit(2**52)) / 2**52 / F.lit(shares).cast("array<double>")[answer]
+    draw = _uniform("text", "label") / F.lit(shares).cast("array<double>")[answer]
     drawn = labelled.select("text", answer.alias("answer"), draw.alias("draw")).where("draw < 1").distinct()
     sample = drawn.orderBy("draw").limit(training.sample_texts).toArrow()
     return sample["text"].combine_chunks(), sample["answer"].to_numpy()

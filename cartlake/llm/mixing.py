@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import per_text, summed
-from cartlake.llm.classifier import TextClassifier, Training, fit_classifier
+from cartlake.llm.classifier import TextClassifier, Training, fit_classifier_by_id
 from cartlake.llm.ragged import Ragged
-from cartlake.llm.tables import workspace
 from cartlake.llm.words import spaced_words
 from cartlake.scratch import materialize
 
@@ -96,9 +95,7 @@ def word_terms(texts: pa.Array) -> list[Ragged]:
 
 def fit_domain_model(docs: DataFrame, labels: DataFrame, training: Training = DOMAIN_TRAINING) -> TextClassifier:
     """Learn from the texts of ``docs`` the ``domain`` that ``labels`` gives to some values of ``doc_id``."""
-    examples = docs.select("doc_id", "text").join(labels.select("doc_id", "domain").dropna().distinct(), "doc_id")
-    with workspace(docs.sparkSession) as folder:
-        return fit_classifier(materialize(examples, folder), "domain", word_terms, training)
+    return fit_classifier_by_id(docs, labels, "domain", word_terms, training)
 
 
 def mixing_rates(docs: DataFrame, model: TextClassifier, targets: Targets, seed: int = 0) -> DataFrame:

@@ -57,6 +57,11 @@ def test_a_model_of_no_language_or_of_one(spark, labelled):
     assert predictions(spark, fit_language_model(labelled.where("lang = 'cc'")), ["ba"]) == [("cc", 1.0)]
 
 
+def test_a_column_of_ids_is_refused_as_labels(spark):
+    with pytest.raises(ValueError, match="different labels"):
+        fit_language_model(spark.range(1000).selectExpr("'ba' AS text", "string(id) AS lang"))
+
+
 def test_a_higher_l1_penalty_leaves_fewer_weights(labelled, model):
     sparser = fit_language_model(labelled, Training(sample_texts=150, l1=0.3))
     assert 0 < np.count_nonzero(sparser.weights) < np.count_nonzero(model.weights) / 2
