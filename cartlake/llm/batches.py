@@ -23,6 +23,8 @@ SLICE_BYTES = 2**20
 # What a row counts besides its text, which bounds the rows of a slice of very short texts.
 ROW_BYTES = 256
 
+_CELLS_PER_TASK = 64
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text that Python can decode: null is empty, and a byte that is not UTF-8 is the replacement character."""
@@ -96,7 +98,8 @@ def summed(rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], sh
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "amount": total[cells]})
 
-    amounts = rows.mapInArrow(subtotal, "cell long, amount double").groupBy("cell").sum("amount").toArrow()
     result = np.zeros(shape)
+    totals = rows.mapInArrow(subtotal, "cell long, amount double").groupBy("cell").sum("amount")
+    amounts = totals.coalesce(result.size // _CELLS_PER_TASK + 1).toArrow()
     result.flat[amounts[0].to_numpy()] = amounts[1].to_numpy()
     return result
