@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 # A JSON value's type by its first character. Any other starts a number.
 _TYPE_BY_OPENING = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
-_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+# A list of types is read as its JSON text. No type's name is part of another's.
+_KEYWORDS = """struct<
+    type: string, enum: array<variant>, minimum: double, maximum: double, minLength: long, maxLength: long,
+    required: array<string>, properties: map<string, variant>, additionalProperties: variant, items: variant
+>"""
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
@@ -21,66 +25,71 @@ def schema_violations(value: Column, schema: Column) -> Column:
 
     def descend(walk: Column, _: Column) -> Column:
         return F.struct(
-            F.flatten(F.transform(walk["level"], _children)).alias("level"),
+            _read(F.flatten(F.transform(walk["level"], _children))).alias("level"),
             F.concat(walk["faults"], F.flatten(F.transform(walk["level"], _faults))).alias("faults"),
         )
 
-    root = F.filter(F.array(_node(F.lit("$"), value, schema)), _is_checked)
+    root = _read(F.array(_pair(F.lit("$"), value, schema)))
     start = F.struct(root.alias("level"), F.array().cast("array<string>").alias("faults"))
     levels = F.sequence(F.lit(0), F.coalesce(F.regexp_count(F.to_json(schema), F.lit(r"\{")), F.lit(0)))
     return F.aggregate(levels, start, descend, lambda walk: F.array_sort(walk["faults"]))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
+def _pair(path: Column, value: Column, schema: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 
 
-def _is_checked(node: Column) -> Column:
-    return node["value"].isNotNull() & node["schema"].isNotNull()
+def _read(pairs: Column) -> Column:
+    """The pairs that have both sides, as nodes. Spark shares no work inside a lambda, so each is taken apart once."""
+    types = F.create_map(*[F.lit(part) for entry in _TYPE_BY_OPENING.items() for part in entry])
 
+    def node(pair: Column) -> Column:
+        opening = F.left(F.to_json(pair["value"]), F.lit(1))
+        typed = pair.withField("type", F.coalesce(F.try_element_at(types, opening), F.lit("number")))
+        return typed.withField("rules", F.try_variant_get(pair["schema"], "$", _KEYWORDS))
 
-def _value(node: Column, as_type: str) -> Column:
-    return F.try_variant_get(node["value"], "$", as_type)
+    return F.transform(F.filter(pairs, lambda pair: pair["value"].isNotNull() & pair["schema"].isNotNull()), node)
 
 
-def _keyword(node: Column, name: str, as_type: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", as_type)
+def _value_if(node: Column, json_type: str, spark_type: str) -> Column:
+    return F.when(node["type"] == json_type, F.try_variant_get(node["value"], "$", spark_type))
+
+
+def _members(node: Column) -> Column:
+    return _value_if(node, "object", "map<string, variant>")
 
 
 def _children(node: Column) -> Column:
-    """The members or elements of a value that the schema says something about."""
+    """Each member or element of a value, paired with what the schema says about it."""
+    rules = node["rules"]
 
     def member(entry: Column) -> Column:
-        own = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(own, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+        schema = F.coalesce(F.try_element_at(rules["properties"], entry["key"]), rules["additionalProperties"])
+        return _pair(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
 
     def element(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items", "variant"))
+        return _pair(F.concat(node["path"], F.lit("["), index.cast("string"), F.lit("]")), value, rules["items"])
 
-    members = F.transform(F.map_entries(_value(node, _OBJECT)), member)
-    return F.filter(F.coalesce(members, F.transform(_value(node, _ARRAY), element), F.array()), _is_checked)
+    elements = F.transform(_value_if(node, "array", "array<variant>"), element)
+    return F.coalesce(F.transform(F.map_entries(_members(node)), member), elements, F.array())
 
 
 def _faults(node: Column) -> Column:
-    """What is wrong with a value itself, its children aside."""
-    types = F.create_map(*[F.lit(part) for pair in _TYPE_BY_OPENING.items() for part in pair])
-    actual = F.coalesce(F.try_element_at(types, F.left(F.to_json(node["value"]), F.lit(1))), F.lit("number"))
-    number = F.when(actual == "number", _value(node, "double"))
-    length = F.when(actual == "string", F.length(_value(node, "string")))
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-    fits_as_integer = (number % 1).eqNullSafe(0) & F.array_contains(allowed, "integer")
-    choices = F.transform(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice))
+    """What is wrong with a value itself, its children aside. An absent keyword ends a test before the value is read."""
+    rules = node["rules"]
+    number, length = _value_if(node, "number", "double"), F.length(_value_if(node, "string", "string"))
+    fits_as_integer = rules["type"].contains("integer") & (number % 1).eqNullSafe(0)
+    choices = F.transform(rules["enum"], lambda choice: F.to_json(choice))
     broken = {
-        "not allowed": F.to_json(node["schema"]) == "false",
-        "type": ~(F.array_contains(allowed, actual) | fits_as_integer),
+        "not allowed": rules.isNull() & (F.to_json(node["schema"]) == "false"),
+        "type": ~(rules["type"].contains(node["type"]) | fits_as_integer),
         "enum": ~F.array_contains(choices, F.to_json(node["value"])),
-        "minimum": number < _keyword(node, "minimum", "double"),
-        "maximum": number > _keyword(node, "maximum", "double"),
-        "minLength": length < _keyword(node, "minLength", "long"),
-        "maxLength": length > _keyword(node, "maxLength", "long"),
+        "minimum": rules["minimum"] > number,
+        "maximum": rules["maximum"] < number,
+        "minLength": rules["minLength"] > length,
+        "maxLength": rules["maxLength"] < length,
     }
     own = F.array(*[F.when(fails, F.concat(node["path"], F.lit(f": {keyword}"))) for keyword, fails in broken.items()])
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_value(node, _OBJECT)))
+    absent = F.array_except(rules["required"], F.map_keys(_members(node)))
     missing = F.transform(absent, lambda name: F.format_string("%s.%s: required", node["path"], name))
     return F.concat(F.array_compact(own), F.coalesce(missing, F.array()))

@@ -50,12 +50,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ``conv_id`` is one conversation, a null call id links nothing, and a null text or role is left out of the JSON.
     Of two schemas for a tool, the first in text order holds. Other columns are ignored, and no rows give no rows.
     """
-    items = _items(messages)
+    parsed = _parsed(messages)
+    calls = _calls(parsed)
     with workspace(messages.sparkSession) as folder:
-        outline = materialize(items.drop("role", "text", "name", "arguments").distinct(), folder)
+        outline = materialize(_outline(parsed, calls), folder)
         numbered = running_totals(_linked(outline, folder), ["anchor", "follows"], {"position": "1"}, ["conv_id"])
         positions = materialize(numbered.select(*_ITEM_KEY, "conv_id", "position", "type", "call_id", "problems"))
-    written = _serialized(items, tools).dropDuplicates(_ITEM_KEY)
+    written = _serialized(parsed, calls, tools).dropDuplicates(_ITEM_KEY)
     return positions.join(written, _ITEM_KEY).selectExpr(
         "conv_id", "position", "type", "call_id", "array_sort(concat(problems, faults)) AS problems", "json"
     )
@@ -66,36 +67,45 @@ def _problems(**conditions: str) -> Column:
     return F.array_compact(F.array(*[F.when(F.expr(condition), name) for name, condition in conditions.items()]))
 
 
-def _items(messages: DataFrame) -> DataFrame:
-    """Each message in slot 0, and its calls in the slots from 1 on. ``place`` orders a conversation's items."""
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message as the item in its slot 0, with its ``listed`` calls."""
     columns = "conv_id, turn, role, text, tool_calls, tool_call_id"
     parsed = messages.selectExpr(
         *columns.split(", "),
         f"unhex(md5(to_json(struct({columns})))) AS message_key",
         f"IF(try_parse_json(tool_calls) IS NULL, NULL, from_json(tool_calls, 'array<{_CALL_TYPE}>')) AS listed",
+        "0 AS slot",
+        "IF(role = 'tool', 'tool_result', 'message') AS type",
+        "IF(role = 'tool', tool_call_id, NULL) AS call_id",
     )
-    planned = parsed.selectExpr("*", "coalesce(array_compact(listed), array()) AS calls").selectExpr(
-        "*", f"{_TOPOLOGICAL_PLAN} AS plan"
-    )
-    slots = planned.selectExpr("*", "posexplode(concat(array(NULL), plan.placed, plan.waiting)) AS (slot, call)")
-    return slots.select(
-        *_ITEM_KEY,
+    return parsed.withColumn("problems", _problems(unreadable_tool_calls="tool_calls IS NOT NULL AND listed IS NULL"))
+
+
+def _calls(parsed: DataFrame) -> DataFrame:
+    """The calls of each message as the items in its slots from 1 on."""
+    calling = parsed.where("tool_calls IS NOT NULL").withColumn("calls", F.array_compact("listed"))
+    planned = calling.withColumn("plan", F.expr(_TOPOLOGICAL_PLAN))
+    return planned.selectExpr("*", "posexplode(concat(plan.placed, plan.waiting)) AS (earlier, call)").select(
         "conv_id",
-        "role",
+        "turn",
+        "message_key",
         "call.name",
         "call.arguments",
         "call.depends_on",
-        F.expr("IF(slot = 0, text, NULL) AS text"),
-        F.expr("struct(turn IS NULL AS unnumbered, turn, message_key, slot) AS place"),
-        F.expr("CASE WHEN slot > 0 THEN 'tool_call' WHEN role = 'tool' THEN 'tool_result' ELSE 'message' END AS type"),
-        F.expr("CASE WHEN slot > 0 THEN call.id WHEN role = 'tool' THEN tool_call_id END AS call_id"),
-        _problems(
-            unreadable_tool_calls="tool_calls IS NOT NULL AND listed IS NULL",
-            cyclic_dependency="slot > size(plan.placed)",
-        ).alias("problems"),
+        F.expr("earlier + 1 AS slot"),
+        F.expr("'tool_call' AS type"),
+        F.expr("call.id AS call_id"),
+        _problems(cyclic_dependency="earlier >= size(plan.placed)").alias("problems"),
     )
 
 
+def _outline(parsed: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each distinct item without its texts. ``place`` orders the items of a conversation."""
+    place = "struct(turn IS NULL AS unnumbered, turn, message_key, slot) AS place"
+    items = parsed.unionByName(calls, allowMissingColumns=True)
+    return items.selectExpr(*_ITEM_KEY, "conv_id", place, "type", "call_id", "depends_on", "problems").distinct()
+
+
 def _link_key(call_id: str) -> Column:
     """An id within its conversation, which may be the null one."""
     return F.to_json(F.array(F.col("conv_id").cast("string"), call_id)).alias("link")
@@ -137,14 +147,14 @@ def _linked(outline: DataFrame, folder: str) -> DataFrame:
     return materialize(placed, folder)
 
 
-def _serialized(items: DataFrame, tools: DataFrame) -> DataFrame:
+def _serialized(parsed: DataFrame, calls: DataFrame, tools: DataFrame) -> DataFrame:
     """Each item's ``json``, and the ``faults`` of a call's arguments. A variant keeps an object's keys sorted."""
 
     def canonical(*fields: str) -> Column:
         return F.to_json(F.struct(*sorted(fields)), {"ignoreNullFields": "true"}).alias("json")
 
     schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters"), F.lit(True).alias("is_known"))
-    calls = lookup(items.where("slot > 0"), schemas, "name", spread_by="message_key").withColumns(
+    checked = lookup(calls, schemas, "name", spread_by="message_key").withColumns(
         {
             "arguments": F.expr("try_parse_json(coalesce(arguments, '{}'))"),
             "raw_arguments": F.expr("IF(try_parse_json(arguments) IS NULL, arguments, NULL)"),
@@ -156,7 +166,7 @@ def _serialized(items: DataFrame, tools: DataFrame) -> DataFrame:
         schema_violations(F.col("arguments"), F.try_parse_json("parameters")),
     )
     call_json = canonical("type", "call_id", "name", "arguments", "raw_arguments", "depends_on")
-    others = items.where("slot = 0").withColumnRenamed("text", "content")
-    return calls.select(*_ITEM_KEY, faults.alias("faults"), call_json).union(
+    others = parsed.withColumnRenamed("text", "content")
+    return checked.select(*_ITEM_KEY, faults.alias("faults"), call_json).union(
         others.select(*_ITEM_KEY, F.array(), canonical("type", "call_id", "role", "content"))
     )
