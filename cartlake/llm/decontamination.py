@@ -1,42 +1,28 @@
 """Finding copies of benchmark items in training text, verbatim or edited: seed, then align.
 
-One scan counts how often each word trigram of the benchmark occurs in the corpus. The rare ones become seeds. A
-second scan joins each document to the seeds, and aligns the passage around a hit with its item by Smith-Waterman.
-The benchmark is the hashed side of that join, in blocks of bounded size, so the corpus is never shuffled.
+Rare word trigrams join passages to items, and Smith-Waterman alignment decides which of the passages are copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import ROW_BYTES, map_texts, slices, summed, whole_text
-from cartlake.llm.ragged import Ragged, consecutive, run_starts
-from cartlake.llm.words import bare_words, ngrams
+from cartlake.llm.batches import whole_text
+from cartlake.llm.ragged import Ragged
+from cartlake.llm.seeds import BROADCAST_WORDS, seeded_passages
+from cartlake.llm.tables import workspace
 from cartlake.scratch import materialize
 
-SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# Of any six trigrams within 32 words of an item, the rarest is a seed. So a copy that leaves that many intact, as
-# eight words in a row do, is found however often it was made.
-_INTACT_TRIGRAMS, _NEARBY_WORDS = 6, 32
-
-# So few occurrences are rare in any corpus.
-_RARE_COUNT = 10
-
-# How many words of an item beyond its outermost seeds take part in an alignment.
-_REACH = 64
-
-_ALIGNMENT_SCHEMA = "doc_id long, item_id long, score int, similarity double, end_word int"
+_COPY_SCHEMA = "doc_id long, text_hash long, item_id long, score int, similarity double, end_word int"
 
 
 @dataclass(frozen=True)
@@ -60,54 +46,41 @@ class CopyRule:
         return np.where(item_words >= self.shortest_item, MATCH * words, np.inf)
 
 
-@dataclass(frozen=True)
-class _Seeds:
-    """A block of items, and for each seed the rows (item, first position, last position) of its occurrences."""
-
-    item_ids: pa.Array
-    items: Ragged
-    least_scores: np.ndarray
-    trigrams: pd.Index
-    places: Ragged
-
-
 def find_copies(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: CopyRule = CopyRule(),
     rare_share: float = 1e-6,
-    block_bytes: int = 2**23,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
     """One row per copy of an item of ``benchmark`` (``item_id``, ``text``) in a document.
 
-    It has ``doc_id``, ``item_id``, the alignment's ``score``, that score as a share of a verbatim copy's
-    (``similarity``), and the number of the document's words up to the alignment's end (``end_word``). Case and
-    punctuation don't count. Null and empty texts match nothing, null ids are passed on, repeated rows each get their
-    copies, other columns are ignored, and an empty table on either side gives no rows.
+    It has ``doc_id``, a ``text_hash`` that tells apart the texts of one id, ``item_id``, the alignment's ``score``,
+    that score as a share of a verbatim copy's (``similarity``), and the number of the document's words up to the
+    alignment's end (``end_word``). Case and punctuation don't count. Null and empty texts match nothing, null ids are
+    passed on, a repeated row's copies are listed once, other columns are ignored, and an empty table gives no rows.
 
     A trigram is rare if it makes up at most ``rare_share`` of the corpus's, or is hardly more frequent than five others
-    near it in its item. So an item that has leaked a million times still has seeds. Tasks hold ``block_bytes`` of the
-    benchmark, plus one item, at a time; each further block costs two more scans.
+    near it in its item. So an item that has leaked a million times still has seeds. A benchmark of up to
+    ``broadcast_words`` goes to every task, and a larger one is joined by shuffle. That never changes the result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    found = [docs.sparkSession.createDataFrame([], _ALIGNMENT_SCHEMA).limit(0)]
-    for item_ids, items in _blocks(benchmark, block_bytes):
-        seeds = _Seeds(item_ids, items, rule.least_scores(items.sizes), *_rare_trigrams(texts, items, rare_share))
-        found.append(materialize(map_texts(texts, partial(_copies, seeds=seeds), _ALIGNMENT_SCHEMA)))
-    return reduce(DataFrame.union, found)
+    texts = docs.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), whole_text().alias("text"))
+    with workspace(docs.sparkSession) as folder:
+        passages = seeded_passages(texts, benchmark, rare_share, broadcast_words, folder)
+        return materialize(passages.mapInArrow(partial(_copies, rule=rule), _COPY_SCHEMA).distinct())
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and its closest copy.
 
-    The closest has the highest similarity, then score, then the lowest ``item_id``. Rows that share an id, null
-    included, are judged together. Other odd input is treated as by ``find_copies``.
+    The closest has the highest similarity, then score, then the lowest ``item_id``. Each row is judged by its own
+    text, whether its id is null or repeated. Other odd input is treated as by ``find_copies``.
     """
-    per_doc = find_copies(docs, benchmark, rule).groupBy(F.col("doc_id").alias("copying_id")).agg(
+    per_doc = _keyed_copies(docs, benchmark, rule).groupBy("copying").agg(
         F.expr("count(DISTINCT struct(item_id)) AS n_items"),
         F.expr("min_by(struct(item_id, score, similarity), struct(-similarity, -score, item_id)) AS closest"),
     )
-    return docs.select("doc_id").join(per_doc, F.expr("doc_id <=> copying_id"), "left").selectExpr(
+    return docs.select("doc_id", _row_key().alias("copying")).join(per_doc, "copying", "left").selectExpr(
         "doc_id",
         "closest IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
@@ -119,8 +92,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: CopyRule =
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame:
     """``docs``, with all their columns, less the rows that ``contamination_report`` calls contaminated."""
-    copying = find_copies(docs, benchmark, rule).select("doc_id").distinct()
-    return docs.join(copying, docs["doc_id"].eqNullSafe(copying["doc_id"]), "anti")
+    copies = materialize(_keyed_copies(docs, benchmark, rule).select("copying").distinct())
+    return docs.join(copies, _row_key() == copies["copying"], "anti")
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -137,85 +110,30 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return int(best.max()), int(best.argmax())
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, Ragged]]:
-    """The ids and words of the items, read a block at a time."""
-    ids, texts, size = [], [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("long"), whole_text()).toLocalIterator():
-        if size >= block_bytes:
-            yield pa.array(ids, pa.int64()), bare_words(pa.array(texts))
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        size += len(text.encode()) + ROW_BYTES
-    if ids:
-        yield pa.array(ids, pa.int64()), bare_words(pa.array(texts))
-
-
-def _corpus_counts(texts: DataFrame, trigrams: pd.Index) -> tuple[np.ndarray, float]:
-    """How often each of ``trigrams`` occurs in the corpus, and how many trigrams the corpus has."""
-
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        counts = np.zeros(len(trigrams) + 1)
-        for part in slices(batch["text"]):
-            found = trigrams.get_indexer(ngrams(bare_words(batch["text"][part]), SEED_WORDS).values)
-            counts += np.bincount(found + 1, minlength=len(counts))
-        return counts
-
-    with_others = summed(texts.select("text"), count, (len(trigrams) + 1,))
-    return with_others[1:], with_others.sum()
-
-
-def _rare_trigrams(texts: DataFrame, items: Ragged, rare_share: float) -> tuple[pd.Index, Ragged]:
-    """The seeds of a block of items, and where in the items each one stands."""
-    trigrams = ngrams(items, SEED_WORDS)
-    numbers, distinct = pd.factorize(trigrams.values)
-    counts, total = _corpus_counts(texts, pd.Index(distinct))
-
-    # Items are laid out with a gap between them, so that no trigram is near one of another item.
-    item_of = np.repeat(np.arange(len(items)), trigrams.sizes)
-    at = np.arange(len(numbers)) + _NEARBY_WORDS * (item_of + 1)
-    laid_out = np.full(len(numbers) + _NEARBY_WORDS * (len(items) + 1), -np.inf)
-    laid_out[at] = counts[numbers]
-    about_as_many = laid_out[at] - _RARE_COUNT - rare_share * total
-    peers = sum(laid_out[at + step] >= about_as_many for step in range(-_NEARBY_WORDS, _NEARBY_WORDS + 1))
-    is_seed = (laid_out[at] > 0) & (peers >= np.minimum(trigrams.sizes[item_of], _INTACT_TRIGRAMS))
-
-    positions = np.arange(len(numbers)) - trigrams.bounds[item_of]
-    seeds = pd.DataFrame({"trigram": trigrams.values, "item": item_of, "position": positions})[is_seed]
-    places = seeds.groupby(["trigram", "item"])["position"].agg(["min", "max"]).reset_index().to_numpy(np.int64)
-    firsts = run_starts(places[:, 0])
-    return pd.Index(places[firsts, 0]), Ragged(places[:, 1:], np.append(firsts, len(places)))
-
-
-def _hits(words: Ragged, seeds: _Seeds) -> Iterator[np.ndarray]:
-    """Runs of nearby seeds of one item in one document, as rows (document, item, position, item's first, last)."""
-    trigrams = ngrams(words, SEED_WORDS)
-    found = seeds.trigrams.get_indexer(trigrams.values)
-    at = np.flatnonzero(found >= 0)
-    first_places = seeds.places.bounds[found[at]]
-    counts = seeds.places.bounds[found[at] + 1] - first_places
-    places, at = seeds.places.values[consecutive(first_places, counts)], np.repeat(at, counts)
-    rows = trigrams.rows_at(at)
-    hits = np.column_stack([rows, places[:, 0], at - trigrams.bounds[rows], places[:, 1:]])
-    hits = hits[np.lexsort([hits[:, 2], hits[:, 1], hits[:, 0]])]
-    steps = np.diff(hits[:, :3], axis=0, prepend=-1)
-    opens = np.flatnonzero(steps[:, :2].any(axis=1) | (steps[:, 2] > _REACH))
-    for start, end in pairwise([*opens, len(hits)]):
-        yield hits[start:end]
-
-
-def _copies(docs: pa.RecordBatch, seeds: _Seeds) -> list:
-    words = bare_words(docs["text"])
-    copies = set()
-    for run in _hits(words, seeds):
-        row, item = run[0, :2]
-        first = max(0, run[:, 3].min() - _REACH)
-        part = seeds.items[item][first : run[:, 4].max() + SEED_WORDS + _REACH]
-        margin = 2 * min(len(part), _REACH)
-        start = max(0, run[0, 2] - margin)
-        score, end = smith_waterman(part, words[row][start : run[-1, 2] + SEED_WORDS + margin])
-        if score >= seeds.least_scores[item]:
-            copies.add((row, item, score, start + end))
-    rows, items, scores, ends = np.array(sorted(copies), np.int64).reshape(-1, 4).T
-    similarities = scores / (MATCH * seeds.items.sizes[items])
-    return [docs["doc_id"].take(rows), seeds.item_ids.take(items), scores, similarities, ends]
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def _row_key() -> Column:
+    """A document's id and text hash as one value, within which a null id equals a null id."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash().alias("text_hash"))
+
+
+def _keyed_copies(docs: DataFrame, benchmark: DataFrame, rule: CopyRule) -> DataFrame:
+    return find_copies(docs, benchmark, rule).withColumn("copying", F.struct("doc_id", "text_hash"))
+
+
+def _copies(batches: Iterator[pa.RecordBatch], rule: CopyRule) -> Iterator[pa.RecordBatch]:
+    """The seeded passages that align well enough with their items."""
+    for runs in batches:
+        parts, passages = Ragged.from_arrow(runs["part"]), Ragged.from_arrow(runs["passage"])
+        alignments = [smith_waterman(parts[run], passages[run]) for run in range(len(runs))]
+        scores, ends = np.array(alignments, np.int32).reshape(-1, 2).T
+        item_words = runs["item_words"].to_numpy()
+        aligned = {
+            **{key: runs[key] for key in ("doc_id", "text_hash", "item_id")},
+            "score": scores,
+            "similarity": scores / (MATCH * item_words),
+            "end_word": ends + runs["start"].to_numpy().astype(np.int32),
+        }
+        yield pa.record_batch(aligned).filter(scores >= rule.least_scores(item_words))

@@ -19,6 +19,10 @@ class Ragged:
     def of_sizes(cls, values: np.ndarray, sizes: np.ndarray | list[int]) -> Ragged:
         return cls(values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
 
+    @classmethod
+    def from_arrow(cls, lists: pa.ListArray) -> Ragged:
+        return cls.of_sizes(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -46,6 +50,11 @@ class Ragged:
         kept = np.delete(self.values, consecutive(self.bounds[1:] - dropped, dropped))
         return Ragged.of_sizes(kept, self.sizes - dropped)
 
+    def excerpts(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
+        """``self[row][start:end]`` for each row named. An end may lie beyond its row, but a start may not."""
+        sizes = np.minimum(ends, self.sizes[rows]) - starts
+        return Ragged.of_sizes(self.values[consecutive(self.bounds[rows] + starts, sizes)], sizes)
+
     def where(self, wanted: np.ndarray) -> Ragged:
         """Each row with only the values that a mask selects."""
         positions = np.flatnonzero(wanted)

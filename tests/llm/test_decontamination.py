@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,6 +16,7 @@ from cartlake.llm.decontamination import (
     find_copies,
     smith_waterman,
 )
+from cartlake.llm.sieve import Sieve
 from cartlake.llm.words import bare_words
 from tests.llm.support import corpus, edited, prose, table, with_clashing_columns
 
@@ -82,10 +85,37 @@ def test_seeds_find_nearly_all_that_aligning_whole_texts_finds(spark):
     assert found <= expected and len(found) >= 0.99 * len(expected) > 150
 
 
-@pytest.mark.parametrize("block_bytes", [1000, 2**20])
-def test_the_benchmark_may_come_in_blocks(spark, block_bytes):
-    copies = find_copies(corpus(spark, ITEMS), benchmark(spark, ITEMS), block_bytes=block_bytes)
-    assert sorted(map(tuple, copies.collect())) == [(number, number, 80, 1.0, 40) for number in range(5)]
+@pytest.mark.parametrize("broadcast_words", [100, 2**20])
+def test_the_benchmark_may_be_too_large_to_broadcast(spark, broadcast_words):
+    copies = find_copies(corpus(spark, ITEMS), benchmark(spark, ITEMS), broadcast_words=broadcast_words)
+    expected = [(number, number, 80, 1.0, 40) for number in range(5)]
+    assert sorted(map(tuple, copies.drop("text_hash").collect())) == expected
+
+
+def test_both_seed_joins_give_the_same_alignments(spark, like_a_cluster):
+    long_item = prose(9, 900)
+    texts = [within(edited(ITEMS[seed % 5], seed, seed % 12), 2000 + seed) for seed in range(60)]
+    texts += [None, "", f"{ITEMS[1]} {prose(7, 300)} {ITEMS[1]}", within(edited(long_item, 1, 200), 8), long_item[:999]]
+    docs = table(spark, [*enumerate(texts), (None, ITEMS[0]), (None, ITEMS[2]), *[(3, ITEMS[4])] * 30])
+    items, anything_counts = benchmark(spark, [*ITEMS, ITEMS[0], None, "two words", long_item]), CopyRule(0, 1, 1)
+    broadcast = Counter(find_copies(docs, items, anything_counts).collect())
+    shuffled = Counter(find_copies(docs, items, anything_counts, broadcast_words=0).collect())
+    assert shuffled == broadcast and len(broadcast) > len(texts)
+
+
+def test_a_clean_text_stays_although_its_id_is_that_of_a_copy(spark):
+    clean = [(None, prose(1, 60)), (7, prose(2, 60)), (7, None)]
+    docs, items = table(spark, [*clean, (None, ITEMS[0]), (7, ITEMS[1])]), benchmark(spark, ITEMS)
+    kept = decontaminate(docs.selectExpr("*", "0 AS copying", "0 AS text_hash"), items)
+    assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
+    assert contamination_report(docs, items).where("contaminated").count() == 2
+
+
+@pytest.mark.parametrize("expected, most_strangers", [(5000, 100), (10, 100_000)])
+def test_a_sieve_passes_all_its_hashes_even_when_it_is_overfull(spark, expected, most_strangers):
+    own, strangers = np.split(np.random.default_rng(1).integers(-(2**63), 2**63, 105_000), [5000])
+    sieve = Sieve.of(spark.createDataFrame(pa.table({"value": own})), "value", expected)
+    assert sieve.passing(own).tolist() == list(range(5000)) and len(sieve.passing(strangers)) <= most_strangers
 
 
 def test_odd_rows(spark):
