@@ -101,17 +101,21 @@ def fit_domain_model(docs: DataFrame, labels: DataFrame, training: Training = DO
 def mixing_rates(docs: DataFrame, model: TextClassifier, targets: Targets, seed: int = 0) -> DataFrame:
     """``docs`` with ``n_tokens`` (words), ``posteriors`` by domain, the fitted ``rate`` and the drawn ``copies``.
 
-    ``copies`` is the rate rounded up or down at random, by a hash of ``seed`` and ``doc_id``, so a rerun draws the
-    same. These four replace any columns of their names. A null or empty text has no tokens and sways nothing. Each
-    row counts, and repeated rows get equal results. No rows give no rows. A model without labels leaves only the
-    sources to be mixed. Targets that no rates can meet are approached as far as possible, with a warning.
+    ``copies`` is the rate rounded up or down at random, by a hash of ``seed``, ``doc_id`` and the text. So a rerun
+    draws the same, and rows that lack or share an id still draw apart. These four replace any columns of their names.
+    A null or empty text has no tokens and sways nothing. Each row counts, and repeated rows get equal results. No rows
+    give no rows. A model without labels leaves only the sources to be mixed. Targets that no rates can meet are
+    approached as far as possible, with a warning.
     """
 
     def describe(texts: pa.Array) -> list[tuple]:
         return list(zip(spaced_words(texts).sizes.tolist(), model.posteriors(texts).tolist()))
 
     description = per_text(describe, "text", "struct<n_tokens: long, posteriors: array<double>>").alias("description")
-    described = materialize(docs.select(F.struct("*").alias("doc"), description).select("doc", "description.*"))
+    draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**32)) / 2**32).alias("draw")
+    described = materialize(
+        docs.select(F.struct("*").alias("doc"), draw, description).select("doc", "draw", "description.*")
+    )
     named = _named_sources(described, targets)
     source_number = F.array_position(F.lit(named).cast("array<string>"), F.col("doc.source"))
     numbered = described.withColumn("source_number", F.coalesce(source_number, F.lit(0)))
@@ -120,12 +124,11 @@ def mixing_rates(docs: DataFrame, model: TextClassifier, targets: Targets, seed:
     def rate(posteriors: pa.Array, source_numbers: pa.Array) -> pa.Array:
         return pa.array(descent.rates(descent.memberships(posteriors, source_numbers)))
 
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc.doc_id"), F.lit(2**32)) / 2**32
     added = {
         "n_tokens": F.col("n_tokens"),
         "posteriors": F.map_from_arrays(F.lit(model.labels).cast("array<string>"), "posteriors"),
         "rate": F.col("rate"),
-        "copies": F.floor(F.col("rate") + draw),
+        "copies": F.floor(F.col("rate") + F.col("draw")),
     }
     own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
     rated = numbered.withColumn("rate", F.arrow_udf(rate, "double").asNondeterministic()("posteriors", "source_number"))

@@ -61,6 +61,11 @@ def test_without_labels_only_sources_are_mixed(spark, docs):
     assert list(by_source.values()) == pytest.approx([0.25] * 4, abs=0.001)
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark, model):
+    nameless = table(spark, [(None, prose(seed, 20), "a") for seed in range(1000)], source=pa.string())
+    assert 440 < draw_mixture(mixing_rates(nameless, model, Targets({}, size=0.5))).count() < 560
+
+
 def test_long_repeated_and_empty_texts(spark, model):
     rows = [(1, prose(1, 200_000), "a"), (2, "ba ke", "a"), (2, "ba ke", "a")]
     rated = mixing_rates(table(spark, rows, source=pa.string()), model, Targets({})).sort("doc_id").collect()
