@@ -44,7 +44,7 @@ def character_ngrams(texts: pa.Array) -> list[Ragged]:
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> TextClassifier:
     """Learn ``lang`` from ``text``. Rows with a null language or without a letter teach nothing."""
-    return fit_classifier(labelled.where(F.col("text").rlike(r"\p{L}")), "lang", character_ngrams, training)
+    return fit_classifier(labelled.where(_has_letter()), "lang", character_ngrams, training)
 
 
 def language(model: TextClassifier, text: Column | str = "text") -> Column:
@@ -65,5 +65,12 @@ def language(model: TextClassifier, text: Column | str = "text") -> Column:
 
 
 def keep_identified(docs: DataFrame, model: TextClassifier, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``language`` has a score above ``min_confidence``."""
-    return docs.where(language(model)["score"] > min_confidence)
+    """The rows of ``docs``, unchanged, whose ``language`` has a score above ``min_confidence``.
+
+    A model that saw no examples has no ground to reject a text, so then only rows without a letter go.
+    """
+    return docs.where(language(model)["score"] > min_confidence if model.labels else _has_letter())
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")

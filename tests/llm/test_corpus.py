@@ -13,7 +13,7 @@ from cartlake.llm import queries
 from cartlake.llm.__main__ import main
 from cartlake.llm.tables import read_table
 from cartlake.scratch import materialize
-from tests.llm import brute_force
+from tests.llm import brute_force, support
 from tests.support import assert_rows
 
 TABLES = ("documents", "benchmark", "labels")
@@ -124,6 +124,13 @@ def test_the_pipeline_takes_nulls_repeats_and_extra_columns(spark, tiny_export,
     assert all(row.text and (row.score, row.row, row.domain) == (1, 3, 4) for row in mixed)
 
 
+def test_a_corpus_without_language_labels_is_not_emptied(spark, tiny_export):
+    texts = [None, "", "12 + 34", "some words", "some words"]
+    docs = support.with_clashing_columns(support.corpus(spark, texts)).selectExpr("*", "string(NULL) AS lang")
+    kept = corpus_pipeline.identify_languages(spark, docs, tiny_export)
+    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [3, 4]
+
+
 @pytest.mark.parametrize("query", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tiny_export, tmp_path, query):
     for table in TABLES:
