@@ -1,6 +1,7 @@
 """From raw documents to a training mix: identify languages, deduplicate, decontaminate, redact, and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus's tables.
+No stage cuts a long text, no rows give no rows, and extra columns pass through unless the last stage sets them.
 Run it with ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
@@ -23,27 +24,41 @@ from cartlake.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that aren't clearly in one of the languages that the corpus is labelled with."""
+    """Drop documents that aren't clearly in one of the languages that the corpus is labelled with.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` is judged like any other, and so is each repeat of
+    a row. If no row has a ``lang``, every text with a letter stays.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies."""
+    """Keep the document with the lowest id of each group of near copies.
+
+    A row without words or without an id is a copy of nothing. Of rows with the same id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, verbatim or edited."""
+    """Drop documents that hold a benchmark item, verbatim or edited.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay, and an empty benchmark drops none.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags in place of personal data."""
+    """Put tags in place of personal data. Every row stays, with ``n_chars`` counted anew; null text stays null."""
     return redact_personal_data(docs, fit_scanner(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until sources and quality domains have their target shares of the tokens."""
+    """Drop and repeat documents until sources and quality domains have their target shares of the tokens.
+
+    Sets ``n_tokens``, ``rate``, ``copies`` and ``copy``. Null is a source like any other, a null or empty text has no
+    tokens, and repeated rows are drawn alike.
+    """
     return draw_mixture(mixing_rates(docs, quality_model(spark, sf_dir), TRAINING_MIX)).drop("posteriors")
 
 
