@@ -1,6 +1,7 @@
 """Finding copies of benchmark items in training text, verbatim or edited: seed, then align.
 
-Rare word trigrams join passages to items, and Smith-Waterman alignment decides which of the passages are copies.
+Word trigrams join passages to items, and Smith-Waterman alignment decides which of the passages are copies. A passage
+is spared the alignment only if a bound on its score proves that it is none.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,12 @@ class CopyRule:
     shortest_item: int = 5
     """Shorter items occur by chance and are never looked for."""
 
-    def least_scores(self, item_words: np.ndarray) -> np.ndarray:
-        words = np.minimum(item_words, np.clip(self.share * item_words, self.chance_words, self.always_words))
+    stock_words: int = 8
+    """Takes the place of a lower ``chance_words`` where no rare trigram is shared, as in a stock phrase."""
+
+    def least_scores(self, item_words: np.ndarray, rare: np.ndarray | bool = True) -> np.ndarray:
+        words = np.clip(self.share * item_words, self.chance_words, self.always_words)
+        words = np.minimum(item_words, np.where(rare, words, np.maximum(words, self.stock_words)))
         return np.where(item_words >= self.shortest_item, MATCH * words, np.inf)
 
 
@@ -60,9 +66,10 @@ def find_copies(
     alignment's end (``end_word``). Case and punctuation don't count. Null and empty texts match nothing, null ids are
     passed on, a repeated row's copies are listed once, other columns are ignored, and an empty table gives no rows.
 
-    A trigram is rare if it makes up at most ``rare_share`` of the corpus's, or is hardly more frequent than five others
-    near it in its item. So an item that has leaked a million times still has seeds. A benchmark of up to
-    ``broadcast_words`` goes to every task, and a larger one is joined by shuffle. That never changes the result.
+    Every shared trigram is a seed, so a copy is found however often it was made. Rarity matters only to a rule that
+    accepts less than its ``stock_words``. A trigram is rare if it makes up at most ``rare_share`` of the corpus's, or
+    is hardly more frequent than five others near it in its item. A benchmark of up to ``broadcast_words`` goes to
+    every task, and a larger one is joined by shuffle. That never changes the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), whole_text().alias("text"))
     with workspace(docs.sparkSession) as folder:
@@ -110,6 +117,19 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return int(best.max()), int(best.argmax())
 
 
+def score_bounds(items: Ragged, passages: Ragged) -> np.ndarray:
+    """For each pair of rows, a score that ``smith_waterman`` cannot exceed. No passage may be empty.
+
+    It is that of the passage's best stretch, if each word that occurs anywhere in the item is a match.
+    """
+    item_rows, rows = (np.repeat(np.arange(len(side)), side.sizes) for side in (items, passages))
+    shared = pc.is_in(pa.array(passages.values ^ rows), pa.array(items.values ^ item_rows))
+    gains = np.where(shared.to_numpy(zero_copy_only=False), MATCH, max(MISMATCH, GAP))
+    # Each row starts below all earlier totals, so the running minimum never reaches back into another row.
+    totals = np.cumsum(gains) - rows * MATCH * len(gains)
+    return np.maximum.reduceat(totals - np.minimum.accumulate(totals - gains), passages.bounds[:-1]).clip(0)
+
+
 def _text_hash() -> Column:
     return F.xxhash64(F.col("text").cast("string"))
 
@@ -127,13 +147,15 @@ def _copies(batches: Iterator[pa.RecordBatch], rule: CopyRule) -> Iterator[pa.Re
     """The seeded passages that align well enough with their items."""
     for runs in batches:
         parts, passages = Ragged.from_arrow(runs["part"]), Ragged.from_arrow(runs["passage"])
-        alignments = [smith_waterman(parts[run], passages[run]) for run in range(len(runs))]
-        scores, ends = np.array(alignments, np.int32).reshape(-1, 2).T
         item_words = runs["item_words"].to_numpy()
+        least = rule.least_scores(item_words, runs["rare"].to_numpy(zero_copy_only=False))
+        scores, ends = np.zeros((2, len(runs)), np.int32)
+        for run in np.flatnonzero(score_bounds(parts, passages) >= least):
+            scores[run], ends[run] = smith_waterman(parts[run], passages[run])
         aligned = {
             **{key: runs[key] for key in ("doc_id", "text_hash", "item_id")},
             "score": scores,
             "similarity": scores / (MATCH * item_words),
             "end_word": ends + runs["start"].to_numpy().astype(np.int32),
         }
-        yield pa.record_batch(aligned).filter(scores >= rule.least_scores(item_words))
+        yield pa.record_batch(aligned).filter(scores >= least)

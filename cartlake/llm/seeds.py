@@ -1,8 +1,9 @@
-"""Joining the passages of a corpus to the benchmark items with which they share rare word trigrams.
+"""Joining the passages of a corpus to the benchmark items with which they share word trigrams.
 
-One scan counts how often each trigram of the benchmark occurs in the corpus, and the rare ones become *seeds*. A
-second scan joins the documents to the seeds. Nearby hits of one item in one document form a *run*, which marks out a
-passage of the document and a part of the item.
+One scan counts how often each trigram of the benchmark occurs in the corpus. All that occur become *seeds*, and the
+rare ones are marked. A second scan joins the documents to the seeds. Nearby hits of one item in one document form a
+*run*, which marks out a passage of the document and a part of the item. So a document has the same runs however often
+other documents repeat its words.
 
 A benchmark that is checked to be small is the hashed side of that join in every task, and no text is shuffled. A
 larger one is joined by shuffle, behind a sieve. Both ways give the same rows.
@@ -10,16 +11,20 @@ larger one is joined by shuffle, behind a sieve. Both ways give the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from cartlake.llm.batches import map_texts, whole_text
+from cartlake.llm.batches import map_texts, slices, whole_text
 from cartlake.llm.ragged import Ragged, consecutive, run_starts
 from cartlake.llm.sieve import Sieve
 from cartlake.llm.words import bare_words, ngrams
@@ -29,8 +34,7 @@ from cartlake.scratch import materialize, materialize_measuring
 SEED_WORDS = 3
 BROADCAST_WORDS = 2**20
 
-# Of any six trigrams within 32 words of an item, the rarest is a seed. So a copy that leaves that many intact, as
-# eight words in a row do, is found however often it was made.
+# Of any six trigrams within 32 words of an item, the rarest counts as rare: so many together are no stock phrase.
 _INTACT_TRIGRAMS, _NEARBY_WORDS = 6, 32
 
 # So few occurrences are rare in any corpus.
@@ -39,8 +43,12 @@ _RARE_COUNT = 10
 # How far apart the hits of a run may be, and how many words of an item beyond its outermost seeds belong to its part.
 _REACH = 64
 
+# A phrase that many items share has a hit for each of them, so a slice of texts is worked through in portions.
+_HITS_AT_ONCE, _WORDS_AT_ONCE = 2**18, 2**19
+
 _PASSAGE_SCHEMA = """
-    doc_id long, text_hash long, item_id long, item_words long, start long, part array<long>, passage array<long>
+    doc_id long, text_hash long, item_id long, item_words long, rare boolean,
+    start long, part array<long>, passage array<long>
 """
 
 
@@ -50,15 +58,16 @@ def seeded_passages(
     """One row for each run in ``texts`` (``doc_id``, ``text_hash``, ``text``). It reads tables in ``folder``.
 
     Beside the two keys, it has ``item_id``, the item's length as ``item_words``, the word hashes of its ``part`` and
-    of the ``passage``, and the number of words before the passage as ``start``.
+    of the ``passage``, the number of words before the passage as ``start``, and whether any seed is ``rare``.
     """
     item_texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     hashed = map_texts(item_texts, _item_hashes, "item_id long, words array<long>, trigrams array<long>")
     numbered = hashed.where("size(trigrams) > 0").withColumn("item", F.monotonically_increasing_id())
     items, size = materialize_measuring(numbered, folder, words="coalesce(sum(size(words)), 0)")
-    seeds = _rare_trigrams(texts, items, size.words, rare_share, folder)
+    seeds = _seeds(texts, items, size.words, rare_share, folder)
     if size.words <= broadcast_words:
-        return map_texts(texts, _SeedTable.of(items, seeds).passages, _PASSAGE_SCHEMA)
+        schema = to_arrow_schema(DataType.fromDDL(_PASSAGE_SCHEMA))
+        return texts.mapInArrow(partial(_SeedTable.of(items, seeds).passages, schema=schema), _PASSAGE_SCHEMA)
     runs = materialize(_shuffled_runs(texts, seeds, Sieve.of(seeds, "trigram", size.words), folder), folder)
     return _shuffled_passages(texts, items, runs)
 
@@ -76,8 +85,8 @@ def _tallies(docs: pa.RecordBatch, sieve: Sieve) -> list:
     return [pa.concat_arrays([pa.array(passed), pa.nulls(1, pa.int64())]), np.append(counts, others)]
 
 
-def _rare_trigrams(texts: DataFrame, items: DataFrame, words: int, rare_share: float, folder: str) -> DataFrame:
-    """Each seed as a ``trigram``, with each ``item`` that has it and its ``first`` and ``last`` position there."""
+def _seeds(texts: DataFrame, items: DataFrame, words: int, rare_share: float, folder: str) -> DataFrame:
+    """Each seed as a ``trigram`` of an ``item``: its ``first`` and ``last`` position, and whether it is ``rare``."""
     places = items.selectExpr("item", "posexplode(trigrams) AS (position, trigram)")
     tally = partial(_tallies, sieve=Sieve.of(places, "trigram", words))
     tallies = map_texts(texts.select("text"), tally, "trigram long, count long")
@@ -89,16 +98,17 @@ def _rare_trigrams(texts: DataFrame, items: DataFrame, words: int, rare_share: f
     peers = f"size(filter(nearby, other -> other >= count - {int(_RARE_COUNT + rare_share * corpus.trigrams)}))"
     seeds = (
         counted.withColumn("nearby", F.collect_list("count").over(around))
-        .where(f"count > 0 AND {peers} >= least(size(nearby), {_INTACT_TRIGRAMS})")
+        .where("count > 0")
+        .withColumn("rare", F.expr(f"{peers} >= least(size(nearby), {_INTACT_TRIGRAMS})"))
         .groupBy("trigram", "item")
-        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"), F.max("rare").alias("rare"))
     )
     return materialize(seeds, folder)
 
 
 @dataclass(frozen=True)
 class _SeedTable:
-    """A small benchmark's items, and for each seed the rows (item, first position, last position) of its places."""
+    """A small benchmark's items, and for each seed the rows (item, first and last position, rare) of its places."""
 
     item_ids: pa.Array
     items: Ragged
@@ -108,8 +118,8 @@ class _SeedTable:
     @classmethod
     def of(cls, items: DataFrame, seeds: DataFrame) -> _SeedTable:
         numbers, item_ids, words = items.select("item", "item_id", "words").toArrow()
-        trigrams, owners, firsts, lasts = (column.to_numpy() for column in seeds.toArrow().sort_by("trigram"))
-        places = np.column_stack([pd.Index(numbers.to_numpy()).get_indexer(owners), firsts, lasts])
+        trigrams, owners, *details = (column.to_numpy() for column in seeds.toArrow().sort_by("trigram"))
+        places = np.column_stack([pd.Index(numbers.to_numpy()).get_indexer(owners), *details])
         starts = run_starts(trigrams)
         return cls(
             item_ids.combine_chunks(),
@@ -118,32 +128,48 @@ class _SeedTable:
             Ragged(places, np.append(starts, len(places))),
         )
 
-    def passages(self, docs: pa.RecordBatch) -> list:
-        words = bare_words(docs["text"])
-        rows, items, opening, closing, first, last = self._runs(ngrams(words, SEED_WORDS))
+    def passages(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
+            words = bare_words(docs["text"])
+            for runs in map(_runs, self._hits(ngrams(words, SEED_WORDS))):
+                _, _, opening, closing, first, last, _ = runs.T
+                most_words = closing - opening + last - first + 2 * SEED_WORDS + 6 * _REACH
+                for portion in np.split(runs, run_starts(np.cumsum(most_words) // _WORDS_AT_ONCE)[1:]):
+                    yield pa.record_batch(self._excerpts(docs, words, portion), schema=schema)
+
+    def _excerpts(self, docs: pa.RecordBatch, words: Ragged, runs: np.ndarray) -> list:
+        rows, items, opening, closing, first, last, rare = runs.T
         parts = self.items.excerpts(items, np.maximum(first - _REACH, 0), last + SEED_WORDS + _REACH)
         margins = 2 * np.minimum(parts.sizes, _REACH)
         starts = np.maximum(opening - margins, 0)
         passages = words.excerpts(rows, starts, closing + SEED_WORDS + margins)
         keys = docs.select(["doc_id", "text_hash"]).take(rows).columns
         item_ids, item_words = self.item_ids.take(items), self.items.sizes[items]
-        return [*keys, item_ids, item_words, starts, parts.to_arrow(), passages.to_arrow()]
+        return [*keys, item_ids, item_words, rare > 0, starts, parts.to_arrow(), passages.to_arrow()]
 
-    def _runs(self, trigrams: Ragged) -> tuple[np.ndarray, ...]:
-        """Each run's document and item, its outermost hits in the document, and those in the item."""
+    def _hits(self, trigrams: Ragged) -> Iterator[np.ndarray]:
+        """Rows (document, item, position, first, last, rare), in portions that hold whole documents."""
         seeds = self.trigrams.get_indexer(trigrams.values)
         at = np.flatnonzero(seeds >= 0)
         first_places = self.places.bounds[seeds[at]]
         counts = self.places.bounds[seeds[at] + 1] - first_places
-        places, at = self.places.values[consecutive(first_places, counts)], np.repeat(at, counts)
         rows = trigrams.rows_at(at)
-        hits = np.column_stack([rows, places[:, 0], at - trigrams.bounds[rows], places[:, 1:]])
-        hits = hits[np.lexsort([hits[:, 2], hits[:, 1], hits[:, 0]])]
-        steps = np.diff(hits[:, :3], axis=0, prepend=-1)
-        opens = np.flatnonzero(steps[:, :2].any(axis=1) | (steps[:, 2] > _REACH))
-        rows, items, opening, first, _ = np.minimum.reduceat(hits, opens).T
-        _, _, closing, _, last = np.maximum.reduceat(hits, opens).T
-        return rows, items, opening, closing, first, last
+        found = np.column_stack([rows, at - trigrams.bounds[rows]])
+        in_earlier_rows = (np.cumsum(counts) - counts)[np.searchsorted(rows, rows)]
+        for start, end in pairwise([*run_starts(in_earlier_rows // _HITS_AT_ONCE), len(at)]):
+            places = self.places.values[consecutive(first_places[start:end], counts[start:end])]
+            documents, positions = np.repeat(found[start:end], counts[start:end], axis=0).T
+            yield np.column_stack([documents, places[:, 0], positions, places[:, 1:]])
+
+
+def _runs(hits: np.ndarray) -> np.ndarray:
+    """Each run's document and item, its outermost hits in the document, those in the item, and whether one is rare."""
+    hits = hits[np.lexsort([hits[:, 2], hits[:, 1], hits[:, 0]])]
+    steps = np.diff(hits[:, :3], axis=0, prepend=-1)
+    opens = np.flatnonzero(steps[:, :2].any(axis=1) | (steps[:, 2] > _REACH))
+    rows, items, opening, first, _, _ = np.minimum.reduceat(hits, opens).T
+    _, _, closing, _, last, rare = np.maximum.reduceat(hits, opens).T
+    return np.column_stack([rows, items, opening, closing, first, last, rare])
 
 
 def _with_row(texts: DataFrame) -> DataFrame:
@@ -170,6 +196,7 @@ def _shuffled_runs(texts: DataFrame, seeds: DataFrame, sieve: Sieve, folder: str
             F.max("position").alias("closing"),
             F.min("first").alias("first"),
             F.max("last").alias("last"),
+            F.max("rare").alias("rare"),
         )
     )
 
@@ -190,6 +217,7 @@ def _shuffled_passages(texts: DataFrame, items: DataFrame, runs: DataFrame) -> D
             "row",
             "item_id",
             "bigint(size(words)) AS item_words",
+            "rare",
             "part",
             f"greatest(opening - {margin}, 0) AS start",
             f"closing + {SEED_WORDS} + {margin} AS end",
@@ -198,5 +226,5 @@ def _shuffled_passages(texts: DataFrame, items: DataFrame, runs: DataFrame) -> D
     seeded = _with_row(texts).join(runs.select("row").distinct(), "row", "semi")
     words = map_texts(seeded, with_words, "row long, doc_id long, text_hash long, words array<long>")
     return words.join(parts, "row").selectExpr(
-        "doc_id", "text_hash", "item_id", "item_words", "start", "part", f"{excerpt('start', 'end')} AS passage"
+        "doc_id", "text_hash", "item_id", "item_words", "rare", "start", "part", f"{excerpt('start', 'end')} AS passage"
     )

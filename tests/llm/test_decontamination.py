@@ -14,8 +14,10 @@ from cartlake.llm.decontamination import (
     contamination_report,
     decontaminate,
     find_copies,
+    score_bounds,
     smith_waterman,
 )
+from cartlake.llm.ragged import Ragged
 from cartlake.llm.sieve import Sieve
 from cartlake.llm.words import bare_words
 from tests.llm.support import corpus, edited, prose, table, with_clashing_columns
@@ -43,6 +45,14 @@ def test_alignment_equals_the_cell_by_cell_matrix(item, passage):
     assert smith_waterman(np.array(item), np.array(passage))[0] == cells.max()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(WORDS, WORDS.filter(len)), min_size=1, max_size=5))
+def test_no_alignment_exceeds_its_bound(pairs):
+    items, passages = (Ragged.of_sizes(np.array(sum(side, []), int) << 8, list(map(len, side))) for side in zip(*pairs))
+    for row, bound in enumerate(score_bounds(items, passages)):
+        assert smith_waterman(items[row], passages[row])[0] <= bound <= MATCH * np.isin(passages[row], items[row]).sum()
+
+
 def test_verbatim_edited_and_partial_copies_are_found_and_others_are_not(spark):
     words = ITEMS[3].split()
     texts = [
@@ -67,6 +77,28 @@ def test_an_edited_copy_in_a_third_of_all_documents_still_has_seeds(spark):
     assert find_copies(corpus(spark, texts), benchmark(spark, ITEMS)).count() == 100
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 2**20])
+def test_widely_repeated_copies_with_few_intact_trigrams_are_found(spark, broadcast_words):
+    # Edits made up for the test. They leave four trigrams, five, and a single one.
+    edits = [(15, {3, 7, 11}), (20, {3, 7, 11, 15, 19}), (15, {3, 6, 9, 12})]
+    items = [prose(300 + number, size) for number, (size, _) in enumerate(edits)]
+    copies = [
+        " ".join("other" if place in replaced else word for place, word in enumerate(item.split()))
+        for item, (_, replaced) in zip(items, edits)
+    ]
+    docs = corpus(spark, [within(copies[seed % 3], 2000 + seed) for seed in range(300)])
+    found = find_copies(docs, benchmark(spark, items), broadcast_words=broadcast_words).collect()
+    expected = [(doc, doc % 3, [21, 26, 18][doc % 3]) for doc in range(300)]
+    assert sorted((row.doc_id, row.item_id, row.score) for row in found) == expected
+
+
+def test_copies_are_found_among_the_hits_of_a_phrase_that_all_items_share(spark):
+    items = [f"which of the following {prose(5000 + number, 20)}" for number in range(500)]
+    texts = [f"{prose(seed, 20)} {'which of the following' if seed % 7 else items[seed]}" for seed in range(300)]
+    found = find_copies(corpus(spark, texts).coalesce(1), benchmark(spark, items)).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(doc, doc) for doc in range(0, 300, 7)]
+
+
 def test_a_stock_phrase_of_an_item_is_no_seed(spark):
     texts = [within("which of the following", 2000 + seed) for seed in range(50)]
     items, anything_counts = benchmark(spark, [f"which of the following {ITEMS[0]}"]), CopyRule(0, 1, 1)
