@@ -4,38 +4,42 @@ A classifier gives each document a probability for each domain, and its tokens c
 proportions. They count wholly towards its source. Projected gradient descent then fits one rate per document, from
 0 to a maximum, so that the expected token totals meet the targets in the least-squares sense.
 
-Each step is one Spark aggregation of the totals. A document's rate follows from its memberships and the short list
-of past steps, so tasks work it out afresh and no table of rates is rewritten or joined.
+Every source has its target and its past steps in a Spark table, and only the terms of the domains are collected. Each
+step joins that table to the documents and adds up their tokens by source. A document's rate follows from its
+probabilities and the short lists of past steps, so tasks work it out afresh and no table of rates is rewritten.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import per_text, summed
 from cartlake.llm.classifier import TextClassifier, Training, fit_classifier_by_id
 from cartlake.llm.ragged import Ragged
+from cartlake.llm.tables import workspace
 from cartlake.llm.words import spaced_words
-from cartlake.scratch import materialize
+from cartlake.operators.joins import null_safe_lookup
+from cartlake.scratch import materialize, materialize_measuring, temporary_folder
 
 log = logging.getLogger(__name__)
 
-# So many of the largest sources get a share of their own when none are named. The others share one.
-MOST_SOURCES = 200
-
 # A domain shows in a few telling words among very many, so the model is kept sparse.
 DOMAIN_TRAINING = Training(epochs=4, learning_rate=10, l1=0.2)
 
-# Keeps a step finite where two domains can hardly be told apart, or a source is all but empty.
+# Keeps a step finite where two domains can hardly be told apart, or a domain from a source. For a source it is
+# relative to its tokens, so that a tiny one moves as fast as a large one.
 _RIDGE = 1e-5
 
+_SOURCES_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -55,36 +59,44 @@ class Targets:
 
     max_rate: float = 4.0
     tolerance: float = 1e-3
+    """How far a domain may miss its target, as a share of the mixture, and a source, as a share of that target."""
+
     max_steps: int = 100
 
 
 @dataclass(frozen=True)
 class _Descent:
-    """Accelerated projected gradient descent after some steps. A step says how much each share is in excess."""
+    """Accelerated projected gradient descent after some steps. A step says how much each domain is in excess.
+
+    The sources' part is a table with a row per ``source``: its ``tokens``, their mean posteriors as ``centre``, the
+    mean rate that is ``wanted``, the ``excess`` over that, the same with momentum as ``ahead``, and its own ``steps``.
+    """
 
     targets: Targets
     domains: int
-    sources: int
     steps: tuple[np.ndarray, ...] = ()
 
-    def memberships(self, posteriors: pa.Array, source_numbers: pa.Array) -> np.ndarray:
-        soft = posteriors.flatten().to_numpy().reshape(len(posteriors), self.domains)
-        return np.hstack([soft, np.eye(self.sources)[source_numbers.to_numpy()]])
+    @property
+    def first_rate(self) -> float:
+        return float(min(self.targets.size, self.targets.max_rate))
 
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        rates = ahead = np.full(len(memberships), min(self.targets.size, self.targets.max_rate), float)
-        for number, step in enumerate(self.steps):
-            projected = np.clip(ahead - memberships @ step, 0, self.targets.max_rate)
-            rates, ahead = projected, projected + _momentum(number) * (projected - rates)
-        return rates
+    def rate(self) -> Column:
+        """The rate of a document that is joined to its source's row."""
 
-    def token_totals(self, docs: pa.RecordBatch) -> np.ndarray:
-        memberships = self.memberships(docs["posteriors"], docs["source_number"])
-        return (docs["n_tokens"].to_numpy() * self.rates(memberships)) @ memberships
+        def replay(posteriors: pa.Array, centres: pa.Array, source_steps: pa.Array) -> pa.Array:
+            leanings = _matrix(posteriors, self.domains) - _matrix(centres, self.domains)
+            rates = ahead = np.full(len(leanings), self.first_rate)
+            for number, (step, own) in enumerate(zip(self.steps, _matrix(source_steps, len(self.steps)).T)):
+                projected = np.clip(ahead - leanings @ step - own, 0, self.targets.max_rate)
+                rates, ahead = projected, projected + _momentum(number) * (projected - rates)
+            return pa.array(rates)
+
+        return F.arrow_udf(replay, "double").asNondeterministic()("posteriors", "centre", "steps")
 
     def token_overlaps(self, docs: pa.RecordBatch) -> np.ndarray:
-        memberships = self.memberships(docs["posteriors"], docs["source_number"])
-        return (docs["n_tokens"].to_numpy() * memberships.T) @ memberships
+        """The overlaps of the domains, less the part that the sources account for."""
+        posteriors, centres = (_matrix(docs[name], self.domains) for name in ("posteriors", "centre"))
+        return (docs["n_tokens"].to_numpy() * (posteriors - centres).T) @ posteriors
 
 
 def word_terms(texts: pa.Array) -> list[Ragged]:
@@ -113,16 +125,10 @@ def mixing_rates(docs: DataFrame, model: TextClassifier, targets: Targets, seed:
 
     description = per_text(describe, "text", "struct<n_tokens: long, posteriors: array<double>>").alias("description")
     draw = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**32)) / 2**32).alias("draw")
-    described = materialize(
-        docs.select(F.struct("*").alias("doc"), draw, description).select("doc", "draw", "description.*")
-    )
-    named = _named_sources(described, targets)
-    source_number = F.array_position(F.lit(named).cast("array<string>"), F.col("doc.source"))
-    numbered = described.withColumn("source_number", F.coalesce(source_number, F.lit(0)))
-    descent = _fit(numbered.drop("doc"), model.labels, [None, *named], targets)
-
-    def rate(posteriors: pa.Array, source_numbers: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(descent.memberships(posteriors, source_numbers)))
+    rows = docs.select(F.struct("*").alias("doc"), _mixed_source(targets).alias("source"), draw, description)
+    described = materialize(rows.select("doc", "source", "draw", "description.*"))
+    with workspace(docs.sparkSession) as folder:
+        descent, sources = _fit(materialize(described.drop("doc"), folder), model.labels, targets, folder)
 
     added = {
         "n_tokens": F.col("n_tokens"),
@@ -131,7 +137,7 @@ def mixing_rates(docs: DataFrame, model: TextClassifier, targets: Targets, seed:
         "copies": F.floor(F.col("rate") + F.col("draw")),
     }
     own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    rated = numbered.withColumn("rate", F.arrow_udf(rate, "double").asNondeterministic()("posteriors", "source_number"))
+    rated = _with_source_rows(described, sources).withColumn("rate", descent.rate())
     return rated.select(*own, *[column.alias(name) for name, column in added.items()])
 
 
@@ -144,11 +150,35 @@ def _momentum(step_number: int) -> float:
     return step_number / (step_number + 3)
 
 
-def _named_sources(described: DataFrame, targets: Targets) -> list[str]:
-    if targets.sources is not None:
-        return sorted(source for source in targets.sources if source is not None)
-    tokens = described.groupBy(F.col("doc.source").alias("source")).agg(F.sum("n_tokens").alias("tokens")).dropna()
-    return [row.source for row in tokens.orderBy(F.desc("tokens"), "source").take(MOST_SOURCES)]
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), width)
+
+
+def _per_domain(expression: str, domains: int) -> str:
+    """An array in Spark SQL, with each domain's number in place of the ``{0}`` of ``expression``."""
+    return f"CAST(array({', '.join(map(expression.format, range(domains)))}) AS array<double>)"
+
+
+def _with_source_rows(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    return null_safe_lookup(docs, sources, "source", spread_by="draw")
+
+
+def _mixed_source(targets: Targets) -> Column:
+    """The source whose target a document counts towards."""
+    source = F.col("source").cast("string")
+    if targets.sources is None:
+        return source
+    return F.when(source.isin([name for name in targets.sources if name is not None]), source)
+
+
+def _source_weight(targets: Targets, all_tokens: int) -> Column:
+    if targets.sources is None:
+        return (F.col("tokens") / all_tokens) ** targets.source_exponent
+    if any(weight < 0 for weight in targets.sources.values()):
+        raise ValueError("A target weight is negative")
+    named = {name: float(weight) for name, weight in targets.sources.items() if name is not None}
+    weights = F.map_from_arrays(F.lit([*named]).cast("array<string>"), F.lit([*named.values()]).cast("array<double>"))
+    return F.coalesce(F.try_element_at(weights, "source"), F.lit(float(targets.sources.get(None, 0))))
 
 
 def _wanted_shares(weights: Sequence[float], present: np.ndarray) -> np.ndarray:
@@ -159,37 +189,115 @@ def _wanted_shares(weights: Sequence[float], present: np.ndarray) -> np.ndarray:
     return usable / usable.sum() if usable.any() else present
 
 
-def _fit(docs: DataFrame, domains: list[str], sources: list[str | None], targets: Targets) -> _Descent:
-    """Descend until every share is within the tolerance, or no longer moves.
+def _first_sources(docs: DataFrame, descent: _Descent, folder: str) -> tuple[DataFrame, Row]:
+    """The table of sources before any step, and its totals. If all weights are zero, the present shares stay."""
+    centre = f"coalesce(try_divide(sum(n_tokens * posteriors[{{0}}]), sum(n_tokens) * {1 + _RIDGE}D), 0)"
+    by_source = docs.groupBy("source").agg(
+        F.sum("n_tokens").alias("tokens"), F.expr(_per_domain(centre, descent.domains)).alias("centre")
+    )
+    sources, corpus = materialize_measuring(by_source, folder, tokens="coalesce(sum(tokens), 0)", sources="count(*)")
+    weight = F.when(F.col("tokens") > 0, _source_weight(descent.targets, max(corpus.tokens, 1)))
+    all_weights = sources.agg(F.sum(weight)).first()[0]
+    growth = F.try_divide(weight / all_weights * corpus.tokens, "tokens") if all_weights else F.lit(1.0)
+    wanted = F.when(F.col("tokens") > 0, descent.targets.size * growth).otherwise(descent.first_rate)
+    excess = descent.first_rate - wanted
+    columns = {"wanted": wanted, "excess": excess, "ahead": excess, "steps": F.array().cast("array<double>")}
+    return materialize_measuring(
+        sources.withColumns(columns).coalesce(corpus.sources // _SOURCES_PER_TASK + 1),
+        folder,
+        sources="count(*)",
+        tokens="coalesce(sum(tokens), 0)",
+        domain_tokens=_per_domain(f"sum(tokens * centre[{{0}}]) * {1 + _RIDGE}D", descent.domains),
+        **_source_measures(descent),
+    )
 
-    The squares are weighted by the inverse overlap of the memberships. That makes 1 the longest safe step for all
-    shares at once, however small a source is and however much two domains blur.
-    """
-    descent, width = _Descent(targets, len(domains), len(sources)), len(domains) + len(sources)
-    overlaps = summed(docs, descent.token_overlaps, (width, width))
-    tokens = overlaps[len(domains) :].sum(axis=0)
-    all_tokens = tokens[len(domains) :].sum()
-    if not all_tokens:
-        return descent
-    domain_shares, source_shares = np.split(tokens / all_tokens, [len(domains)])
-    if targets.sources is None:
-        source_weights = source_shares**targets.source_exponent
-    else:
-        source_weights = [targets.sources.get(source, 0) for source in sources]
-    wanted = targets.size * np.append(
-        _wanted_shares([targets.domains.get(domain, 0) for domain in domains], domain_shares),
-        _wanted_shares(source_weights, source_shares),
+
+def _relative(amount: str, descent: _Descent) -> str:
+    """An amount of a source's rate as a share of the wanted rate, or of the first rate if none is wanted."""
+    return f"abs({amount}) / IF(wanted > 0, wanted, {descent.first_rate or 1.0}D)"
+
+
+def _source_measures(descent: _Descent) -> dict[str, str]:
+    """Aggregates for the source that is furthest from its target, and for the sources' excess tokens by domain."""
+    return {
+        "miss": f"max({_relative('excess', descent)})",
+        "worst": f"max_by(source, {_relative('excess', descent)})",
+        "surplus": _per_domain("sum(tokens * excess * centre[{0}])", descent.domains),
+    }
+
+
+def _next_sources(
+    docs: DataFrame, sources: DataFrame, descent: _Descent, tasks: int, folder: str
+) -> tuple[DataFrame, Row]:
+    """The table of sources after the last step of ``descent``, and its totals."""
+    steps = F.array_append("steps", F.col("ahead") / (1 + _RIDGE))
+    totals = (
+        _with_source_rows(docs, sources)
+        .withColumn("steps", steps)
+        .withColumn("kept", F.col("n_tokens") * descent.rate())
+        .groupBy(F.col("source").alias("name"))
+        .agg(
+            F.sum("kept").alias("kept"),
+            F.expr(_per_domain("sum(kept * posteriors[{0}])", descent.domains)).alias("by_domain"),
+        )
+    )
+    reached = F.expr("coalesce(try_divide(kept, tokens) - wanted, 0)")
+    change = reached - F.col("excess")
+    ahead = reached + _momentum(len(descent.steps) - 1) * change
+    stepped = (
+        totals.join(sources.drop("by_domain"), F.expr("name <=> source"))
+        .withColumns({"steps": steps, "excess": reached, "ahead": ahead, "change": change})
+        .drop("name", "kept")
+    )
+    is_off = f"{_relative('excess', descent)} > {float(descent.targets.tolerance)}D"
+    return materialize_measuring(
+        stepped.coalesce(tasks),
+        folder,
+        domain_tokens=_per_domain("sum(by_domain[{0}])", descent.domains),
+        movement=f"max(IF({is_off}, {_relative('change', descent)}, 0))",
+        **_source_measures(descent),
     )
 
-    weighting = np.linalg.inv(overlaps / all_tokens + _RIDGE * np.eye(width))
-    excess = ahead = min(targets.size, targets.max_rate) * tokens / all_tokens - wanted
-    tolerance, movement = targets.tolerance * targets.size, np.inf
-    while np.abs(excess).max() > tolerance and movement > tolerance / 100 and len(descent.steps) < targets.max_steps:
-        momentum = _momentum(len(descent.steps))
-        descent = replace(descent, steps=(*descent.steps, weighting @ ahead))
-        reached = summed(docs, descent.token_totals, (width,)) / all_tokens - wanted
-        excess, ahead, movement = reached, reached + momentum * (reached - excess), np.abs(reached - excess).max()
-    if np.abs(excess).max() > tolerance:
+
+def _fit(docs: DataFrame, domains: list[str], targets: Targets, folder: str) -> tuple[_Descent, DataFrame]:
+    """Descend until every share is within the tolerance, or no longer moves. The table of sources outlives ``folder``.
+
+    The squares are weighted by the inverse overlap of the memberships. That makes 1 the longest safe step for all
+    shares at once, however small a source is and however much two domains blur. Sources don't overlap each other, so
+    they are eliminated one by one, and only a matrix of the domains (the Schur complement) is inverted.
+    """
+    descent = _Descent(targets, len(domains))
+    sources, corpus = _first_sources(docs, descent, folder)
+    if not corpus.tokens:
+        return descent, materialize(sources)
+    shares = np.array(corpus.domain_tokens) / corpus.tokens
+    wanted = targets.size * _wanted_shares([targets.domains.get(domain, 0) for domain in domains], shares)
+    centred = _with_source_rows(docs, sources).select("n_tokens", "posteriors", "centre")
+    overlaps = summed(centred, descent.token_overlaps, (len(domains), len(domains)))
+    weighting = np.linalg.inv(overlaps / corpus.tokens + _RIDGE * np.eye(len(domains)))
+
+    excess = descent.first_rate * shares - wanted
+    own_excess = ahead = excess - np.array(corpus.surplus) / corpus.tokens
+    totals, moving = corpus, True
+    tolerance, tasks = targets.tolerance * targets.size, corpus.sources // _SOURCES_PER_TASK + 1
+    with ExitStack() as last_table:
+        while moving and len(descent.steps) < targets.max_steps:
+            if (np.abs(excess) <= tolerance).all() and totals.miss <= targets.tolerance:
+                break
+            momentum = _momentum(len(descent.steps))
+            descent = replace(descent, steps=(*descent.steps, weighting @ ahead))
+            # A step's table goes once the next is written.
+            with last_table.pop_all():
+                step_folder = last_table.enter_context(temporary_folder(docs.sparkSession))
+                sources, totals = _next_sources(docs, sources, descent, tasks, step_folder)
+            reached = np.array(totals.domain_tokens) / corpus.tokens - wanted
+            moving = (np.abs(reached - excess) > tolerance / 100).any() or totals.movement > targets.tolerance / 100
+            own = reached - np.array(totals.surplus) / corpus.tokens
+            excess, own_excess, ahead = reached, own, own + momentum * (own - own_excess)
+        sources = materialize(sources)
+    if (np.abs(excess) > tolerance).any():
         worst = np.abs(excess).argmax()
-        log.warning("The share of %r misses its target by %+.4f", [*domains, *sources][worst], excess[worst])
-    return descent
+        log.warning("The share of %r misses its target by %+.4f", domains[worst], excess[worst])
+    if totals.miss > targets.tolerance:
+        log.warning("The source %r misses its target by %.2f%% of it", totals.worst, 100 * totals.miss)
+    return descent, sources

@@ -61,6 +61,29 @@ def test_without_labels_only_sources_are_mixed(spark, docs):
     assert list(by_source.values()) == pytest.approx([0.25] * 4, abs=0.001)
 
 
+def test_a_thousand_equal_sources_keep_their_shares(spark, model):
+    hosts = table(spark, [(n, prose(n, 20), f"host{n % 1000}") for n in range(2000)], source=pa.string())
+    rows = mixing_rates(hosts, model, Targets({})).collect()
+    by_source = shares(rows, lambda row: row.source, lambda row: row.rate)
+    assert list(by_source.values()) == pytest.approx([0.001] * 1000, rel=0.001)
+
+
+@pytest.mark.parametrize("by_shuffle", [False, True])
+def test_each_source_of_a_long_tail_reaches_its_own_target(spark, model, request, by_shuffle):
+    if by_shuffle:
+        request.getfixturevalue("like_a_cluster")
+    sources = [*(f"host{number}" for number in range(1000)), *["hot"] * 500, None]
+    texts = [(source, 20 + n % 40, syllables) for n, source in enumerate(sources) for syllables in SYLLABLES.values()]
+    rows = [(n, prose(n, size, syllables), source) for n, (source, size, syllables) in enumerate(texts)]
+    targets = Targets({"law": 0.4, "news": 0.3, "code": 0.3})
+    rated = mixing_rates(table(spark, rows, source=pa.string()), model, targets).collect()
+    roots = {source: share**0.5 for source, share in shares(rated, lambda row: row.source, lambda row: 1).items()}
+    expected = {source: root / sum(roots.values()) for source, root in roots.items()}
+    assert shares(rated, lambda row: row.source, lambda row: row.rate) == pytest.approx(expected, rel=0.001)
+    by_domain = {name: shares(rated, bool, lambda row: row.rate * row.posteriors[name])[True] for name in SYLLABLES}
+    assert by_domain == pytest.approx(targets.domains, abs=0.001)
+
+
 def test_rows_without_an_id_are_drawn_one_by_one(spark, model):
     nameless = table(spark, [(None, prose(seed, 20), "a") for seed in range(1000)], source=pa.string())
     assert 440 < draw_mixture(mixing_rates(nameless, model, Targets({}, size=0.5))).count() < 560
