@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # DuckDB's names for the Spark types whose name differs by more than case.
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -68,6 +70,28 @@ def assert_scalable_plan(result: DataFrame) -> None:
         assert operator not in plan
 
 
+def shuffle_sizes(result: DataFrame) -> list[float]:
+    """Run a plan, and return the uncompressed bytes of each of its shuffles."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w)", plan)
+    return [float(number) * 1024 ** "BKMG".index(unit) for number, unit in sizes]
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[float]]:
+    """Gather the ``shuffle_sizes`` of every table that is stored meanwhile, intermediate ones too."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        sizes.extend(shuffle_sizes(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", measure_and_write):
+        yield sizes
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
