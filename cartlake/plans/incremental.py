@@ -94,24 +94,27 @@ class CurrentFact:
 
     def apply(self, updates: DataFrame) -> Partitions:
         """Merge one batch, and return the months that it rewrote. Child tables are read only for new orders."""
+        with temporary_folder(self.lake.spark) as folder:
 
-        def with_rollups(new: DataFrame) -> DataFrame:
-            return star.join_rollups(new, *self._rollups(gold.ROLLUPS, new.select("order_id")))
+            def with_rollups(new: DataFrame) -> DataFrame:
+                return star.join_rollups(new, *self._rollups(gold.ROLLUPS, new.select("order_id"), folder))
 
-        return self.table.merge(self._own_columns(winning_updates(updates)), with_rollups)
+            return self.table.merge(self._own_columns(winning_updates(updates)), with_rollups)
 
     def recount(self, children: Iterable[str], order_ids: DataFrame) -> Partitions:
         """Work out anew what some child tables add up to for the distinct ``order_ids``."""
-        return self.table.amend(star.join_rollups(order_ids, *self._rollups(children, order_ids)))
+        with temporary_folder(self.lake.spark) as folder:
+            order_ids = materialize(order_ids, folder)
+            return self.table.amend(star.join_rollups(order_ids, *self._rollups(children, order_ids, folder)))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*star.FACT_COLUMNS)
 
-    def _rollups(self, children: Iterable[str], order_ids: DataFrame) -> list[DataFrame]:
-        return [
-            gold.ROLLUPS[child](self.tables.cleaned_among(child, order_ids, VARIES_WITHIN_ORDER[child]))
-            for child in children
-        ]
+    def _rollups(self, children: Iterable[str], order_ids: DataFrame, folder: str) -> list[DataFrame]:
+        """Rollups to join to these orders. They may hold some other orders too."""
+        spread_by = {child: VARIES_WITHIN_ORDER[child] for child in children}
+        picked = self.tables.cleaned_around(spread_by, order_ids, folder)
+        return [gold.ROLLUPS[child](rows) for child, rows in picked.items()]
 
     @staticmethod
     def _own_columns(orders: DataFrame) -> DataFrame:

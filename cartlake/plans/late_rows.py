@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.text import quoted
 from cartlake.operators.cleaning import nan_as_null, standardize
-from cartlake.operators.dedup import drop_repeats
+from cartlake.operators.dedup import drop_repeats, single_and_doubtful
 from cartlake.operators.frames import normalize_names, shaped_like, union_all, with_keys
-from cartlake.operators.joins import lookup
+from cartlake.operators.sifting import KeyFilter, row_hash
+from cartlake.operators.sizing import is_small
 from cartlake.plans import gold
-from cartlake.plans.incremental import VARIES_WITHIN_ORDER, CurrentFact, prepare_for_batches
+from cartlake.plans.incremental import CurrentFact, prepare_for_batches
 from cartlake.plans.settings import LoadSettings
 from cartlake.quality import gate
 from cartlake.schemas import INGESTION_TS, LINE_NO, SOURCE_FILE
+from cartlake.scratch import temporary_folder
 from cartlake.session import concurrently
 from cartlake.sources import files
 from cartlake.sources.lake import BRONZE, SILVER, Lake, Written, write_table
@@ -68,10 +70,11 @@ class LateRows:
         """Store a table's new raw rows, and their cleaned form with the columns of its Silver table."""
         known = [self.lake.latest_snapshot(table)] if self.lake.snapshots(table) else []
         paths = [f"{path}/raw/{table}" for path in earlier_batches if files.exists(self.spark, f"{path}/raw/{table}")]
-        new = drop_repeats(rows)
-        for stored in known + ([self._read(*paths)] if paths else []):
-            new = _without(new, nan_as_null(normalize_names(stored)), rows, VARIES_WITHIN_ORDER[table])
-        written = write_table(new, BRONZE, table, f"{batch}/raw/{table}")
+        with temporary_folder(self.spark) as folder:
+            new = _distinct(rows, folder)
+            for stored in known + ([self._read(*paths)] if paths else []):
+                new = _without(new, nan_as_null(normalize_names(stored)), rows, folder)
+            written = write_table(new, BRONZE, table, f"{batch}/raw/{table}")
         cleaned = standardize(self._read(written.path), self.settings.times_of(table))
         files.overwriting(shaped_like(self.lake.read(SILVER, table), cleaned)).parquet(f"{batch}/cleaned/{table}")
         return written
@@ -93,10 +96,21 @@ def add_late_rows(lake: Lake, batch: Mapping[str, DataFrame], settings: LoadSett
     return LateRows(lake, settings).add(batch)
 
 
-def _without(new: DataFrame, stored: DataFrame, batch: DataFrame, spread_by: str) -> DataFrame:
-    """The rows whose raw values no stored row has. Only the stored rows of the batch's orders are shuffled."""
+def _distinct(rows: DataFrame, folder: str) -> DataFrame:
+    """``drop_repeats``, which of a large batch gets only the rows that may repeat."""
+    if is_small(rows):
+        return drop_repeats(rows)
+    single, doubtful = single_and_doubtful(rows, folder)
+    return single.union(drop_repeats(doubtful))
+
+
+def _without(new: DataFrame, stored: DataFrame, batch: DataFrame, folder: str) -> DataFrame:
+    """The rows whose raw values no stored row has. Only the stored rows that hash like the batch's are shuffled."""
     compared = sorted(set(new.columns) & set(stored.columns) - {LINE_NO, SOURCE_FILE, INGESTION_TS})
     values = F.struct(*map(quoted, compared)).alias("_values")
-    order = F.expr("coalesce(order_id, '') AS _order")
-    related = lookup(stored.select("*", order), batch.select(order).distinct(), "_order", spread_by, "inner")
-    return new.select("*", values).join(related.select(values).distinct(), "_values", "left_anti").drop("_values")
+    if not is_small(stored):
+        # Equal values hash alike only if their types are the same.
+        alike = [name for name, kind in batch.dtypes if name in compared and (name, kind) in stored.dtypes]
+        key = row_hash(batch, alike)
+        _, stored = KeyFilter(batch, key, folder).split(stored, key)
+    return new.select("*", values).join(stored.select(values).distinct(), "_values", "left_anti").drop("_values")

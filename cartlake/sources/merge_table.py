@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from cartlake.functions.text import quoted
-from cartlake.operators.frames import shaped_like
+from cartlake.operators.frames import literal_rows, shaped_like
 from cartlake.operators.sizing import is_among
 from cartlake.scratch import materialize, materialize_measuring, temporary_folder
 from cartlake.sources import files
@@ -68,8 +69,13 @@ class MergeTable:
         self._finish_last_merge()
         stored = self.read()
         with temporary_folder(self.spark) as folder:
-            paired = self._with_old(materialize(values, folder), stored).where("_old IS NOT NULL")
-            return self._rewrite(stored, self._updated(paired, stored), folder)
+            values = materialize(values, folder)
+            homes = stored.join(values, self.key, "left_semi").select(self.partition).distinct().collect()
+            if not homes:
+                return []
+            old = stored.where(is_among(self.partition, [partition for (partition,) in homes]))
+            left = literal_rows(self.spark, homes, {"home": "string"}).toDF(self.partition)
+            return self._stage_and_publish(self._amended(old, values), left.withColumn("_replaced", F.lit(True)))
 
     @property
     def _stage(self) -> str:
@@ -112,6 +118,19 @@ class MergeTable:
         columns = [F.expr(sources[field.name]).cast(field.dataType).alias(field.name) for field in stored.schema]
         return paired.select(*columns, F.array(sources[self.partition], f"_old.{self.partition}").alias("_partitions"))
 
+    def _amended(self, stored: DataFrame, values: DataFrame) -> DataFrame:
+        """All stored rows, with the columns of ``values`` where that has their key."""
+
+        def column(field: StructField) -> Column:
+            old = F.col(quoted(field.name))
+            if field.name == self.key or field.name not in values.columns:
+                return old
+            new = F.col("_new")[field.name].cast(field.dataType)
+            return F.when(F.isnull("_new"), old).otherwise(new).alias(field.name)
+
+        changes = values.select(self.key, F.struct(*map(quoted, values.drop(self.key).columns)).alias("_new"))
+        return stored.join(changes, self.key, "left").select(*map(column, stored.schema))
+
     def _rewrite(self, stored: DataFrame, winners: DataFrame, folder: str) -> Partitions:
         """Stage and publish the touched partitions. Replaced rows are staged too, to show which ones emptied."""
         winners, found = materialize_measuring(winners, folder, moves="collect_set(_partitions)")
@@ -119,15 +138,19 @@ class MergeTable:
         if touched:
             old = stored.where(is_among(self.partition, touched))
             flagged = old.join(winners.select(self.key, F.lit(True).alias("_replaced")), self.key, "left")
-            staged = winners.drop("_partitions").unionByName(flagged, allowMissingColumns=True)
-            files.overwriting(staged).parquet(self._stage)
-            self._publish(self.spark.read.schema(staged.schema).parquet(files.literal(self._stage)))
+            self._stage_and_publish(winners.drop("_partitions"), flagged)
         return touched
 
-    def _publish(self, staged: DataFrame) -> None:
+    def _stage_and_publish(self, rows: DataFrame, flagged: DataFrame) -> Partitions:
+        staged = rows.unionByName(flagged, allowMissingColumns=True)
+        files.overwriting(staged).parquet(self._stage)
+        return self._publish(self.spark.read.schema(staged.schema).parquet(files.literal(self._stage)))
+
+    def _publish(self, staged: DataFrame) -> Partitions:
         is_live = F.col("_replaced").isNull()
         has_rows = dict(staged.groupBy(self.partition).agg(F.max(is_live)).collect())
         emptied = [partition for partition in has_rows if not has_rows[partition]]
         replace_partitions(staged.where(is_live).drop("_replaced"), self.path, self.partition, emptied)
         self.after_rewrite(list(has_rows))
         files.touch(self.spark, self._published)
+        return list(has_rows)

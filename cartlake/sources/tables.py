@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from cartlake.operators.cleaning import clean, standardize
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.frames import with_keys
 from cartlake.operators.joins import lookup
+from cartlake.operators.sifting import KeyFilter
 from cartlake.operators.sizing import hot_keys, is_small
 from cartlake.schemas import STORED_BY, TABLE_KEYS, TIME_COLUMNS
 from cartlake.session import concurrently
@@ -60,6 +61,10 @@ class Tables(ABC):
         (key,) = ids.columns
         return lookup(self.cleaned(table), ids, key, spread_by, "inner")
 
+    def cleaned_around(self, spread_by: Mapping[str, str], ids: DataFrame, folder: str) -> dict[str, DataFrame]:
+        """``cleaned_among`` for each table in ``spread_by``, perhaps with all the rows of some other ids as well."""
+        return {table: self.cleaned_among(table, ids, column) for table, column in spread_by.items()}
+
     @abstractmethod
     def has(self, table: str) -> bool:
         """Whether a table is there at all."""
@@ -143,6 +148,14 @@ class SilverTables(Tables):
     def cleaned(self, table: str) -> DataFrame:
         return self.stored(table)
 
+    def cleaned_around(self, spread_by: Mapping[str, str], ids: DataFrame, folder: str) -> dict[str, DataFrame]:
+        """Ids that are too many to broadcast become a filter, so that the rows are still picked without a shuffle."""
+        if is_small(ids) or any(ids.dtypes[0] not in self.cleaned(table).dtypes for table in spread_by):
+            return super().cleaned_around(spread_by, ids, folder)
+        (key,) = ids.columns
+        wanted = KeyFilter(ids, key, folder)
+        return {table: wanted.split(self.cleaned(table), key)[1] for table in spread_by}
+
     def standardized(self, table: str) -> DataFrame:
         return self.stored(table)
 
