@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.text import quoted, text_sql
 from cartlake.operators.frames import union_all
+from cartlake.operators.sifting import split_off_repeats
+from cartlake.operators.sizing import is_small
+from cartlake.scratch import temporary_folder
 from cartlake.session import concurrently
 from cartlake.sources.lake import SILVER, Lake
 from cartlake.sources.tables import Export, store_silver
@@ -76,21 +79,35 @@ class FailedCheckError(GateError, ValueError):
     """A table is there, but its columns or values are wrong."""
 
 
-def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame | None], checks: Sequence[Check]) -> DataFrame:
+def run_checks(
+    spark: SparkSession, tables: Mapping[str, DataFrame | None], checks: Sequence[Check], folder: str | None = None
+) -> DataFrame:
     """One row per check, numbered from 1, with what was observed and whether it passed.
 
     All checks of a table share one aggregation, which reads only the checked columns. A check that has no
     table or column to look at observes null and fails.
+
+    With a scratch ``folder``, which must last for as long as the result is read, a large table's unique keys are
+    checked apart, on just the rows whose hash repeats.
     """
 
-    def outcomes(table: str) -> DataFrame:
-        rows = tables.get(table)
-        own = [_outcome(number, check, rows) for number, check in enumerate(checks, 1) if check.table_name == table]
-        kinds = {check.check_name for check in checks if check.table_name == table}
+    def scope_of(check: Check) -> tuple[str, str | None]:
+        rows = tables.get(check.table_name)
+        is_key = check.check_name == UNIQUE_KEY and rows is not None and check.column_name in rows.columns
+        return check.table_name, check.column_name if folder and is_key and not is_small(rows) else None
+
+    def outcomes(scope: tuple[str, str | None]) -> DataFrame:
+        table, key = scope
+        rows = split_off_repeats(tables[table], [key], folder)[1] if key else tables.get(table)
+        own = [_outcome(number, check, rows) for number, check in scopes[scope].items()]
+        kinds = {check.check_name for check in scopes[scope].values()}
         source = spark.range(0) if rows is None or kinds <= {TABLE_EXISTS, COLUMN_EXISTS} else rows
         return source.agg(F.expr(f"array({', '.join(own)}) AS outcomes")).selectExpr("inline(outcomes)")
 
-    return union_all(map(outcomes, dict.fromkeys(check.table_name for check in checks)))
+    scopes: dict[tuple[str, str | None], dict[int, Check]] = {}
+    for number, check in enumerate(checks, 1):
+        scopes.setdefault(scope_of(check), {})[number] = check
+    return union_all(concurrently(spark, outcomes, scopes))
 
 
 def _outcome(number: int, check: Check, rows: DataFrame | None) -> str:
@@ -119,17 +136,20 @@ def _observation(check: Check, rows: DataFrame | None) -> str:
     return "NULL"
 
 
-def report(lake: Lake, checks: Sequence[Check] = tuple(MARKETPLACE_RULES.checks())) -> DataFrame:
+def report(
+    lake: Lake, checks: Sequence[Check] = tuple(MARKETPLACE_RULES.checks()), folder: str | None = None
+) -> DataFrame:
     """Run checks on a lake's stored Silver tables, changing nothing."""
     names = sorted({check.table_name for check in checks})
     tables = concurrently(lake.spark, lambda table: lake.read_optional(SILVER, table), names)
-    return run_checks(lake.spark, dict(zip(names, tables)), checks)
+    return run_checks(lake.spark, dict(zip(names, tables)), checks, folder)
 
 
 def enforce(lake: Lake, rules: Rules = MARKETPLACE_RULES) -> None:
     """Raise the first failure in check order, if there is one."""
     if checks := rules.checks():
-        _raise_first_failure(report(lake, checks), checks)
+        with temporary_folder(lake.spark) as folder:
+            _raise_first_failure(report(lake, checks, folder), checks)
 
 
 def enforce_on_batch(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Rules = MARKETPLACE_RULES) -> None:
