@@ -15,6 +15,7 @@ from cartlake.plans.incremental import NEWEST_FIRST
 from cartlake.plans.refresh import run_stages
 from cartlake.plans.settings import LoadSettings
 from cartlake.schemas import EXPORT_SCHEMAS, ORDER_TIMES, TIME_COLUMNS
+from cartlake.scratch import temporary_folder
 from cartlake.session import concurrently
 from cartlake.sources.lake import BRONZE, GOLD, SILVER
 from cartlake.sources.releases import Releases
@@ -41,7 +42,8 @@ def release_export(releases: Releases, raw_tables: Mapping[str, DataFrame], run_
 
     def load(table: str) -> None:
         landed = release.store(BRONZE, table, bronze.with_lineage(raw_tables[table], table, run_time))
-        release.replace(SILVER, table, clean(landed, TIME_COLUMNS.get(table, ())))
+        with temporary_folder(releases.spark) as folder:
+            release.replace(SILVER, table, clean(landed, TIME_COLUMNS.get(table, ()), folder=folder))
 
     concurrently(releases.spark, load, raw_tables)
     gold.replace_gold(release)
@@ -54,7 +56,8 @@ def release_updates(releases: Releases, raw_updates: DataFrame, run_time: dateti
     landed = release.store(BRONZE, "order_updates", bronze.with_lineage(raw_updates, "order_updates", run_time))
     updates = with_keys(clean(landed, ORDER_TIMES), "order_id")
     versions = release.read(SILVER, "orders").unionByName(updates, allowMissingColumns=True)
-    orders = release.store(SILVER, "orders", first_per_key(versions, "order_id", NEWEST_FIRST))
+    with temporary_folder(releases.spark) as folder:
+        orders = release.store(SILVER, "orders", first_per_key(versions, "order_id", NEWEST_FIRST, folder))
     fact = gold.full_fact(SilverTables(release, gold.FACT_INPUTS))
     release.replace_all(GOLD, {star.FACT: fact, star.DATES: star.build_dates(orders)})
     return releases.publish(release)
