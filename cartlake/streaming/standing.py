@@ -19,6 +19,8 @@ Standing = Callable[[], DataFrame]
 
 _BUCKET = "key_bucket"
 _MOST_BUCKETS = 2**14
+# What a value counts for at least, so that a table which compresses very well still gets small buckets.
+_VALUE_BYTES = 8
 
 
 def version_of(table: DataFrame) -> str:
@@ -43,7 +45,8 @@ class BucketedCopy:
             return self._version
         if (version := version_of(table)) != self._version:
             spark = table.sparkSession
-            splits = input_bytes(table) // size_setting(spark, "spark.sql.files.maxPartitionBytes")
+            size = max(input_bytes(table), table.count() * len(table.columns) * _VALUE_BYTES)
+            splits = size // size_setting(spark, "spark.sql.files.maxPartitionBytes")
             self._buckets = min(splits + 1, _MOST_BUCKETS)
             write_partitioned(table.withColumn(_BUCKET, self._bucket()), self.path, _BUCKET)
             self._rows = spark.read.schema(f"{table.schema.toDDL()}, {_BUCKET} int").parquet(files.literal(self.path))
