@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cartlake.functions.text import quoted, trimmed, trimmed_sql
 from cartlake.functions.times import parsed_time_sql, patterned_time_sql
 from cartlake.operators.dedup import drop_repeats, single_and_doubtful
-from cartlake.operators.frames import normalize_names, replace_columns
+from cartlake.operators.frames import normalize_names, replace_columns, union_all
 from cartlake.operators.sizing import is_small
 
 # The columns to read as times. A mapping may give each a Spark datetime pattern, or None for the usual forms.
@@ -74,10 +74,17 @@ def clean(
     named = normalize_names(rows)
     comparable = nan_as_null(named)
     rules = _trim_rules(named) | _time_rules(named, time_columns)
+    group = None if grouped_by is None else trimmed(grouped_by)
+
+    def keyed(part: DataFrame) -> DataFrame:
+        return part if group is None else part.withColumn(_GROUP_KEY, group)
+
+    def cleaned(part: DataFrame) -> DataFrame:
+        if group is None:
+            return replace_columns(drop_repeats(part), rules)
+        return replace_columns(drop_repeats(part), rules | {grouped_by: _GROUP_KEY}).drop(_GROUP_KEY)
+
     if folder and not is_small(rows):
-        single, doubtful = single_and_doubtful(comparable, folder, trimmed(grouped_by) if grouped_by else None)
-        return replace_columns(single, rules).union(clean(doubtful, time_columns, grouped_by))
-    if grouped_by is None:
-        return replace_columns(drop_repeats(comparable), rules)
-    gathered = comparable.withColumn(_GROUP_KEY, trimmed(grouped_by)).repartition(_GROUP_KEY)
-    return replace_columns(drop_repeats(gathered), rules | {grouped_by: _GROUP_KEY}).drop(_GROUP_KEY)
+        single, doubtful = single_and_doubtful(comparable, folder, group)
+        return union_all([replace_columns(single, rules), *(cleaned(keyed(part)) for part in doubtful)])
+    return cleaned(comparable if group is None else keyed(comparable).repartition(_GROUP_KEY))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.text import quoted
-from cartlake.operators.frames import replace_columns
+from cartlake.operators.frames import replace_columns, union_all
 from cartlake.operators.sifting import split_off_repeats
 from cartlake.operators.sizing import is_small
 from cartlake.schemas import LINE_NO
@@ -25,7 +25,9 @@ def drop_repeats(rows: DataFrame, position: str = LINE_NO) -> DataFrame:
     return firsts.selectExpr(*map(quoted, rows.columns))
 
 
-def single_and_doubtful(rows: DataFrame, folder: str, group: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def single_and_doubtful(
+    rows: DataFrame, folder: str, group: Column | None = None
+) -> tuple[DataFrame, list[DataFrame]]:
     """``split_off_repeats`` ahead of ``drop_repeats``. Grouping turns -0.0 into 0.0, so the single rows follow suit."""
     single, doubtful = split_off_repeats(rows, [name for name in rows.columns if name != LINE_NO], folder, group)
     floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
@@ -46,7 +48,7 @@ def first_per_key(rows: DataFrame, key: str, order_by: str = LINE_NO, folder: st
     """
     if folder and not is_small(rows):
         single, doubtful = split_off_repeats(rows, [key], folder)
-        return single.union(first_per_key(doubtful, key, order_by))
+        return union_all([single, *(first_per_key(part, key, order_by) for part in doubtful)])
     return top_per_key(rows, key, order_by, 1, "_rank").drop("_rank")
 
 

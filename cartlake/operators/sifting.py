@@ -6,6 +6,7 @@ values themselves. Its size is bounded: with more keys than it was made for, it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,13 @@ from cartlake.functions.text import quoted
 from cartlake.operators.frames import literal_rows
 from cartlake.operators.sizing import hot_keys, is_among
 from cartlake.scratch import materialize
+from cartlake.session import shuffle_partitions
 
 # A key sets one bit in each 64-bit word of its block. A filter has at most 16 MiB of such words.
 _WORDS, _KEYS_PER_BLOCK, _MOST_BLOCKS = 4, 16, 2**19
 _HASHES_PER_TASK = 2**19
+# The different rows that one task compares in full.
+_ROWS_PER_TASK = 2**17
 # So many bits beyond those that number the rows let under 1 row in 256 share its hash by chance.
 _SPARE_BITS = 8
 # Spark can't hash these types, or may hash equal values of them differently.
@@ -27,16 +31,20 @@ _UNHASHED_TYPES = ("map<", "variant", " collate ")
 
 def row_hash(rows: DataFrame, names: Collection[str]) -> Column:
     """A number that is the same for all rows that are equal in the named columns."""
+    return F.xxhash64(F.lit(0), *_hashable(rows, names))
+
+
+def _hashable(rows: DataFrame, names: Collection[str]) -> list[str]:
     kinds = dict(rows.dtypes)
-    hashed = [quoted(name) for name in names if not any(kind in kinds[name] for kind in _UNHASHED_TYPES)]
-    return F.xxhash64(F.lit(0), *hashed)
+    return [quoted(name) for name in names if not any(kind in kinds[name] for kind in _UNHASHED_TYPES)]
 
 
 class KeyFilter:
     """A Bloom filter of the values of ``key`` in ``rows``, which are read twice. It is stored in ``folder``."""
 
     def __init__(self, rows: DataFrame, key: Column | str, folder: str | None = None):
-        self.blocks = min(rows.count() // _KEYS_PER_BLOCK + 1, _MOST_BLOCKS)
+        self.key_count = rows.count()
+        self.blocks = min(self.key_count // _KEYS_PER_BLOCK + 1, _MOST_BLOCKS)
         words = [F.expr(f"bit_or(shiftleft(1L, {_bit(word)})) AS _word{word}") for word in range(_WORDS)]
         self.words = materialize(self._placed(rows, key).groupBy("_block").agg(*words), folder)
 
@@ -50,6 +58,10 @@ class KeyFilter:
 
         return part(f"({all_set}) IS NOT TRUE"), part(all_set)
 
+    def stray_share(self) -> float:
+        """Roughly the share of absent keys that the filter lets through."""
+        return (1 - math.exp(-self.key_count / (64 * self.blocks))) ** _WORDS
+
     def _placed(self, rows: DataFrame, key: Column | str) -> DataFrame:
         block = F.expr(f"pmod(shiftright(_hash, {6 * _WORDS}), {self.blocks})")
         return rows.select("*", F.xxhash64(key)).toDF(*_numbered(rows), "_hash").withColumn("_block", block)
@@ -66,11 +78,14 @@ def _bit(word: int) -> str:
 
 def split_off_repeats(
     rows: DataFrame, names: Collection[str], folder: str, group: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that surely equal no other in the named columns, and all the others. Only hashes are shuffled.
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows that surely equal no other in the named columns, unshuffled, and all the others in disjoint parts.
+
+    Equal rows are in the same part, and grouping a part by those columns takes no more memory per task as the table
+    grows: the hashes, and rows that are too many for the session's shuffle partitions, get as many tasks as they need.
 
-    With ``group``, which has no hot value, the first part has only whole groups that one task reads. ``rows`` is read
-    several times, so it should come straight from files. The hashes are counted by as many tasks as they need.
+    With ``group``, which has no hot value, each group lies whole in one task, of the single rows or of a part.
+    ``rows`` is read several times, so it should come straight from files.
     """
     spark, count = rows.sparkSession, rows.count()
     tasks = max(spark.sparkContext.defaultParallelism, count // _HASHES_PER_TASK + 1)
@@ -80,9 +95,27 @@ def split_off_repeats(
         keys = rows.select(key.alias("key"))
         hot = hot_keys(keys, "key")
         counts = keys.where(~is_among("key", hot)).repartition(tasks, "key").groupBy("key").count()
-        doubtful = counts.where("count > 1").select("key").union(literal_rows(spark, zip(hot), {"key": "bigint"}))
+        uncounted = literal_rows(spark, zip(hot), {"key": "bigint"})
+        shared = counts.where("count > 1").unionByName(uncounted, allowMissingColumns=True)
     else:
         keys = rows.select(key.alias("key"), own.bitwiseAND(0xFFFF).alias("own"), F.spark_partition_id().alias("task"))
         is_doubtful = F.expr("count(DISTINCT own) < count(*) OR min(task) < max(task) AS is_doubtful")
-        doubtful = keys.repartition(tasks, "key").groupBy("key").agg(is_doubtful).where("is_doubtful").select("key")
-    return KeyFilter(materialize(doubtful, folder), "key", folder).split(rows, key)
+        counts = keys.repartition(tasks, "key").groupBy("key").agg(is_doubtful, F.count("*").alias("count"))
+        shared = counts.where("is_doubtful").select("key", "count")
+    shared = materialize(shared, folder)
+    sieve = KeyFilter(shared, "key", folder)
+    single, doubtful = sieve.split(rows, key)
+
+    # Copies take no memory, and hardly ever do more than two different rows share a hash.
+    (different,) = shared.agg(F.zeroifnull(F.sum(F.least("count", F.lit(2)) if group is None else "count"))).first()
+    needed = int(different + count * sieve.stray_share()) // _ROWS_PER_TASK + 1
+    fits = needed <= shuffle_partitions(spark)
+    if group is not None:
+        return single, [doubtful.repartition(group) if fits else doubtful.repartition(needed, group)]
+    if fits:
+        return single, [doubtful]
+
+    # A row with very many copies isn't dealt out, so that each task merges its own before the shuffle.
+    hot += [row.key for row in shared.where(F.col("count") > _ROWS_PER_TASK).collect()]
+    usual, *crowded = [doubtful.where(~key.isin(hot)), rows.where(key.isin(hot))] if hot else [doubtful]
+    return single, [usual.repartition(needed, *_hashable(rows, names)), *crowded]

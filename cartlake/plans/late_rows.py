@@ -101,7 +101,7 @@ def _distinct(rows: DataFrame, folder: str) -> DataFrame:
     if is_small(rows):
         return drop_repeats(rows)
     single, doubtful = single_and_doubtful(rows, folder)
-    return single.union(drop_repeats(doubtful))
+    return union_all([single, *map(drop_repeats, doubtful)])
 
 
 def _without(new: DataFrame, stored: DataFrame, batch: DataFrame, folder: str) -> DataFrame:

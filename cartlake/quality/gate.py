@@ -98,8 +98,11 @@ def run_checks(
 
     def outcomes(scope: tuple[str, str | None]) -> DataFrame:
         table, key = scope
-        rows = split_off_repeats(tables[table], [key], folder)[1] if key else tables.get(table)
-        own = [_outcome(number, check, rows) for number, check in scopes[scope].items()]
+        rows = _copies_of_doubtful_keys(tables[table], key, folder) if key else tables.get(table)
+        own = [
+            _outcome(number, check, "zeroifnull(sum(copies - 1))" if key else _observation(check, rows))
+            for number, check in scopes[scope].items()
+        ]
         kinds = {check.check_name for check in scopes[scope].values()}
         source = spark.range(0) if rows is None or kinds <= {TABLE_EXISTS, COLUMN_EXISTS} else rows
         return source.agg(F.expr(f"array({', '.join(own)}) AS outcomes")).selectExpr("inline(outcomes)")
@@ -110,8 +113,14 @@ def run_checks(
     return union_all(concurrently(spark, outcomes, scopes))
 
 
-def _outcome(number: int, check: Check, rows: DataFrame | None) -> str:
-    observed = f"bigint({_observation(check, rows)})"
+def _copies_of_doubtful_keys(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """How often each value occurs that may repeat, null included."""
+    _, doubtful = split_off_repeats(rows, [key], folder)
+    return union_all(part.groupBy(quoted(key)).count().toDF("key", "copies") for part in doubtful)
+
+
+def _outcome(number: int, check: Check, observation: str) -> str:
+    observed = f"bigint({observation})"
     passed = f"{observed} = 0" if check.check_name in (UNIQUE_KEY, NON_NEGATIVE, NOT_NULL) else f"{observed} >= 1"
     names = ", ".join(f"{text_sql(value)} AS {field}" for field, value in check._asdict().items())
     return f"struct({number} AS check_no, {names}, {observed} AS observed, coalesce({passed}, false) AS passed)"

@@ -1,11 +1,35 @@
 """No task has to hold a fixed share of a large table, however few shuffle partitions the session has."""
 
+import re
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from cartlake.operators import sifting
+from cartlake.operators.cleaning import clean
+from cartlake.operators.dedup import first_per_key
 from cartlake.plans import bronze, silver
+from cartlake.quality import gate
 from cartlake.scratch import materialize
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of, rows_of
+
+KEYS, ROWS_PER_TASK = 1000, 100
+
+
+@pytest.fixture
+def sent_twice(spark, like_a_cluster, monkeypatch):
+    """A table in which every row has a twin, also where one of them has -0.0 or NaN, or both have no key."""
+    monkeypatch.setattr(sifting, "_ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    odd = [("zero", -0.0), ("zero", 0.0), (None, float("nan")), (None, None)]
+    values = [(str(number), float(number)) for number in range(KEYS - 2)] * 2 + odd
+    rows = [(line, *value) for line, value in enumerate(values)]
+    return materialize(spark.createDataFrame(rows, "line_no bigint, key string, `net.amount` double"))
+
+
+def fewest_tasks(result):
+    """The number of partitions of a plan's narrowest shuffle by key."""
+    return min(map(int, re.findall(r"(?s)Exchange hashpartitioning.*?(\d+)\), \w+, \[plan_id", plan_of(result))))
 
 
 def test_repeats_are_looked_for_by_more_tasks_as_a_table_grows(spark, lake, like_a_cluster, monkeypatch):
@@ -21,3 +45,40 @@ def test_repeats_are_looked_for_by_more_tasks_as_a_table_grows(spark, lake, like
     (written,) = silver.promote_tables(lake)
     assert written.row_count == 100 * tasks - 1
     assert f", {tasks}), REPARTITION_BY_NUM" in plans[0]
+
+
+@pytest.mark.parametrize("grouped_by", [None, "key"])
+def test_many_repeated_rows_are_compared_by_as_many_tasks_as_they_need(sent_twice, tmp_path, grouped_by):
+    cleaned = clean(sent_twice, (), grouped_by, str(tmp_path))
+    assert fewest_tasks(cleaned) >= KEYS / ROWS_PER_TASK
+    assert_rows(cleaned, rows_of(clean(sent_twice)))
+
+
+def test_first_rows_of_many_repeated_keys_are_chosen_by_as_many_tasks_as_they_need(sent_twice, tmp_path):
+    firsts = first_per_key(sent_twice, "key", folder=str(tmp_path))
+    assert fewest_tasks(firsts) >= KEYS / ROWS_PER_TASK
+    assert sorted(row.line_no for row in firsts.collect()) == [*range(KEYS - 2), 2 * KEYS - 4, 2 * KEYS - 2]
+
+
+def test_the_gate_counts_many_repeated_keys_in_as_many_tasks_as_they_need(spark, sent_twice, tmp_path):
+    checks = [gate.Check(gate.UNIQUE_KEY, "events", "key")]
+    outcomes = gate.run_checks(spark, {"events": sent_twice}, checks, str(tmp_path))
+    assert fewest_tasks(outcomes) >= KEYS / ROWS_PER_TASK
+    assert_rows(outcomes.select("observed", "passed"), [(KEYS, False)])
+
+
+def test_the_copies_of_a_frequent_row_are_not_dealt_to_one_task(spark, sent_twice, tmp_path):
+    copies = spark.range(10_000, 30_000).selectExpr("id", "IF(id < 10500, 'frequent', 'hot')", "1D")
+    rows = materialize(sent_twice.union(copies))
+    _, (dealt, crowded) = sifting.split_off_repeats(rows, ["key"], str(tmp_path))
+    assert max(size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()) < 2 * ROWS_PER_TASK
+    assert_rows(crowded.groupBy("key").count(), [("frequent", 500), ("hot", 19_500)])
+    assert_rows(clean(rows, folder=str(tmp_path)), rows_of(clean(rows)))
+
+
+def test_rows_that_an_overfull_filter_lets_through_get_tasks_too(spark, sent_twice, tmp_path, monkeypatch):
+    monkeypatch.setattr(sifting, "_MOST_BLOCKS", 1)
+    rows = materialize(sent_twice.union(spark.range(10_000, 10_000 + 3 * KEYS).selectExpr("id", "string(id)", "1D")))
+    cleaned = clean(rows, folder=str(tmp_path))
+    assert fewest_tasks(cleaned) >= 4 * KEYS / ROWS_PER_TASK
+    assert cleaned.count() == 4 * KEYS
