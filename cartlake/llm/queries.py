@@ -25,12 +25,18 @@ TRAINING_MIX = Targets(domains={"clean": 0.9, "low_quality": 0.07, "toxic": 0.03
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes, and a digest of what remains."""
+    return text_without_repeats(spark, data_dir).drop("text")
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``repeated_text`` with the text that remains. A character that a cut has split becomes U+FFFD there."""
     return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 
@@ -104,6 +110,7 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
 
 JOBS = (
     repeated_text,
+    text_without_repeats,
     benchmark_contamination,
     personal_data,
     language_model_scores,

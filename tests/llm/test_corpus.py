@@ -47,6 +47,22 @@ def test_repeated_text(spark, tiny_export):
     assert_rows(queries.repeated_text(spark, tiny_export), expected)
 
 
+def test_the_remaining_text_lacks_a_shared_passage_and_a_clean_text_stays_whole(spark, tmp_path):
+    passage, clean = support.prose(1, 200)[:400], support.prose(2, 200) + " ação 🙂"
+    texts = [f"<{passage}é one", f"[{passage}è two", clean, None]
+    support.corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.text_without_repeats(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+
+    # Both accented letters start with the same byte, which goes with the passage.
+    remaining = ["<\ufffd one", "[\ufffd two", clean, ""]
+    expected = [
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), remaining[doc_id])
+        for doc_id, size, runs, kept in brute_force.repeats(enumerate(texts), 400)
+    ]
+    assert_rows(found, expected)
+
+
 def test_near_duplicates(spark, small_export):
     expected = brute_force.near_duplicate_groups(column(small_export).items(), 85)
     assert_rows(queries.near_duplicates(spark, small_export), expected)
