@@ -22,6 +22,18 @@ from cartlake.llm.tables import is_held_out, read_table
 # Mostly clean prose, with enough of the rest for a model to know it. Sources go by the square root of their size.
 TRAINING_MIX = Targets(domains={"clean": 0.9, "low_quality": 0.07, "toxic": 0.03})
 
+# More than 50 equal words in a row are a copy, however few bytes they take.
+PASSAGE_WORDS = 51
+
+_CUT_REPORT = (
+    "doc_id",
+    "n_bytes",
+    "n_bytes - length(kept) AS n_removed",
+    "bigint(size(removed)) AS n_spans",
+    "sha2(kept, 256) AS kept_sha256",
+    "make_valid_utf8(string(kept)) AS text",
+)
+
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes, and a digest of what remains."""
@@ -30,13 +42,15 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """``repeated_text`` with the text that remains. A character that a cut has split becomes U+FFFD there."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id",
-        "n_bytes",
-        "n_bytes - length(kept) AS n_removed",
-        "bigint(size(removed)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
-        "make_valid_utf8(string(kept)) AS text",
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(*_CUT_REPORT)
+
+
+def repeats_and_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``text_without_repeats``, and how much of each document lies in repeated passages of over 50 words."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), passage_words=PASSAGE_WORDS).selectExpr(
+        *_CUT_REPORT,
+        "aggregate(passages, 0L, (words, passage) -> words + passage.end - passage.start) AS n_repeated_words",
+        "bigint(size(passages)) AS n_passages",
     )
 
 
@@ -111,6 +125,7 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
 JOBS = (
     repeated_text,
     text_without_repeats,
+    repeats_and_passages,
     benchmark_contamination,
     personal_data,
     language_model_scores,

@@ -12,6 +12,8 @@ share an anchor.
 4. The pieces of a bucket that is too large for a task are cut again with a longer core, which splits the bucket.
    Once the core is the whole window, a bucket holds one kind of piece.
 5. What was found for a kind is applied to all its pieces.
+
+Repeated passages of words are found in the same way, in texts where each word is replaced by a hash of fixed width.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from cartlake.llm.batches import map_groups, map_texts
 from cartlake.llm.ragged import run_starts
 from cartlake.llm.suffix_sort import common_prefix, deep_shallow_order
 from cartlake.llm.tables import workspace
-from cartlake.llm.words import GOLDEN, packed_bytes, text_bytes
+from cartlake.llm.words import GOLDEN, packed_bytes, spaced_words, text_bytes
 from cartlake.operators.joins import lookup
 from cartlake.scratch import materialize, materialize_measuring
 
@@ -38,6 +40,9 @@ BUCKET_PIECES = 1000
 
 _BLOCK_WINDOWS = 2**15
 
+# The width of a word's hash. About that of a word, so that the hashes take as much room as the text.
+_WORD_BYTES = 5
+
 # Each new cut leaves this fraction of the bytes that were outside the core.
 _NARROWING = 20
 
@@ -47,7 +52,9 @@ _BLOCK = [*_ROW, "offset"]
 _RANGE_SCHEMA = "id_hash long, text_hash long, offset long, start int, end int"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pieces: int = BUCKET_PIECES, passage_words: int | None = None
+) -> DataFrame:
     """Cut out each byte that lies in a string of ``min_bytes`` which also starts at any other place in the corpus.
 
     Every occurrence goes, the first too, and occurrences may overlap or share a document. Returns each input row as
@@ -56,34 +63,53 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pieces: i
     are null or repeated, so a repeated row is a repeat. Other columns are ignored, and no rows give no rows.
 
     ``bucket_pieces`` bounds the suffixes that one task must sort together. It never changes the result.
+
+    A copy of many short words, or with other line breaks, may hold no repeat of ``min_bytes``. ``passage_words`` adds
+    the column ``passages`` to show these too: the maximal ranges of the input's words, end exclusive, covered by runs
+    of so many words which also start at any other place. They don't change what is cut. Words lie between ASCII white
+    space, and are compared by 40-bit hashes with A to Z in lower case.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     texts = docs.selectExpr("doc_id", "binary(coalesce(string(text), '')) AS text").selectExpr(
         "*", "xxhash64(doc_id) AS id_hash", "xxhash64(text) AS text_hash"
     )
-    blocks = (
-        texts.where(F.length("text") >= min_bytes)
-        .selectExpr("*", f"explode(sequence(0L, length(text) - {min_bytes}, {_BLOCK_WINDOWS})) AS offset")
-        .selectExpr(*_BLOCK, f"substring(text, int(offset) + 1, {_BLOCK_WINDOWS + min_bytes - 1}) AS text")
-        .selectExpr("*", "1L AS copies")
-    )
-    with workspace(docs.sparkSession) as folder:
-        ranges = _repeated_ranges(blocks, min_bytes, max(1, min_bytes // 4), bucket_pieces, folder)
-        removed = materialize(_merged(ranges))
+    runs = {"removed": _repeated_runs(texts, min_bytes, 1, bucket_pieces)}
+    if passage_words is not None:
+        strings = texts.selectExpr(*_ROW, "string(text) AS text")
+        hashed = map_texts(strings, _hashed_words, "id_hash long, text_hash long, text binary")
+        runs["passages"] = _repeated_runs(hashed, passage_words, _WORD_BYTES, bucket_pieces)
+    for name, found in runs.items():
+        texts = texts.join(found, _ROW, "left").withColumn(name, F.expr("coalesce(runs, array())")).drop("runs")
     between_cuts = """zip_with(
         array_prepend(removed.end, 0), array_append(removed.start, length(text)),
         (start, end) -> string(substring(text, start + 1, end - start))
     )"""
-    return (
-        texts.join(removed, _ROW, "left")
-        .withColumn("removed", F.expr("coalesce(removed, array())"))
-        .selectExpr(
-            "doc_id", "bigint(length(text)) AS n_bytes", "removed", f"binary(array_join({between_cuts}, '')) AS kept"
-        )
+    return texts.selectExpr(
+        "doc_id",
+        "bigint(length(text)) AS n_bytes",
+        "removed",
+        f"binary(array_join({between_cuts}, '')) AS kept",
+        *(["passages"] if "passages" in runs else []),
     )
 
 
+def _repeated_runs(texts: DataFrame, symbols: int, width: int, bucket_pieces: int) -> DataFrame:
+    """Per row, the maximal ``runs`` covered by strings of ``symbols`` that occur twice. A symbol is ``width`` bytes."""
+    window = symbols * width
+    blocks = (
+        texts.where(F.length("text") >= window)
+        .selectExpr("*", f"explode(sequence(0L, length(text) - {window}, {_BLOCK_WINDOWS})) AS offset")
+        .selectExpr(*_BLOCK, f"substring(text, int(offset) + 1, {_BLOCK_WINDOWS + window - 1}) AS text")
+        .selectExpr("*", "1L AS copies")
+    )
+    with workspace(texts.sparkSession) as folder:
+        ranges = _repeated_ranges(blocks, window, max(1, window // 4), bucket_pieces, folder)
+        return materialize(_merged(ranges, width))
+
+
 def _repeated_ranges(blocks: DataFrame, window: int, core: int, bucket_pieces: int, folder: str) -> DataFrame:
     """Ranges of ``blocks``, possibly overlapping, that together cover exactly the windows which occur twice."""
     schema = f"{_RANGE_SCHEMA}, anchor int, core long, digest long, copies long"
@@ -126,14 +152,25 @@ def _bucket_members(pieces: DataFrame, blocks: DataFrame, folder: str) -> tuple[
     return materialize(members, folder), measured.largest or 0
 
 
-def _merged(ranges: DataFrame) -> DataFrame:
-    """Per row, the maximal runs that its ranges cover."""
-    placed = ranges.selectExpr(*_ROW, "int(offset + start) AS start", "int(offset + end) AS end").distinct()
+def _merged(ranges: DataFrame, width: int) -> DataFrame:
+    """Per row, the maximal runs of symbols of ``width`` bytes that its ranges cover."""
+    # Partly matched symbols go first, or two ranges that each reach into the one between them could meet.
+    placed = ranges.selectExpr(
+        *_ROW, f"int((offset + start + {width - 1}) div {width}) AS start", f"int((offset + end) div {width}) AS end"
+    ).distinct()
     in_order = Window.partitionBy(*_ROW).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = placed.withColumn("opens", F.col("start") > reach).withColumn("run", F.count_if("opens").over(in_order))
     runs = numbered.groupBy(*_ROW, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy(*_ROW).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    return runs.groupBy(*_ROW).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
+
+
+def _hashed_words(texts: pa.RecordBatch) -> list:
+    """Each row with the hashes of its words, one after the other, in place of its text."""
+    words = spaced_words(texts["text"])
+    data = words.values.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES].tobytes()
+    hashed = [data[start:end] for start, end in pairwise((words.bounds * _WORD_BYTES).tolist())]
+    return [*texts.select(_ROW).columns, hashed]
 
 
 def _anchors(data: np.ndarray, choices: int, core: int) -> np.ndarray:

@@ -21,6 +21,18 @@ def repeats(rows, size):
         yield doc_id, len(text), tuple(run.span() for run in re.finditer(b"\1+", covered)), kept
 
 
+def passages(rows, size):
+    """Count every run of ``size`` words of every text."""
+    texts = [(doc_id, tuple((text or "").encode().lower().split())) for doc_id, text in rows]
+    windows = Counter(words[at : at + size] for _, words in texts for at in range(len(words) - size + 1))
+    for doc_id, words in texts:
+        covered = bytearray(len(words))
+        for at in range(len(words) - size + 1):
+            if windows[words[at : at + size]] > 1:
+                covered[at : at + size] = b"\1" * size
+        yield doc_id, tuple(run.span() for run in re.finditer(b"\1+", covered))
+
+
 def near_duplicate_groups(rows, percent):
     """Compare the shingles of all pairs."""
     sets = []

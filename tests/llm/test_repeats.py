@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cartlake.llm.batches import SLICE_BYTES
 from cartlake.llm.repeats import remove_repeats
 from cartlake.llm.suffix_sort import deep_shallow_order
 from tests.llm import brute_force
@@ -17,6 +18,14 @@ def assert_like_brute_force(docs, rows, size, **options):
     assert Counter(actual) == Counter(brute_force.repeats(rows, size))
 
 
+def assert_passages_like_brute_force(docs, rows, words, **options):
+    found = remove_repeats(docs, passage_words=words, **options).collect()
+    passages = [(row.doc_id, tuple(map(tuple, row.passages))) for row in found]
+    assert Counter(passages) == Counter(brute_force.passages(rows, words))
+    cuts = [(row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found]
+    assert Counter(cuts) == Counter(brute_force.repeats(rows, 400))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from([0, 15, 16, 17, 40]), st.text("ab\0", max_size=12))))
 def test_deep_shallow_sorting_gives_byte_order(shapes):
@@ -76,3 +85,43 @@ def test_a_passage_in_every_document_is_settled_in_small_buckets(spark):
 def test_the_length_must_be_positive(spark):
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeats(corpus(spark, []), 0)
+
+
+def test_passages_of_odd_rows_and_the_exact_threshold(spark):
+    words, long_text = prose(1, 200).split(), prose(2, 8000)
+    rows = [
+        (1, " ".join(["one", *words[:51], "two"])),
+        (2, "\r\n\t".join(["three", *words[:51], "four"]).upper()),
+        (3, " ".join(["five", *words[100:150], "six"])),
+        (4, " ".join(["seven", *words[100:150], "eight"])),
+        (5, None),
+        (6, " \n "),
+        (7, "é " * 52),
+        (8, "x " * 51),
+        (9, "start " + "a b c " * 9000 + "middle " + "d " * 9000 + "end"),
+        (10, " ".join([long_text, *long_text.split()[6520:6580]])),
+        (11, prose(3, 100)),
+        (11, prose(3, 100)),
+        (12, f"{prose(4, 100)} {prose(5, 51)}"),
+        (12, prose(6, 100)),
+        (None, f"ü {prose(5, 51)}"),
+        (None, prose(7, 100)),
+    ]
+    assert_passages_like_brute_force(with_clashing_columns(table(spark, rows)), rows, 51)
+
+
+def test_the_word_filled_into_a_template_is_in_no_passage(spark, like_a_cluster):
+    rows = [(doc_id, f"a{doc_id} {prose(1, 51)} b{doc_id} {prose(2, 51)} c{doc_id}") for doc_id in range(600)]
+    assert_passages_like_brute_force(table(spark, rows), rows, 51, bucket_pieces=10)
+
+
+def test_passages_are_found_in_every_slice_of_a_large_batch(spark):
+    rows = [(doc_id, f"{prose(doc_id, 600)} {prose(1000 + doc_id % 150, 55)}") for doc_id in range(300)]
+    assert sum(len(text) for _, text in rows) > SLICE_BYTES
+    found = remove_repeats(table(spark, rows).coalesce(1), passage_words=51).collect()
+    assert {row.doc_id: tuple(map(tuple, row.passages)) for row in found} == dict(brute_force.passages(rows, 51))
+
+
+def test_a_passage_must_have_a_word(spark):
+    with pytest.raises(ValueError, match="passage_words"):
+        remove_repeats(corpus(spark, []), passage_words=0)
